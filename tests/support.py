@@ -132,13 +132,18 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
     """Compare a result with DuckDB's over the same tables, and return its number of rows."""
-    expected = _database(data_dir).execute(sql).to_arrow_table()
+    expected = _database(data_dir).sql(sql).to_arrow_table()
     actual = frame.toArrow()
     assert actual.column_names == expected.column_names
     assert_same_rows(_plain_rows(actual), _plain_rows(expected))
     return actual.num_rows
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the input tables."""
+    return _database(data_dir).execute(sql).fetchall()
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

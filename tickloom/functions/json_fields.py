@@ -31,7 +31,7 @@ _PLAIN_AMOUNT = r"\A\d+(?:\.\d{1,8})?\z"
 
 @dataclass(frozen=True)
 class Field:
-    """One top-level field. ``convert`` gets its parsed value and, as a fallback, its variant."""
+    """One top-level field. ``convert`` gets its parsed value and, to fall back on, the document."""
 
     name: str
     wire_type: T.DataType
@@ -41,8 +41,9 @@ class Field:
 def string(name: str) -> Field:
     """A JSON string; null for any other type."""
 
-    def convert(text: Column, exact: Column) -> Column:
-        return F.when(~text.rlike(_RENDERED_NON_STRING) | _is_string(exact), text)
+    def convert(text: Column, document: Column) -> Column:
+        confirmed = F.when(_is_string(document, name), text)
+        return F.when(text.rlike(_RENDERED_NON_STRING), confirmed).otherwise(text)
 
     return Field(name, T.StringType(), convert)
 
@@ -66,9 +67,9 @@ def iso_time(name: str) -> Field:
 def amount(name: str) -> Field:
     """A number or numeric string that fits decimal(20,8), rounded half away from zero."""
 
-    def convert(text: Column, exact: Column) -> Column:
+    def convert(text: Column, document: Column) -> Column:
         digits = F.when(text.rlike(_PLAIN_AMOUNT), text)
-        return digits.when(text.rlike(NUMERAL), exact.cast("string")).try_cast(AMOUNT)
+        return digits.when(text.rlike(NUMERAL), _as_variant(document, name).cast("string")).try_cast(AMOUNT)
 
     return Field(name, T.StringType(), convert)
 
@@ -76,8 +77,9 @@ def amount(name: str) -> Field:
 def truthy_text(name: str) -> Field:
     """Any value as text, unless it is null, false, empty or the number 0."""
 
-    def convert(text: Column, exact: Column) -> Column:
-        return F.when((text != "") & (~text.isin(*_RENDERED_FALSY) | _is_string(exact)), text)
+    def convert(text: Column, document: Column) -> Column:
+        confirmed = F.when(_is_string(document, name), text)
+        return F.when(text.isin(*_RENDERED_FALSY), confirmed).when(text != "", text)
 
     return Field(name, T.StringType(), convert)
 
@@ -85,15 +87,22 @@ def truthy_text(name: str) -> Field:
 def object_text(name: str) -> Field:
     """A nested object as JSON text; null for any other type."""
 
-    def convert(text: Column, exact: Column) -> Column:
-        return F.when(text.startswith("{") & ~_is_string(exact), text)
+    def convert(text: Column, document: Column) -> Column:
+        # A string can only hold quotes if the document escapes them.
+        could_be_string = document.contains("\\") | ~text.contains('"')
+        confirmed = F.when(could_be_string, F.when(~_is_string(document, name), text)).otherwise(text)
+        return F.when(text.startswith("{"), confirmed)
 
     return Field(name, T.StringType(), convert)
 
 
 def is_present(name: str) -> Field:
     """Whether the object has the field at all, even as a JSON null."""
-    return Field(name, T.StringType(), lambda text, exact: text.isNotNull() | exact.isNotNull())
+
+    def convert(text: Column, document: Column) -> Column:
+        return text.isNotNull() | _as_variant(document, name).isNotNull()
+
+    return Field(name, T.StringType(), convert)
 
 
 def read_object(rows: DataFrame, document: Column, **fields: Field) -> DataFrame:
@@ -114,10 +123,7 @@ def read_object(rows: DataFrame, document: Column, **fields: Field) -> DataFrame
     parsed, body = F.col("_parsed"), F.col("_body")
     # A fault is either bad syntax or just a field of the wrong type.
     well_formed = parsed["fault"].isNull() | F.try_parse_json(enclosed).isNotNull()
-    values = [
-        field.convert(body[aliases[field.name]], _as_variant(text, field.name)).alias(column)
-        for column, field in fields.items()
-    ]
+    values = [field.convert(body[aliases[field.name]], text).alias(name) for name, field in fields.items()]
     # Filters are not pushed through a generator, so they cannot cause a second parse.
     extracted = F.inline(F.array(F.struct(body.isNotNull().alias("is_object"), *values)))
     return (
@@ -133,9 +139,9 @@ def _enclosure(body_types: dict[str, T.DataType]) -> T.StructType:
     return enclosure.add("fault", T.StringType())
 
 
-def _as_variant(text: Column, name: str) -> Column:
-    return F.from_json(text, T.StructType().add(name, T.VariantType()), _STRICT)[name]
+def _as_variant(document: Column, name: str) -> Column:
+    return F.from_json(document, T.StructType().add(name, T.VariantType()), _STRICT)[name]
 
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+def _is_string(document: Column, name: str) -> Column:
+    return F.schema_of_variant(_as_variant(document, name)).eqNullSafe("STRING")

@@ -66,7 +66,7 @@ def train(examples: DataFrame, model_path: str) -> None:
     neutral = array_to_vector(F.array_repeat(F.lit(0.0), _FEATURE_COUNT))
     prior = examples.sparkSession.range(2, numPartitions=1).select(neutral, F.col("id").cast("double"))
     regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
-    regression.fit(labelled.union(prior)).write().overwrite().save(model_path)
+    regression.fit(labelled.union(prior)).save(model_path)
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:

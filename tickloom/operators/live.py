@@ -152,6 +152,17 @@ def snapshots(activity: DataFrame, stale_after: int = Streams.stale_after_second
     )
 
 
+def headline_figures(snapshot_rows: DataFrame) -> DataFrame:
+    """Snapshots with the sizes of their two maps in place of the maps."""
+    return snapshot_rows.select(
+        "second_start",
+        "total_per_sec",
+        F.size("per_symbol").cast("long").alias("active_symbols"),
+        F.size("prices").cast("long").alias("priced_symbols"),
+        "feed_live",
+    )
+
+
 def carry_over(activity: DataFrame) -> DataFrame:
     """The least activity from which later snapshots can go on: one row per symbol at the end."""
     latest = activity.groupBy("symbol").agg(

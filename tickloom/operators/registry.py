@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.ordered import next_value
 from tickloom.operators.sets import stack
-from tickloom.operators.skew import lookup_join
+from tickloom.operators.skew import first_per_key, lookup_join
 from tickloom.operators.unique_keys import AFTER_LOG, BEFORE_LOG, BLOCK_BITS, refused_claims
 from tickloom.session import materialize
 
@@ -159,19 +159,19 @@ def _with_target(changes: DataFrame, targets: DataFrame, how: str = "inner") ->
 def _lifetimes(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
     """``born``, ``died`` and first ``key`` of each id that is stored or has a valid create."""
     seq, key = F.col("change_seq"), entity.fold(entity.unique)
-    complete = F.forall(F.array(*entity.required), F.isnotnull)
-    births = (
-        changes.where(F.col("verb") == "create")
-        .select("target_id", seq.alias("born"), F.when(complete, key).alias("key"))
-        .union(stored.select(entity.id_column, F.lit(BEFORE_LOG), key))
-        .groupBy("target_id")
-        .agg(F.min("born").alias("born"), F.min_by("key", "born").alias("key"))
-        .dropna(subset="key")
-    )
     deletes = changes.where(F.col("verb") == "delete").select("target_id", seq)
-    deaths = _with_target(deletes, births).where(seq > F.col("born"))
-    deaths = deaths.groupBy("target_id").agg(F.min(seq).alias("died"))
-    return births.join(deaths, "target_id", "left").withColumn("died", F.coalesce("died", F.lit(AFTER_LOG)))
+
+    def until_first(births: DataFrame, later_deletes: DataFrame) -> DataFrame:
+        deaths = later_deletes.groupBy("target_id").agg(F.min(seq).alias("died"))
+        died = F.coalesce("died", F.lit(AFTER_LOG))
+        return births.join(deaths, "target_id", "left").withColumn("died", died)
+
+    complete = F.forall(F.array(*entity.required), F.isnotnull)
+    creates = changes.where(F.col("verb") == "create").select("target_id", seq, F.when(complete, key))
+    created = first_per_key(creates.toDF("target_id", "born", "key"), ["target_id"], ["born"]).dropna()
+    created = until_first(created, _with_target(deletes, created).where(seq > F.col("born")))
+    existing = stored.select(entity.id_column, F.lit(BEFORE_LOG), key).toDF("target_id", "born", "key")
+    return until_first(existing, deletes).union(created.join(existing, "target_id", "left_anti"))
 
 
 def _holds(lives: DataFrame, changes: DataFrame, entity: Entity, block_bits: int) -> DataFrame:

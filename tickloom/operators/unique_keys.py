@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.folds import fold_in_order
+from tickloom.operators.sets import stack
 from tickloom.operators.skew import lookup_join
 from tickloom.session import materialize
 
@@ -43,19 +44,23 @@ def refused_claims(holds: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
 
 
 def _in_blocks(holds: DataFrame, block_bits: int) -> DataFrame:
-    """Number blocks along each key. A key with few holds stays whole, whatever their spacing."""
-    start = F.col("start")
-    stored = holds.where(start == BEFORE_LOG).groupBy("key", "start", "is_claim")
-    holds = holds.where(start > BEFORE_LOG).unionByName(
-        stored.agg(F.max("until").alias("until")), allowMissingColumns=True
+    """The holds of contested keys, in numbered blocks. A key with few holds stays in one block."""
+    start, whole_key = F.col("start"), Window.partitionBy("key")
+    stored = (
+        holds.where(start == BEFORE_LOG)
+        .groupBy("key")
+        .agg(F.min(start).alias("start"), F.max("until").alias("until"))
+        .join(holds.where("is_claim").select("key").distinct(), "key", "left_semi")
     )
+    holds = stack(holds.where(start > BEFORE_LOG), stored)
     holds = holds.withColumn("stretch", F.shiftright(start, block_bits))
-    earlier_holds = F.sum("count").over(Window.partitionBy("key").orderBy("stretch")) - F.col("count")
+    earlier_holds = F.sum("count").over(whole_key.orderBy("stretch")) - F.col("count")
     blocks = (
         holds.groupBy("key", "stretch")
         .count()
         .withColumn("block", F.shiftright(earlier_holds, block_bits))
-        .withColumn("last_block", F.max("block").over(Window.partitionBy("key")))
+        .withColumns({"last_block": F.max("block").over(whole_key), "rivals": F.sum("count").over(whole_key)})
+        .where(F.col("rivals") > 1)
     )
     reaches_beyond = F.col("is_renamed") | (F.col("block") < F.col("last_block"))
     return holds.join(blocks, ["key", "stretch"]).select(

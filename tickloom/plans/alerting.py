@@ -17,6 +17,17 @@ def alert_rule_evaluations(spark: SparkSession, data_dir: str, settings: Setting
     return alerts.evaluate_rules(shared.risk_bars(spark, data_dir, settings), settings.alerting)
 
 
+def alert_state_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every past change of each rule between Normal, Pending and Firing."""
+    return alerts.state_changes(shared.risk_bars(spark, data_dir, settings), settings.alerting)
+
+
+def symbol_alert_notices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The notices that each symbol would have caused, to try out timings on stored history."""
+    changes = alerts.state_changes(shared.risk_bars(spark, data_dir, settings), settings.alerting, ["symbol"])
+    return notices.throttle(changes, settings.alerting, ["symbol"])
+
+
 def alert_mail_outbox(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

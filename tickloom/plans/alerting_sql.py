@@ -16,7 +16,7 @@ _EVALUATIONS = f"""{RISK_BARS},
 
 ALERT_RULE_EVALUATIONS = f"WITH {_EVALUATIONS} FROM evaluations"
 
-ALERT_STATES_STREAM = f"""
+ALERT_STATE_HISTORY = ALERT_STATES_STREAM = f"""
     WITH {_EVALUATIONS},
     states AS (
         SELECT *, CASE WHEN NOT breached THEN 'Normal'

@@ -57,6 +57,12 @@ def risk_monitor_refresh(
     return counts.select("panel", "as_of", "flagged_bars", "status")
 
 
+def current_vwap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The price tiles: each symbol's newest VWAP, unless it is two minutes old."""
+    view = _View.over(spark, data_dir, settings, "trades")
+    return panels.current_vwap(view.trade_bars(), view.end, settings.dashboard.tile_seconds)
+
+
 def vwap_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The VWAP chart: each symbol's minute VWAP over the dashboard's range."""
     return panels.vwap_series(_View.over(spark, data_dir, settings, "trades").trade_bars())

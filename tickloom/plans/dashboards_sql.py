@@ -47,6 +47,11 @@ RISK_MONITOR_REFRESH = f"""
     SELECT panel, {_AS_OF} AS as_of, flagged_bars, if(flagged_bars = 0, 'green', 'red') AS status
     FROM counts"""
 
+CURRENT_VWAP = f"""
+    WITH {trade_bars()}
+    SELECT DISTINCT ON (symbol) symbol, {displayed("vwap", 2)} AS current_vwap FROM trade_bars
+    WHERE vwap IS NOT NULL AND window_start > {_LAST_TRADE} - INTERVAL 2 MINUTE ORDER BY window_start DESC"""
+
 VWAP_SERIES = f"""
     WITH {trade_bars()}
     SELECT symbol, window_start,

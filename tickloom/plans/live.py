@@ -1,7 +1,6 @@
 """Jobs behind the live page: throughput, last prices and the health of the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.operators import live
 from tickloom.plans.shared import topic_stream
@@ -23,14 +22,17 @@ def live_metrics_stream(
     """Stream both topics into one snapshot per second, and return each snapshot's headline figures."""
     store = Store.at(spark, out_dir)
     supervise(start_live_snapshots(topic_stream(spark, data_dir, settings), store, settings, pace))
-    snapshots = store.table("live_snapshots").read()
-    return snapshots.select(
-        "second_start",
-        "total_per_sec",
-        F.size("per_symbol").cast("long").alias("active_symbols"),
-        F.size("prices").cast("long").alias("priced_symbols"),
-        "feed_live",
-    )
+    return live.headline_figures(store.table("live_snapshots").read())
+
+
+def live_snapshots_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rebuild the per-second snapshots from the whole log, replacing those days' earlier ones."""
+    table = Store.at(spark, out_dir).table("live_snapshots")
+    activity = _activity(spark, data_dir, settings)
+    table.replace_days(live.snapshots(activity, settings.streams.stale_after_seconds))
+    return live.headline_figures(table.read())
 
 
 def message_rate_stream(

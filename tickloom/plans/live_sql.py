@@ -23,7 +23,7 @@ _TICKS = f"""{typed_records()},
             AS second_start
         FROM ticks)"""
 
-LIVE_METRICS_STREAM = f"""
+LIVE_SNAPSHOTS_BACKFILL = LIVE_METRICS_STREAM = f"""
     WITH {_TICKS},
     counts AS (
         SELECT second_start, count(symbol) AS total_per_sec, count(DISTINCT symbol) AS active_symbols,

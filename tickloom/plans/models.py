@@ -1,5 +1,7 @@
 """Jobs that learn from the stored trades and quotes."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import alert_forecast
@@ -33,7 +35,7 @@ def volatility_alert_forecast(
     """Train an early warning on the earlier minutes, save it, and score the later minutes with it."""
     bars = materialize(trade_metrics(spark, data_dir, settings).select(*alert_forecast.BAR_COLUMNS))
     training, held_out = alert_forecast.split_by_time(materialize(alert_forecast.labelled_examples(bars)))
-    model_path = Store.at(spark, out_dir).path("volatility_alert_model")
+    model_path = Store.at(spark, out_dir).path(f"volatility_alert_models/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
     alert_forecast.train(training, model_path)
     return alert_forecast.score(held_out, model_path)
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
@@ -22,6 +24,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but the part files of an earlier Spark write."""
+    if foreign := [name for name in child_names(spark, path) if not name.startswith(_SPARK_OUTPUT)]:
+        raise FileExistsError(f"{path} is not the output of an earlier run: it holds {foreign[0]}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -14,6 +14,7 @@ from tickloom.sources.parquet import empty
 
 def save_collection(rows: DataFrame, path: str) -> None:
     """Write one record per line, nulls included, in place of the earlier collection."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from enum import Enum, auto
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,25 +16,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import from_micros, utc_day
+from tickloom.session import materialize
 from tickloom.sources import files
 
 DAY = "day"
 
 
+class Clustering(Enum):
+    """How rows are brought together before they are written."""
+
+    # Written from wherever they are.
+    NONE = auto()
+    # One file per day, unless adaptive execution finds it too large.
+    BY_DAY = auto()
+    # Equal ranges of the sort order, so a busy symbol is split by time over many files.
+    BY_RANGE = auto()
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a time series is stored.
 
-    ``cluster_by`` brings rows together before writing, with oversized groups split by adaptive
-    execution; if empty, rows are written from wherever they are. ``sort_by`` orders each file,
-    ahead of the time, so that row-group statistics work like an index.
+    Each file is ordered by ``sort_by`` and then by time, so row-group statistics work like an index.
+    If a key always comes with the same time, only that stretch is searched for known keys.
     """
 
     schema: str
     time: str
     key: tuple[str, ...]
-    cluster_by: tuple[str, ...] = ()
+    clustering: Clustering = Clustering.NONE
     sort_by: tuple[str, ...] = ()
+    key_fixes_time: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -85,6 +98,7 @@ def writer(rows: DataFrame) -> DataFrameWriter:
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of a dataset, and return it as read back."""
+    files.require_replaceable(rows.sparkSession, path)
     writer(rows).mode("overwrite").save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -111,7 +125,7 @@ class DayTable:
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The rows of these stored days, by default of all."""
-        folders = [f"{self.path}/{DAY}={day}" for day in (self.days() if days is None else days)]
+        folders = [self._folder(day) for day in (self.days() if days is None else days)]
         if not folders:
             return empty(self.spark, self.layout.schema)
         return self.spark.read.schema(self.layout.schema).parquet(*folders)
@@ -131,17 +145,13 @@ class DayTable:
         day_writer.mode("overwrite").save(self.path)
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add those of ``rows``, one per key, whose key is not stored: the first write wins.
-
-        A key must always come with the same time, as only that stretch of the table is checked.
-        """
-        if not (stored_days := set(self.days())):
+        """Add those of ``rows``, one per key, whose key is not stored: the first write wins."""
+        if not self.days():
             self._day_writer(rows).mode("append").save(self.path)
             return
         with cached(rows):
             if extent := time_extent(rows, self.layout.time):
-                stored = self.read(stored_days.intersection(extent.days))
-                stored = stored.where(F.col(self.layout.time).between(extent.first, extent.last))
+                stored = self._within(extent) if self.layout.key_fixes_time else self.read()
                 new = rows.join(stored, list(self.layout.key), "left_anti")
                 self._day_writer(new).mode("append").save(self.path)
 
@@ -159,12 +169,31 @@ class DayTable:
                 kept = stored.join(rows, list(self.layout.key), "left_anti")
                 self.replace_days(kept.unionByName(rows.select(*stored.columns)))
 
+    def retract(self, rows: DataFrame) -> None:
+        """Rewrite the days that hold any key of ``rows`` without those keys."""
+        key, time = list(self.layout.key), self.layout.time
+        extent = self.days() and time_extent(rows, time)
+        if found := extent and time_extent(self._within(extent).join(rows, key, "left_semi"), time):
+            for day in found.days:
+                kept = materialize(self.read([day]).join(rows, key, "left_anti"))
+                write_snapshot(kept, self._folder(day))
+
+    def _folder(self, day: str) -> str:
+        return f"{self.path}/{DAY}={day}"
+
+    def _within(self, extent: Extent) -> DataFrame:
+        stored = self.read(set(self.days()).intersection(extent.days))
+        return stored.where(F.col(self.layout.time).between(extent.first, extent.last))
+
     def _day_writer(self, rows: DataFrame) -> DataFrameWriter:
         layout = self.layout
         rows = rows.select(*layout.columns, utc_day(layout.time).alias(DAY))
-        if layout.cluster_by:
-            rows = rows.hint("rebalance", *layout.cluster_by)
-        return writer(rows.sortWithinPartitions(DAY, *layout.sort_by, layout.time)).partitionBy(DAY)
+        order = (DAY, *layout.sort_by, layout.time)
+        if layout.clustering is Clustering.BY_DAY:
+            rows = rows.hint("rebalance", DAY)
+        elif layout.clustering is Clustering.BY_RANGE:
+            rows = rows.repartitionByRange(*order)
+        return writer(rows.sortWithinPartitions(*order)).partitionBy(DAY)
 
 
 @dataclass(frozen=True)
@@ -176,7 +205,7 @@ class BatchLog:
     schema: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        writer(rows).mode("overwrite").save(f"{self.path}/batch_id={batch_id}")
+        write_snapshot(rows, f"{self.path}/batch_id={batch_id}")
 
     def read(self) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.session import new_run_folder
 from tickloom.sources import files, schemas
-from tickloom.sources.parquet import DAY, BatchLog, DayTable, Layout, write_snapshot, writer
+from tickloom.sources.parquet import DAY, BatchLog, Clustering, DayTable, Layout, write_snapshot, writer
 
 RECORD_KEY = ("topic", "partition_no", "log_offset")
 
@@ -15,28 +15,28 @@ TRADES = Layout(
     schemas.TRADES,
     time="event_time",
     key=("event_time", "symbol", "trade_id"),
-    cluster_by=(DAY, "symbol"),
+    clustering=Clustering.BY_RANGE,
     sort_by=("symbol",),
 )
 BOOK_TICKER = Layout(
     schemas.BOOK_TICKER,
     time="ingestion_timestamp",
     key=("ingestion_timestamp", "symbol", "update_id"),
-    cluster_by=(DAY, "symbol"),
+    clustering=Clustering.BY_RANGE,
     sort_by=("symbol",),
 )
 TRADE_METRICS = Layout(
     schemas.TRADE_METRICS,
     time="window_start",
     key=("window_start", "symbol", "window_seconds"),
-    cluster_by=(DAY,),
+    clustering=Clustering.BY_DAY,
     sort_by=("symbol",),
 )
 SPREAD_METRICS = Layout(
     schemas.SPREAD_METRICS,
     time="window_start",
     key=("window_start", "symbol"),
-    cluster_by=(DAY,),
+    clustering=Clustering.BY_DAY,
     sort_by=("symbol",),
 )
 
@@ -52,7 +52,9 @@ LAYOUTS = {
     "alert_states": Layout(schemas.ALERT_STATES, "tick", ("alert_name", "tick")),
     "alert_outbox": Layout(schemas.ALERT_OUTBOX, "sent_at", ("alert_name", "sent_at")),
     "dispatch_outbox": Layout(schemas.DISPATCH_OUTBOX, "requested_at", ("request_id", "member_id")),
-    "dispatch_history": Layout(schemas.DISPATCH_HISTORY, "logged_at", ("dispatch_id",), (DAY,)),
+    "dispatch_history": Layout(
+        schemas.DISPATCH_HISTORY, "logged_at", ("dispatch_id",), Clustering.BY_DAY, key_fixes_time=False
+    ),
 }
 
 BATCH_LOGS = {"landing_offers": schemas.LANDING_OFFERS, "consumer_lag": schemas.CONSUMER_LAG}

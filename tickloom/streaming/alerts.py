@@ -69,13 +69,18 @@ def start_symbol_states(
 ) -> StreamingQuery:
     """Append to ``symbol_states`` each tick at which a symbol's alert starts or stops firing.
 
-    Heartbeats pass through as rows without a symbol. They tell the notifier how far this query has
-    got, so that it never runs a check on states that are yet to be written.
+    Every closed bar also passes through as a row without a symbol. Those rows tell the notifier how
+    far this query has got, so that it never runs a check on states that are yet to be written.
     """
-    is_heartbeat = F.isnull("symbol")
-    relevant = closed_bars(trades, quotes, settings, pace).where(F.col("flagged") | is_heartbeat)
+    is_progress = F.isnull("symbol")
+    symbols = F.array_distinct(F.array(F.when(F.col("flagged"), F.col("symbol")), F.lit(None)))
+    relevant = (
+        closed_bars(trades, quotes, settings, pace)
+        .withColumn("symbol", F.explode(symbols))
+        .withColumn("flagged", ~is_progress)
+    )
     states = alerts.tick_states(relevant, settings.alerting, by=["symbol"])
-    flips = states.where(starts_or_stops_firing() | is_heartbeat)
+    flips = states.where(starts_or_stops_firing() | is_progress)
     return _append(flips, "tick", "symbol_states", store, settings, pace)
 
 

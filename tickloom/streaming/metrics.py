@@ -4,7 +4,7 @@ A window closes once the newest event time is past its end by the allowed latene
 record counts, however far behind it is; after that its records are dropped.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,11 +22,15 @@ def start_trade_metrics(records: DataFrame, store: Store, settings: Settings, pa
     ticks = trade_ticks(records, settings.topics)
     ticks = ticks.withWatermark("event_time", f"{streams.lateness_seconds} seconds")
 
+    def file_under(name: str, belongs: Column, changed: DataFrame) -> None:
+        store.table(name).retract(changed.where(~belongs))
+        store.table(name).upsert(changed.where(belongs))
+
     def upsert(changed: DataFrame) -> None:
         run_together(
             store.spark,
-            lambda: store.table("trade_metrics").upsert(changed.where(F.isnotnull("vwap"))),
-            lambda: store.table("bars_without_vwap").upsert(changed.where(F.isnull("vwap"))),
+            lambda: file_under("trade_metrics", F.isnotnull("vwap"), changed),
+            lambda: file_under("bars_without_vwap", F.isnull("vwap"), changed),
         )
 
     writer = each_batch(bars.trade_metrics(ticks, settings.thresholds), upsert)
