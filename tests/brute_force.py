@@ -85,7 +85,7 @@ class Registry:
 
 
 def csv_rows(text: str) -> list[list[str]]:
-    reader = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""))
+    reader = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
     return [[cell.strip() for cell in row] for row in reader if row]
 
 

@@ -15,7 +15,7 @@ from tickloom.streaming.runtime import Pace
 
 
 def volatile(*minutes: int, symbol: str = "AAA") -> list[dict]:
-    return [trade(60 * minute + second, price, symbol=symbol) for minute in minutes for second, price in ((1, 10), (2, 20))]
+    return [trade(60 * minute + 1, price, symbol=symbol) for minute in minutes for price in (10, 20)]
 
 
 def market(folder, trades: list[dict], quotes: list[dict] = ()) -> str:
@@ -65,7 +65,8 @@ def test_a_rule_fires_only_after_the_hold(spark, tmp_path):
 
 def test_timings_come_from_the_settings(spark, tmp_path):
     timing = Alerting(tick_seconds=10, hold_seconds=0, wait_seconds=5, check_seconds=20, repeat_seconds=40)
-    outbox = alerting.alert_mail_outbox(spark, market(tmp_path, volatile(0)), settings=replace(DEFAULTS, alerting=timing))
+    settings = replace(DEFAULTS, alerting=timing)
+    outbox = alerting.alert_mail_outbox(spark, market(tmp_path, volatile(0)), settings=settings)
     assert tuples(outbox, "sent_at", "kind") == [(at(5), "firing"), (at(45), "repeat"), (at(65), "resolved")]
 
 

@@ -6,10 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, plan_of, tuples
+from tests.support import assert_same_rows, at, plan_of, table, trade, tuples
 from tickloom.models.components import connected_components
 from tickloom.operators import ordered
+from tickloom.operators.audits import trade_id_gaps
 from tickloom.operators.folds import fold_in_order
+from tickloom.operators.gaps import missing_runs
 from tickloom.operators.ranges import aggregate_ranges
 from tickloom.operators.skew import lookup_join
 
@@ -26,12 +28,13 @@ def test_salting_a_hot_key_changes_no_row(spark, how):
 
 def test_scans_carry_over_slices_and_empty_stretches(spark):
     chance = random.Random(2)
-    data = [(key, place, chance.choice([None, -5, 1, 9])) for key in "ab" for place in chance.sample(range(-99, 99), 40)]
+    places = [(key, place) for key in "ab" for place in chance.sample(range(-99, 99), 40)]
+    data = [(key, place, chance.choice([None, -5, 1, 9])) for key, place in places]
     rows = spark.createDataFrame(data, "key string, place long, value long")
-    scan = {"keys": ["key"], "slices": F.shiftright("place", 3)}
-    rows = ordered.sum_before(rows, "total", F.col("value"), order=["place"], **scan)
-    rows = ordered.max_before(rows, "highest", F.col("value"), order=["place"], **scan)
-    rows = ordered.next_value(rows, "next", "place", **scan)
+    scan = {"keys": ["key"], "order": ["place"], "slices": F.shiftright("place", 3)}
+    rows = ordered.sum_before(rows, "total", F.col("value"), **scan)
+    rows = ordered.max_before(rows, "highest", F.col("value"), **scan)
+    rows = ordered.min_after(rows, "next", F.col("place"), **scan)
 
     def scanned(key: str, place: int) -> tuple:
         earlier = [row[2] for row in data if row[0] == key and row[1] < place and row[2] is not None]
@@ -42,7 +45,7 @@ def test_scans_carry_over_slices_and_empty_stretches(spark):
 
 
 def test_even_slices_follow_the_order_and_balance_a_burst(spark):
-    rows = spark.range(200_000).select(F.when(F.col("id") < 100, F.col("id") * -10**9).otherwise(F.col("id")).alias("at"))
+    rows = spark.range(200_000).selectExpr("if(id < 100, id * -1000000000, id) AS at")
     sliced = rows.groupBy(ordered.even_slices(rows, F.col("at"))).agg(F.min("at"), F.max("at"), F.count("*"))
     slices = tuples(sliced)
     assert all(earlier[2] < later[1] for earlier, later in zip(slices, slices[1:]))
@@ -65,6 +68,23 @@ def test_fold_sees_each_key_whole_and_in_order_across_batches(spark):
     assert tuples(folded) == [(0, 25_000, True), (1, 25_000, True)]
 
 
+def test_missing_runs_match_a_sorted_walk(spark):
+    chance = random.Random(7)
+    ids = [-(2**63), 2**63 - 1, 2**40, *range(1_024, 1_152), *range(1_216, 1_280)]
+    ids += chance.choices(range(-300, 300), k=700)
+    rows = spark.createDataFrame([("a", value) for value in ids] + [("b", 5), ("b", 5)], "key string, id long")
+    present = sorted(set(ids))
+    expected = [("a", low + 1, high - 1) for low, high in zip(present, present[1:]) if high - low > 1]
+    assert tuples(missing_runs(rows, ["key"], "id")) == expected
+
+
+@pytest.mark.parametrize("broadcast_gaps", [0, 10])
+def test_a_gap_is_timed_by_the_earliest_trade_at_each_end(spark, broadcast_gaps):
+    rows = [trade(second, 1, trade_id=number) for second, number in ((9, 1), (8, 1), (2, 5), (3, 7), (4, 8))]
+    gaps = trade_id_gaps(table(spark, "trades", rows), broadcast_gaps).drop("symbol", "event_type")
+    assert tuples(gaps) == [(2, 4, 3, at(8), at(2)), (6, 6, 1, at(2), at(3))]
+
+
 def test_range_aggregates_match_a_nested_loop(spark):
     chance = random.Random(3)
     ids = [-(2**63), 2**63 - 1, *chance.sample(range(-1_500, 1_500), 600)]

@@ -119,13 +119,13 @@ def test_labels(spark):
     prices = {"1234.50": "$1,234.5", "1.005": "$1.01", "0.004": "$0", "999.995": "$1,000", "1.5E3": "$1,500"}
     assert_maps(spark, text.price_label, prices)
     assert_maps(spark, text.escape_html, {'<a> &lt; "': '&lt;a&gt; &amp;lt; "'})
-    assert_maps(spark, text.is_blank, {None: True, " \t\r\n ": True, " x ": False})
+    assert_maps(spark, text.is_blank, {None: True, " \t\r\n\u00a0": True, " x ": False})
 
 
 def test_csv_splitting_agrees_with_the_standard_library(spark):
     chance = random.Random(1)
-    pieces = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "\r", "\t", " "]
+    pieces = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "\r", "\t", "\u2028"]
     files = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(2_000)]
-    files += ['﻿"a",b', '"' + 'long ""cell""\n' * 9_000 + '",b', "a," * 20_000]
+    files += ['\ufeff"a",b', '"' + 'long ""cell""\n' * 9_000 + '",b', "a," * 20_000]
     split = evaluate(spark, lambda file: F.transform(csv_text.split_records(file), csv_text.split_cells), files)
     assert split == [brute_force.csv_rows(file) for file in files]

@@ -12,7 +12,11 @@ from tickloom.plans import registry as jobs
 from tickloom.session import materialize
 from tickloom.sources.inputs import read_tables
 
-MERGES = [(MEMBER, jobs.member_registry_merge), (SIGNAL, jobs.signal_registry_merge), (GROUP, jobs.group_registry_merge)]
+MERGES = [
+    (MEMBER, jobs.member_registry_merge),
+    (SIGNAL, jobs.signal_registry_merge),
+    (GROUP, jobs.group_registry_merge),
+]
 
 
 def replay(data_dir: str, entity, verbs=None) -> Registry:
@@ -133,7 +137,7 @@ def test_import_equals_replay_and_a_second_one_adds_nothing(spark, data_dir, tmp
 def test_import_of_awkward_files(spark, tmp_path):
     # All people and addresses are made up.
     files = [
-        "﻿ Full Name ,E-Mail,username\nAda Vale, ADA@example.com ,av\nAda Again,ada@example.com,\n"
+        "\ufeff Full Name ,E-Mail,username\nAda Vale, ADA@example.com ,av\nAda Again,ada@example.com,\n"
         ",bo@example.com,bobo\n,cy@example.com,\nNo Address,,\nOld Hand,old@example.com,\n",
         '\n\nemail,name,EMAIL\r\nlost@example.com,"Two\nLines, ""Jr"""\r\nx,Di,ØDI@example.com,extra\n \n',
         "name\nNobody\n",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, dicts, plan_of, record, table, trade, tuples
 from tickloom.operators import bars
+from tickloom.plans import dashboards
 from tickloom.settings import DEFAULTS, Database
 from tickloom.sources import json_collections, schemas, topics
 from tickloom.sources.relational import RelationalTable, open_database
@@ -52,6 +53,16 @@ def test_a_scan_opens_only_its_days_and_pushes_its_filters_down(spark, tmp_path)
     assert all(pq.read_metadata(file).row_group(0).column(0).statistics.has_min_max for file in files_of(tmp_path))
 
 
+def test_a_store_serves_as_input_and_panels_open_only_its_last_day(spark, tmp_path):
+    stored = Store.at(spark, tmp_path).table("trades")
+    for second in (0, 2 * DAY - 60, 2 * DAY - 1):
+        stored.append_new(table(spark, "trades", [trade(second, 7)]))
+    stored.compact(["2024-01-02"])
+    chart = dashboards.vwap_series(spark, str(tmp_path))
+    assert tuples(chart) == [("AAA", at(2 * DAY - 60), 1, 7)]
+    assert [file.split("/")[-2] for file in chart.inputFiles()] == ["day=2024-01-02"]
+
+
 def test_an_upsert_replaces_whole_rows_and_an_empty_one_writes_nothing(spark, tmp_path):
     stored = Store.at(spark, tmp_path).table("trade_metrics")
     stored.upsert(bars.trade_metrics(table(spark, "trades", [trade(0, 10), trade(1, 20), trade(60, 5)])))
@@ -71,7 +82,7 @@ def test_an_upsert_replaces_whole_rows_and_an_empty_one_writes_nothing(spark, tm
 def test_a_folder_with_other_files_is_never_written_over(spark, tmp_path):
     (tmp_path / "members").mkdir()
     (tmp_path / "members" / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+    with pytest.raises(FileExistsError, match="something other"):
         Store.at(spark, tmp_path).save("members", spark.range(1))
 
 

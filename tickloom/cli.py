@@ -27,14 +27,13 @@ from tickloom.settings import DEFAULTS, Settings, load_settings
 from tickloom.sources.parquet import writer
 from tickloom.streaming.runtime import Pace
 
-JOB_MODULES = (
-    *(feed, storage, metrics, dashboards, live, anomalies, alerting, audits),
-    *(registry, audience, dispatch, models),
-)
+_MARKET_JOBS = (feed, storage, metrics, dashboards, live, anomalies, alerting, audits, models)
+_SUBSCRIBER_JOBS = (registry, audience, dispatch)
 
+# Every public function of those modules is a job.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in JOB_MODULES
+    for module in (*_MARKET_JOBS, *_SUBSCRIBER_JOBS)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -108,7 +108,7 @@ def is_present(name: str) -> Field:
 def read_object(rows: DataFrame, document: Column, **fields: Field) -> DataFrame:
     """Add one column per field, and ``is_object``: whether the document is a UTF-8 JSON object.
 
-    A field that is absent, null or malformed gives null, as does every field of a broken document.
+    A value that is absent, null or malformed gives null, as does every value of a broken document.
     """
     text = document.cast("string")
     wire_types = {field.name: field.wire_type for field in fields.values()}

@@ -7,7 +7,7 @@ from tickloom.functions import json_fields as js
 from tickloom.functions import text, times
 from tickloom.functions.numbers import NUMERAL
 from tickloom.operators.bars import windowed
-from tickloom.operators.ordered import max_before, next_value, time_grid
+from tickloom.operators.ordered import max_before, min_after, time_grid
 from tickloom.settings import Streams, Topics
 from tickloom.sources.store import RECORD_KEY
 
@@ -84,11 +84,12 @@ def last_prices(ticks: DataFrame) -> DataFrame:
 def carried_prices(activity: DataFrame) -> DataFrame:
     """Every symbol's last known price at each second, from its first price to the feed's end."""
     second = F.col("second_start")
-    changes = next_value(
+    changes = min_after(
         activity.where(F.isnotnull("price")).select("symbol", "second_start", "price"),
         "next_change",
-        "second_start",
+        second,
         keys=["symbol"],
+        order=[second],
         slices=times.floor_time(second, times.HOUR_SECONDS),
     )
     until = F.coalesce(times.add_seconds("next_change", -1), _last_second(activity))

@@ -1,12 +1,12 @@
 """Finer views of prices and liquidity: candles, standing spreads and the quote behind a fill."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import numbers as num
 from tickloom.functions.times import add_seconds, floor_time, micros_between, utc_day
 from tickloom.operators.bars import SPREAD_BAR_SECONDS, TRADE_BAR_SECONDS, spread, turnover, vwap
-from tickloom.operators.ordered import even_slices, max_before
+from tickloom.operators.ordered import even_slices, max_before, min_after
 from tickloom.operators.records import FILL
 from tickloom.settings import Streams
 
@@ -75,25 +75,21 @@ def time_weighted_spread(
 ) -> DataFrame:
     """The mean spread per window, weighted by how long each quote stood.
 
-    A quote stands until the next one, or until it is stale. It is copied into every window that it
-    could reach, so each symbol and window is sorted on its own.
+    A quote stands until the symbol's next one, or until it is stale, and counts in each window for
+    the share of that time that falls into it.
     """
-    expiry = add_seconds(STAMP, stale_after)
-    first, last = (F.unix_seconds(floor_time(time, seconds)) for time in (STAMP, expiry))
-    copies = quotes.select(
-        "symbol",
-        STAMP,
-        "update_id",
-        spread().alias("spread"),
-        F.explode(F.sequence(first, last, F.lit(seconds))).alias("window_start"),
-    ).withColumn("window_start", F.timestamp_seconds("window_start"))
-
-    in_order = Window.partitionBy("window_start", "symbol").orderBy(STAMP, "update_id")
-    until = F.least(F.lead(STAMP).over(in_order), expiry, add_seconds("window_start", seconds))
+    quotes = quotes.select("symbol", STAMP, "update_id", spread().alias("spread"))
+    slices = even_slices(quotes, F.unix_micros(STAMP))
+    stands = min_after(quotes, "until", F.col(STAMP), keys=["symbol"], order=[STAMP, "update_id"], slices=slices)
+    first, last = (F.unix_seconds(floor_time(time, seconds)) for time in (STAMP, "until"))
+    share = micros_between(F.greatest(STAMP, "window_start"), F.least("until", add_seconds("window_start", seconds)))
     stood = F.col("stood")
     weighted_sum = F.sum(F.col("spread") * stood.cast("decimal(11,0)"))
     return (
-        copies.withColumn("stood", micros_between(F.greatest(STAMP, "window_start"), until))
+        stands.withColumn("until", F.least("until", add_seconds(STAMP, stale_after)))
+        .withColumn("window_start", F.explode(F.sequence(first, last, F.lit(seconds))))
+        .withColumn("window_start", F.timestamp_seconds("window_start"))
+        .withColumn("stood", share)
         .where(stood > 0)
         .groupBy("symbol", "window_start")
         .agg(

@@ -52,11 +52,17 @@ def max_before(
     return _scan(rows, name, F.max, F.greatest, F.asc, value, keys, order, slices)
 
 
-def next_value(
-    rows: DataFrame, name: str, column: str, *, keys: Sequence[str] = (), slices: Column
+def min_after(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    *,
+    keys: Sequence[str] = (),
+    order: Sequence[Column | str],
+    slices: Column,
 ) -> DataFrame:
-    """Add ``name``: the key's next larger value of ``column``, whose values must be distinct."""
-    return _scan(rows, name, F.min, F.least, F.desc, F.col(column), keys, [column], slices)
+    """Add ``name``: the smallest ``value`` among the key's later rows, null if there is none."""
+    return _scan(rows, name, F.min, F.least, F.desc, value, keys, order, slices)
 
 
 def even_slices(rows: DataFrame, position: Column) -> Column:

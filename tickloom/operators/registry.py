@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.ordered import next_value
+from tickloom.operators.ordered import min_after
 from tickloom.operators.sets import stack
 from tickloom.operators.skew import first_per_key, lookup_join
 from tickloom.operators.unique_keys import AFTER_LOG, BEFORE_LOG, BLOCK_BITS, refused_claims
@@ -184,7 +184,7 @@ def _holds(lives: DataFrame, changes: DataFrame, entity: Entity, block_bits: int
         renames = _with_target(renames, lives.drop("key")).where(seq.between(F.col("born"), F.col("died")))
         holds = holds.unionByName(renames.withColumnRenamed("change_seq", "start"))
         slices = F.shiftright(start, block_bits)
-        holds = materialize(next_value(holds, "next_start", "start", keys=["target_id"], slices=slices))
+        holds = materialize(min_after(holds, "next_start", start, keys=["target_id"], order=[start], slices=slices))
     else:
         holds = holds.withColumn("next_start", F.lit(None).cast("long"))
     return holds.select(

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import EPOCH
 from tickloom.operators import bars, baselines, panels
-from tickloom.operators.sets import stack
 from tickloom.session import materialize, run_together
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.inputs import read_table
-from tickloom.sources.parquet import newest_time
-from tickloom.sources.store import LAYOUTS, Store
+from tickloom.sources.inputs import newest_row_time, read_range, read_table
+from tickloom.sources.store import Store
 
 
 def market_overview_refresh(
@@ -118,8 +116,8 @@ class _View:
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, settings: Settings, *tables: str) -> "_View":
-        times = (read_table(spark, data_dir, name, LAYOUTS[name].time).toDF("time") for name in tables)
-        return cls(spark, data_dir, settings, settings.dashboard.as_of or newest_time(stack(*times), "time"))
+        newest = (newest_row_time(spark, data_dir, name) for name in tables)
+        return cls(spark, data_dir, settings, settings.dashboard.as_of or max(filter(None, newest), default=None))
 
     @property
     def end(self) -> datetime:
@@ -154,8 +152,7 @@ class _View:
 
     def _rows(self, table: str, lead_in_seconds: int = 0) -> DataFrame:
         start = self.end - timedelta(seconds=self.settings.dashboard.range_seconds + lead_in_seconds)
-        time = F.col(LAYOUTS[table].time)
-        return read_table(self.spark, self.data_dir, table).where(time.between(start, self.end))
+        return read_range(self.spark, self.data_dir, table, start, self.end)
 
     def _charted(self, rows: DataFrame) -> DataFrame:
         return panels.in_range(rows, self.end, self.settings.dashboard.range_seconds)

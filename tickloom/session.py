@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,10 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 
-def build_session(app_name: str = "tickloom", master: str | None = None) -> SparkSession:
+def build_session(app_name: str) -> SparkSession:
     """A session for the command line; sizing is left to the cluster's own configuration."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return (builder.master(master) if master else builder).getOrCreate()
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
+
+
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Supply settings that the session leaves unset, for the ``with`` block only."""
+    unset = [name for name in values if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

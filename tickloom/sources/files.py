@@ -2,32 +2,36 @@
 
 from pyspark.sql import SparkSession
 
-_SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    file_system, _ = _resolve(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The size in bytes if ``path`` is a single file, else None."""
     file_system, location = _resolve(spark, path)
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is missing."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def child_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The names directly inside a folder that match a glob pattern; none if the folder is missing."""
+    file_system, matching = _resolve(spark, f"{path}/{pattern}")
+    return [status.getPath().getName() for status in file_system.globStatus(matching)]
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to write over anything but the part files of an earlier Spark write."""
-    if foreign := [name for name in child_names(spark, path) if not name.startswith(_SPARK_OUTPUT)]:
-        raise FileExistsError(f"{path} is not the output of an earlier run: it holds {foreign[0]}")
+    file_system, everything = _resolve(spark, f"{path}/*")
+    _, spark_output = _resolve(spark, f"{path}/{{part-*,_SUCCESS,_temporary}}")
+    has_other_files = len(file_system.globStatus(everything)) > len(file_system.globStatus(spark_output))
+    if has_other_files or file_size(spark, path) is not None:
+        raise FileExistsError(f"{path} holds something other than the output of an earlier run")
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -1,9 +1,18 @@
-"""The input tables: ``NAME.parquet``, a file or a folder, inside one data folder."""
+"""The input tables: ``NAME.parquet``, a file or a folder, inside one data folder.
+
+A store that the landing jobs fill is a data folder too. Its trades and quotes lie in one folder
+per day, and time ranges then open only the days that they need.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.sources import files
+from tickloom.sources.parquet import DAY, DayTable, newest_time
 from tickloom.sources.schemas import INPUT_TABLES
+from tickloom.sources.store import LAYOUTS
 
 # Tables of JSON or CSV text, which costs far more to parse than to read.
 _TEXT_TABLES = ("feed_frames", "topic_log", "member_uploads")
@@ -12,8 +21,8 @@ _SMALL_FILE_BYTES = range(256 * 2**10, 32 * 2**20)
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The table with its declared schema, or only the given columns of it."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    path = table_path(spark, data_dir, name)
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path).drop(DAY)
     return rows.select(*columns) if columns else _share_out(rows, path, name)
 
 
@@ -21,10 +30,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_range(spark: SparkSession, data_dir: str, name: str, start: datetime, end: datetime) -> DataFrame:
+    """The trades or quotes from ``start`` to ``end``, both included."""
+    table = _as_day_table(spark, data_dir, name)
+    if table.days():
+        return table.scan(start, end)
+    return read_table(spark, data_dir, name).where(F.col(table.layout.time).between(start, end))
+
+
+def newest_row_time(spark: SparkSession, data_dir: str, name: str) -> datetime | None:
+    """The time of the newest trade or quote."""
+    table = _as_day_table(spark, data_dir, name)
+    return table.newest_time() or newest_time(read_table(spark, data_dir, name), table.layout.time)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream: its present files first, then each file that is added."""
-    path = table_path(data_dir, name)
-    return _share_out(stream_parquet(spark, path, INPUT_TABLES[name]), path, name)
+    path = table_path(spark, data_dir, name)
+    return _share_out(stream_parquet(spark, path, INPUT_TABLES[name]).drop(DAY), path, name)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -34,8 +57,14 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    stem = f"{str(data_dir).rstrip('/')}/{name}"
+    is_landed = name in LAYOUTS and not files.exists(spark, f"{stem}.parquet") and files.exists(spark, stem)
+    return stem if is_landed else f"{stem}.parquet"
+
+
+def _as_day_table(spark: SparkSession, data_dir: str, name: str) -> DayTable:
+    return DayTable(spark, table_path(spark, data_dir, name), LAYOUTS[name])
 
 
 def _share_out(rows: DataFrame, path: str, name: str) -> DataFrame:

@@ -119,9 +119,7 @@ class DayTable:
 
     def days(self) -> list[str]:
         """The stored days, as ISO dates."""
-        prefix = f"{DAY}="
-        names = files.child_names(self.spark, self.path)
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return sorted(name.partition("=")[2] for name in files.child_names(self.spark, self.path, f"{DAY}=*"))
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The rows of these stored days, by default of all."""
@@ -130,6 +128,11 @@ class DayTable:
             return empty(self.spark, self.layout.schema)
         return self.spark.read.schema(self.layout.schema).parquet(*folders)
 
+    def newest_time(self) -> datetime | None:
+        """The time of the newest row, found in the last day that has any."""
+        times = (newest_time(self.read([day]), self.layout.time) for day in reversed(self.days()))
+        return next(filter(None, times), None)
+
     def scan(
         self, start: datetime, end: datetime, symbols: Sequence[str] | None = None
     ) -> DataFrame:
@@ -144,6 +147,10 @@ class DayTable:
         day_writer = self._day_writer(rows).option("partitionOverwriteMode", "dynamic")
         day_writer.mode("overwrite").save(self.path)
 
+    def compact(self, days: Iterable[str]) -> None:
+        """Rewrite finished days, to merge the many small files that a stream has appended."""
+        self.replace_days(self.read(days))
+
     def append_new(self, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key is not stored: the first write wins."""
         if not self.days():

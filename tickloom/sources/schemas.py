@@ -105,8 +105,6 @@ DISPATCH_HISTORY = """
     sent_to array<string>, errors array<struct<email:string,error_text:string>>,
     sent_count bigint"""
 
-IMPORTED_MEMBERS = f"{MEMBERS}, upload_id bigint"
-
 # Tables that a stream appends to through Spark's own file sink.
 
 STREAMED_TABLES = {

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import DAY_SECONDS, MAX_EPOCH_MILLIS, utc_day
 from tickloom.operators.sets import stack
+from tickloom.session import configured, runs_in_one_process
+from tickloom.sources import files
 from tickloom.sources.parquet import DAY, cached, use_prunable_timestamps
 from tickloom.sources.store import Store
 
@@ -37,7 +39,8 @@ def start(writer: DataStreamWriter, store: Store, job: str, pace: Pace, trigger_
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", store.progress_path(job)).start()
+    with configured(store.spark, _single_machine_defaults(store)):
+        return writer.option("checkpointLocation", store.progress_path(job)).start()
 
 
 def supervise(*queries: StreamingQuery) -> None:
@@ -103,3 +106,15 @@ def append_by_day(rows: DataFrame, time: str, path: str) -> DataStreamWriter:
     use_prunable_timestamps(rows.sparkSession)
     writer = rows.withColumn(DAY, utc_day(time)).writeStream.format("parquet")
     return writer.partitionBy(DAY).option("path", path)
+
+
+def _single_machine_defaults(store: Store) -> dict[str, str]:
+    """On one machine: a state store per core, and renames that do not each start a shell command."""
+    if not (runs_in_one_process(store.spark) and files.is_local(store.spark, store.root)):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
