@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import write_awkward_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,10 +29,9 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """A folder of input tables: an ordinary one, and one with nulls and repeated rows."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("no tables with odd rows")
-    return str(folder)
+@pytest.fixture(scope="session", params=["sf0.01", "awkward"])
+def data_dir(request, spark, data_root, tmp_path_factory) -> str:
+    """A folder of input tables: an ordinary one, and one full of nulls, ties and repeats."""
+    if request.param == "awkward":
+        return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    return str(data_root / request.param)

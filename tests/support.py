@@ -3,9 +3,11 @@
 import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from functools import cache
+from io import StringIO
 from itertools import count
 from pathlib import Path
 
@@ -144,8 +146,10 @@ def query(data_dir: str, sql: str) -> list[tuple]:
     return _database(data_dir).execute(sql).fetchall()
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
 
 
 @cache

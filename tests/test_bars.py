@@ -45,6 +45,14 @@ def test_equal_prices_have_no_deviation_however_they_are_partitioned(spark):
     assert {row["price_stddev"] for row in dicts(bars.trade_bars_by_length(trades, [60, 300]))} == {0.0}
 
 
+def test_a_displayed_vwap_is_rounded_from_exact_sums(spark):
+    rows = [trade(0, "40000.00499999"), trade(1, "40000.005"), trade(60, "-0.00000001"), trade(61, 0)]
+    rows += [trade(120, "9e11", "9e11"), trade(121, 1), trade(180, 5, 0)]
+    shown = tuples(bars.trade_bars(table(spark, "trades", rows), for_display=True), "window_start", "vwap")
+    too_large_for_exact_sums = pytest.approx(Decimal("9e11"))
+    assert [vwap for _, vwap in shown] == [Decimal("40000.005"), Decimal("-1e-8"), too_large_for_exact_sums, None]
+
+
 def test_bar_lengths_must_nest(spark):
     with pytest.raises(ValueError, match="multiple"):
         bars.trade_bars_by_length(table(spark, "trades", []), [60, 90])

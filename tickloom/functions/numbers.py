@@ -52,12 +52,17 @@ def clearly_exceeds(measure: Column, limit: Column | float, tolerance: float) ->
     return F.coalesce(measure > limit + F.abs(limit) * tolerance, F.lit(False))
 
 
+def rounded_quotient(dividend_units: Column, divisor: Column) -> Column:
+    """Units over a whole number as an amount, rounded once, half away from zero; null for divisor 0."""
+    remainder = F.try_mod(dividend_units, divisor)
+    toward_zero = F.try_divide(dividend_units - remainder, divisor)
+    away = F.when(F.abs(remainder) * 2 >= F.abs(divisor), F.signum(remainder) * F.signum(divisor)).otherwise(0)
+    return (toward_zero + away.cast("int")).try_cast("decimal(29,0)") * F.lit(Decimal(1) / _UNITS_PER_ONE)
+
+
 def rounded_mean(amount_sum: Column, count: Column) -> Column:
-    """A sum of amounts over their count, rounded once, half away from zero, to eight places."""
-    doubled = F.abs(units(amount_sum)) * 2 + count
-    magnitude = ((doubled - doubled % (count * 2)) / (count * 2)).cast("decimal(29,0)")
-    signed = F.when(amount_sum < 0, -magnitude).otherwise(magnitude)
-    return (signed * F.lit(Decimal(1) / _UNITS_PER_ONE)).try_cast(AMOUNT)
+    """A sum of amounts over their count, to eight places."""
+    return rounded_quotient(units(amount_sum), count).try_cast(AMOUNT)
 
 
 def displayed(measure: Column | str, places: int) -> Column:

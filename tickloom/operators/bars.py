@@ -41,6 +41,15 @@ def vwap(turnover_sum: Column, volume: Column) -> Column:
     return F.try_divide(turnover_sum, volume.cast("double"))
 
 
+def rounded_vwap() -> Column:
+    """The VWAP to eight places from exact sums. It is slower, but rounds right on a tie."""
+    price, quantity = num.units(F.col("price")), num.units(F.col("quantity"))
+    product = F.try_multiply(price, quantity)
+    exact = num.rounded_quotient(F.try_sum(product), num.units(F.sum("quantity")))
+    fits = F.count(product) == F.count("*")
+    return F.coalesce(F.when(fits, exact), vwap(turnover(), F.sum("quantity")).try_cast(num.TOTAL))
+
+
 def mean_spread() -> Column:
     """A spread bar's mean before rounding."""
     return F.col("spread_sum").cast("double") / F.col("quote_count")
@@ -65,12 +74,16 @@ def windowed(rows: DataFrame, time: str, seconds: int, /, **measures: Column) ->
 
 
 def trade_bars(
-    trades: DataFrame, seconds: int = TRADE_BAR_SECONDS, event_types: Sequence[str] | None = None
+    trades: DataFrame,
+    seconds: int = TRADE_BAR_SECONDS,
+    event_types: Sequence[str] | None = None,
+    for_display: bool = False,
 ) -> DataFrame:
     """Count, volume, VWAP, price range and unweighted price deviation per window.
 
     Aggregate trades repeat their fills and both count, unless ``event_types`` picks one of them.
-    A row without a price still adds to the count and the volume.
+    A row without a price still adds to the count and the volume. The VWAP is a double or,
+    ``for_display``, a decimal of eight places.
     """
     if event_types is not None:
         trades = trades.where(F.col("event_type").isin(*event_types))
@@ -80,7 +93,7 @@ def trade_bars(
         seconds,
         trade_count=F.count("*"),
         total_volume=num.total("quantity"),
-        vwap=vwap(turnover(), F.sum("quantity")),
+        vwap=rounded_vwap() if for_display else vwap(turnover(), F.sum("quantity")),
         price_high=F.max("price"),
         price_low=F.min("price"),
         price_stddev=num.population_stddev(F.col("price")),
@@ -113,9 +126,9 @@ def flag_spread(bars: DataFrame, multiplier: float = Thresholds.spread_multiplie
     return bars.withColumn("spread_warning", warning)
 
 
-def trade_metrics(trades: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def trade_metrics(trades: DataFrame, thresholds: Thresholds = Thresholds(), for_display: bool = False) -> DataFrame:
     """Flagged minute bars. ``volume_spike`` needs earlier bars, so it starts out false."""
-    flagged = flag_volatility(trade_bars(trades), thresholds.volatility)
+    flagged = flag_volatility(trade_bars(trades, for_display=for_display), thresholds.volatility)
     return flagged.withColumn("volume_spike", F.lit(False))
 
 

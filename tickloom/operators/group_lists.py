@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.registry import GROUP, applied, merge_rows
 from tickloom.operators.skew import lookup_join
 from tickloom.operators.unique_keys import BEFORE_LOG
-from tickloom.session import materialize
+from tickloom.session import materialize, run_together
 
 _ENTRY = ["group_id", "ref_id"]
 
@@ -84,8 +84,11 @@ def merge_groups(groups: DataFrame, judged: DataFrame) -> DataFrame:
     )
     rows = materialize(merge_rows(groups, judged, GROUP).join(patched_at, "group_id", "left"))
     edits = _as_edits(applied(judged, *GROUP.list_verbs))
-    moved = move_members(rows, edits, F.col("members_patched_at")).select("group_id", "member_ids")
-    subscribed = change_subscriptions(rows, edits, F.col("signals_patched_at")).drop("member_ids")
+    moved, subscribed = run_together(
+        groups.sparkSession,
+        lambda: move_members(rows, edits, F.col("members_patched_at")).select("group_id", "member_ids"),
+        lambda: change_subscriptions(rows, edits, F.col("signals_patched_at")).drop("member_ids"),
+    )
     return subscribed.join(moved, "group_id").select(*groups.columns)
 
 

@@ -74,10 +74,7 @@ def even_slices(rows: DataFrame, position: Column) -> Column:
     count = 2**depth
     shares = [cut / count for cut in range(1, count)]
     sample = rows.select(position.alias("position")).sample(_QUANTILE_SAMPLE, seed=0)
-    cuts = sample.approxQuantile("position", shares, 0.1 / count)
-    if not cuts:
-        return F.lit(0)
-    cut_points = F.lit(cuts)
+    cut_points = F.lit(sample.approxQuantile("position", shares, 0.1 / count) or [0.0] * len(shares))
     return F.aggregate(
         F.lit([2**level for level in reversed(range(depth))]),
         F.lit(0),

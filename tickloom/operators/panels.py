@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import displayed
 from tickloom.functions.text import QUOTE_CURRENCY
+from tickloom.functions.times import floor_time
+from tickloom.operators.bars import TRADE_BAR_SECONDS
 from tickloom.operators.ordered import top
 
 VWAP_PLACES = 2
@@ -116,6 +118,13 @@ def latest_bars(trade_bars: DataFrame, count: int = 6) -> DataFrame:
     return _newest(trade_bars, count, displayed("vwap", VWAP_PLACES).alias("vwap"), "trade_count")
 
 
+def trades_of_latest_bars(trades: DataFrame, count: int) -> DataFrame:
+    """The trades from the oldest minute that can hold one of the ``count`` newest bars."""
+    keys = trades.select(floor_time("event_time", TRADE_BAR_SECONDS).alias("minute"), "symbol").distinct()
+    oldest = keys.orderBy(F.desc("minute")).limit(count).agg(F.min("minute"))
+    return trades.where(F.col("event_time") >= oldest.scalar())
+
+
 def latest_trades(trades: DataFrame, count: int = 5) -> DataFrame:
     shown = trades.select("event_time", "symbol", "trade_id", "price")
     return top(shown, count, F.desc("event_time"), "symbol", "trade_id")

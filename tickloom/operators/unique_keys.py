@@ -22,85 +22,88 @@ from tickloom.session import materialize
 BEFORE_LOG = -(2**63)
 AFTER_LOG = 2**63 - 1
 
-BLOCK_BITS = 20
+BLOCK_BITS = 17
 
 
 def refused_claims(holds: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """The ``owner`` of every claim that finds its key taken.
 
     ``holds`` has ``owner``, ``key``, ``start``, ``until``, ``is_claim`` and, on claims,
-    ``is_renamed``. Starts are distinct, except for holds from before the log. No task scans more
-    than about 2**(block_bits + 1) holds of one key.
+    ``is_renamed``. Starts are distinct, except for holds from before the log. No block has more
+    than 2**(block_bits + 1) holds.
     """
-    holds = materialize(_in_blocks(holds, block_bits))
-    assumed = None
+    holds = _of_claimed_keys(holds).withColumnRenamed("is_renamed", "reaches_beyond")
+    per_key = holds.where(F.col("start") > BEFORE_LOG).groupBy("key").count()
+    has_hot_key = not per_key.where(F.col("count") > 2**block_bits).isEmpty()
+    holds = materialize(_in_blocks(holds, block_bits) if has_hot_key else holds.withColumn("block", F.lit(0)))
+
+    marked = holds.withColumn("void", F.lit(False))
     while True:
-        refused = materialize(_settle(holds, assumed))
-        far_reaching = refused.where("reaches_beyond").select("owner")
-        changed = far_reaching if assumed is None else _differences(far_reaching, assumed)
-        if changed.isEmpty():
+        verdicts = materialize(_settle(stack(marked, _inherited(marked)) if has_hot_key else marked))
+        refused = verdicts.where("refused")
+        if verdicts.where(F.col("reaches_beyond") & (F.col("refused") != F.col("void"))).isEmpty():
             return refused.select("owner")
-        assumed = far_reaching
+        marks = refused.where("reaches_beyond").select("owner", F.lit(True).alias("void"))
+        marked = lookup_join(holds, marks, ["owner"], spread_by=["key", "start"], how="left").fillna({"void": False})
 
 
-def _in_blocks(holds: DataFrame, block_bits: int) -> DataFrame:
-    """The holds of contested keys, in numbered blocks. A key with few holds stays in one block."""
-    start, whole_key = F.col("start"), Window.partitionBy("key")
+def _of_claimed_keys(holds: DataFrame) -> DataFrame:
+    """Reduce the holds from before the log to one for each key that is claimed."""
+    start = F.col("start")
     stored = (
-        holds.where(start == BEFORE_LOG)
+        holds.where((start == BEFORE_LOG) | F.col("is_claim"))
         .groupBy("key")
-        .agg(F.min(start).alias("start"), F.max("until").alias("until"))
-        .join(holds.where("is_claim").select("key").distinct(), "key", "left_semi")
+        .agg(F.max(F.when(start == BEFORE_LOG, F.col("until"))).alias("until"), F.bool_or("is_claim").alias("claimed"))
+        .where(F.col("claimed") & F.isnotnull("until"))
     )
-    holds = stack(holds.where(start > BEFORE_LOG), stored)
-    holds = holds.withColumn("stretch", F.shiftright(start, block_bits))
+    return stack(holds.where(start > BEFORE_LOG), stored.select("key", "until", F.lit(BEFORE_LOG).alias("start")))
+
+
+def _in_blocks(holds: DataFrame, block_bits: int) -> DataFrame:
+    """Number blocks along each key. A key with few holds stays whole, whatever their spacing."""
+    whole_key = Window.partitionBy("key")
+    holds = holds.withColumn("stretch", F.shiftright("start", block_bits))
     earlier_holds = F.sum("count").over(whole_key.orderBy("stretch")) - F.col("count")
     blocks = (
         holds.groupBy("key", "stretch")
         .count()
         .withColumn("block", F.shiftright(earlier_holds, block_bits))
-        .withColumns({"last_block": F.max("block").over(whole_key), "rivals": F.sum("count").over(whole_key)})
-        .where(F.col("rivals") > 1)
+        .select("key", "stretch", "block", (F.col("block") < F.max("block").over(whole_key)).alias("is_followed"))
     )
-    reaches_beyond = F.col("is_renamed") | (F.col("block") < F.col("last_block"))
-    return holds.join(blocks, ["key", "stretch"]).select(
-        "key", "block", "start", "until", "is_claim", "owner", reaches_beyond.alias("reaches_beyond")
+    return (
+        holds.join(blocks, ["key", "stretch"])
+        .withColumn("reaches_beyond", F.col("reaches_beyond") | F.col("is_followed"))
+        .drop("stretch", "is_followed")
     )
 
 
-def _settle(holds: DataFrame, assumed_refused: DataFrame | None) -> DataFrame:
-    """One pass over all blocks, taking the outside effects of ``assumed_refused`` as void."""
-    void = F.col("void")
-    if assumed_refused is None:
-        holds = holds.withColumn("void", F.lit(False))
-    else:
-        marks = assumed_refused.withColumn("void", F.lit(True))
-        holds = lookup_join(holds, marks, ["owner"], ["key", "start"], "left").fillna({"void": False})
-
+def _inherited(holds: DataFrame) -> DataFrame:
+    """For each block, one hold that stands for all that the key's earlier blocks leave behind."""
     earlier = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
+    return (
         holds.groupBy("key", "block")
-        .agg(F.max(F.when(~void, F.col("until"))).alias("until"))
+        .agg(F.max(F.when(~F.col("void"), F.col("until"))).alias("until"))
         .withColumns({"until": F.max("until").over(earlier), "start": F.lit(BEFORE_LOG)})
         .dropna(subset="until")
     )
+
+
+def _settle(holds: DataFrame) -> DataFrame:
+    """One pass over all blocks. A hold is ``void`` if its owner was refused in the pass before."""
     return fold_in_order(
-        holds.where(F.col("is_claim") | ~void).unionByName(inherited, allowMissingColumns=True),
+        holds,
         _refuse_taken,
         keys=["key", "block"],
-        values=["start", "until", "is_claim", "owner", "reaches_beyond"],
-        result="owner string, reaches_beyond boolean",
+        values=["start", "until", "is_claim", "void", "owner", "reaches_beyond"],
+        result="owner string, refused boolean, void boolean, reaches_beyond boolean",
     )
 
 
 def _refuse_taken(holds: Iterator[tuple]) -> Iterator[tuple]:
     held_until = BEFORE_LOG
-    for start, until, is_claim, owner, reaches_beyond in holds:
-        if is_claim and start < held_until:
-            yield owner, reaches_beyond
-        else:
+    for start, until, is_claim, void, owner, reaches_beyond in holds:
+        refused = start < held_until if is_claim else void
+        if not refused:
             held_until = max(held_until, until)
-
-
-def _differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.union(right).groupBy("owner").count().where(F.col("count") == 1)
+        if is_claim and (refused or void):
+            yield owner, refused, void, reaches_beyond

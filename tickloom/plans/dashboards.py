@@ -95,14 +95,15 @@ def recent_spread_warnings(spark: SparkSession, data_dir: str, settings: Setting
     return panels.recent_spread_warnings(_View.over(spark, data_dir, settings, "book_ticker").spread_bars())
 
 
-def latest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_trades(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The five newest stored trades, to check that raw data is landing."""
-    return panels.latest_trades(read_table(spark, data_dir, "trades"))
+    return panels.latest_trades(read_table(spark, data_dir, "trades"), count)
 
 
-def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_bars(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
     """The six newest minute bars, to check that metrics can be computed."""
-    return panels.latest_bars(bars.trade_bars(read_table(spark, data_dir, "trades")))
+    trades = panels.trades_of_latest_bars(read_table(spark, data_dir, "trades"), count)
+    return panels.latest_bars(bars.trade_bars(trades, for_display=True), count)
 
 
 @dataclass(frozen=True)
@@ -129,11 +130,12 @@ class _View:
         return F.lit(self.as_of).cast("timestamp").alias("as_of")
 
     def trade_bars(self) -> DataFrame:
-        return self._charted(bars.trade_metrics(self._rows("trades"), self.settings.thresholds))
+        return self._charted(bars.trade_metrics(self._rows("trades"), self.settings.thresholds, for_display=True))
 
     def trade_bars_with_spikes(self) -> DataFrame:
         thresholds = self.settings.thresholds
-        with_lead_in = bars.trade_metrics(self._rows("trades", thresholds.trailing_seconds), thresholds)
+        trades = self._rows("trades", lead_in_seconds=thresholds.trailing_seconds)
+        with_lead_in = bars.trade_metrics(trades, thresholds, for_display=True)
         return self._charted(baselines.flag_volume_spikes(with_lead_in, thresholds))
 
     def spread_bars(self) -> DataFrame:

@@ -18,7 +18,7 @@ def units(amount: str) -> str:
 
 
 def displayed(measure: str, places: int) -> str:
-    return f"CAST(round(CAST({measure} AS DECIMAL(38, 8)), {places}) AS DECIMAL(20, {places}))"
+    return f"CAST(round({measure}::VARCHAR::DECIMAL(38, 8), {places}) AS DECIMAL(20, {places}))"
 
 
 def json_string(field: str) -> str:
@@ -40,12 +40,12 @@ def json_amount(field: str) -> str:
 
 def trade_bars(source: str = "trades", seconds: int = 60) -> str:
     """``trade_bars``. The variance is computed on whole numbers, so ties are exact."""
-    price = units("price")
+    price, quantity = units("price"), units("quantity")
     return f"""
     trade_sums AS (
         SELECT {floor_time("event_time", seconds)} AS window_start, symbol,
             count(*) AS trade_count, sum(quantity) AS total_volume,
-            sum(price::DOUBLE * quantity::DOUBLE) / nullif(sum(quantity), 0) AS vwap,
+            sum({price} * {quantity}) / nullif(sum({quantity}) * 100000000, 0) AS vwap,
             max(price) AS price_high, min(price) AS price_low, count(price)::HUGEINT AS priced,
             count(price) * sum({price} * {price}) - sum({price}) * sum({price}) AS scatter
         FROM {source} GROUP BY ALL),

@@ -14,8 +14,8 @@ from tickloom.sources.parquet import DAY, DayTable, newest_time
 from tickloom.sources.schemas import INPUT_TABLES
 from tickloom.sources.store import LAYOUTS
 
-# Tables of JSON or CSV text, which costs far more to parse than to read.
-_TEXT_TABLES = ("feed_frames", "topic_log", "member_uploads")
+# Tables of JSON or CSV text, which costs far more to parse than to read, and a column to deal them by.
+_TEXT_TABLES = {"feed_frames": "frame_seq", "topic_log": "log_offset", "member_uploads": "upload_id"}
 _SMALL_FILE_BYTES = range(256 * 2**10, 32 * 2**20)
 
 
@@ -71,5 +71,5 @@ def _share_out(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Spread the text of one small file, which would be a single task, over all cores."""
     spark = rows.sparkSession
     if name in _TEXT_TABLES and (files.file_size(spark, path) or 0) in _SMALL_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
+        return rows.repartition(spark.sparkContext.defaultParallelism, _TEXT_TABLES[name])
     return rows
