@@ -1,5 +1,6 @@
 """Bulk merges of members, signals and groups equal a replay of the changes one by one."""
 
+import os
 import random
 
 import pytest
@@ -153,6 +154,17 @@ def test_import_of_awkward_files(spark, tmp_path):
     assert tuples(retried, "member_id") == tuples(spark.read.parquet(f"{tmp_path}/first/members"), "member_id")
 
 
+def test_files_on_disk_are_imported_oldest_first(spark, tmp_path):
+    # All people and addresses are made up.
+    (tmp_path / "csv").mkdir()
+    for age, name in enumerate(("Newer", "Older")):
+        file = tmp_path / "csv" / f"{name}.csv"
+        file.write_text(f"name,email\n{name},a@example.com\n", encoding="utf-8-sig")
+        os.utime(file, (1_000 - age, 1_000 - age))
+    members = jobs.member_csv_import(spark, add_file(tmp_path, "members", []), csv_path=f"{tmp_path}/csv")
+    assert tuples(members, "name", "upload_id") == [("Older", 0)]
+
+
 def test_the_subscription_grid_is_the_same_on_many_pages(spark, data_dir):
     groups, signals = read_tables(spark, data_dir, "member_groups", "signals")
     paged = audience.subscription_grid(groups, signals, signals_per_page=7)

@@ -1,6 +1,7 @@
 """Sinks can be written twice, and sources give back what was written."""
 
 import json
+from dataclasses import replace
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import at, dicts, plan_of, record, table, trade, tuples
 from tickloom.operators import bars
-from tickloom.plans import dashboards
+from tickloom.plans import dashboards, feed
 from tickloom.settings import DEFAULTS, Database
 from tickloom.sources import json_collections, schemas, topics
 from tickloom.sources.relational import RelationalTable, open_database
-from tickloom.sources.store import TRADE_METRICS, TRADES, Store
+from tickloom.sources.store import Store
 
 DAY = 86_400
 
@@ -93,17 +94,17 @@ def database(spark):
 
 
 def test_the_database_keeps_first_writes_and_exact_values(spark, database):
-    stored = RelationalTable(spark, database, "trades", TRADES, optional=("first_trade_id", "last_trade_id"))
+    stored = RelationalTable(spark, database, "trades")
     rows = [trade(0.000001, "999999999999.99999999", symbol=symbol, trade_id=1) for symbol in ("Ø", "Ø ", "")]
     newcomer = trade(5, 1)
     for load in (rows, [{**row, "price": Decimal(1)} for row in [*rows, newcomer]]):
         stored.create_if_missing()
-        stored.insert_new(table(spark, "trades", load))
+        stored.append_new(table(spark, "trades", load))
     assert tuples(stored.read([at(1), at(5)])) == tuples(table(spark, "trades", [*rows, newcomer]))
 
 
 def test_a_load_recovers_when_a_committed_task_runs_again(spark, database, monkeypatch):
-    stored = RelationalTable(spark, database, "trades", TRADES, optional=("first_trade_id", "last_trade_id"))
+    stored = RelationalTable(spark, database, "trades")
     stored.create_if_missing()
     rows, append = table(spark, "trades", [trade(1, 1), trade(2, 2)]), RelationalTable._append
 
@@ -113,18 +114,25 @@ def test_a_load_recovers_when_a_committed_task_runs_again(spark, database, monke
             append(self, rows.where("price = 1"), self.name)
 
     monkeypatch.setattr(RelationalTable, "_append", commit_one_task_twice)
-    stored.insert_new(rows)
+    stored.append_new(rows)
     assert tuples(stored.read(), "price") == [(1,), (2,)]
 
 
 def test_the_database_replaces_revised_bars(spark, database):
-    stored = RelationalTable(spark, database, "trade_metrics", TRADE_METRICS)
+    stored = RelationalTable(spark, database, "trade_metrics")
     stored.create_if_missing()
     for price, minutes in ((1, range(3_000)), (2, range(1_000, 4_000))):
         stored.upsert(bars.trade_metrics(table(spark, "trades", [trade(60 * minute, price) for minute in minutes])))
     assert tuples(stored.read().groupBy("vwap").count()) == [(1.0, 1_000), (2.0, 3_000)]
 
 
+def test_streams_also_fill_a_configured_database(spark, database, data_root, tmp_path):
+    feed.feed_to_metrics_end_to_end(spark, str(data_root / "sf0.001"), tmp_path, replace(DEFAULTS, database=database))
+    for name in ("trades", "book_ticker", "trade_metrics", "spread_metrics"):
+        mirrored = tuples(RelationalTable(spark, database, name).read())
+        assert mirrored and mirrored == tuples(Store.at(spark, tmp_path).table(name).read())
+
+
 def test_collections_load_from_array_files(spark, tmp_path):
     # A made-up member.
     members = [{"member_id": "m", "seq": 1, "name": ' "É"\n', "email": "", "tags": ["a", None, "a"]}]
@@ -132,6 +140,12 @@ def test_collections_load_from_array_files(spark, tmp_path):
     assert dicts(json_collections.load_collection(spark, f"{tmp_path}/members.json", schemas.MEMBERS)) == members
 
 
+def test_plain_arrays_get_their_ids_and_list_order(spark, tmp_path):
+    (tmp_path / "groups.json").write_text('[{"id": "b", "name": "B"}, {"id": "a", "name": "A"}]')
+    groups = json_collections.load_collection(spark, f"{tmp_path}/groups.json", schemas.MEMBER_GROUPS)
+    assert tuples(groups, "seq", "group_id") == [(1, "b"), (2, "a")]
+
+
 def test_only_a_missing_signal_collection_gets_the_starters(spark, tmp_path):
     path, starters = f"{tmp_path}/signals", DEFAULTS.subscribers.starter_signals
     assert json_collections.load_collection(spark, path, schemas.SIGNALS).isEmpty()

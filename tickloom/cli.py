@@ -66,6 +66,8 @@ def _parser() -> argparse.ArgumentParser:
             option("--settings", dest="settings_file", help="TOML file of settings")
         if "pace" in parameters:
             option("--pace", type=Pace, default=Pace.CATCH_UP, help="live, catch-up (default) or final")
+        if "csv_path" in parameters:
+            option("--csv", dest="csv_path", help="CSV file or folder to import instead of the table of uploads")
         if "texts" in parameters:
             option("--text", dest="texts", action="append", required=True, help="a text to search for")
         if "settings" in parameters and (job.__module__ == dashboards.__name__ or "end" in parameters):

@@ -16,6 +16,7 @@ from tickloom.functions.times import MICROS, add_seconds, micros_between
 from tickloom.operators.bars import SPREAD, SPREAD_BAR_SECONDS, TRADE_BAR_SECONDS, VOLATILITY, WINDOW_TIME
 from tickloom.operators.baselines import TIE_TOLERANCE
 from tickloom.operators.ordered import time_grid
+from tickloom.session import materialize
 from tickloom.settings import Alerting, Thresholds
 
 NORMAL = "Normal"
@@ -38,7 +39,7 @@ def evaluate_rules(bars: DataFrame, alerting: Alerting = Alerting()) -> DataFram
     """How many flagged bars each rule sees at every tick of its history, silences included."""
     step, lookback = alerting.tick_seconds, alerting.lookback_seconds
     starts = watched(bars, alerting).groupBy("alert_name", "window_start")
-    starts = starts.agg(F.count_if("flagged").alias("flagged_bars"))
+    starts = materialize(starts.agg(F.count_if("flagged").alias("flagged_bars")))
     spans = starts.groupBy("alert_name").agg(
         F.min("window_start").alias("first"), F.max("window_start").alias("last")
     )

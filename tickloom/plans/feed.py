@@ -76,7 +76,7 @@ def rejected_records(
     store = Store.at(spark, out_dir)
     log = read_table(spark, data_dir, "topic_log")
     checks = (records.check_trades, records.check_quotes, records.check_strays)
-    ingest.Landing(store, settings.topics).quarantine(*(check(log, settings.topics) for check in checks))
+    ingest.Landing(store, settings).quarantine(*(check(log, settings.topics) for check in checks))
     return store.table("rejected_records").read().select(*RECORD_KEY, "reason", "bad_fields")
 
 
@@ -111,7 +111,7 @@ def feed_to_metrics_end_to_end(
     def consume() -> list:
         published = broker.subscribe(spark, settings.topics.market)
         # A symbol stays in one partition here, so offsets alone say which record came first.
-        landing = ingest.Landing(store, settings.topics, arrival=["log_offset"])
+        landing = ingest.Landing(store, settings, arrival=["log_offset"])
         worker = ingest.start_landing(published, store, settings, pace, landing)
         return [worker, *start_metrics_service(published, store, settings, pace)]
 

@@ -12,16 +12,23 @@ from tickloom.operators.sets import stack
 from tickloom.session import run_together
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources import schemas
+from tickloom.sources.csv_files import read_uploads
 from tickloom.sources.inputs import read_table
 from tickloom.sources.json_collections import load_collection, load_signals, save_collection
 from tickloom.sources.store import Store
 
 
-def member_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import the uploaded CSV files into the member table, and report on each file."""
+def member_csv_import(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Import the uploaded CSV files into the member table, and report on each file.
+
+    With ``csv_path``, the files under that path are imported instead of the table of uploads.
+    """
     store = Store.at(spark, out_dir)
+    uploads = read_uploads(spark, csv_path) if csv_path else read_table(spark, data_dir, "member_uploads")
     given = read_table(spark, data_dir, "members").withColumn("upload_id", F.lit(None).cast("long"))
-    result = import_members(store.save_once("members", given), read_table(spark, data_dir, "member_uploads"))
+    result = import_members(store.save_once("members", given), uploads)
     members, _ = run_together(
         spark,
         lambda: store.append("members", result.new_members),

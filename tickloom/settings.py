@@ -141,7 +141,7 @@ class Kafka:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. Without a ``url``, a database inside the job's process is used."""
+    """A JDBC connection. With a ``url``, the landing and metric jobs write their tables there too."""
 
     url: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)

@@ -5,6 +5,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tickloom.functions.text import strip
 from tickloom.settings import StarterSignal, Thresholds
@@ -21,14 +22,25 @@ def save_collection(rows: DataFrame, path: str) -> None:
 def load_collection(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Load array files or files with one record per line; a missing collection is empty.
 
-    A malformed record fails the load instead of turning into a row of nulls.
+    In an array file, a record's id may simply be called ``id``, and its position stands in for a
+    missing ``seq``. A malformed record fails the load instead of turning into a row of nulls.
     """
     if not files.exists(spark, path):
         return empty(spark, schema)
     openings = spark.read.text(path).select(strip("value").substr(1, 1).alias("opening"))
     first = openings.where(F.col("opening") != "").first()
-    holds_arrays = first is not None and first.opening == "["
-    return spark.read.json(path, schema, multiLine=holds_arrays, mode="FAILFAST")
+    if first is None or first.opening != "[":
+        return spark.read.json(path, schema, mode="FAILFAST")
+
+    id_column, *others = StructType.fromDDL(schema).fieldNames()
+    records = F.from_json("value", ArrayType(StructType.fromDDL(f"{schema}, id string")), {"mode": "FAILFAST"})
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.posexplode(records).alias("position", "record"))
+        .select("position", "record.*")
+        .withColumns({id_column: F.coalesce(id_column, "id"), "seq": F.coalesce("seq", F.col("position") + 1)})
+        .select(id_column, *others)
+    )
 
 
 def load_signals(

@@ -13,8 +13,9 @@ from tickloom.functions.times import MICROS, micros_between, utc_day
 from tickloom.operators import records as rec
 from tickloom.operators.frames import STAMP_FIELD, frames_to_records
 from tickloom.session import run_together
-from tickloom.settings import Settings, Topics
+from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.parquet import cached
+from tickloom.sources.relational import sinks
 from tickloom.sources.store import LAYOUTS, RECORD_KEY, Store
 from tickloom.sources.topics import Broker
 from tickloom.streaming.runtime import Pace, start
@@ -36,13 +37,14 @@ class Landing:
     """
 
     store: Store
-    topics: Topics = Topics()
+    settings: Settings = DEFAULTS
     arrival: Sequence[str] = rec.ARRIVAL
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
+        topics = self.settings.topics
         with (
-            cached(rec.check_trades(records, self.topics)) as trades,
-            cached(rec.check_quotes(records, self.topics)) as quotes,
+            cached(rec.check_trades(records, topics)) as trades,
+            cached(rec.check_quotes(records, topics)) as quotes,
         ):
             offers = _offers("trades", trades).union(_offers("book_ticker", quotes))
             self.store.batch_log("landing_offers").write(offers, batch_id)
@@ -50,12 +52,12 @@ class Landing:
                 self.store.spark,
                 lambda: self.insert("trades", trades),
                 lambda: self.insert("book_ticker", quotes),
-                lambda: self.quarantine(trades, quotes, rec.check_strays(records, self.topics)),
+                lambda: self.quarantine(trades, quotes, rec.check_strays(records, topics)),
             )
 
     def insert(self, table_name: str, checked: DataFrame) -> None:
-        table = self.store.table(table_name)
-        table.append_new(rec.first_arrivals(checked, table.layout, self.arrival))
+        for table in sinks(self.store, self.settings.database, table_name):
+            table.append_new(rec.first_arrivals(checked, table.layout, self.arrival))
 
     def quarantine(self, *checked: DataFrame) -> None:
         self.store.table("rejected_records").append_new(rec.rejected(*checked))
@@ -69,7 +71,7 @@ def start_landing(
     landing: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Land both topics. Progress is recorded only after all writes of a batch have succeeded."""
-    writer = records.writeStream.foreachBatch(landing or Landing(store, settings.topics))
+    writer = records.writeStream.foreachBatch(landing or Landing(store, settings))
     return start(writer, store, "landing", pace, settings.streams.landing_trigger_seconds)
 
 

@@ -4,7 +4,9 @@ A window closes once the newest event time is past its end by the allowed latene
 record counts, however far behind it is; after that its records are dropped.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,7 @@ from tickloom.operators import bars
 from tickloom.operators.records import quote_ticks, trade_ticks
 from tickloom.session import run_together
 from tickloom.settings import Settings
+from tickloom.sources.relational import sinks
 from tickloom.sources.store import Store
 from tickloom.streaming.runtime import Pace, each_batch, start
 
@@ -22,16 +25,19 @@ def start_trade_metrics(records: DataFrame, store: Store, settings: Settings, pa
     ticks = trade_ticks(records, settings.topics)
     ticks = ticks.withWatermark("event_time", f"{streams.lateness_seconds} seconds")
 
-    def file_under(name: str, belongs: Column, changed: DataFrame) -> None:
-        store.table(name).retract(changed.where(~belongs))
-        store.table(name).upsert(changed.where(belongs))
-
     def upsert(changed: DataFrame) -> None:
-        run_together(
-            store.spark,
-            lambda: file_under("trade_metrics", F.isnotnull("vwap"), changed),
-            lambda: file_under("bars_without_vwap", F.isnull("vwap"), changed),
-        )
+        priced, unpriced = changed.where(F.isnotnull("vwap")), changed.where(F.isnull("vwap"))
+        quarantine = store.table("bars_without_vwap")
+
+        def keep() -> None:
+            store.table("trade_metrics").retract(unpriced)
+            _upsert(store, settings, "trade_metrics", priced)
+
+        def set_aside() -> None:
+            quarantine.retract(priced)
+            quarantine.upsert(unpriced)
+
+        run_together(store.spark, keep, set_aside)
 
     writer = each_batch(bars.trade_metrics(ticks, settings.thresholds), upsert)
     return start(writer.outputMode("update"), store, "trade_metrics", pace, streams.metrics_trigger_seconds)
@@ -48,7 +54,8 @@ def start_spread_metrics(
     streams = settings.streams
     ticks = quote_ticks(records, settings.topics, F.current_timestamp() if wall_clock else None)
     ticks = ticks.withWatermark("ingestion_timestamp", f"{streams.lateness_seconds} seconds")
-    writer = each_batch(bars.spread_metrics(ticks, settings.thresholds), store.table("spread_metrics").upsert)
+    upsert = partial(_upsert, store, settings, "spread_metrics")
+    writer = each_batch(bars.spread_metrics(ticks, settings.thresholds), upsert)
     return start(writer.outputMode("update"), store, "spread_metrics", pace, streams.metrics_trigger_seconds)
 
 
@@ -57,3 +64,8 @@ def start_metrics_service(
 ) -> list[StreamingQuery]:
     """Both metric streams side by side, each with its own saved progress and open bars."""
     return [begin(records, store, settings, pace) for begin in (start_trade_metrics, start_spread_metrics)]
+
+
+def _upsert(store: Store, settings: Settings, name: str, changed: DataFrame) -> None:
+    for table in sinks(store, settings.database, name):
+        table.upsert(changed)
