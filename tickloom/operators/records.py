@@ -78,6 +78,11 @@ def check_strays(records: DataFrame, topics: Topics = Topics()) -> DataFrame:
     return strays.withColumns({"reason": reason, "bad_fields": F.lit(None).cast("string")})
 
 
+def check_records(records: DataFrame, topics: Topics = Topics()) -> DataFrame:
+    """All records, each checked by the rules of its topic."""
+    return stack(*(check(records, topics) for check in (check_trades, check_quotes, check_strays)))
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnull("reason"))
 
@@ -87,9 +92,9 @@ def first_arrivals(checked: DataFrame, layout: Layout, arrival: Sequence[str] =
     return first_per_key(accepted(checked), layout.key, arrival).select(*layout.columns)
 
 
-def rejected(*checked: DataFrame) -> DataFrame:
-    """Every unfit record of the checked frames once, with its reason and its original bytes."""
-    unfit = stack(*checked).where(F.isnotnull("reason"))
+def rejected(checked: DataFrame) -> DataFrame:
+    """Every unfit record once, with its reason and its original bytes."""
+    unfit = checked.where(F.isnotnull("reason"))
     return unfit.select(*RECORD_KEY, "reason", "bad_fields", "logged_at", "msg_key", "payload").distinct()
 
 

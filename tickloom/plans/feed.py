@@ -74,9 +74,8 @@ def rejected_records(
 ) -> DataFrame:
     """Quarantine every record that cannot be landed, with the reason and the offending fields."""
     store = Store.at(spark, out_dir)
-    log = read_table(spark, data_dir, "topic_log")
-    checks = (records.check_trades, records.check_quotes, records.check_strays)
-    ingest.Landing(store, settings).quarantine(*(check(log, settings.topics) for check in checks))
+    checked = records.check_records(read_table(spark, data_dir, "topic_log"), settings.topics)
+    ingest.Landing(store, settings).quarantine(checked)
     return store.table("rejected_records").read().select(*RECORD_KEY, "reason", "bad_fields")
 
 

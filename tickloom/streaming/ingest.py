@@ -14,11 +14,10 @@ from tickloom.operators import records as rec
 from tickloom.operators.frames import STAMP_FIELD, frames_to_records
 from tickloom.session import run_together
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.parquet import cached
 from tickloom.sources.relational import sinks
 from tickloom.sources.store import LAYOUTS, RECORD_KEY, Store
 from tickloom.sources.topics import Broker
-from tickloom.streaming.runtime import Pace, start
+from tickloom.streaming.runtime import Pace, each_batch, start
 
 
 def start_collector(
@@ -31,7 +30,7 @@ def start_collector(
 
 @dataclass(frozen=True)
 class Landing:
-    """Writes one batch of topic records to the raw tables and the quarantine.
+    """Writes one batch of checked records to the raw tables and the quarantine.
 
     Only new keys are appended, so a batch that is replayed after a crash adds nothing.
     """
@@ -40,27 +39,23 @@ class Landing:
     settings: Settings = DEFAULTS
     arrival: Sequence[str] = rec.ARRIVAL
 
-    def __call__(self, records: DataFrame, batch_id: int) -> None:
-        topics = self.settings.topics
-        with (
-            cached(rec.check_trades(records, topics)) as trades,
-            cached(rec.check_quotes(records, topics)) as quotes,
-        ):
-            offers = _offers("trades", trades).union(_offers("book_ticker", quotes))
-            self.store.batch_log("landing_offers").write(offers, batch_id)
-            run_together(
-                self.store.spark,
-                lambda: self.insert("trades", trades),
-                lambda: self.insert("book_ticker", quotes),
-                lambda: self.quarantine(trades, quotes, rec.check_strays(records, topics)),
-            )
+    def __call__(self, checked: DataFrame, batch_id: int) -> None:
+        trades, quotes = (checked.where(F.col("topic") == topic) for topic in self.settings.topics.market)
+        offers = _offers("trades", trades).union(_offers("book_ticker", quotes))
+        run_together(
+            self.store.spark,
+            lambda: self.insert("trades", trades),
+            lambda: self.insert("book_ticker", quotes),
+            lambda: self.quarantine(checked),
+            lambda: self.store.batch_log("landing_offers").write(offers, batch_id),
+        )
 
     def insert(self, table_name: str, checked: DataFrame) -> None:
         for table in sinks(self.store, self.settings.database, table_name):
             table.append_new(rec.first_arrivals(checked, table.layout, self.arrival))
 
-    def quarantine(self, *checked: DataFrame) -> None:
-        self.store.table("rejected_records").append_new(rec.rejected(*checked))
+    def quarantine(self, checked: DataFrame) -> None:
+        self.store.table("rejected_records").append_new(rec.rejected(checked))
 
 
 def start_landing(
@@ -71,7 +66,7 @@ def start_landing(
     landing: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Land both topics. Progress is recorded only after all writes of a batch have succeeded."""
-    writer = records.writeStream.foreachBatch(landing or Landing(store, settings))
+    writer = each_batch(rec.check_records(records, settings.topics), landing or Landing(store, settings))
     return start(writer, store, "landing", pace, settings.streams.landing_trigger_seconds)
 
 

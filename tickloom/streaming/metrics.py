@@ -4,8 +4,6 @@ A window closes once the newest event time is past its end by the allowed latene
 record counts, however far behind it is; after that its records are dropped.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +23,7 @@ def start_trade_metrics(records: DataFrame, store: Store, settings: Settings, pa
     ticks = trade_ticks(records, settings.topics)
     ticks = ticks.withWatermark("event_time", f"{streams.lateness_seconds} seconds")
 
-    def upsert(changed: DataFrame) -> None:
+    def upsert(changed: DataFrame, _: int) -> None:
         priced, unpriced = changed.where(F.isnotnull("vwap")), changed.where(F.isnull("vwap"))
         quarantine = store.table("bars_without_vwap")
 
@@ -54,7 +52,10 @@ def start_spread_metrics(
     streams = settings.streams
     ticks = quote_ticks(records, settings.topics, F.current_timestamp() if wall_clock else None)
     ticks = ticks.withWatermark("ingestion_timestamp", f"{streams.lateness_seconds} seconds")
-    upsert = partial(_upsert, store, settings, "spread_metrics")
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        _upsert(store, settings, "spread_metrics", changed)
+
     writer = each_batch(bars.spread_metrics(ticks, settings.thresholds), upsert)
     return start(writer.outputMode("update"), store, "spread_metrics", pace, streams.metrics_trigger_seconds)
 

@@ -89,14 +89,14 @@ def with_clock(rows: DataFrame, time: str, pace: Pace, lateness_seconds: int) ->
     return clocked.withColumns(tied)
 
 
-def each_batch(rows: DataFrame, write: Callable[[DataFrame], None]) -> DataStreamWriter:
+def each_batch(rows: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A sink that computes each micro-batch once and hands it to ``write`` unless it is empty."""
 
-    def write_filled(batch: DataFrame, _: int) -> None:
+    def write_filled(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting runs every partition, which a stateful query needs to commit its state.
             if batch.count():
-                write(batch)
+                write(batch, batch_id)
 
     return rows.writeStream.foreachBatch(write_filled)
 
