@@ -57,10 +57,10 @@ def crowded_log(entity: str, seed: int, size: int = 400) -> tuple[list[dict], li
     return stored, changes
 
 
-def assert_merge_equals_replay(spark, entity, stored: list[dict], changes: list[dict], block_bits: int) -> None:
+def assert_merge_equals_replay(spark, entity, stored: list[dict], changes: list[dict], hot_key_holds: int) -> None:
     expected = Registry(entity.name, stored, changes)
     rows = table(spark, entity.table, stored)
-    judged = materialize(registry.judge_changes(rows, table(spark, "registry_changes", changes), entity, block_bits))
+    judged = materialize(registry.judge_changes(rows, table(spark, "registry_changes", changes), entity, hot_key_holds))
     assert dict(tuples(judged, "change_seq", "outcome")) == expected.outcomes
     merged = group_lists.merge_groups(rows, judged) if entity is GROUP else registry.merge_rows(rows, judged, entity)
     in_list_order = merged.orderBy("seq").drop("seq")
@@ -77,9 +77,9 @@ def test_merge_equals_replay(spark, data_dir, tmp_path, entity, merge):
 
 
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
-@pytest.mark.parametrize("block_bits", [3, 20], ids=["split keys", "whole keys"])
-def test_crowded_log_equals_replay(spark, entity, block_bits):
-    assert_merge_equals_replay(spark, entity, *crowded_log(entity.name, seed=block_bits), block_bits)
+@pytest.mark.parametrize("hot_key_holds", [3, 15, 999], ids=["hot keys", "mixed keys", "ordinary keys"])
+def test_crowded_log_equals_replay(spark, entity, hot_key_holds):
+    assert_merge_equals_replay(spark, entity, *crowded_log(entity.name, seed=hot_key_holds), hot_key_holds)
 
 
 def test_a_refused_group_cannot_block_names_through_its_renames(spark):
@@ -89,7 +89,18 @@ def test_a_refused_group_cannot_block_names_through_its_renames(spark):
         changes.append({**shared, "change_seq": 2 * step, "verb": "create", "name": f"name {step}"})
         changes.append({**shared, "change_seq": 2 * step + 1, "verb": "patch", "name": f"NAME {step + 1}"})
     assert list(Registry("group", [], changes).outcomes.values())[::2] == ["applied", "conflict"] * 3
-    assert_merge_equals_replay(spark, GROUP, [], changes, block_bits=20)
+    assert_merge_equals_replay(spark, GROUP, [], changes, hot_key_holds=999)
+
+
+def test_a_hot_key_that_is_freed_and_taken_again_and_again(spark):
+    steps = [("create", "owner"), ("create", "rival"), ("delete", "owner")]
+    changes = [
+        {"change_seq": 3 * turn + step, "entity": "member", "verb": verb, "target_id": f"{who}{turn}"}
+        | {"name": who, "email": "shared@example.com"}
+        for turn in range(300)
+        for step, (verb, who) in enumerate(steps)
+    ]
+    assert_merge_equals_replay(spark, MEMBER, [], changes[:-1], hot_key_holds=100)
 
 
 def test_every_change_gets_its_outcome(spark, data_dir):

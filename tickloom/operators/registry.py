@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.ordered import min_after
 from tickloom.operators.sets import stack
 from tickloom.operators.skew import first_per_key, lookup_join
-from tickloom.operators.unique_keys import AFTER_LOG, BEFORE_LOG, BLOCK_BITS, refused_claims
+from tickloom.operators.unique_keys import AFTER_LOG, BEFORE_LOG, HOT_KEY_HOLDS, refused_claims
 from tickloom.session import materialize
 
 APPLIED = "applied"
@@ -25,6 +25,9 @@ INVALID = "invalid"
 
 OUTCOME_COLUMNS = ("change_seq", "entity", "verb", "outcome")
 
+# Sequence numbers are distinct, so a slice of the log holds at most 2**20 changes.
+_SLICE_BITS = 20
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -88,12 +91,12 @@ ENTITIES = (MEMBER, SIGNAL, GROUP)
 
 
 def judge_changes(
-    stored: DataFrame, changes: DataFrame, entity: Entity, block_bits: int = BLOCK_BITS
+    stored: DataFrame, changes: DataFrame, entity: Entity, hot_key_holds: int = HOT_KEY_HOLDS
 ) -> DataFrame:
     """The entity's changes, each with its ``outcome``: applied, conflict, not_found or invalid."""
     changes = changes.where(F.col("entity") == entity.name)
     lives = materialize(_lifetimes(stored, changes, entity))
-    refused = refused_claims(_holds(lives, changes, entity, block_bits), block_bits)
+    refused = refused_claims(_holds(lives, changes, entity), hot_key_holds)
     refused = refused.select(F.col("owner").alias("target_id"), F.lit(True).alias("refused"))
     lives = lives.drop("key").join(refused, "target_id", "left")
 
@@ -174,7 +177,7 @@ def _lifetimes(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataFra
     return until_first(existing, deletes).union(created.join(existing, "target_id", "left_anti"))
 
 
-def _holds(lives: DataFrame, changes: DataFrame, entity: Entity, block_bits: int) -> DataFrame:
+def _holds(lives: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
     """The spans in which each row would own a key. A patch of the key ends one and starts another."""
     start, seq = F.col("start"), F.col("change_seq")
     holds = lives.withColumn("start", F.col("born"))
@@ -183,7 +186,7 @@ def _holds(lives: DataFrame, changes: DataFrame, entity: Entity, block_bits: int
         renames = renames.select("target_id", seq, entity.fold(entity.unique).alias("key"))
         renames = _with_target(renames, lives.drop("key")).where(seq.between(F.col("born"), F.col("died")))
         holds = holds.unionByName(renames.withColumnRenamed("change_seq", "start"))
-        slices = F.shiftright(start, block_bits)
+        slices = F.shiftright(start, _SLICE_BITS)
         holds = materialize(min_after(holds, "next_start", start, keys=["target_id"], order=[start], slices=slices))
     else:
         holds = holds.withColumn("next_start", F.lit(None).cast("long"))

@@ -11,8 +11,16 @@ HOT_KEY_ROWS = 50_000
 
 # A key of the smallest hot size shows up about this often in the sample that looks for it.
 _SAMPLED_HITS = 500
-# Keys beyond this many each hold under a thousandth of the rows, and are joined unsalted.
-_SALTED_KEYS = 1_000
+# Keys beyond this many each hold under a thousandth of the rows, and are treated like any other.
+_MAX_HOT_KEYS = 1_000
+
+
+def hot_key_test(rows: DataFrame, key: Sequence[str], hot_key_rows: int) -> Column | None:
+    """A test for the keys that, going by a sample, have ``hot_key_rows`` or more; None if none has."""
+    digest, fraction = F.xxhash64(*key), min(1.0, _SAMPLED_HITS / hot_key_rows)
+    counts = rows.select(digest.alias("digest")).sample(fraction, seed=0).groupBy("digest").count()
+    hot = counts.where(F.col("count") >= hot_key_rows * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    return digest.isin([row.digest for row in hot]) if hot else None
 
 
 def lookup_join(
@@ -29,11 +37,10 @@ def lookup_join(
     lookup rows are repeated per salt. The sample shapes the plan, never the result. Adaptive
     execution alone would not split these joins, as most of them border on an aggregate.
     """
-    key = F.xxhash64(*on)
-    hot_keys = _frequent_values(rows, key, hot_key_rows)
-    if not hot_keys:
+    is_hot = hot_key_test(rows, on, hot_key_rows)
+    if is_hot is None:
         return rows.join(lookup, list(on), how)
-    salts = F.when(key.isin(hot_keys), 4 * parallelism(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, 4 * parallelism(rows.sparkSession)).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
@@ -43,10 +50,3 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     """The first row of each key. Spark keeps one row per key and task before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-
-
-def _frequent_values(rows: DataFrame, value: Column, at_least: int) -> list[int]:
-    fraction = min(1.0, _SAMPLED_HITS / at_least)
-    counts = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
-    frequent = counts.where(F.col("count") >= at_least * fraction).orderBy(F.desc("count"))
-    return [row.value for row in frequent.take(_SALTED_KEYS)]

@@ -4,106 +4,109 @@ A hold is the span of the log during which a row would own a key: an email, a sy
 create's hold is a claim, refused if the key is held at that moment. Other holds are not checked,
 but they exist only if their owner's own claim was granted.
 
-Claims are settled in parallel, in blocks of one key. Two things reach beyond a block: a renamed
-owner holds other keys, and a hold can outlast its block. Those effects only run forward in time, so
-repeating the pass with the previous answers converges on the result of a one-by-one replay.
+Keys are settled independently: an ordinary key by one sorted scan, a hot key by pointer doubling.
+Renames tie keys together, as a refused owner never holds its later names. That effect only runs
+forward in time, so repeating the pass with the last answers converges on a one-by-one replay.
 """
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.folds import fold_in_order
+from tickloom.operators.ordered import even_slices, max_before, min_after
 from tickloom.operators.sets import stack
-from tickloom.operators.skew import lookup_join
-from tickloom.session import materialize
+from tickloom.operators.skew import hot_key_test, lookup_join
+from tickloom.session import materialize, materialize_as_table
 
 BEFORE_LOG = -(2**63)
 AFTER_LOG = 2**63 - 1
 
-BLOCK_BITS = 17
+# A key with more holds than one task scans in about half a minute counts as hot.
+HOT_KEY_HOLDS = 3_000_000
 
 
-def refused_claims(holds: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def refused_claims(holds: DataFrame, hot_key_holds: int = HOT_KEY_HOLDS) -> DataFrame:
     """The ``owner`` of every claim that finds its key taken.
 
     ``holds`` has ``owner``, ``key``, ``start``, ``until``, ``is_claim`` and, on claims,
-    ``is_renamed``. Starts are distinct, except for holds from before the log. No block has more
-    than 2**(block_bits + 1) holds.
+    ``is_renamed``. Starts are distinct, except for holds from before the log.
     """
-    holds = _of_claimed_keys(holds).withColumnRenamed("is_renamed", "reaches_beyond")
-    per_key = holds.where(F.col("start") > BEFORE_LOG).groupBy("key").count()
-    has_hot_key = not per_key.where(F.col("count") > 2**block_bits).isEmpty()
-    holds = materialize(_in_blocks(holds, block_bits) if has_hot_key else holds.withColumn("block", F.lit(0)))
-
+    holds = materialize(_of_claimed_keys(holds))
+    is_hot = hot_key_test(holds, ["key"], hot_key_holds)
+    # A hold is void if the pass before refused its owner.
     marked = holds.withColumn("void", F.lit(False))
     while True:
-        verdicts = materialize(_settle(stack(marked, _inherited(marked)) if has_hot_key else marked))
+        if is_hot is None:
+            verdicts = materialize(_scan(marked))
+        else:
+            verdicts = materialize(stack(_scan(marked.where(~is_hot)), _follow_chains(marked.where(is_hot))))
         refused = verdicts.where("refused")
-        if verdicts.where(F.col("reaches_beyond") & (F.col("refused") != F.col("void"))).isEmpty():
+        if verdicts.where(F.col("is_renamed") & (F.col("refused") != F.col("void"))).isEmpty():
             return refused.select("owner")
-        marks = refused.where("reaches_beyond").select("owner", F.lit(True).alias("void"))
+        marks = refused.where("is_renamed").select("owner", F.lit(True).alias("void"))
         marked = lookup_join(holds, marks, ["owner"], spread_by=["key", "start"], how="left").fillna({"void": False})
 
 
 def _of_claimed_keys(holds: DataFrame) -> DataFrame:
     """Reduce the holds from before the log to one for each key that is claimed."""
-    start = F.col("start")
+    is_stored = F.col("start") == BEFORE_LOG
     stored = (
-        holds.where((start == BEFORE_LOG) | F.col("is_claim"))
+        holds.where(is_stored | F.col("is_claim"))
         .groupBy("key")
-        .agg(F.max(F.when(start == BEFORE_LOG, F.col("until"))).alias("until"), F.bool_or("is_claim").alias("claimed"))
+        .agg(F.max(F.when(is_stored, F.col("until"))).alias("until"), F.bool_or("is_claim").alias("claimed"))
         .where(F.col("claimed") & F.isnotnull("until"))
+        .select("key", "until", F.lit(BEFORE_LOG).alias("start"), F.lit(False).alias("is_claim"))
     )
-    return stack(holds.where(start > BEFORE_LOG), stored.select("key", "until", F.lit(BEFORE_LOG).alias("start")))
-
-
-def _in_blocks(holds: DataFrame, block_bits: int) -> DataFrame:
-    """Number blocks along each key. A key with few holds stays whole, whatever their spacing."""
-    whole_key = Window.partitionBy("key")
-    holds = holds.withColumn("stretch", F.shiftright("start", block_bits))
-    earlier_holds = F.sum("count").over(whole_key.orderBy("stretch")) - F.col("count")
-    blocks = (
-        holds.groupBy("key", "stretch")
-        .count()
-        .withColumn("block", F.shiftright(earlier_holds, block_bits))
-        .select("key", "stretch", "block", (F.col("block") < F.max("block").over(whole_key)).alias("is_followed"))
-    )
-    return (
-        holds.join(blocks, ["key", "stretch"])
-        .withColumn("reaches_beyond", F.col("reaches_beyond") | F.col("is_followed"))
-        .drop("stretch", "is_followed")
-    )
-
-
-def _inherited(holds: DataFrame) -> DataFrame:
-    """For each block, one hold that stands for all that the key's earlier blocks leave behind."""
-    earlier = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        holds.groupBy("key", "block")
-        .agg(F.max(F.when(~F.col("void"), F.col("until"))).alias("until"))
-        .withColumns({"until": F.max("until").over(earlier), "start": F.lit(BEFORE_LOG)})
-        .dropna(subset="until")
-    )
+    return stack(holds.where(~is_stored), stored)
 
 
-def _settle(holds: DataFrame) -> DataFrame:
-    """One pass over all blocks. A hold is ``void`` if its owner was refused in the pass before."""
+def _scan(holds: DataFrame) -> DataFrame:
+    """The claims that are refused, or were in the pass before, from a walk along each key."""
     return fold_in_order(
         holds,
         _refuse_taken,
-        keys=["key", "block"],
-        values=["start", "until", "is_claim", "void", "owner", "reaches_beyond"],
-        result="owner string, refused boolean, void boolean, reaches_beyond boolean",
+        keys=["key"],
+        values=["start", "until", "is_claim", "void", "owner", "is_renamed"],
+        result="owner string, refused boolean, void boolean, is_renamed boolean",
     )
 
 
 def _refuse_taken(holds: Iterator[tuple]) -> Iterator[tuple]:
     held_until = BEFORE_LOG
-    for start, until, is_claim, void, owner, reaches_beyond in holds:
+    for start, until, is_claim, void, owner, is_renamed in holds:
         refused = start < held_until if is_claim else void
         if not refused:
             held_until = max(held_until, until)
         if is_claim and (refused or void):
-            yield owner, refused, void, reaches_beyond
+            yield owner, refused, void, is_renamed
+
+
+def _follow_chains(holds: DataFrame) -> DataFrame:
+    """All claims with the verdicts of ``_scan``, without any task walking a whole key.
+
+    Among the claims that no unchecked hold covers, the first is granted, and each granted claim is
+    followed by the first that starts after its end. Every step doubles both the known part of that
+    chain and the reach of the pointers, so the number of steps is logarithmic in its length.
+    """
+    start, until, is_claim = F.col("start"), F.col("until"), F.col("is_claim")
+    along_key = {"keys": ["key"], "order": [start], "slices": even_slices(holds, start)}
+    covered = max_before(holds, "held_until", F.when(~is_claim & ~F.col("void"), until), **along_key)
+    free = covered.where(is_claim & (F.isnull("held_until") | (start > F.col("held_until"))))
+    free = materialize(free.select("key", start, until))
+
+    ends = free.where(until < AFTER_LOG).select("key", until.alias("start"), start.alias("ended"))
+    timeline = min_after(stack(free, ends), "next", F.when(F.isnull("ended"), start), **along_key)
+    pointers = timeline.select("key", F.col("ended").alias("start"), "next").dropna()
+    granted = free.groupBy("key").agg(F.min(start).alias("start"))
+    while True:
+        pointers = materialize_as_table(pointers)
+        reached = granted.join(pointers, ["key", "start"]).select("key", "next")
+        if reached.isEmpty():
+            break
+        granted = materialize_as_table(granted.union(reached))
+        onward = lookup_join(pointers, pointers.toDF("key", "next", "beyond"), ["key", "next"], spread_by=["start"])
+        pointers = onward.select("key", start, F.col("beyond").alias("next"))
+    verdicts = holds.where(is_claim).join(granted.withColumn("refused", F.lit(False)), ["key", "start"], "left")
+    return verdicts.fillna({"refused": True})

@@ -74,6 +74,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """The same through Parquet, for loops of self-joins.
+
+    A checkpoint inherits its plan's size estimate, which such a loop squares at every step until
+    planning takes longer than the work. A table has its real size.
+    """
+    path = new_run_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, and return or raise once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:
