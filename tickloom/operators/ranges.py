@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import lookup_join
+from tickloom.session import materialize
 
 _BITS_PER_LEVEL = 5
 _SIGN_BIT = 63
@@ -73,7 +74,8 @@ def _block_tree(
     leaves = points.withColumn("_level", F.lit(0)).withColumnRenamed(position, "_start")
     if top_level == 0:
         return leaves
-    twigs = roll_up(leaves, range(1, 2))
+    leaves = materialize(leaves)
+    twigs = materialize(roll_up(leaves, range(1, 2)))
     tree = leaves.select(*twigs.columns).union(twigs)
     return tree if top_level == 1 else tree.union(roll_up(twigs, range(2, top_level + 1)))
 
