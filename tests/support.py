@@ -132,10 +132,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> int:
     """Compare a result with DuckDB's over the same tables, and return its number of rows."""
     expected = _database(data_dir).sql(sql).to_arrow_table()
-    actual = frame.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     assert_same_rows(_plain_rows(actual), _plain_rows(expected))
     return actual.num_rows

@@ -1,5 +1,7 @@
 """Every job that has SQL beside it returns exactly what that SQL states."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,9 +17,18 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, data_dir), STATED[name], data_dir) > 0
+def run_ahead(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Run the jobs of the selected tests a few at a time, as each alone leaves most cores idle."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    yield from run_ahead(request, spark, data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -28,10 +39,20 @@ def empty_tables(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_tables):
+    yield from run_ahead(request, spark, empty_tables)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(results, data_dir, name):
+    assert assert_matches_sql(results[name].result(), STATED[name], data_dir) > 0
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_tables, name):
-    result = JOBS[name](spark, empty_tables)
+def test_job_copes_with_empty_tables(empty_results, empty_tables, name):
+    result = empty_results[name].result()
     if name in STATED:
         assert_matches_sql(result, STATED[name], empty_tables)
     else:
-        assert result.count() == 0
+        assert result.num_rows == 0

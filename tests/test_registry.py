@@ -77,7 +77,7 @@ def test_merge_equals_replay(spark, data_dir, tmp_path, entity, merge):
 
 
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
-@pytest.mark.parametrize("hot_key_holds", [3, 15, 999], ids=["hot keys", "mixed keys", "ordinary keys"])
+@pytest.mark.parametrize("hot_key_holds", [3, 15, 999], ids=["hot", "mixed", "ordinary"])
 def test_crowded_log_equals_replay(spark, entity, hot_key_holds):
     assert_merge_equals_replay(spark, entity, *crowded_log(entity.name, seed=hot_key_holds), hot_key_holds)
 

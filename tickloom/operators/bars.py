@@ -33,7 +33,12 @@ def spread() -> Column:
 
 
 def turnover() -> Column:
-    return F.sum(F.col("price").cast("double") * F.col("quantity").cast("double"))
+    """The sum of price times quantity. Only trades too large for an exact sum are added as doubles."""
+    price, quantity = F.col("price"), F.col("quantity")
+    product = price.try_cast("decimal(15,8)") * quantity.try_cast("decimal(18,8)")
+    exact = F.sum(product).cast("double")
+    oversized = F.sum(F.when(product.isNull(), price.cast("double") * quantity.cast("double")))
+    return F.coalesce(exact + oversized, exact, oversized)
 
 
 def vwap(turnover_sum: Column, volume: Column) -> Column:
