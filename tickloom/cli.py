@@ -22,7 +22,7 @@ from tickloom.plans import (
     registry,
     storage,
 )
-from tickloom.session import build_session
+from tickloom.session import session_builder
 from tickloom.settings import DEFAULTS, Settings, load_settings
 from tickloom.sources.parquet import writer
 from tickloom.streaming.runtime import Pace
@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options.job]
     given = {**vars(options), "settings": _settings(options)}
     keywords = {name: given[name] for name in inspect.signature(job).parameters if name in given}
-    result = job(SparkSession.getActiveSession() or build_session(options.job), **keywords)
+    result = job(SparkSession.getActiveSession() or session_builder(options.job).getOrCreate(), **keywords)
     if options.result:
         writer(result).save(options.result)
     else:

@@ -43,8 +43,11 @@ def aggregate_ranges(
     blocks = _block_tree(points, keys, position, merged, top_level)
     blocks = blocks.withColumn("_parent", _ancestor(F.col("_start"), level + 1))
     parents = F.array_distinct(F.array(_ancestor(low, level + 1), _ancestor(high, level + 1)))
-    probes = ranges.withColumn("_level", F.explode(F.sequence(F.lit(0), own_top)))
-    probes = probes.withColumn("_parent", F.explode(parents))
+    probes = (
+        ranges.withColumn("_top", own_top)
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), "_top")))
+        .withColumn("_parent", F.explode(parents))
+    )
 
     def inside(block_level: Column) -> Column:
         start = _ancestor(F.col("_start"), block_level)
@@ -52,7 +55,7 @@ def aggregate_ranges(
 
     parts = (
         lookup_join(probes, blocks, [*keys, "_level", "_parent"], spread_by=ranges.columns)
-        .where(inside(level) & ((level == own_top) | ~inside(level + 1)))
+        .where(inside(level) & ((level == F.col("_top")) | ~inside(level + 1)))
         .select(*ranges.columns, *measures)
     )
     return parts.unionByName(ranges, allowMissingColumns=True).groupBy(*ranges.columns).agg(*merged)

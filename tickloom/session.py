@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 
-def build_session(app_name: str) -> SparkSession:
-    """A session for the command line; sizing is left to the cluster's own configuration."""
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """The session that the command line uses; sizing is left to the cluster's own configuration."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
+        # Recording a Python call site for every column slows down each micro-batch that builds a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
