@@ -1,12 +1,14 @@
 """The command line, settings files and dashboard refreshes."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.support import add_file, at, quote, trade, tuples
 from tickloom.cli import main
-from tickloom.settings import DEFAULTS, Rule, load_settings
+from tickloom.plans.dashboards import risk_monitor_refresh
+from tickloom.settings import DEFAULTS, Dashboard, Rule, load_settings
 
 
 def test_the_example_settings_are_the_defaults():
@@ -40,6 +42,14 @@ def test_a_refresh_replaces_the_earlier_one_and_ignores_what_came_after_it(spark
     assert tuples(chart, "vwap", "as_of") == [(2, at(130)), (3, at(130))]
 
 
+def test_flag_counts_keep_their_five_minutes_when_the_charts_are_zoomed_in(spark, tmp_path):
+    add_file(tmp_path, "trades", [trade(0, 10), trade(1, 20), trade(200, 10)])
+    zoomed = replace(DEFAULTS, dashboard=Dashboard(range_seconds=60))
+    counts = risk_monitor_refresh(spark, add_file(tmp_path, "book_ticker", []), tmp_path / "out", zoomed)
+    assert ("Volatility Alerts", 1, "red") in tuples(counts, "panel", "flagged_bars", "status")
+    assert spark.read.parquet(f"{tmp_path}/out/risk_monitor/recent_anomalies").isEmpty()
+
+
 def test_a_result_can_be_written_instead_of_printed(spark, tmp_path):
     # Made-up members.
     members = [{"member_id": name, "name": name, "email": "x@example.com"} for name in ("Øre", "Ore")]

@@ -1,13 +1,15 @@
 """Column functions on awkward values."""
 
+import json
 import random
+from contextlib import suppress
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import at, dicts
+from tests.support import at, dicts, tuples
 from tickloom.functions import csv_text, numbers, text, times
 from tickloom.functions import json_fields as js
 
@@ -41,6 +43,29 @@ def test_only_well_formed_utf8_objects_are_read(spark):
     }
 
 
+def test_damaged_documents_are_read_as_the_standard_library_reads_them(spark):
+    # One made-up event, deliberately corrupted in many ways.
+    event = r'{"n": 12, "k": {"s": [1.5, null, "\u00e9"]}, "s": "A", "N": true}'
+    chance, pieces = random.Random(8), ["", "", *'{}[]",:\\ 0e-\t', "},", '},"x":{', event]
+    documents = set()
+    for _ in range(6_000):
+        damaged = event
+        for _ in range(chance.randint(1, 2)):
+            cut = chance.randrange(len(damaged) + 1)
+            damaged = damaged[:cut] + chance.choice(pieces) + damaged[cut + chance.choice([0, 1, 1, 5, 99]) :]
+        documents.add(damaged)
+
+    def expected(document: str) -> tuple:
+        with suppress(ValueError, AttributeError):
+            symbol, number = map(json.loads(document).get, "sn")
+            return True, symbol if type(symbol) is str else None, number if type(number) is int else None
+        return False, None, None
+
+    rows = spark.createDataFrame([(document,) for document in documents], "doc string")
+    read = tuples(js.read_object(rows, F.col("doc"), symbol=js.string("s"), number=js.integer("n")))
+    assert [row for row in read if row[1:] != expected(row[0])] == []
+
+
 def test_strings_must_be_json_strings(spark):
     strings = {'"A "': "A ", '""': "", '"12"': "12", '"true"': "true", '"[x"': "[x", r'"é"': "é"}
     assert_extracts(spark, js.string("x"), {**strings, **dict.fromkeys(["12", "1.5", "true", "null", "[]", "{}"])})

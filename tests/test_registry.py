@@ -59,10 +59,10 @@ def crowded_log(entity: str, seed: int, size: int = 400) -> tuple[list[dict], li
 
 def assert_merge_equals_replay(spark, entity, stored: list[dict], changes: list[dict], hot_key_holds: int) -> None:
     expected = Registry(entity.name, stored, changes)
-    rows = table(spark, entity.table, stored)
-    judged = materialize(registry.judge_changes(rows, table(spark, "registry_changes", changes), entity, hot_key_holds))
-    assert dict(tuples(judged, "change_seq", "outcome")) == expected.outcomes
-    merged = group_lists.merge_groups(rows, judged) if entity is GROUP else registry.merge_rows(rows, judged, entity)
+    rows, log = table(spark, entity.table, stored), table(spark, "registry_changes", changes)
+    decided = materialize(registry.decide_changes(rows, log, entity, hot_key_holds))
+    assert dict(tuples(decided, "change_seq", "outcome")) == expected.outcomes
+    merged = group_lists.merge_groups(rows, decided) if entity is GROUP else registry.merge_rows(rows, decided, entity)
     in_list_order = merged.orderBy("seq").drop("seq")
     assert [tuple(row.values()) for row in dicts(in_list_order)] == expected.table(in_list_order.columns)
 

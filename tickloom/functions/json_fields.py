@@ -115,8 +115,9 @@ def read_object(rows: DataFrame, document: Column, **fields: Field) -> DataFrame
     aliases = {name: f"field_{place}" for place, name in enumerate(wire_types)}
     aliased_types = {aliases[name]: wire_type for name, wire_type in wire_types.items()}
 
-    # Spark stops reading after the first value; a field behind the document exposes trailing text.
-    enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
+    # Spark stops reading after the first value. Trailing text shows once the document has to be
+    # the only element of an array that another field follows.
+    enclosed = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
     # Casting renames by position, which makes "e" and "E" addressable.
     parsing = F.from_json(enclosed, _enclosure(wire_types), _STRICT).cast(_enclosure(aliased_types))
 
@@ -128,14 +129,14 @@ def read_object(rows: DataFrame, document: Column, **fields: Field) -> DataFrame
     extracted = F.inline(F.array(F.struct(body.isNotNull().alias("is_object"), *values)))
     return (
         rows.withColumn("_parsed", F.when(F.is_valid_utf8(text), parsing))
-        .withColumn("_body", F.when(parsed["closed"] & well_formed, parsed["body"]))
+        .withColumn("_body", F.when(parsed["closed"] & (F.size(parsed["body"]) == 1) & well_formed, parsed["body"][0]))
         .select(*rows.columns, extracted)
     )
 
 
 def _enclosure(body_types: dict[str, T.DataType]) -> T.StructType:
     body = T.StructType([T.StructField(name, kind) for name, kind in body_types.items()])
-    enclosure = T.StructType().add("body", body).add("closed", T.BooleanType())
+    enclosure = T.StructType().add("body", T.ArrayType(body)).add("closed", T.BooleanType())
     return enclosure.add("fault", T.StringType())
 
 

@@ -45,7 +45,7 @@ def flag_volume_spikes(bars: DataFrame, thresholds: Thresholds = Thresholds()) -
         baseline_bars=F.count("total_volume"),
         baseline_sum=F.sum("total_volume"),
     )
-    return _judge_volume(trailed, thresholds.volume_multiplier)
+    return _compare_volume(trailed, thresholds.volume_multiplier)
 
 
 def flag_streamed_volume_spikes(bars: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -69,7 +69,7 @@ def flag_streamed_volume_spikes(bars: DataFrame, thresholds: Thresholds = Thresh
         .withColumn("baseline_sum", span_volume - own_volume)
         .drop("window", "span_volume")
     )
-    return _judge_volume(trailed, thresholds.volume_multiplier)
+    return _compare_volume(trailed, thresholds.volume_multiplier)
 
 
 def flag_relative_volatility(bars: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -129,7 +129,7 @@ def flag_volume_surges(bars: DataFrame, multiplier: float = Thresholds.volume_mu
     )
 
 
-def _judge_volume(trailed: DataFrame, multiplier: float) -> DataFrame:
+def _compare_volume(trailed: DataFrame, multiplier: float) -> DataFrame:
     count, volume_sum = F.col("baseline_bars"), F.col("baseline_sum")
     own = num.units(F.col("total_volume")) * count
     return trailed.withColumns(

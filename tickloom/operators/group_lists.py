@@ -71,19 +71,19 @@ def change_subscriptions(groups: DataFrame, edits: DataFrame, listed_at: Column
     return _rebuild(groups, entries, "signal_ids").drop("added_by")
 
 
-def merge_groups(groups: DataFrame, judged: DataFrame) -> DataFrame:
+def merge_groups(groups: DataFrame, decided: DataFrame) -> DataFrame:
     """The group table after all applied changes. A patched list voids the edits before the patch."""
 
     def last_patch_of(column: str) -> Column:
         return F.max(F.when(F.isnotnull(column), F.col("change_seq")))
 
-    patches = applied(judged, "patch").groupBy(F.col("target_id").alias("group_id"))
+    patches = applied(decided, "patch").groupBy(F.col("target_id").alias("group_id"))
     patched_at = patches.agg(
         last_patch_of("member_ids").alias("members_patched_at"),
         last_patch_of("signal_ids").alias("signals_patched_at"),
     )
-    rows = materialize(merge_rows(groups, judged, GROUP).join(patched_at, "group_id", "left"))
-    edits = _as_edits(applied(judged, *GROUP.list_verbs))
+    rows = materialize(merge_rows(groups, decided, GROUP).join(patched_at, "group_id", "left"))
+    edits = _as_edits(applied(decided, *GROUP.list_verbs))
     moved, subscribed = run_together(
         groups.sparkSession,
         lambda: move_members(rows, edits, F.col("members_patched_at")).select("group_id", "member_ids"),

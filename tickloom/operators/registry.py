@@ -1,7 +1,7 @@
 """Merge a log of changes into members, signals or groups, as if applied one by one.
 
 An id is created at most once, so every row has a single lifetime: from its create, or from before
-the log, to the first delete after that. Once the lifetimes are known, each change can be judged
+the log, to the first delete after that. Once the lifetimes are known, each change can be decided
 on its own, and the final table is a matter of joins and last-value aggregates.
 """
 
@@ -55,6 +55,7 @@ class Entity:
         return "create", "delete", *(["patch"] if self.patchable else []), *self.list_verbs
 
 
+# The three registry tables, with the default thresholds and colours of new rows.
 MEMBER = Entity(
     "member",
     table="members",
@@ -90,7 +91,7 @@ GROUP = Entity(
 ENTITIES = (MEMBER, SIGNAL, GROUP)
 
 
-def judge_changes(
+def decide_changes(
     stored: DataFrame, changes: DataFrame, entity: Entity, hot_key_holds: int = HOT_KEY_HOLDS
 ) -> DataFrame:
     """The entity's changes, each with its ``outcome``: applied, conflict, not_found or invalid."""
@@ -113,25 +114,25 @@ def judge_changes(
     return _with_target(changes, lives, "left").select(*changes.columns, outcome.alias("outcome"))
 
 
-def judge_strays(changes: DataFrame) -> DataFrame:
+def decide_strays(changes: DataFrame) -> DataFrame:
     """The changes to anything but a member, a signal or a group, all of them invalid."""
     strays = changes.where(~F.col("entity").isin([entity.name for entity in ENTITIES]))
     return strays.withColumn("outcome", F.lit(INVALID))
 
 
-def applied(judged: DataFrame, *verbs: str) -> DataFrame:
-    return judged.where((F.col("outcome") == APPLIED) & F.col("verb").isin(*verbs))
+def applied(decided: DataFrame, *verbs: str) -> DataFrame:
+    return decided.where((F.col("outcome") == APPLIED) & F.col("verb").isin(*verbs))
 
 
-def merge_rows(stored: DataFrame, judged: DataFrame, entity: Entity) -> DataFrame:
+def merge_rows(stored: DataFrame, decided: DataFrame, entity: Entity) -> DataFrame:
     """The table after the applied creates, patches and deletes.
 
     New rows follow the stored ones in ``seq`` order, and name their create in ``created_by``.
     """
     row_id, seq = F.col("target_id").alias(entity.id_column), F.col("change_seq")
     last_stored = stored.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-    first_change = judged.agg(F.min(seq)).scalar()
-    created = applied(judged, "create").select(
+    first_change = decided.agg(F.min(seq)).scalar()
+    created = applied(decided, "create").select(
         row_id,
         (last_stored + 1 + (seq - first_change)).alias("seq"),
         *entity.required,
@@ -141,13 +142,13 @@ def merge_rows(stored: DataFrame, judged: DataFrame, entity: Entity) -> DataFram
     )
     if entity.stores_folded:
         created = created.withColumn(entity.unique, entity.fold(entity.unique))
-    deleted = applied(judged, "delete").select(row_id)
+    deleted = applied(decided, "delete").select(row_id)
     rows = stack(stored, created).join(deleted, entity.id_column, "left_anti")
     if not entity.patchable:
         return rows
 
     newest = (F.max_by(name, F.when(F.isnotnull(name), seq)).alias(name) for name in entity.patchable)
-    patches = applied(judged, "patch").groupBy(row_id).agg(F.struct(*newest).alias("patch"))
+    patches = applied(decided, "patch").groupBy(row_id).agg(F.struct(*newest).alias("patch"))
     return (
         rows.join(patches, entity.id_column, "left")
         .withColumns({name: F.coalesce(f"patch.{name}", name) for name in entity.patchable})

@@ -27,7 +27,7 @@ INGEST_LATENCY = f"""
 
 LATE_TRADE_AUDIT = f"""
     WITH {typed_records()},
-    judged AS (
+    decided AS (
         SELECT symbol, {_MINUTE} AS window_start, quantity,
             coalesce(window_start + INTERVAL 70 SECOND <= max(event_time) OVER (
                 ORDER BY epoch_us(logged_at) // 10000000
@@ -36,7 +36,7 @@ LATE_TRADE_AUDIT = f"""
     SELECT symbol, window_start, count(*) FILTER (NOT dropped) AS kept_records,
         count(*) FILTER (dropped) AS dropped_records,
         coalesce(sum(quantity) FILTER (dropped), 0) AS dropped_volume
-    FROM judged GROUP BY ALL HAVING dropped_records > 0"""
+    FROM decided GROUP BY ALL HAVING dropped_records > 0"""
 
 LIVE_VS_LANDED_BARS = f"""
     WITH {typed_records()},

@@ -4,7 +4,7 @@ A chart shows the half hour up to ``dashboard.as_of``, by default the newest sto
 is pushed into the scans, so only its trades and quotes are turned into bars.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -24,13 +24,14 @@ def market_overview_refresh(
 ) -> DataFrame:
     """Write the overview's tiles and three charts, and return each symbol's headline figures."""
     view = _View.over(spark, data_dir, settings, "trades", "book_ticker")
-    trade_bars, spread_bars = view.computed_once(view.trade_bars(), view.spread_bars())
+    tile_seconds = settings.dashboard.tile_seconds
+    trade_bars, spread_bars = view.computed_once(view.covering(tile_seconds).trade_bars(), view.spread_bars())
     tiles, _, trade_counts, spreads = view.publish(
         Store.at(spark, out_dir),
         "market_overview",
-        current_vwap=panels.current_vwap(trade_bars, view.end, settings.dashboard.tile_seconds),
-        vwap=panels.vwap_series(trade_bars),
-        trades_per_minute=panels.trade_count_series(trade_bars),
+        current_vwap=panels.current_vwap(trade_bars, view.end, tile_seconds),
+        vwap=panels.vwap_series(view.in_range(trade_bars)),
+        trades_per_minute=panels.trade_count_series(view.in_range(trade_bars)),
         spread=panels.spread_series(spread_bars),
     )
     figures = ("current_vwap", "total_trades", "last_spread", "mean_spread")
@@ -42,23 +43,24 @@ def risk_monitor_refresh(
 ) -> DataFrame:
     """Write the risk dashboard's counts, timeline and event tables, and return the three counts."""
     view = _View.over(spark, data_dir, settings, "trades", "book_ticker")
-    trade_bars, spread_bars = view.computed_once(view.trade_bars_with_spikes(), view.spread_bars())
     counted_seconds = settings.dashboard.flag_count_seconds
+    counted = view.covering(counted_seconds)
+    trade_bars, spread_bars = view.computed_once(counted.trade_bars_with_spikes(), counted.spread_bars())
     counts, *_ = view.publish(
         Store.at(spark, out_dir),
         "risk_monitor",
         flag_counts=panels.flag_counts(trade_bars, spread_bars, view.end, counted_seconds),
-        volatility_timeline=panels.volatility_timeline(trade_bars),
-        recent_anomalies=panels.recent_anomalies(trade_bars),
-        recent_spread_warnings=panels.recent_spread_warnings(spread_bars),
+        volatility_timeline=panels.volatility_timeline(view.in_range(trade_bars)),
+        recent_anomalies=panels.recent_anomalies(view.in_range(trade_bars)),
+        recent_spread_warnings=panels.recent_spread_warnings(view.in_range(spread_bars)),
     )
     return counts.select("panel", "as_of", "flagged_bars", "status")
 
 
 def current_vwap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The price tiles: each symbol's newest VWAP, unless it is two minutes old."""
-    view = _View.over(spark, data_dir, settings, "trades")
-    return panels.current_vwap(view.trade_bars(), view.end, settings.dashboard.tile_seconds)
+    view = replace(_View.over(spark, data_dir, settings, "trades"), seconds=settings.dashboard.tile_seconds)
+    return panels.current_vwap(view.trade_bars(), view.end, view.seconds)
 
 
 def vwap_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -108,17 +110,23 @@ def latest_bars(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame
 
 @dataclass(frozen=True)
 class _View:
-    """The bars that a dashboard shows at one moment."""
+    """The bars of the ``seconds`` up to one moment."""
 
     spark: SparkSession
     data_dir: str
     settings: Settings
     as_of: datetime | None
+    seconds: int
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, settings: Settings, *tables: str) -> "_View":
         newest = (newest_row_time(spark, data_dir, name) for name in tables)
-        return cls(spark, data_dir, settings, settings.dashboard.as_of or max(filter(None, newest), default=None))
+        as_of = settings.dashboard.as_of or max(filter(None, newest), default=None)
+        return cls(spark, data_dir, settings, as_of, settings.dashboard.range_seconds)
+
+    def covering(self, seconds: int) -> "_View":
+        """A view for tiles and counts, which keep their look-back when the charts are zoomed in."""
+        return replace(self, seconds=max(self.seconds, seconds))
 
     @property
     def end(self) -> datetime:
@@ -130,16 +138,19 @@ class _View:
         return F.lit(self.as_of).cast("timestamp").alias("as_of")
 
     def trade_bars(self) -> DataFrame:
-        return self._charted(bars.trade_metrics(self._rows("trades"), self.settings.thresholds, for_display=True))
+        return self.in_range(bars.trade_metrics(self._rows("trades"), self.settings.thresholds, for_display=True))
 
     def trade_bars_with_spikes(self) -> DataFrame:
         thresholds = self.settings.thresholds
         trades = self._rows("trades", lead_in_seconds=thresholds.trailing_seconds)
         with_lead_in = bars.trade_metrics(trades, thresholds, for_display=True)
-        return self._charted(baselines.flag_volume_spikes(with_lead_in, thresholds))
+        return self.in_range(baselines.flag_volume_spikes(with_lead_in, thresholds))
 
     def spread_bars(self) -> DataFrame:
-        return self._charted(bars.spread_metrics(self._rows("book_ticker"), self.settings.thresholds))
+        return self.in_range(bars.spread_metrics(self._rows("book_ticker"), self.settings.thresholds))
+
+    def in_range(self, rows: DataFrame) -> DataFrame:
+        return panels.in_range(rows, self.end, self.seconds)
 
     def computed_once(self, *shared_bars: DataFrame) -> list[DataFrame]:
         return run_together(self.spark, *(partial(materialize, rows) for rows in shared_bars))
@@ -153,8 +164,5 @@ class _View:
         return run_together(self.spark, *saves)
 
     def _rows(self, table: str, lead_in_seconds: int = 0) -> DataFrame:
-        start = self.end - timedelta(seconds=self.settings.dashboard.range_seconds + lead_in_seconds)
+        start = self.end - timedelta(seconds=self.seconds + lead_in_seconds)
         return read_range(self.spark, self.data_dir, table, start, self.end)
-
-    def _charted(self, rows: DataFrame) -> DataFrame:
-        return panels.in_range(rows, self.end, self.settings.dashboard.range_seconds)

@@ -32,7 +32,7 @@ FILL_CANDLES = f"""
         min(price) AS price_low, last(price ORDER BY event_time, trade_id) AS price_close,
         count(*) AS fill_count, sum(quantity) AS total_volume,
         sum(if(is_buyer_maker, 0, quantity)) AS taker_buy_volume,
-        sum(price::DOUBLE * quantity::DOUBLE) / nullif(sum(quantity), 0) AS vwap
+        sum({units("price")} * {units("quantity")}) / nullif(sum({units("quantity")}) * 100000000, 0) AS vwap
     FROM trades WHERE event_type = 'trade' GROUP BY ALL"""
 
 MID_PRICE_BARS = f"""

@@ -46,32 +46,32 @@ def member_import_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_registry_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge creations and deletions into the member table, keeping emails unique whatever their case."""
     store = Store.at(spark, out_dir)
-    members, judged = _judged(store, data_dir, MEMBER)
-    return store.save(MEMBER.table, registry.merge_rows(members, judged, MEMBER)).drop("seq")
+    members, decided = _decided(store, data_dir, MEMBER)
+    return store.save(MEMBER.table, registry.merge_rows(members, decided, MEMBER)).drop("seq")
 
 
 def signal_registry_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge creations, partial updates and deletions into the signal table, one signal per symbol."""
     store = Store.at(spark, out_dir)
-    signals, judged = _judged(store, data_dir, SIGNAL)
-    return store.save(SIGNAL.table, registry.merge_rows(signals, judged, SIGNAL)).drop("seq", "created_by")
+    signals, decided = _decided(store, data_dir, SIGNAL)
+    return store.save(SIGNAL.table, registry.merge_rows(signals, decided, SIGNAL)).drop("seq", "created_by")
 
 
 def group_registry_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all group changes: creations, patches, deletions, member moves and subscriptions."""
     store = Store.at(spark, out_dir)
-    groups, judged = _judged(store, data_dir, GROUP)
-    return store.save(GROUP.table, group_lists.merge_groups(groups, judged)).drop("seq")
+    groups, decided = _decided(store, data_dir, GROUP)
+    return store.save(GROUP.table, group_lists.merge_groups(groups, decided)).drop("seq")
 
 
 def registry_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every change as if it had run alone and in order: applied, conflict, not found or invalid."""
     changes = read_table(spark, data_dir, "registry_changes")
-    judges = (
-        partial(registry.judge_changes, read_table(spark, data_dir, entity.table), changes, entity)
+    decisions = (
+        partial(registry.decide_changes, read_table(spark, data_dir, entity.table), changes, entity)
         for entity in ENTITIES
     )
-    return stack(*run_together(spark, *judges), registry.judge_strays(changes)).select(*OUTCOME_COLUMNS)
+    return stack(*run_together(spark, *decisions), registry.decide_strays(changes)).select(*OUTCOME_COLUMNS)
 
 
 def group_member_moves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,11 +116,11 @@ def registry_json_round_trip(
     )
 
 
-def _judged(store: Store, data_dir: str, entity: Entity) -> tuple[DataFrame, DataFrame]:
+def _decided(store: Store, data_dir: str, entity: Entity) -> tuple[DataFrame, DataFrame]:
     """The entity's stored table, and its changes as written to the store with their outcomes."""
     stored = read_table(store.spark, data_dir, entity.table)
-    judged = registry.judge_changes(stored, read_table(store.spark, data_dir, "registry_changes"), entity)
-    return stored, store.save(f"{entity.name}_change_outcomes", judged)
+    decided = registry.decide_changes(stored, read_table(store.spark, data_dir, "registry_changes"), entity)
+    return stored, store.save(f"{entity.name}_change_outcomes", decided)
 
 
 def _list_edits(spark: SparkSession, data_dir: str, *verbs: str) -> tuple[DataFrame, DataFrame]:

@@ -99,6 +99,7 @@ class Alerting:
     wait_seconds: int = 30
     check_seconds: int = 300
     repeat_seconds: int = 3600
+    # The subject line of every notice; {name} is the rule's name.
     subject: str = "[Crypto Alert] {name} triggered"
     recipient: str = "risk-desk@example.com"
     dashboard_url: str = "https://dashboards.example.com/risk-monitor"
@@ -124,6 +125,7 @@ class Subscribers:
     """The sender of hand-written mails, and the signals of a registry that has none yet."""
 
     sender: str = "Crypto Signals <signals@example.com>"
+    # Id, symbol, name, ticker and chart colour of the three coins that are watched from the start.
     starter_signals: tuple[StarterSignal, ...] = (
         StarterSignal("sig-btc", "BTCUSDT", "Bitcoin", "BTC", "#F7931A"),
         StarterSignal("sig-eth", "ETHUSDT", "Ethereum", "ETH", "#627EEA"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickloom.session import parallelism
 from tickloom.sources.inputs import stream_parquet
 from tickloom.sources.schemas import TOPIC_LOG
 
@@ -42,8 +43,9 @@ class KafkaTopics:
         return to_kafka(records).writeStream.format("kafka").options(**self.publish_options())
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.subscribe_options(topics))
-        return from_kafka(reader.load())
+        # A busy symbol fills one partition, so its offsets are split over several tasks.
+        reader = spark.readStream.format("kafka").option("minPartitions", parallelism(spark))
+        return from_kafka(reader.options(**self.subscribe_options(topics)).load())
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         options = {**self.subscribe_options(topics), "startingOffsets": "earliest"}

@@ -16,6 +16,9 @@ from tickloom.settings import Alerting, Settings
 from tickloom.sources.store import Store
 from tickloom.streaming.runtime import Pace, append_by_day, end_of_input, start, with_clock
 
+# Up to this many watched symbols, other rows are dropped before they become bars, not after.
+_BROADCAST_SYMBOLS = 100_000
+
 _NOTICE_SCHEMA = "alert_name string, symbol string, sent_at bigint, kind string"
 _NOTIFIER_STATE = "delay bigint, firing boolean, next_check bigint, last_sent bigint"
 
@@ -43,7 +46,8 @@ def start_signal_alerts(
 ) -> StreamingQuery:
     """Append to ``signal_alerts`` the bars that pass their signal's own thresholds."""
     watched = signals.where("enabled").select("symbol")
-    trades, quotes = (rows.join(watched, "symbol", "left_semi") for rows in (trades, quotes))
+    if watched.count() <= _BROADCAST_SYMBOLS:
+        trades, quotes = (rows.join(F.broadcast(watched), "symbol", "left_semi") for rows in (trades, quotes))
     found = alerts.signal_alerts(closed_bars(trades, quotes, settings, pace), signals, settings.thresholds)
     return _append(found, "window_start", "signal_alerts", store, settings, pace)
 
