@@ -2,48 +2,58 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.session import materialize
+from tickloom.operators.skew import lookup_join
+from tickloom.session import materialize_as_table
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` in the two string columns of ``links``, its component's smallest: ``root``.
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+    """For each ``node`` in the two columns of ``links``, its component's smallest node: ``root``.
 
-    Every task merges the links that it holds. Where tasks give one node different roots, those
-    roots are linked in a smaller graph, which is contracted in turn until no links are left.
+    The links are dealt out evenly, about ``links_per_task`` to a task, and every task runs union-find
+    on its share. Where tasks give one node different roots, those roots are linked in a smaller
+    graph, which is contracted in turn until no task disagrees with another.
     """
+    node_type = links.dtypes[0][1]
     layers = []
     while True:
-        forests = materialize(links.mapInArrow(_merge_links, "node string, local_root string"))
-        roots = forests.groupBy("node").agg(F.min("local_root").alias("root"))
-        layers.append(roots)
-        disputed = forests.join(roots, "node").where(F.col("local_root") != F.col("root"))
-        if disputed.isEmpty():
+        links = materialize_as_table(links.toDF("one", "other"))
+        tasks = max(1, -(-links.count() // links_per_task))
+        forests = links.repartition(tasks).mapInArrow(_forest, f"node {node_type}, local_root {node_type}")
+        forests = materialize_as_table(forests)
+        if tasks == 1:
             break
-        links = disputed.select("local_root", "root").hint("rebalance")
+        layers.append(forests.groupBy("node").agg(F.min("local_root").alias("root")))
+        disputed = forests.join(layers[-1], "node").where(F.col("local_root") != F.col("root"))
+        links = disputed.select("local_root", "root").distinct()
 
-    components = layers.pop()
+    components = forests.toDF("node", "root")
     for layer in reversed(layers):
-        relabelled = layer.join(components.toDF("root", "final_root"), "root", "left")
-        components = materialize(relabelled.select("node", F.coalesce("final_root", "root").alias("root")))
+        relabelled = lookup_join(layer, components.toDF("root", "final_root"), ["root"], ["node"], "left")
+        components = materialize_as_table(relabelled.select("node", F.coalesce("final_root", "root").alias("root")))
     return components
 
 
-def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def find(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for ends in zip(*batch.to_pydict().values()):
-            smaller, larger = sorted(map(find, ends))
-            parents[larger] = smaller
-    if parents:
-        yield pa.record_batch({"node": list(parents), "local_root": [find(node) for node in parents]})
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = pa.Table.from_batches(batches).columns
+        nodes = pc.unique(pa.chunked_array([chunk for end in ends for chunk in end.chunks])).sort()
+        one, other = (pc.index_in(end, nodes).to_numpy() for end in ends)
+        yield pa.record_batch({"node": nodes, "local_root": nodes.take(_union_find(len(nodes), one, other))})
+
+
+def _union_find(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node. All links are united at once, then all paths compressed."""
+    parents = np.arange(size)
+    while (apart := one != other).any():
+        one, other = one[apart], other[apart]
+        np.minimum.at(parents, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        one, other = parents[one], parents[other]
+    return parents

@@ -76,13 +76,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """The same through Parquet, for loops of self-joins.
+    """The same through Parquet, for large results and for loops of self-joins.
 
-    A checkpoint inherits its plan's size estimate, which such a loop squares at every step until
-    planning takes longer than the work. A table has its real size.
+    A table is compressed, and its readers skip the columns that they do not need. It also has its
+    real size, whereas a checkpoint inherits its plan's estimate, which a loop squares at every step.
     """
     path = new_run_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -13,6 +13,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, so that code outside the JVM finds the same place."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The size in bytes if ``path`` is a single file, else None."""
     file_system, location = _resolve(spark, path)
