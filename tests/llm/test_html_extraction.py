@@ -51,7 +51,8 @@ def test_odd_rows(spark, tree):
         "": "",
         "<html><head><title>Only a title</title><script>let p = '<p>no';": "",
         "plain words without any markup": "plain words without any markup",
-        "<article><p>a <b>bo</b>ld<br>1 < 2&nbsp;&amp;\n&#x4e2d;<!-- <p>no --></P><p title='>'>&lt;p&gt;": "a bold 1 < 2 & 中\n\n<p>",
+        "<article><p>a <b>bo</b>ld<br>1 < 2&nbsp;&amp;\n&#x4e2d;": "a bold 1 < 2 & 中",
+        "<article><p>yes<!-- <p>no --></P><p title='>'>&lt;p&gt;": "yes\n\n<p>",
         "<article><header><h1>Headline</h1></header></div></span><p>cut <a href='x": "Headline\n\ncut",
         "<article>" + "<div><i>" * 20_000 + "deep" + "</b>" * 20_000 + "<a " * 20_000: "deep",
         "<article><p>" + "<p>".join(long): "\n\n".join(long),

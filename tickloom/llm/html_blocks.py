@@ -13,12 +13,11 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "sibling_share",
-    "is_prose",
+    # 1 inside the marked article, and -1 in furniture or beside a marked article. Where the markup says
+    # nothing, the share of the page's unlinked words that stand in the same container.
+    "standing",
+    "is_paragraph",
     "is_heading",
-    "in_furniture",
-    "in_article",
-    "beside_article",
 )
 
 # Elements by how they lay out their content.
@@ -28,8 +27,8 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset("p li dt dd blockquote pre".split())
-_LISTS = frozenset("ul ol dl".split())
+_PARAGRAPHS = frozenset("p blockquote pre".split())
+_RUNNING_TEXT = _HEADINGS | _PARAGRAPHS | frozenset("ul ol dl li dt dd".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 # Elements that the start of one of these closes, when they were left open.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -40,7 +39,8 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 # Words that show a name to describe a layout or a topic, as in "has-sidebar", and not the element itself.
 _LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
@@ -83,11 +83,15 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
     Character references are decoded, and white space and line breaks become single blanks.
     """
     blocks = _Flattener().read(html)
-    content = [block for block in blocks if not block.element.furniture]
-    deepest = max((block.element.depth for block in content), default=0)
+    deepest = max((block.element.depth for block in blocks if not block.element.furniture), default=0)
+
+    def markup_hint(element: _Element) -> int:
+        return -1 if element.furniture or element.depth < deepest else min(deepest, 1)
+
     plain_words = Counter()
-    for block in content:
-        plain_words[block.element.container] += block.words * (1 - block.link_density)
+    for block in blocks:
+        if markup_hint(block.element) == 0:
+            plain_words[block.element.container] += block.words * (1 - block.link_density)
     all_plain_words = plain_words.total() or 1
 
     nothing = _Block("", 0, 0.0, _Element())
@@ -96,12 +100,9 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
         element = block.element
         features = [
             *(figure for each in (block, previous, following) for figure in (each.words, each.link_density)),
-            plain_words[element.container] / all_plain_words,
-            element.block_tag in _PROSE,
+            markup_hint(element) or plain_words[element.container] / all_plain_words,
+            element.block_tag in _PARAGRAPHS,
             element.block_tag in _HEADINGS,
-            element.furniture,
-            0 < deepest <= element.depth,
-            element.depth < deepest,
         ]
         described.append((block.text, list(map(float, features))))
     return described
@@ -185,5 +186,5 @@ def _child(parent: _Element, tag: str, attribute_text: str, position: int) -> _E
         # The header of an article holds its headline.
         marks.discard("header")
     furniture = depth != 1 and (parent.furniture or bool(marks))
-    container = parent.container if tag in _PROSE or tag in _LISTS else position
+    container = parent.container if tag in _RUNNING_TEXT else position
     return _Element(tag, container, max(depth, parent.depth), furniture, unseen, parent.link, tag)

@@ -14,6 +14,12 @@ _LONG = (
     "under the northern wall. Repairs took longer than planned, because the old drawings did not match what the "
     "engineers found, and each block had to be measured and cut on site before it could be lowered into place."
 )
+_BLURB = "The Gazette has covered the towns along the coast since 1921 and is owned by its readers."
+_COMMENT = (
+    "I have lived here all my life and I remember when the fishing boats came in every evening and the whole street "
+    "smelled of tar. Nobody asked us what we wanted then and nobody asks us now, but I suppose that I should be glad "
+    "that somebody still takes the trouble to write about the place."
+)
 _LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "World news", "Sport", "About us"))
 _LINK_BAR = '<a href="/">Home</a> | <a href="/map">Site map</a> | <a href="/contact">Contact</a>'
 _TEASERS = '<h3>More stories</h3><ul><li><a href="/1">Why the lighthouse keeper never left the island</a></li></ul>'
@@ -27,29 +33,39 @@ _ARTICLES = (
     f"<h1>What to bring</h1><p>{_MEDIUM}</p><ul><li>Boots</li><li>A warm coat</li></ul><p>{_LONG} {_LONG}</p>",
     f'<p>{_MEDIUM} See <a href="/r">the full report</a>.</p><blockquote>{_SHORT}</blockquote><p>{_MEDIUM}</p>',
     f'<h2>Tides</h2><p>{_LONG}</p><p>Read <a href="/t">the tables</a> before you sail.</p><pre>high 06:10</pre>',
+    f"<p>{_LONG} {_LONG}</p><h2>What comes next</h2><p>{_LONG}</p>",
     f"<h1>In brief</h1><p>{_MEDIUM}</p><p>{_SHORT}</p>",
 )
 # Shapes that only the markup around them shows to be an article.
 _BARE_ARTICLES = (
     "<h1>Closed</h1><p>Closed</p>",
+    f'<h1>Fares</h1><p>They follow <a href="/f">the rules agreed with the islands last year</a>.</p><p>{_SHORT}</p>',
+    f'<p>See <a href="/n">the notice to mariners</a>.</p><p>{_LONG}</p><p><a href="/s">The full statement</a></p>',
     f'<h1><a href="/self">Timetable</a></h1><table><tr><td>Ferry</td><td>07:00</td></tr></table><div>{_MEDIUM}</div>',
 )
 
 _MARKED_LAYOUTS = (
     f"<header><h1>Coast Gazette</h1></header><nav><ul>{_LINKS}</ul></nav><article>{{}}</article>"
-    f"<aside><p>{_LONG}</p>{_TEASERS}</aside><footer><p>{_LEGAL}</p></footer>",
+    f"<aside><p>{_COMMENT}</p>{_TEASERS}</aside><footer><p>{_LEGAL}</p></footer>",
     f'<div class="cookie-notice"><p>{_NOTICE}</p></div><main><article>{{}}<div class="ad">{_ADVERT}</div>'
-    f'<section id="comments"><h2>Comments</h2><p>{_LONG}</p><p>{_SHORT}</p></section></article>{_TEASERS}</main>',
+    f'<section id="comments"><h2>Comments</h2><p>{_COMMENT}</p><p>Thanks for this!</p></section>'
+    f"</article>{_TEASERS}</main>",
     f"<div>{_LINK_BAR}</div><div><p>{_NOTICE}</p></div><main>{{}}<form><p>Get our newsletter every week.</p></form>"
-    f'<div class="share">{_LINK_BAR}</div></main><div><h2>Readers say</h2><p>{_LONG} {_LONG}</p></div><p>{_LEGAL}</p>',
-    f"<div>{_ADVERT}</div><article>{{}}<footer>Filed under harbours</footer></article><div><p>{_LONG}</p></div>",
+    f'<div class="share">{_LINK_BAR}</div></main><div><h2>Readers say</h2><p>{_COMMENT} {_COMMENT}</p></div>'
+    f"<p>{_LEGAL}</p>",
+    f"<div>{_ADVERT}</div><article><div>{_LINK_BAR}</div>{{}}<ul>{_LINKS}</ul>"
+    f"<footer>Filed under harbours</footer></article><div><p>{_COMMENT}</p></div>",
+    f'<div class="promo"><h2>Offer of the week</h2><p>{_COMMENT}</p></div><article>{{}}</article>',
+    f'<aside><h3>About us</h3><p>{_BLURB}</p><p><a href="/more">Read more</a></p></aside><main>{{}}</main>',
 )
 _UNMARKED_LAYOUTS = (
     f'<div id="header">Coast Gazette</div><ul class="menu">{_LINKS}</ul><div id="content">{{}}</div>'
-    f'<div class="sidebar"><p>{_MEDIUM}</p></div><div class="comments"><p>{_LONG}</p></div><p id="footer">{_LEGAL}</p>',
+    f'<div class="sidebar"><p>{_BLURB}</p></div><div class="comments"><p>{_COMMENT}</p></div>'
+    f'<p id="footer">{_LEGAL}</p>',
     f"<div><ul>{_LINKS}</ul></div><div>{_ADVERT}</div><div>{{}}</div><div>{_TEASERS}</div><div>{_LEGAL}</div>",
     f"<table><tr><td>{_LINK_BAR}<tr><td><ul>{_LINKS}</ul><td>{{}}<tr><td><p>{_LEGAL}</p></table>",
     f"<p>{_LINK_BAR}</p>{{}}<ul>{_LINKS}</ul>",
+    f"<ul>{_LINKS}</ul>{{}}<ul>{_LINKS}</ul><div>{_LEGAL}</div>",
     "{}",
 )
 # Pages whose article is not one run of paragraphs, with the parts that make it up.
@@ -57,6 +73,8 @@ _SCATTERED_PAGES = (
     (f"<div>{_LINK_BAR}</div>{{}}<div>{_LEGAL}</div>", f"<div>{_LONG}</div><div>{_LONG}</div>" * 3),
     (f"<ul>{_LINKS}</ul>{{}}<div>{_LINK_BAR}</div>", f"<div><h1>Storm damage</h1></div><div><p>{_LONG}</p></div>"),
     (f"<div>{_NOTICE}</div><ul>{_LINKS}</ul>{{}}", f"<div><h2>Stones</h2><p>{_LONG}</p><p>{_LONG}</p></div>" * 6),
+    (f"<div>{_ADVERT}</div>{{}}", f"<div><h1>{_SHORT}</h1></div><div><p>{_MEDIUM}</p><p>{_LONG}</p></div>"),
+    ("{}", f"<h2>Tides and weather</h2><div>{_LONG} {_LONG}</div><h2>Fares</h2><div>{_MEDIUM} {_LONG}</div>"),
     ("{}", _MEDIUM),
     ("{}", "Closed today"),
 )
@@ -69,5 +87,5 @@ def example_pages(spark: SparkSession) -> DataFrame:
         *((layout, article) for layout in _UNMARKED_LAYOUTS for article in _ARTICLES),
         *_SCATTERED_PAGES,
     ]
-    pages = [(layout.format(article), "\n\n".join(text for text, _ in text_blocks(article))) for layout, article in filled]
+    pages = [(layout.format(main), "\n\n".join(text for text, _ in text_blocks(main))) for layout, main in filled]
     return spark.createDataFrame(pages, "html string, main_text string")
