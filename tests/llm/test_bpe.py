@@ -35,7 +35,8 @@ def test_report_equals_the_tokenizers_library(spark, corpus_dir, library):
 
 
 def test_random_mixtures_of_awkward_pieces(vocabulary, library):
-    pieces = [*" '\n\t\r\x00\x1c\x85\xa0sdtmaA1.!<|>é中²", "  ", "re", "ve", "ll", "the", "aaa", "<|endoftext|>", "😀", "\u0301"]
+    pieces = [*" '\n\t\r\x00\x1c\x85\xa0sdtmaA1.!<|>é中²😀\u0301", "  ", "re", "ve", "ll"]
+    pieces += ["the", "aaa", "<|endoftext|>"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(30_000)]
     encoded = vocabulary.encode(pa.array(texts))
@@ -60,7 +61,8 @@ def test_a_cut_between_bytes_that_no_token_joins_changes_nothing(vocabulary, lib
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     texts = [None, "", "twice", "twice", "a" * 200_001, prose(1, 20_000).replace(" ", ""), prose(2, 400_000)]
-    documents = with_clashing_columns(frame(spark, [(None, text, "old") for text in texts], "doc_id long, text string, token_ids string"))
+    documents = frame(spark, [(None, text, "old") for text in texts], "doc_id long, text string, token_ids string")
+    documents = with_clashing_columns(documents)
     rows = bpe.decode(bpe.encode(documents, vocabulary), vocabulary).collect()
     assert [row.token_ids for row in rows] == library_ids(library, texts)
     assert [row.decoded_text for row in rows] == [text or "" for text in texts]

@@ -58,12 +58,13 @@ def test_odd_rows(spark):
     texts += [prose(2, 19), prose(2, 22), prose(3, 18), prose(3, 21)]
     documents = list(enumerate(texts))
     groups = near_duplicate_groups(with_clashing_columns(frame(spark, documents)), Similarity(3, 85))
-    assert bag(groups, "doc_id", "n_shingles", "component_id", "representative") == bag(compare_all_pairs(documents, 3, 85))
+    found = bag(groups, "doc_id", "n_shingles", "component_id", "representative")
+    assert found == bag(compare_all_pairs(documents, 3, 85))
 
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
-    documents = [(None, text), (7, text), (3, f"{text} more"), (3, f"{text} more"), (7, "same id"), (8, None), (9, None)]
+    documents = [(None, text), (7, text), *[(3, f"{text} more")] * 2, (7, "same id"), (8, None), (9, None)]
     documents += [(None, other)] * 2 + [(number, "a crowd of copies") for number in range(100, 3_000)]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, documents))).collect()
     expected = [(3, f"{text} more"), (7, "same id"), (8, None), (9, None), (None, other), (100, "a crowd of copies")]

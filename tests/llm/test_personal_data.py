@@ -90,11 +90,13 @@ def test_very_long_texts(spark):
 
 def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     documents = [(n, f"ask the market about {prose(n, 20)}") for n in range(200)]
-    documents += [(n, f"{prose(n, 5)} ask Marzipano or Qyx at Kim@mail.example {prose(-n, 9)} faraway") for n in range(200, 210)]
+    mention = "ask Marzipano or Qyx at Kim@mail.example"
+    documents += [(n, f"{prose(n, 5)} {mention} {prose(n, 9)} faraway") for n in range(200, 210)]
     documents += [(300, "İ saw marzipano in the market"), (301, "once Hapaxon wrote from 10.1.2.3")]
     documents += [(n, "copied Duplicon on +1 555 010 0199") for n in range(400, 405)]
     rows = {row.doc_id: row for row in sanitise(frame(spark, documents)).collect()}
-    assert rows[200].sanitised_text == f"{prose(200, 5)} ask mar* [REMOVED] [REMOVED] [REMOVED] [EMAIL] {prose(200, 9)} faraway"
+    sanitised_mention = "ask mar* [REMOVED] [REMOVED] [REMOVED] [EMAIL]"
+    assert rows[200].sanitised_text == f"{prose(200, 5)} {sanitised_mention} {prose(200, 9)} faraway"
     assert (rows[300].sanitised_text, spans_of(rows[300])) == ("İ saw mar* in the market", [("generalised", 6, 15)])
     assert rows[301].sanitised_text == "once Hapaxon wrote from [IP]"
     assert rows[400].sanitised_text == "copied Duplicon on [PHONE]"

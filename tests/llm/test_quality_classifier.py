@@ -19,8 +19,7 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows.values())
     labels = stored_rows(data_dir, "labels", "doc_id", "quality")
     for label in (0, 1):
-        predictions = [rows[doc_id].predicted for doc_id, quality in labels if quality == label and rows[doc_id].held_out]
-        print(label, predictions.count(label) / len(predictions))
+        predictions = [rows[key].predicted for key, quality in labels if quality == label and rows[key].held_out]
         assert predictions.count(label) / len(predictions) > (0.7, 0.98)[label]
 
 
@@ -45,12 +44,13 @@ def test_shards_learn_an_interaction_that_no_linear_model_can(spark):
     rows = [(n, ("apples", "grapes")[n % 2], ("forum", "wiki")[n // 2 % 2]) for n in range(400)]
     labels = [(n, int(n % 2 == n // 2 % 2)) for n in range(400)]
     documents = frame(spark, rows, "doc_id long, text string, kind string")
-    machine = train_quality_model(documents, frame(spark, labels[:300], LABELS), ["kind"], Training(shard_documents=100))
+    known = frame(spark, labels[:300], LABELS)
+    machine = train_quality_model(documents, known, ["kind"], Training(shard_documents=100))
     assert [round(row.score) for row in score_quality(documents, machine).collect()] == [label for _, label in labels]
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None), (2, "", None), (None, "x", 0), (3, "twice", -5), (3, "twice", -5), (4, prose(1, 400_000), 9)]
+    rows = [(1, None, None), (2, "", None), (None, "x", 0), *[(3, "twice", -5)] * 2, (4, prose(1, 400_000), 9)]
     documents = with_clashing_columns(frame(spark, rows, "doc_id long, text string, n_chars long"))
     labels = frame(spark, [(1, 0), (3, 1), (3, 0), (4, 1), (2, None), (None, 1), (99, 1)], LABELS)
     scored = score_quality(documents, train_quality_model(documents, labels, ["n_chars"])).collect()

@@ -23,7 +23,8 @@ def base_figures(doc_id, text):
 def test_report_equals_plain_counting(spark, corpus_dir):
     report = jobs.quality_verdicts(spark, corpus_dir)
     rows = report.collect()
-    assert bag(rows, *BASE_COLUMNS) == bag(base_figures(*row) for row in stored_rows(corpus_dir, "documents", "doc_id", "text"))
+    documents = stored_rows(corpus_dir, "documents", "doc_id", "text")
+    assert bag(rows, *BASE_COLUMNS) == bag(base_figures(*document) for document in documents)
     assert all(row.kept == (not row.base_failed and not row.depleted) for row in rows)
     assert any(row.n_removed_lines for row in rows) and not runs_python(report)
 

@@ -7,7 +7,9 @@ from tests.llm.support import assert_extras_survive, bag, frame, lower_ascii, pr
 from tickloom.llm import jobs
 from tickloom.llm.url_filters import Mining, judge_urls, mine_rules
 
-PAGES, LISTED, LABELLED = "page_id long, url string", "host string, path string, verdict string", "url string, verdict string"
+PAGES = "page_id long, url string"
+LISTED = "host string, path string, verdict string"
+LABELLED = "url string, verdict string"
 
 
 def by_the_list(url):
@@ -40,7 +42,8 @@ def test_listed_rules_decide_and_mined_rules_judge_the_rest(spark, corpus_dir):
 
 
 def test_odd_rows(spark):
-    urls = [None, "", "example.net/x", "://", "http://net", "http://NET/", "http://planet/", "a://b.Example.NET/en/?q#f"]
+    urls = [None, "", "example.net/x", "://", "http://net", "http://NET/", "http://planet/"]
+    urls += ["a://b.Example.NET/en/?q#f"]
     urls += ["http://example.net/EN/", "http://x.org?u=http://y.net/", "http://É.org/fr/\nx", "http://a.net:80/"] * 2
     urls += ["http://" + "a." * 100_000 + "net/" + "b/" * 100_000]
     pages = [(None if number % 2 else 1, url) for number, url in enumerate(urls)]
@@ -51,9 +54,10 @@ def test_odd_rows(spark):
 
 
 def test_mined_rules_equal_counting_every_combination(spark):
-    baskets = [({"host:test", *(f"path:{word}" for word in url.split("/")[3:])}, verdict) for url, verdict in labelled_urls()]
+    baskets = [({f"path:{word}" for word in url.split("/")[3:]}, verdict) for url, verdict in labelled_urls()]
+    baskets = [(basket | {"host:test"}, verdict) for basket, verdict in baskets]
     confident = {}
-    for tokens in {subset for basket, _ in baskets for size in (1, 2, 3) for subset in combinations(sorted(basket), size)}:
+    for tokens in {some for basket, _ in baskets for size in (1, 2, 3) for some in combinations(sorted(basket), size)}:
         verdicts = [verdict for basket, verdict in baskets if basket.issuperset(tokens)]
         for verdict in set(verdicts):
             if (confidence := verdicts.count(verdict) / len(verdicts)) >= 0.7:
@@ -72,7 +76,8 @@ def test_a_combination_blocks_where_its_tokens_alone_do_not(spark):
     tracking = "?" + prose(0, 60).replace(" ", "&")
     labelled = frame(spark, [(url + tracking, verdict) for url, verdict in labelled_urls()], LABELLED)
     urls = ["http://new.example/CHIPS-for-free", "http://new.example/free", "http://ok.example/free/chips", "a://tie/"]
-    listed = frame(spark, [("ok.example", None, "allow"), ("tie", "/", "allow"), ("tie", "/", "block"), (None,) * 3], LISTED)
+    rules = [("ok.example", None, "allow"), ("tie", "/", "allow"), ("tie", "/", "block"), (None, None, None)]
+    listed = frame(spark, rules, LISTED)
     judged = judge_urls(frame(spark, enumerate(urls), PAGES), listed, labelled, Mining(max_basket_tokens=6))
     rows = judged.orderBy("page_id").collect()
     assert [row.verdict for row in rows] == ["block", "allow", "allow", "block"]

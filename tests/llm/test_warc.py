@@ -66,7 +66,8 @@ def test_files_are_plain_gzipped_warc_and_small_payloads_are_not_revisited(spark
         assert version == "WARC/1.1" and data[size : size + 4] == b"\r\n\r\n"
         found.append((headers["WARC-Page-ID"], headers["WARC-Type"], data[:size].split(b"\r\n\r\n")[1]))
         data = data[size + 4 :]
-    assert sorted(found) == [("1", "response", b"tiny"), ("2", "response", b"tiny"), ("3", "response", b"large"), ("4", "revisit", b"")]
+    responses = [("1", "response", b"tiny"), ("2", "response", b"tiny"), ("3", "response", b"large")]
+    assert sorted(found) == [*responses, ("4", "revisit", b"")]
 
 
 def test_scopes(spark, tmp_path):

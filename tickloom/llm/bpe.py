@@ -50,8 +50,8 @@ class Vocabulary:
         character_starts = np.flatnonzero(data & 0xC0 != 0x80)
         cuts[character_starts[self._word_starts(strings)]] = True
 
-        bounds = np.flatnonzero(cuts).astype(np.int32)
-        fragments = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        bounds = np.flatnonzero(cuts)
+        fragments = _byte_strings(data, bounds)
         specials = pa.array(list(self.special_ids), pa.binary())
         coded = pa.concat_arrays([specials, fragments]).dictionary_encode()
         special_ids = pa.array([[id_] for id_ in self.special_ids.values()], pa.list_(pa.int32()))
@@ -75,7 +75,7 @@ class Vocabulary:
         """
         special = re.compile("|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)")
         text_starts = offsets_of([len(text) for text in texts])
-        specials = [(at + m.start(), at + m.end()) for at, text in zip(text_starts, texts) for m in special.finditer(text)]
+        specials = [np.add(at, hit.span()) for at, text in zip(text_starts, texts) for hit in special.finditer(text)]
         points = np.frombuffer("".join([*texts, "\0\0\0"]).encode("utf-32-le"), np.uint32)
         edges = np.zeros(len(points), bool)
         edges[[*text_starts, *(edge for span in specials for edge in span)]] = True
@@ -174,12 +174,16 @@ def packed_ids(token_ids: Column) -> Column:
 
     def pack(id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten().to_numpy().astype("<u4")
-        bounds = (ids.itemsize * offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(id_lists), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+        return _byte_strings(ids, ids.itemsize * offsets_of(id_lists.value_lengths().fill_null(0).to_numpy()))
 
     return batch_udf(pack, "binary")(token_ids)
 
 
+def _byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = [

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import indexes, let
 from tickloom.llm.positional_index import PositionalIndex, words_of
-from tickloom.llm.rows import attach, bring_back, lookup, row_key, set_aside
-from tickloom.session import materialize_as_table
+from tickloom.llm.rows import attach, bring_back, lookup, row_key, set_aside, stored
 
 WINDOW_WORDS = 13
 HIT_PERCENT = 5
@@ -53,7 +52,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``documents`` that ``contamination`` finds clean, with all their columns."""
     report = contamination(documents, benchmark, window_words, hit_percent)
-    flagged = materialize_as_table(report.where("contaminated").select("row_key", "contaminated").distinct())
+    flagged = stored(report.where("contaminated").select("row_key", "contaminated").distinct())
     marked = attach(set_aside(documents, row_key=row_key()), flagged)
     return bring_back(marked.where(F.isnull("contaminated")), documents)
 

@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def let_all(*values: Column, body: Callable[..., Column]) -> Column:
+    """The same for several values."""
+    if not values:
+        return body()
+    return let(values[0], lambda first: let_all(*values[1:], body=partial(body, first)))
+
+
 def once(value: Column) -> Column:
     """``value`` as a generated column, which the optimizer does not copy into later filters."""
     return F.explode_outer(F.array(value))

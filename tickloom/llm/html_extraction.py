@@ -17,8 +17,7 @@ from tickloom.llm.batches import batch_udf
 from tickloom.llm.expressions import text_or_empty
 from tickloom.llm.html_blocks import FEATURES, text_blocks
 from tickloom.llm.html_examples import example_pages
-from tickloom.llm.rows import bring_back, set_aside
-from tickloom.session import materialize_as_table
+from tickloom.llm.rows import bring_back, set_aside, stored
 
 _BLOCK_SEPARATOR = "\n\n"
 
@@ -43,7 +42,7 @@ def train_block_tree(labelled_pages: DataFrame, max_depth: int = 8, max_pages: i
     wanted = F.split(text_or_empty("main_text"), _BLOCK_SEPARATOR).alias("wanted")
     blocks = sample.select(wanted, _blocks().alias("blocks")).select("wanted", F.inline("blocks"))
     label = F.array_contains("wanted", F.col("text")).cast("double").alias("label")
-    examples = materialize_as_table(blocks.select("features", label))
+    examples = stored(blocks.select("features", label))
     if examples.isEmpty():
         raise ValueError("The labelled pages hold no text to learn from")
     examples = examples.withColumn("features", array_to_vector("features"))

@@ -116,7 +116,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(kinds: tuple[str, ...]) -> Column:
         spans = F.concat(*map(of_kind, kinds))
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(labels, ",")
 
     return sanitise(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import batch_udf, lists_of, map_partitions, offsets_of
 from tickloom.llm.expressions import indexes, text_or_empty
-from tickloom.llm.rows import Sieve, bring_back, carried_names, set_aside
+from tickloom.llm.rows import Sieve, bring_back, carried_names, set_aside, stored
 from tickloom.llm.superminhash import band_keys, shingle_hashes, shingles, signatures
 from tickloom.models.components import connected_components
 from tickloom.operators.skew import first_per_key, lookup_join
-from tickloom.session import materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -66,18 +65,18 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     texts = documents.select("doc_id", _fingerprint().alias("node"), text_or_empty().cast("binary").alias("text"))
     sign = batch_udf(partial(_sign, similarity), "n_shingles long, buckets array<long>")
     signed = texts.select("doc_id", "node", sign(F.col("text")).alias("signature"))
-    signed = materialize_as_table(signed.select("doc_id", "node", "signature.*"))
+    signed = stored(signed.select("doc_id", "node", "signature.*"))
 
-    candidates = materialize_as_table(_leader_candidates(signed))
+    candidates = stored(_leader_candidates(signed))
     texts = Sieve(candidates, "node").suspects(texts).select("node", "text")
-    texts = materialize_as_table(texts.distinct())
+    texts = stored(texts.distinct())
     components = connected_components(_confirmed(candidates, texts, similarity))
     further_links = _links_of_outsiders(candidates, components, texts, similarity)
     components = connected_components(components.union(further_links))
 
     rows = lookup_join(signed.drop("buckets"), components, ["node"], ["doc_id"], "left")
     group = F.struct(F.coalesce("root", "node").alias("root"), F.when(F.col("n_shingles") == 0, F.col("doc_id")))
-    rows = materialize_as_table(rows.withColumn("group", group))
+    rows = stored(rows.withColumn("group", group))
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "node")
     groups = rows.groupBy("group").agg(F.min(order).alias("first"), F.count("*").alias("group_size"))
     return lookup_join(rows, groups, ["group"], ["doc_id", "node"]).select(
@@ -94,7 +93,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns."""
     key = F.struct("doc_id", "node").alias("key")
     grouped = near_duplicate_groups(documents, similarity).where("group_size > 1")
-    verdicts = materialize_as_table(grouped.select(key, "representative").distinct())
+    verdicts = stored(grouped.select(key, "representative").distinct())
     rows = set_aside(documents, key=F.struct(F.col("doc_id").alias("doc_id"), _fingerprint().alias("node")))
     suspects, others = Sieve(verdicts, "key").split(rows)
     content = F.struct(*carried_names(documents)).cast("string")
@@ -124,10 +123,10 @@ def _leader_candidates(signed: DataFrame) -> DataFrame:
     # Two distinct texts are told from copies of one by the range of their hashes, which sums up partially.
     mark = F.xxhash64("node")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("rows"), (F.min(mark) < F.max(mark)).alias("mixed"))
-    sizes = materialize_as_table(sizes.where("mixed").drop("mixed"))
+    sizes = stored(sizes.where("mixed").drop("mixed"))
     members = Sieve(sizes, "bucket").suspects(members).distinct()
-    members = lookup_join(materialize_as_table(members), sizes, ["bucket"], ["node"])
-    members = materialize_as_table(members.withColumn("company", F.sum("rows").over(Window.partitionBy("node"))))
+    members = lookup_join(stored(members), sizes, ["bucket"], ["node"])
+    members = stored(members.withColumn("company", F.sum("rows").over(Window.partitionBy("node"))))
     leaders = members.groupBy("bucket").agg(
         F.max(F.struct("company", "node"))["node"].alias("leader"), (F.count("*") > 2).alias("crowded")
     )
@@ -175,7 +174,8 @@ def _links_of_outsiders(
         members = _with_blocks(members.join(hopeless, ["area", "node"], "left_anti"), similarity)
 
     def tiles(rows: DataFrame, row: Column, column: Column, probes: bool) -> DataFrame:
-        return rows.select("area", row.alias("row"), column.alias("column"), F.lit(probes).alias("probes"), "root", "text")
+        tile = ("area", row.alias("row"), column.alias("column"))
+        return rows.select(*tile, F.lit(probes).alias("probes"), "root", "text")
 
     members, place = members.join(texts, "node"), F.xxhash64("node")
     outsiders = members.where("root != area")
@@ -188,14 +188,14 @@ def _links_of_outsiders(
 
 def _with_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of the areas that have outsiders, with the number of blocks on each side of the area's tiling."""
-    members = materialize_as_table(members.select("area", "root", "node", "n_shingles"))
+    members = stored(members.select("area", "root", "node", "n_shingles"))
     outsider_shingles = F.when(F.col("root") != F.col("area"), F.col("n_shingles"))
     areas = members.groupBy("area").agg(
         F.min("n_shingles").alias("least_shingles"),
         F.ceil(F.sum("n_shingles") / similarity.tile_shingles).cast("int").alias("blocks"),
         F.ceil(F.sum(outsider_shingles) / similarity.tile_shingles).cast("int").alias("outsider_blocks"),
     )
-    return materialize_as_table(lookup_join(members, areas.where("outsider_blocks > 0"), ["area"], ["node"]))
+    return stored(lookup_join(members, areas.where("outsider_blocks > 0"), ["area"], ["node"]))
 
 
 def _too_singular(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -211,7 +211,8 @@ def _too_singular(members: DataFrame, texts: DataFrame, similarity: Similarity)
     members = members.withColumn("member", F.xxhash64("area", "node"))
     sets = members.join(texts, "node").withColumn("shingles", batch_udf(hashed, "array<long>")(F.col("text")))
     holders = sets.select("area", "member", F.explode("shingles").alias("shingle"))
-    holders = holders.groupBy(F.xxhash64("area", "shingle")).agg(F.count("*").alias("n"), F.min("member").alias("member"))
+    holders = holders.groupBy(F.xxhash64("area", "shingle"))
+    holders = holders.agg(F.count("*").alias("n"), F.min("member").alias("member"))
     own = holders.where("n = 1").groupBy("member").agg(F.count("*").alias("own"))
     size = F.col("n_shingles")
     is_reachable = similarity.is_reached(size - F.col("own"), size, F.col("least_shingles"))

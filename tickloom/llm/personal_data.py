@@ -17,9 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.expressions import find_all, let, locate_all, once, running, text_or_empty
-from tickloom.llm.rows import Sieve, attach, bring_back, lookup, row_key, set_aside
-from tickloom.session import materialize_as_table
+from tickloom.llm.expressions import find_all, let, let_all, locate_all, once, running, text_or_empty
+from tickloom.llm.rows import Sieve, attach, bring_back, lookup, row_key, set_aside, stored
 
 _TERM = r"[\p{L}\p{N}\p{M}]+"
 _STEM_CHARS = 3
@@ -94,13 +93,13 @@ def sanitise(documents: DataFrame, limits: DisclosureLimits = DisclosureLimits()
     """
     rows = set_aside(documents, row_key=row_key(), text=text_or_empty())
     texts = rows.select("row_key", "text")
-    mentions = materialize_as_table(_mentions(texts, limits.context_words))
-    terms = materialize_as_table(_revealing_terms(texts, mentions, limits))
+    mentions = stored(_mentions(texts, limits.context_words))
+    terms = stored(_revealing_terms(texts, mentions, limits))
 
     found = mentions.select("row_key", "span").unionByName(_term_uses(texts, terms), allowMissingColumns=True)
     findings = found.groupBy("row_key").agg(F.collect_set("span").alias("entities"), F.collect_set("use").alias("uses"))
     spans = F.array_sort(F.concat("entities", _term_spans(F.col("text"), F.col("uses"))))
-    marked = attach(rows, materialize_as_table(findings))
+    marked = attach(rows, stored(findings))
     marked = marked.select("*", once(F.coalesce(spans, F.expr(_NO_SPANS))).alias("spans"))
     return bring_back(marked, documents, "spans", sanitised_text=_replace_spans(F.col("text"), F.col("spans")))
 
@@ -116,15 +115,14 @@ def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
             mention = F.struct(
                 _span(match, F.lit(pattern.kind), F.lit(f"[{pattern.kind.upper()}]")).alias("span"),
                 F.xxhash64(F.lit(pattern.kind), pattern.canonical(match["value"])).alias("entity"),
-                _term_forms(F.concat_ws(" ", before, after)).alias("context"),
+                F.array_distinct(_terms(F.concat_ws(" ", before, after))).alias("context"),
             )
             return F.when(pattern.is_valid(match["value"]), mention)
 
-        def describe_all(found: Column) -> Column:
-            gaps = F.when(F.size(found) > 0, F.split(text, pattern.regex))
-            return let(gaps, lambda gaps: F.transform(locate_all(found, gaps), lambda match, i: describe(gaps, match, i)))
+        def describe_all(found: Column, gaps: Column) -> Column:
+            return F.transform(locate_all(found, gaps), lambda match, i: describe(gaps, match, i))
 
-        return F.array_compact(let(find_all(text, pattern.regex), describe_all))
+        return F.array_compact(let_all(find_all(text, pattern.regex), F.split(text, pattern.regex), body=describe_all))
 
     return texts.where(text.rlike("[0-9@]")).select("row_key", F.inline(F.concat(*map(mentions_of, _PATTERNS))))
 
@@ -132,24 +130,25 @@ def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, limits: DisclosureLimits) -> DataFrame:
     """The hashes of the terms and general forms that disclose too much of some entity.
 
-    Probabilities are shares of all rows. Every count is partly summed before its shuffle, and a mention
-    pairs up only with its own context, so neither a common word nor a common entity overloads a task.
+    Probabilities are shares of all rows, and a general form counts as the sum of the terms under it. Every count
+    is partly summed before its shuffle, and a mention pairs up only with its own context, so neither a common
+    word nor a common entity overloads a task.
     """
     # A mention is there once for each time that its row is repeated.
     weighted = mentions.groupBy("row_key", "span", "entity", "context").agg(F.count("*").alias("rows"))
-
-    def count_rows(found: DataFrame, *key: str) -> DataFrame:
-        per_row = found.groupBy("row_key", *key).agg(F.max("rows").alias("rows"))
-        return per_row.groupBy(*key).agg(F.sum("rows").alias("rows"), F.count_distinct("row_key.content_hash").alias("texts"))
-
-    pairs = count_rows(weighted.withColumn("term", F.explode("context")), "entity", "term")
-    pairs = materialize_as_table(pairs.where(F.col("texts") >= limits.min_texts).drop("texts"))
-    entities = count_rows(Sieve(pairs, "entity").suspects(weighted), "entity").selectExpr("entity", "rows as entity_rows")
-    forms = Sieve(pairs, "term").suspects(texts.select(F.explode(_term_forms(F.col("text"))).alias("term")))
-    terms = forms.groupBy("term").agg(F.count("*").alias("term_rows"))
-
-    counted = lookup(pairs, materialize_as_table(entities), "entity", ["term"])
-    counted = lookup(counted, materialize_as_table(terms), "term", ["entity"])
+    held = weighted.groupBy("row_key", "entity").agg(
+        F.max("rows").alias("rows"), F.array_distinct(F.flatten(F.collect_list("context"))).alias("words")
+    )
+    held = stored(held)
+    pairs = _with_forms(held, F.col("words")).groupBy("entity", "term")
+    pairs = pairs.agg(F.sum("rows").alias("rows"), F.count_distinct("row_key.content_hash").alias("texts"))
+    pairs = stored(pairs.where(F.col("texts") >= limits.min_texts).drop("texts"))
+    entities = Sieve(pairs, "entity").suspects(held).groupBy("entity").agg(F.sum("rows").alias("entity_rows"))
+    forms = _with_forms(texts, F.array_distinct(_terms(F.col("text"))))
+    terms = Sieve(pairs, "term").suspects(forms).groupBy("term").agg(F.count("*").alias("term_rows"))
+
+    counted = lookup(pairs, stored(entities), "entity", ["term"])
+    counted = lookup(counted, stored(terms), "term", ["entity"])
     information = F.log(texts.count() / F.col("entity_rows"))
     mutual_information = information + F.log(F.col("rows") / F.col("term_rows"))
     revealing = (information > 0) & (mutual_information >= limits.threshold * information)
@@ -175,14 +174,11 @@ def _stem(term: Column) -> Column:
     return F.when(F.length(term) > _STEM_CHARS, F.concat(F.substring(term, 1, _STEM_CHARS), F.lit("*")))
 
 
-def _term_forms(text: Column) -> Column:
-    """The distinct hashes of a text's terms and of their general forms."""
-
-    def hashes(terms: Column) -> Column:
-        forms = F.concat(terms, F.array_compact(F.transform(terms, _stem)))
-        return F.array_distinct(F.transform(forms, lambda form: F.xxhash64(form)))
-
-    return let(_terms(text), hashes)
+def _with_forms(rows: DataFrame, words: Column) -> DataFrame:
+    """A row for each of ``words`` and for its general form, whose hash is the ``term``."""
+    both = F.array("word", _stem(F.col("word")))
+    forms = rows.withColumn("word", F.explode(words)).withColumn("form", F.explode(both))
+    return forms.dropna(subset="form").withColumn("term", F.xxhash64("form"))
 
 
 def _span(place: Column, kind: Column, replacement: Column) -> Column:
@@ -197,7 +193,7 @@ def _term_spans(text: Column, uses: Column) -> Column:
         kind = F.when(use["stem"].isNull(), removed).otherwise(generalised)
         return _span(places[use["number"]], kind, F.coalesce(use["stem"], F.lit("[REMOVED]")))
 
-    places = let(find_all(text, _TERM), lambda found: let(F.split(text, _TERM), lambda gaps: locate_all(found, gaps)))
+    places = let_all(find_all(text, _TERM), F.split(text, _TERM), body=locate_all)
     spans = let(places, lambda bound: F.transform(uses, lambda use: describe(bound, use)))
     return F.when(F.size(uses) > 0, spans).otherwise(F.expr(_NO_SPANS))
 
@@ -216,10 +212,7 @@ def _replace_spans(text: Column, spans: Column) -> Column:
         rest = between(F.array_max(reached), F.size(characters))
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
-    def with_reach(characters: Column, ordered: Column) -> Column:
-        return let(running(ordered["end"], F.greatest), lambda reached: rewrite(characters, ordered, reached))
-
     keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
     longest_first = F.array_sort(keyed)["span"]
-    rewritten = let(F.split(text, ""), lambda characters: let(longest_first, lambda ordered: with_reach(characters, ordered)))
+    rewritten = let_all(F.split(text, ""), longest_first, running(longest_first["end"], F.greatest), body=rewrite)
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import find_all, lower_ascii, text_or_empty
-from tickloom.llm.rows import Sieve, lookup, row_key
-from tickloom.session import materialize_as_table, new_run_folder
+from tickloom.llm.rows import Sieve, lookup, row_key, stored
+from tickloom.session import new_run_folder
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Follows the last word of every document, so its position is the document's length.
@@ -74,7 +74,7 @@ class PositionalIndex:
         anchors = self._occurrences(terms.where("rank = 0"))
         starts = anchors.select("query_id", "n_terms", "row_key", (F.col("position") - F.col("offset")).alias("start"))
         second = terms.where(F.col("rank") == F.least(F.lit(1), F.col("n_terms") - 1))
-        candidates = materialize_as_table(self._intersect(starts, second, self.postings).distinct())
+        candidates = stored(self._intersect(starts, second, self.postings).distinct())
         confirmed = self._intersect(candidates, terms, Sieve(candidates, "row_key").suspects(self.postings))
         complete = confirmed.groupBy(*candidates.columns).count().where("count = n_terms")
         return _as_matches(complete, F.col("start"), F.col("start") + F.col("n_terms"))
@@ -89,7 +89,7 @@ class PositionalIndex:
         # A stretch that starts in one block of ``width`` words ends in that block or the next.
         first_block = F.explode(F.array(block - 1, block)).alias("block")
         anchors = self._occurrences(terms.where("rank = 0"))
-        places = materialize_as_table(anchors.select("query_id", "row_key", first_block).distinct())
+        places = stored(anchors.select("query_id", "row_key", first_block).distinct())
         nearby = Sieve(places, "row_key").suspects(Sieve(terms, "term").suspects(self.postings))
         found = (
             lookup(places, terms, "query_id", ["row_key", "block"])
@@ -108,14 +108,14 @@ class PositionalIndex:
         """Each query's terms with their ``offset`` in the query and their ``rank``, 0 being the rarest."""
         terms = queries.select("query_id", F.posexplode("words").alias("offset", "word"))
         terms = terms.select("query_id", "offset", F.xxhash64("word").alias("term"))
-        lengths = materialize_as_table(
+        lengths = stored(
             Sieve(terms, "term").suspects(self.postings).select("term").union(terms.select("term").distinct())
             .groupBy("term").count()
         )
         ordered = lookup(terms, lengths, "term", ["query_id"]).groupBy("query_id")
         ordered = ordered.agg(F.array_sort(F.collect_list(F.struct("count", "offset", "term"))).alias("terms"))
         ranked = ordered.select("query_id", F.size("terms").alias("n_terms"), F.posexplode("terms").alias("rank", "of"))
-        return materialize_as_table(ranked.select("query_id", "n_terms", "rank", "of.offset", "of.term"))
+        return stored(ranked.select("query_id", "n_terms", "rank", "of.offset", "of.term"))
 
     def _occurrences(self, terms: DataFrame) -> DataFrame:
         return lookup(self.postings, terms, "term", ["row_key", "position"])

@@ -21,8 +21,8 @@ from xxhash import xxh3_64_intdigest
 
 from tickloom.llm.batches import batch_udf, map_partitions, offsets_of
 from tickloom.llm.expressions import text_or_empty
+from tickloom.llm.rows import stored
 from tickloom.operators.skew import first_per_key
-from tickloom.session import materialize_as_table
 
 # Classes of characters whose shares of a text are statistics of its structure.
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".", ",;:", "!?", "|", "#*$%&<>=_~^@/\\{}[]", "\n")
@@ -102,7 +102,7 @@ def train_quality_model(
         return pa.array([vector.tobytes() for vector in _vectors(inputs, training.word_buckets)], pa.binary())
 
     rows = rows.select("doc_id", "label", batch_udf(pack, "binary")(F.col("inputs")).alias("vector"))
-    examples = materialize_as_table(first_per_key(rows, ["doc_id"], ["vector"]))
+    examples = stored(first_per_key(rows, ["doc_id"], ["vector"]))
     n_shards = math.ceil(examples.count() / training.shard_documents)
 
     shape = (_first_word_feature() + training.word_buckets, 1 + training.rank)
@@ -113,7 +113,8 @@ def train_quality_model(
     shards = shards.select("shard", "label", "vector")
     machine = FactorisationMachine(np.random.default_rng(0).normal(0, 0.01, shape), tuple(metadata))
     for round_no in range(training.rounds):
-        fitted = map_partitions(shards, partial(_fit_shards, machine, training, round_no), "shard long, parameters binary")
+        fit = partial(_fit_shards, machine, training, round_no)
+        fitted = map_partitions(shards, fit, "shard long, parameters binary")
         parameters = [np.frombuffer(row.parameters).reshape(shape) for row in sorted(fitted.collect())]
         machine = FactorisationMachine(np.mean(parameters, axis=0), machine.metadata)
     return machine

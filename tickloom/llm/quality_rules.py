@@ -5,14 +5,14 @@ looks across a host's documents: lines that many of them share are boilerplate a
 document with too little left is rejected.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import find_all, indexes, let, once, text_or_empty
-from tickloom.llm.rows import bring_back, lookup, row_key, set_aside
-from tickloom.session import materialize_as_table
+from tickloom.llm.rows import bring_back, lookup, row_key, set_aside, stored
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -76,7 +76,7 @@ def _boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """The numbers and the total length of the too frequent lines, for each row that has any."""
     split = rows.select("row_key", "host", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     line_hash = let(_normalised(F.col("line")), lambda line: F.when(line != "", F.xxhash64(line)))
-    lines = materialize_as_table(
+    lines = stored(
         split.select("row_key", "host", "line_no", line_hash.alias("line_hash"), F.length("line").alias("chars"))
     )
 
@@ -85,11 +85,11 @@ def _boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
     hosts = lines.where("line_no = 0").groupBy("host").agg(n_documents.alias("host_documents"))
     shared = lines.dropna(subset="line_hash").groupBy("host", "line_hash").agg(n_documents.alias("line_documents"))
     shared = shared.where(F.col("line_documents") > rules.max_line_documents)
-    frequent = lookup(shared, materialize_as_table(hosts), "host", ["line_hash"])
+    frequent = lookup(shared, stored(hosts), "host", ["line_hash"])
     frequent = frequent.where(F.col("line_documents") > rules.max_line_share * F.col("host_documents"))
 
     hosted_line = F.xxhash64("host", "line_hash").alias("hosted_line")
-    frequent = materialize_as_table(frequent.select(hosted_line))
+    frequent = stored(frequent.select(hosted_line))
     removed = lookup(lines.select("*", hosted_line), frequent, "hosted_line", ["row_key"])
     removed = removed.groupBy("row_key", "host").agg(F.collect_set(F.struct("line_no", "chars")).alias("lines"))
     return removed.select(
@@ -151,10 +151,10 @@ def _repeat_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _sharing_a_key(values: Column, key) -> Column:
+def _sharing_a_key(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values whose key, which must lead their sort order, belongs to another value too."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(ordered, lambda value, i: key(value).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+        return F.filter(ordered, lambda value, i: key(value).isin([key(F.get(ordered, i + side)) for side in (-1, 1)]))
 
     return let(F.sort_array(values), with_equal_neighbour)

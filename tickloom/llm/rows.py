@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import lookup_join
+from tickloom.session import configured, materialize_as_table
 
 BROADCAST_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 64
@@ -19,6 +20,12 @@ _SIEVE_SLOTS = 2**18
 _SIEVE_BIT_SHIFTS = (40, 46, 52)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a table in the shared folder. The shuffle files behind it are released as soon as it is written."""
+    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize_as_table(rows)
+
+
 def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
     """A join key that is never null, and that tells apart rows that share an id but not their content."""
     return F.struct(F.col(id_column).alias(id_column), F.xxhash64(content).alias("content_hash"))

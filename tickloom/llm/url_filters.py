@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import find_all, indexes, lower_ascii, text_or_empty
-from tickloom.llm.rows import bring_back, lookup, set_aside
+from tickloom.llm.rows import bring_back, lookup, set_aside, stored
 from tickloom.operators.skew import lookup_join
-from tickloom.session import materialize_as_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -68,11 +67,12 @@ def match_list(urls: DataFrame, listed: DataFrame) -> DataFrame:
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 0
     parsed = urls.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     depths = indexes(F.least(F.size(F.split("host", r"\.")), F.lit(most_labels)))
-    domains = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth - 1))
+    domains = F.transform(depths, lambda i: F.call_function("substring_index", F.col("host"), F.lit("."), -i - 1))
     fitting = lookup(parsed.withColumn("domain", F.explode(domains)), rules, "domain", ["url"])
     rule = F.concat("domain", "prefix").alias("rule")
     best = F.max(F.struct(F.length(rule), "verdict", rule)).alias("best")
-    return fitting.where(F.startswith("path", "prefix")).groupBy("url").agg(best).select("url", "best.rule", "best.verdict")
+    winners = fitting.where(F.startswith("path", "prefix")).groupBy("url").agg(best)
+    return winners.select("url", "best.rule", "best.verdict")
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
@@ -83,13 +83,14 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """
     usable = labelled.select("url", "verdict").where(F.isnotnull("url") & F.col("verdict").isin(ALLOW, BLOCK))
     sample = usable.distinct().orderBy(F.xxhash64("url"), "verdict").limit(mining.max_training_urls)
-    sample = materialize_as_table(sample.repartition("url"))
+    sample = stored(sample.repartition("url"))
     n_urls, block_share = sample.agg(F.count("*"), F.avg(_is_block())).first()
     min_support = max(mining.min_support, mining.min_urls / max(n_urls, 1))
 
     items = sample.select("*", F.explode(url_tokens(F.col("url"))).alias("token"))
-    tokens = items.groupBy("token").agg(F.count("*").alias("urls"), F.abs(F.avg(_is_block()) - block_share).alias("telling"))
-    tokens = materialize_as_table(tokens.where(F.col("urls") >= min_support * n_urls))
+    telling = F.abs(F.avg(_is_block()) - block_share).alias("telling")
+    tokens = items.groupBy("token").agg(F.count("*").alias("urls"), telling)
+    tokens = stored(tokens.where(F.col("urls") >= min_support * n_urls))
     ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)
     baskets = lookup(items, tokens, "token", ["url"]).groupBy("url", "verdict")
     baskets = baskets.agg(F.slice(ranked["token"], 1, mining.max_basket_tokens).alias("tokens"))
@@ -97,11 +98,11 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     baskets = baskets.select(F.array_append(F.coalesce("tokens", F.array()), F.col("verdict")).alias("items"))
 
     model = FPGrowth(minSupport=min(min_support, 1.0), minConfidence=mining.min_confidence)
-    rules = model.fit(materialize_as_table(baskets)).associationRules.select(
+    rules = model.fit(stored(baskets)).associationRules.select(
         F.array_sort("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "support", "confidence"
     )
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("tokens") <= mining.max_rule_tokens))
-    return materialize_as_table(_without_redundant(materialize_as_table(rules)))
+    return stored(_without_redundant(stored(rules)))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     index = entries.groupBy(*rules.columns).agg(F.min(F.struct("count", "token"))["token"].alias("token"))
 
     held = urls.select("url").distinct().withColumn("held", url_tokens(F.col("url")))
-    met = lookup(held.withColumn("token", F.explode("held")), materialize_as_table(index), "token", ["url"])
+    met = lookup(held.withColumn("token", F.explode("held")), stored(index), "token", ["url"])
     satisfied = met.where(F.size(F.array_except("tokens", "held")) == 0)
     best = satisfied.groupBy("url").agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("best"))
     return best.select("url", "best.tokens", "best.verdict", "best.confidence")
@@ -132,7 +133,7 @@ def judge_urls(
     URLs like those that it names. A null URL, or one without ``://``, has an empty host and path and is allowed.
     """
     rows = set_aside(pages, url=text_or_empty("url"))
-    decided = materialize_as_table(match_list(rows, listed))
+    decided = stored(match_list(rows, listed))
     rules = mine_rules(decided if labelled is None else labelled, mining)
     undecided = rows.select("url").distinct().join(decided, "url", "left_anti")
     verdicts = decided.unionByName(match_rules(undecided, rules), allowMissingColumns=True)

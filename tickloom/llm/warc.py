@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import map_partitions
 from tickloom.llm.capture_index import CAPTURES, CaptureIndex, url_key
 from tickloom.llm.expressions import text_or_empty
-from tickloom.llm.rows import Sieve, sieved_join
+from tickloom.llm.rows import Sieve, sieved_join, stored
 from tickloom.llm.shared_files import MemberWriter, read_members
 from tickloom.operators.skew import first_per_key
-from tickloom.session import materialize_as_table, parallelism
+from tickloom.session import parallelism
 from tickloom.sources import files
 
 RECORDS = (
@@ -69,7 +69,7 @@ class WebArchive:
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         write = partial(_write_archives, f"{archive.uri}/records", date, archive_bytes)
         captures = map_partitions(_planned_records(pages, min_revisit_bytes), write, CAPTURES)
-        archive.index.write(materialize_as_table(captures), block_captures)
+        archive.index.write(stored(captures), block_captures)
         return archive
 
     @property
@@ -97,9 +97,9 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = rows.withColumn("size", F.length("payload"))
     may_revisit = F.col("size") >= min_revisit_bytes
 
-    digests = materialize_as_table(rows.where(may_revisit).drop("payload"))
+    digests = stored(rows.where(may_revisit).drop("payload"))
     repeated = digests.groupBy("digest", "size").agg(F.min("page").alias("original"), F.count("*").alias("copies"))
-    repeated = materialize_as_table(repeated.where("copies > 1"))
+    repeated = stored(repeated.where("copies > 1"))
     copies = sieved_join(digests, repeated.select("digest", "original"), "digest", ["page"])
     revisits = copies.exceptAll(repeated.withColumn("page", F.col("original")).select(*copies.columns))
 
