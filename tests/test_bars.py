@@ -39,6 +39,13 @@ def test_a_deviation_of_exactly_two_never_alerts_and_one_price_step_more_does(sp
     assert all(alert != symbol.endswith("+0") for symbol, alert in flags)
 
 
+def test_one_trade_that_moves_by_one_price_step_tips_the_flag(spark):
+    prices = {"tipped": ["100"] * 10 + ["104"] * 9 + ["104.00000001"], "huge": ["9e11", "8e11"], "flat": ["9e11"] * 2}
+    rows = [trade(0, price, symbol=symbol) for symbol in prices for price in prices[symbol]]
+    flags = tuples(bars.trade_metrics(table(spark, "trades", rows)), "symbol", "volatility_alert")
+    assert flags == [("flat", False), ("huge", True), ("tipped", True)]
+
+
 def test_equal_prices_have_no_deviation_however_they_are_partitioned(spark):
     trades = table(spark, "trades", [trade(second, "40000.1") for second in range(290)]).repartition(7)
     assert {row["price_stddev"] for row in dicts(bars.trade_bars(trades))} == {0.0}

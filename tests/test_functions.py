@@ -34,7 +34,9 @@ def test_only_well_formed_utf8_objects_are_read(spark):
     broken = [b"", b"null", b'[{"s": "A"}]', b'"text"', b'{"s": "A"', b'{"s": "A",}', b'{"s": "A"} x']
     broken += [b'{"s": "A"}{"s": "B"}', b'{"s": "A"}}', b"{'s': 'A'}", b'{"s": "\xff"}', b'{"s": "A", "n": NaN}']
     broken += [b'{"s": "A", "n": 01}', b'{"n": "x", "s": "A", "k": tru}', None]
+    broken += [b'{"s": "A"}],"x":[1', b'{"s": "A"}],"closed":true} junk', b'],"body":[{"s": "A"}']
     sound = [b'{"s": "A"}', b' {"n": "x", "s": "A"}\n', b'{"s": "B", "s": "A"}', b'{"k": {"s": "B"}, "s": "A"}']
+    sound += [b'{"s": "B", "n": [], "s": "A", "k": "]"}']
     rows = spark.createDataFrame([(doc,) for doc in broken + sound], "doc binary")
     read = dicts(js.read_object(rows, F.col("doc"), symbol=js.string("s"), number=js.integer("n")))
     assert {row["doc"]: (row["is_object"], row["symbol"]) for row in read} == {
@@ -99,7 +101,7 @@ def test_truthy_text_tells_the_string_zero_from_the_number(spark):
 
 
 def test_a_string_that_holds_json_is_no_object(spark):
-    cases = {'{"a": 1}': '{"a":1}', "{}": "{}", '"{}"': None, r'"{\"a\": 1}"': None, "[{}]": None}
+    cases = {'{"a": 1.10}': '{"a": 1.10}', "{}": "{}", '"{}"': None, r'"{\"a\": 1}"': None, "[{}]": None}
     assert_extracts(spark, js.object_text("x"), cases)
 
 
@@ -112,9 +114,15 @@ def test_iso_times_are_utc_unless_they_say_otherwise(spark):
         "2024-01-01 00:00:01.5": at(1.5),
         "2024-01-01T00:02": at(120),
         "2024-01-01": at(0),
+        "20240101T000001Z": at(1),
+        "2024-01-01T00:00:01,5Z": at(1.5),
+        "20240101T02+01": at(3_600),
+        "2024-W01-2T00:00": at(86_400),
     }
     unfit = dict.fromkeys(["2024", "12:30:00", "now", "2024-02-30T00:00:00Z", "1704067200", "", None])
+    unfit |= dict.fromkeys(["2024-0101", "2024-W53-1", "20240101T25"])
     assert_maps(spark, times.parse_iso, {**cases, **unfit})
+    assert_extracts(spark, js.iso_time("x"), {'"20240101"': at(0), "20240101": None})
 
 
 def test_time_labels_are_in_utc(spark):

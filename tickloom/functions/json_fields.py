@@ -28,6 +28,12 @@ _RENDERED_FALSY = ("false", "0", "0.0", "-0.0", "[]", "{}")
 # Digits that stand for the same amount whether they were written as a string or as a number.
 _PLAIN_AMOUNT = r"\A\d+(?:\.\d{1,8})?\z"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Strings, brackets and commas, and whatever stands between them.
+_TOKEN = rf'{_STRING}|[^"{{}}\[\],]++|[{{}}\[\],]'
+_WITHOUT_BRACES = rf'(?:[^"{{}}]++|{_STRING})*+'
+_ONLY_INNER_OBJECT = rf"\A\s*\{{{_WITHOUT_BRACES}(\{{{_WITHOUT_BRACES}\}}){_WITHOUT_BRACES}\}}\s*\z"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -61,7 +67,13 @@ def epoch_millis(name: str) -> Field:
 
 
 def iso_time(name: str) -> Field:
-    return Field(name, T.StringType(), lambda text, _: parse_iso(text))
+    """A JSON string that holds an ISO-8601 time."""
+
+    def convert(text: Column, document: Column) -> Column:
+        could_be_number = F.length(text) == len("20240101")
+        return F.when(~could_be_number | _is_string(document, name), parse_iso(text))
+
+    return Field(name, T.StringType(), convert)
 
 
 def amount(name: str) -> Field:
@@ -85,17 +97,40 @@ def truthy_text(name: str) -> Field:
 
 
 def object_text(name: str) -> Field:
-    """A nested object as JSON text; null for any other type."""
+    """A nested object exactly as it is written, so that no number loses a digit; null for any other type."""
 
     def convert(text: Column, document: Column) -> Column:
         # A string can only hold quotes if the document escapes them.
         could_be_string = document.contains("\\") | ~text.contains('"')
-        confirmed = F.when(could_be_string, F.when(~_is_string(document, name), text)).otherwise(text)
-        return F.when(text.startswith("{"), confirmed)
+        only_one = F.nullif(F.regexp_extract(document, _ONLY_INNER_OBJECT, 1), F.lit(""))
+        last_named = F.try_element_at(F.filter(_members(document), lambda member: _is_named(member, name)), F.lit(-1))
+        written = F.coalesce(only_one, F.regexp_replace(last_named, rf"\A\s*{_STRING}\s*:\s*", ""))
+        return F.when(text.startswith("{") & (~could_be_string | ~_is_string(document, name)), written)
 
     return Field(name, T.StringType(), convert)
 
 
+def without_field(document: Column, name: str) -> Column:
+    """A well-formed object without its top-level fields of this name; the others stay as they are written."""
+    others = F.filter(_members(document), lambda member: ~_is_named(member, name))
+    return F.concat(F.lit("{"), F.array_join(others, ","), F.lit("}"))
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value.
+
+    Spark stops reading after the first value. Trailing text can pass for the rest of an array around it,
+    or of an object, but not for both.
+    """
+
+    def fits(opening: str, closing: str) -> Column:
+        enclosed = F.concat(F.lit('{"body":' + opening), text, F.lit(closing + ',"closed":true}'))
+        parsed = F.from_json(enclosed, "closed boolean, fault string", _STRICT)
+        return parsed.eqNullSafe(F.struct(F.lit(True).alias("closed"), F.lit(None).cast("string").alias("fault")))
+
+    return fits("[", "]") & fits('{"":', "}")
+
+
 def is_present(name: str) -> Field:
     """Whether the object has the field at all, even as a JSON null."""
 
@@ -122,8 +157,8 @@ def read_object(rows: DataFrame, document: Column, **fields: Field) -> DataFrame
     parsing = F.from_json(enclosed, _enclosure(wire_types), _STRICT).cast(_enclosure(aliased_types))
 
     parsed, body = F.col("_parsed"), F.col("_body")
-    # A fault is either bad syntax or just a field of the wrong type.
-    well_formed = parsed["fault"].isNull() | F.try_parse_json(enclosed).isNotNull()
+    # A fault may be just a field of the wrong type, and a bracket may have closed the enclosure early.
+    well_formed = (parsed["fault"].isNull() & ~text.contains("]")) | is_one_value(text)
     values = [field.convert(body[aliases[field.name]], text).alias(name) for name, field in fields.items()]
     # Filters are not pushed through a generator, so they cannot cause a second parse.
     extracted = F.inline(F.array(F.struct(body.isNotNull().alias("is_object"), *values)))
@@ -140,6 +175,34 @@ def _enclosure(body_types: dict[str, T.DataType]) -> T.StructType:
     return enclosure.add("fault", T.StringType())
 
 
+def _members(document: Column) -> Column:
+    """The texts between the top-level commas of a well-formed object."""
+
+    def cut(depth: Column, token: Column) -> Column:
+        return (depth == 0) | ((depth == 1) & token.isin(",", "}"))
+
+    def advance(state: Column, token: Column) -> Column:
+        depth, place, cuts = state["depth"], state["place"] + 1, state["cuts"]
+        deeper = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        cuts = F.when(cut(depth, token), F.array_append(cuts, place)).otherwise(cuts)
+        return F.struct((depth + deeper).alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def split(tokens: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            runs = F.transform(cuts, lambda start, i: F.slice(tokens, start + 1, F.get(cuts, i + 1) - start - 1))
+            return F.transform(runs, lambda run: F.array_join(run, ""))
+
+        outside = F.expr("cast(struct(0, 0, array()) as struct<depth: int, place: int, cuts: array<int>>)")
+        return F.aggregate(tokens, outside, advance, lambda state: between(state["cuts"]))
+
+    members = F.flatten(F.transform(F.array(F.regexp_extract_all(document, F.lit(_TOKEN), 0)), split))
+    return F.filter(members, lambda member: member.contains('"'))
+
+
+def _is_named(member: Column, name: str) -> Column:
+    return F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}")))[0] == name
+
+
 def _as_variant(document: Column, name: str) -> Column:
     return F.from_json(document, T.StructType().add(name, T.VariantType()), _STRICT)[name]
 

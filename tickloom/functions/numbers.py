@@ -77,6 +77,25 @@ def population_stddev(value: Column) -> Column:
     return F.when(F.max(value) == F.min(value), 0.0).otherwise(F.stddev_pop(value))
 
 
+def stddev_exceeds(amount: Column, limit: float) -> Column:
+    """An aggregate: whether the population standard deviation of an amount is strictly above ``limit``.
+
+    It is decided on exact sums. Only where those outgrow 38 digits does the rounded deviation decide.
+    """
+    whole = units(amount)
+    square = F.try_multiply(whole, whole)
+    count, low, whole_sum = F.count(amount), units(F.min(amount)), units(F.sum(amount))
+    # Moments about the lowest amount are small, however large the amounts are.
+    first = whole_sum - count * low
+    second = F.try_subtract(F.try_sum(square), F.try_multiply(low, whole_sum + first))
+    scatter = F.try_subtract(F.try_multiply(count, second), F.try_multiply(first, first))
+    ratio = Fraction(str(limit)) * _UNITS_PER_ONE
+    bound = F.try_multiply(count, F.lit(Decimal(ratio.numerator)))
+    exact = F.try_multiply(scatter, F.lit(Decimal(ratio.denominator**2))) > F.try_multiply(bound, F.abs(bound))
+    squares_fit = F.greatest(-F.min(amount), F.max(amount)) < 10**11
+    return F.coalesce(F.when(squares_fit, exact), population_stddev(amount) > limit, F.lit(False))
+
+
 def percentiles(value: Column, shares: Mapping[str, float]) -> list[Column]:
     """Named quantiles from one mergeable sketch; each is a value that occurs in the group."""
     sketch = F.percentile_approx(value, list(shares.values()), _RANK_ACCURACY)

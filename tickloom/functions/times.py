@@ -14,11 +14,15 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MIN_EPOCH_MILLIS = -62_135_596_800_000
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 
-# The parts of an ISO-8601 time.
-_DATE = r"\d{4}-\d\d-\d\d"
-_MINUTE = r"[T ]\d\d:\d\d"
-_SECOND = r":\d\d(?:\.\d+)?"
-_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# An ISO-8601 time as collectors write it, and in general: a calendar or week date, then as much of
+# the time of day as is given, with or without separators.
+_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
+_USUAL_ISO = rf"\A\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})\z"
+_ANY_ISO = (
+    r"\A(?<year>\d{4})(?<dash>-?)(?:(?<month>\d\d)\k<dash>(?<day>\d\d)|W(?<week>\d\d)\k<dash>(?<weekday>[1-7]))"
+    r"(?:[T ](?<hour>\d\d)(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+    rf"(?<offset>{_OFFSET})?)?\z"
+)
 
 
 def from_micros(micros: int) -> datetime:
@@ -62,14 +66,18 @@ def parse_iso(text: Column) -> Column:
 
     A bare cast would also accept "2024" or "12:30", and read them in the session's time zone.
     """
-    with_seconds = F.regexp_replace(text, rf"\A({_DATE}{_MINUTE})(?!:)", "$1:00")
-    complete = (
-        F.when(text.rlike(rf"\A{_DATE}{_MINUTE}{_SECOND}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"\A{_DATE}{_MINUTE}{_OFFSET}\z"), with_seconds)
-        .when(text.rlike(rf"\A{_DATE}{_MINUTE}(?:{_SECOND})?\z"), F.concat(with_seconds, F.lit("Z")))
-        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return complete.try_cast("timestamp")
+
+    def part(name: str, default: str = "") -> Column:
+        found = F.regexp_replace(text, _ANY_ISO, f"${{{name}}}")
+        return F.when(found == "", default).otherwise(found) if default else found
+
+    year, week, weekday = (part(name).try_cast("int") for name in ("year", "week", "weekday"))
+    week_date = F.date_add(F.trunc(F.make_date(year, F.lit(1), F.lit(4)), "week"), 7 * week + weekday - 8)
+    calendar_date = F.regexp_replace(text, _ANY_ISO, "${year}-${month}-${day}")
+    date = F.when(~text.contains("W"), calendar_date).when(F.weekofyear(week_date) == week, week_date.cast("string"))
+    clock = F.concat_ws(":", *(part(name, "00") for name in ("hour", "minute", "second")))
+    rebuilt = F.concat(date, F.lit("T"), clock, F.lit("."), part("fraction", "0"), part("offset", "Z"))
+    return F.when(text.rlike(_USUAL_ISO), text).when(text.rlike(_ANY_ISO), rebuilt).try_cast("timestamp")
 
 
 def format_iso(time: Column | str) -> Column:

@@ -23,9 +23,6 @@ SPREAD = "spread"
 # Streamed bars carry their last instant under this name, as the event time of later aggregates.
 WINDOW_TIME = "window_time"
 
-# Above the rounding noise of a standard deviation, and below what one price step of 1e-8 adds.
-_STDDEV_NOISE = 5e-10
-
 
 def spread() -> Column:
     """Ask minus bid; zero for a locked book and negative for a crossed one."""
@@ -60,10 +57,6 @@ def mean_spread() -> Column:
     return F.col("spread_sum").cast("double") / F.col("quote_count")
 
 
-def is_volatile(stddev: Column, threshold: float) -> Column:
-    return num.clearly_exceeds(stddev, threshold, _STDDEV_NOISE)
-
-
 def windowed(rows: DataFrame, time: str, seconds: int, /, **measures: Column) -> DataFrame:
     """Aggregate ``measures`` per symbol and window, in batch or on a stream."""
     grouped = rows.groupBy(F.window(time, f"{seconds} seconds"), "symbol")
@@ -83,6 +76,7 @@ def trade_bars(
     seconds: int = TRADE_BAR_SECONDS,
     event_types: Sequence[str] | None = None,
     for_display: bool = False,
+    **further_measures: Column,
 ) -> DataFrame:
     """Count, volume, VWAP, price range and unweighted price deviation per window.
 
@@ -102,6 +96,7 @@ def trade_bars(
         price_high=F.max("price"),
         price_low=F.min("price"),
         price_stddev=num.population_stddev(F.col("price")),
+        **further_measures,
     )
 
 
@@ -119,11 +114,6 @@ def spread_bars(quotes: DataFrame, seconds: int = SPREAD_BAR_SECONDS) -> DataFra
     return bars.withColumn("avg_spread", num.rounded_mean(F.col("spread_sum"), F.col("quote_count")))
 
 
-def flag_volatility(bars: DataFrame, threshold: float = Thresholds.volatility) -> DataFrame:
-    """Add ``volatility_alert``: the price deviation exceeds a threshold in price units."""
-    return bars.withColumn("volatility_alert", is_volatile(F.col("price_stddev"), threshold))
-
-
 def flag_spread(bars: DataFrame, multiplier: float = Thresholds.spread_multiplier) -> DataFrame:
     """Add ``spread_warning``: the exact mean exceeds a multiple of the bar's own minimum."""
     floor = num.units(F.col("min_spread")) * F.col("quote_count")
@@ -132,9 +122,12 @@ def flag_spread(bars: DataFrame, multiplier: float = Thresholds.spread_multiplie
 
 
 def trade_metrics(trades: DataFrame, thresholds: Thresholds = Thresholds(), for_display: bool = False) -> DataFrame:
-    """Flagged minute bars. ``volume_spike`` needs earlier bars, so it starts out false."""
-    flagged = flag_volatility(trade_bars(trades, for_display=for_display), thresholds.volatility)
-    return flagged.withColumn("volume_spike", F.lit(False))
+    """Minute bars with a ``volatility_alert`` where the price deviation exceeds a threshold in price units.
+
+    ``volume_spike`` needs earlier bars, so it starts out false.
+    """
+    alert = num.stddev_exceeds(F.col("price"), thresholds.volatility)
+    return trade_bars(trades, for_display=for_display, volatility_alert=alert).withColumn("volume_spike", F.lit(False))
 
 
 def spread_metrics(quotes: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -28,17 +28,29 @@ def unwrap_frames(frames: DataFrame) -> DataFrame:
     )
     stream = F.when(F.col("has_name"), F.col("name")).otherwise("")
     event = F.when(F.col("has_data"), F.col("data")).when(F.col("is_object"), F.col("frame"))
-    events = fields.select(*frames.columns, stream.alias("stream"), event.alias("event"))
+    in_object = F.col("is_object").alias("frame_is_object")
+    events = fields.select(*frames.columns, stream.alias("stream"), event.alias("event"), in_object)
     events = js.read_object(events, F.col("event"), symbol=js.string("s"))
     usable = F.col("is_object") & F.col("stream").isNotNull()
     return events.withColumn("usable", usable).drop("is_object")
 
 
+def unusable_frames(frames: DataFrame) -> DataFrame:
+    """The frames that cannot be published, with the first ``reason`` that applies."""
+    reason = (
+        F.when(F.isnull("frame"), "null_frame")
+        .when(~js.is_one_value(F.col("frame")), "broken_json")
+        .when(~F.col("frame_is_object"), "not_object")
+        .when(F.isnull("event"), "bad_payload")
+        .otherwise("bad_stream_name")
+    )
+    return unwrap_frames(frames).where(~F.col("usable")).select(*frames.columns, reason.alias("reason"))
+
+
 def stamp_event(event: Column, received_at: Column) -> Column:
     """The event's JSON text with its receipt time as the stamp, replacing any earlier stamp."""
-    fields = F.from_json(event, "map<string,variant>")
-    without_stamp = F.to_json(F.map_filter(fields, lambda name, _: name != STAMP_FIELD))
-    unstamped = F.coalesce(F.when(event.contains(STAMP_FIELD), without_stamp), event)
+    may_be_stamped = event.contains(STAMP_FIELD) | event.contains("\\u")
+    unstamped = F.when(may_be_stamped, js.without_field(event, STAMP_FIELD)).otherwise(event)
     rest = F.regexp_replace(unstamped, r"\A\s*\{\s*", "")
     separator = F.when(rest.startswith("}"), '"').otherwise('",')
     return F.concat(F.lit(f'{{"{STAMP_FIELD}":"'), format_iso(received_at), separator, rest)
