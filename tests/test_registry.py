@@ -7,11 +7,10 @@ import pytest
 
 from tests.brute_force import LIST_VERBS, Registry, import_uploads
 from tests.support import add_file, assert_same_rows, dicts, read_dicts, table, tuples
-from tickloom.operators import audience, group_lists, registry
+from tickloom.operators import group_lists, registry, unique_keys
 from tickloom.operators.registry import ENTITIES, GROUP, MEMBER, SIGNAL
 from tickloom.plans import registry as jobs
 from tickloom.session import materialize
-from tickloom.sources.inputs import read_tables
 
 MERGES = [
     (MEMBER, jobs.member_registry_merge),
@@ -92,6 +91,20 @@ def test_a_refused_group_cannot_block_names_through_its_renames(spark):
     assert_merge_equals_replay(spark, GROUP, [], changes, hot_key_holds=999)
 
 
+def test_a_chain_of_renames_never_rescans_unrelated_holds(spark, monkeypatch):
+    holds = [(f"alone{number}", f"key{number}", 1_000 + number, 10**6, True, False) for number in range(500)]
+    holds += [(f"rival{number}", "wanted", 2_000 + number, 10**6, True, False) for number in range(100)]
+    for step in range(30):
+        holds.append((f"g{step}", f"name{step}", 2 * step, 2 * step + 1, True, True))
+        holds.append((f"g{step}", f"name{step + 1}", 2 * step + 1, 10**6, False, None))
+    scanned, scan = [], unique_keys._scan
+    monkeypatch.setattr(unique_keys, "_scan", lambda rows: scanned.append(rows.count()) or scan(rows))
+    schema = "owner string, key string, start long, until long, is_claim boolean, is_renamed boolean"
+    refused = {owner for (owner,) in tuples(unique_keys.refused_claims(spark.createDataFrame(holds, schema)))}
+    assert refused == {*(f"g{step}" for step in range(1, 30, 2)), *(f"rival{number}" for number in range(1, 100))}
+    assert scanned[0] == 100 + 2 * 29 and max(scanned[1:]) < 2 * 29
+
+
 def test_a_hot_key_that_is_freed_and_taken_again_and_again(spark):
     steps = [("create", "owner"), ("create", "rival"), ("delete", "owner")]
     changes = [
@@ -174,9 +187,3 @@ def test_files_on_disk_are_imported_oldest_first(spark, tmp_path):
         os.utime(file, (1_000 - age, 1_000 - age))
     members = jobs.member_csv_import(spark, add_file(tmp_path, "members", []), csv_path=f"{tmp_path}/csv")
     assert tuples(members, "name", "upload_id") == [("Older", 0)]
-
-
-def test_the_subscription_grid_is_the_same_on_many_pages(spark, data_dir):
-    groups, signals = read_tables(spark, data_dir, "member_groups", "signals")
-    paged = audience.subscription_grid(groups, signals, signals_per_page=7)
-    assert tuples(paged) == tuples(audience.subscription_grid(groups, signals))

@@ -4,9 +4,10 @@ A hold is the span of the log during which a row would own a key: an email, a sy
 create's hold is a claim, refused if the key is held at that moment. Other holds are not checked,
 but they exist only if their owner's own claim was granted.
 
-Keys are settled independently: an ordinary key by one sorted scan, a hot key by pointer doubling.
-Renames tie keys together, as a refused owner never holds its later names. That effect only runs
-forward in time, so repeating the pass with the last answers converges on a one-by-one replay.
+A claim to a key that nobody else ever holds is granted at once. The contested keys are settled
+independently: an ordinary key by one sorted scan, a hot key by pointer doubling. Renames tie keys
+together, as a refused owner never holds its later names. That effect only runs forward in time, so
+settling those names again, and only those, converges on a one-by-one replay.
 """
 
 from collections.abc import Iterator
@@ -23,8 +24,8 @@ from tickloom.session import materialize, materialize_as_table
 BEFORE_LOG = -(2**63)
 AFTER_LOG = 2**63 - 1
 
-# A key with more holds than one task scans in about half a minute counts as hot.
-HOT_KEY_HOLDS = 3_000_000
+# A key with more holds than one task scans in a few seconds counts as hot.
+HOT_KEY_HOLDS = 300_000
 
 
 def refused_claims(holds: DataFrame, hot_key_holds: int = HOT_KEY_HOLDS) -> DataFrame:
@@ -33,33 +34,37 @@ def refused_claims(holds: DataFrame, hot_key_holds: int = HOT_KEY_HOLDS) -> Data
     ``holds`` has ``owner``, ``key``, ``start``, ``until``, ``is_claim`` and, on claims,
     ``is_renamed``. Starts are distinct, except for holds from before the log.
     """
-    holds = materialize(_of_claimed_keys(holds))
+    holds = materialize(_of_contested_keys(holds))
     is_hot = hot_key_test(holds, ["key"], hot_key_holds)
-    # A hold is void if the pass before refused its owner.
-    marked = holds.withColumn("void", F.lit(False))
-    while True:
+
+    def settle(marked: DataFrame) -> DataFrame:
         if is_hot is None:
-            verdicts = materialize(_scan(marked))
-        else:
-            verdicts = materialize(stack(_scan(marked.where(~is_hot)), _follow_chains(marked.where(is_hot))))
-        refused = verdicts.where("refused")
-        if verdicts.where(F.col("is_renamed") & (F.col("refused") != F.col("void"))).isEmpty():
-            return refused.select("owner")
-        marks = refused.where("is_renamed").select("owner", F.lit(True).alias("void"))
-        marked = lookup_join(holds, marks, ["owner"], spread_by=["key", "start"], how="left").fillna({"void": False})
-
-
-def _of_claimed_keys(holds: DataFrame) -> DataFrame:
-    """Reduce the holds from before the log to one for each key that is claimed."""
+            return materialize_as_table(_scan(marked))
+        return materialize_as_table(stack(_scan(marked.where(~is_hot)), _follow_chains(marked.where(is_hot))))
+
+    # A hold is void if its owner stands refused.
+    verdicts = settle(holds.withColumn("void", F.lit(False)))
+    refused = verdicts.where("refused").select("key", "owner")
+    while not (overturned := verdicts.where(F.col("is_renamed") & (F.col("refused") != F.col("void")))).isEmpty():
+        later_names = holds.where(~F.col("is_claim")).join(overturned, "owner", "left_semi").select("key").distinct()
+        affected = holds.join(later_names, "key", "left_semi")
+        marks = refused.select("owner", F.lit(True).alias("void"))
+        verdicts = settle(affected.join(marks, "owner", "left").fillna({"void": False}))
+        standing = refused.join(later_names, "key", "left_anti")
+        refused = materialize_as_table(standing.union(verdicts.where("refused").select("key", "owner")))
+    return refused.select("owner")
+
+
+def _of_contested_keys(holds: DataFrame) -> DataFrame:
+    """The holds of keys that have a claim and another hold, those from before the log reduced to one per key."""
     is_stored = F.col("start") == BEFORE_LOG
-    stored = (
-        holds.where(is_stored | F.col("is_claim"))
-        .groupBy("key")
-        .agg(F.max(F.when(is_stored, F.col("until"))).alias("until"), F.bool_or("is_claim").alias("claimed"))
-        .where(F.col("claimed") & F.isnotnull("until"))
-        .select("key", "until", F.lit(BEFORE_LOG).alias("start"), F.lit(False).alias("is_claim"))
+    keys = holds.groupBy("key").agg(
+        F.max(F.when(is_stored, F.col("until"))).alias("until"),
+        (F.bool_or("is_claim") & (F.count("*") > 1)).alias("contested"),
     )
-    return stack(holds.where(~is_stored), stored)
+    keys = materialize(keys.where("contested"))
+    stored = keys.dropna().select("key", "until", F.lit(BEFORE_LOG).alias("start"), F.lit(False).alias("is_claim"))
+    return stack(holds.where(~is_stored).join(keys, "key", "left_semi"), stored)
 
 
 def _scan(holds: DataFrame) -> DataFrame:
