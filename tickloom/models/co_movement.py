@@ -1,8 +1,9 @@
 """Clusters of symbols whose minute returns are correlated.
 
 Symbols are dealt into blocks. For each pair of blocks and each week, a few matrix products give
-the sums behind all their correlations, so pairs of symbols never become rows unless they are
-linked. The weeks are then added up; no task holds more than two blocks for one week.
+the sums behind all their correlations. The weeks are added up, and each such tile returns only
+its symbols' numbers of links and a spanning forest, so pairs of symbols never become rows.
+No task holds more than two blocks for one week.
 """
 
 from collections.abc import Iterator
@@ -14,12 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY_SECONDS
-from tickloom.models.components import connected_components
+from tickloom.models.components import connected_components, union_find
 from tickloom.operators.bars import TRADE_BAR_SECONDS
 from tickloom.operators.baselines import with_trailing
 from tickloom.session import materialize
 
-SYMBOLS_PER_BLOCK = 64
+SYMBOLS_PER_BLOCK = 256
+
+_TILE = ["left_block", "right_block", "size"]
 
 _MINUTES_PER_WEEK = 7 * DAY_SECONDS // TRADE_BAR_SECONDS
 
@@ -39,78 +42,71 @@ def minute_returns(bars: DataFrame) -> DataFrame:
     )
 
 
-def correlated_pairs(
-    returns: DataFrame, min_correlation: float, min_minutes: int, symbols_per_block: int = SYMBOLS_PER_BLOCK
+def co_moving_clusters(
+    bars: DataFrame, min_correlation: float = 0.6, min_minutes: int = 30, symbols_per_block: int = SYMBOLS_PER_BLOCK
 ) -> DataFrame:
-    """Each pair of symbols, ``left`` and ``right``, that correlates over its common minutes."""
+    """Each symbol's cluster, named by its smallest symbol, and its own number of links."""
+    bars = materialize(bars.select("symbol", "window_start", "total_volume", "vwap"))
+    forests = materialize(_tile_forests(minute_returns(bars), min_correlation, min_minutes, symbols_per_block))
+    components = connected_components(forests.select("symbol", "tile_root")).withColumnRenamed("node", "symbol")
+    labelled = (
+        forests.select("symbol", "links")
+        .union(bars.select("symbol", F.lit(0)))
+        .groupBy("symbol")
+        .agg(F.sum("links").alias("links"))
+        .join(components, "symbol", "left")
+        .withColumn("cluster_symbol", F.coalesce("root", "symbol"))
+    )
+    sizes = labelled.groupBy("cluster_symbol").agg(F.count("*").alias("cluster_size"))
+    return labelled.join(sizes, "cluster_symbol").select("symbol", "cluster_symbol", "cluster_size", "links")
+
+
+def _tile_forests(returns: DataFrame, min_correlation: float, min_minutes: int, symbols_per_block: int) -> DataFrame:
+    """Per tile, each linked ``symbol`` with its number of ``links`` there and the ``tile_root`` that they lead to."""
     block, partner = F.col("block"), F.col("partner")
-    symbols = returns.select("symbol").distinct()
+    weeks = returns.groupBy("symbol", F.floor(F.col("minute") / _MINUTES_PER_WEEK).alias("week"))
+    weeks = weeks.agg(F.collect_list(F.struct("minute", "log_return")).alias("series"))
+    weeks = materialize(weeks.select("symbol", "week", "series.minute", "series.log_return"))
+    symbols = weeks.groupBy("symbol").agg(F.sum(F.size("minute")).alias("minutes"))
+    symbols = symbols.where(F.col("minutes") >= min_minutes).select("symbol")
     block_count = max(1, ceil(symbols.count() / symbols_per_block))
     seats = symbols.withColumn("block", F.pmod(F.hash("symbol"), F.lit(block_count)))
-    seats = seats.withColumn("slot", F.row_number().over(Window.partitionBy(block).orderBy("symbol")) - 1)
+    seats = materialize(seats.withColumn("slot", F.row_number().over(Window.partitionBy(block).orderBy("symbol")) - 1))
 
-    def link(weeks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def link(weekly_sums: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = 0
-        for batch in weeks:
+        for batch in weekly_sums:
             sums = sums + sum(np.frombuffer(packed) for packed in batch["sums"])
-        left_block, right_block, size = batch[["left_block", "right_block", "size"]].iloc[0]
-        linked = _are_linked(sums.reshape(-1, size, size), min_correlation, min_minutes)
-        left, right = np.nonzero(np.triu(linked, 1) if left_block == right_block else linked)
-        yield pd.DataFrame(
-            {"left_block": left_block, "right_block": right_block, "left_slot": left, "right_slot": right}
-        )
-
-    pairs = (
-        returns.join(seats, "symbol")
+        left_block, right_block, size = batch[_TILE].iloc[0]
+        yield _forest(_are_linked(sums.reshape(-1, size, size), min_correlation, min_minutes), left_block, right_block)
+
+    tile = F.least(block, partner), F.greatest(block, partner), seats.agg(F.max("slot") + 1).scalar()
+    return (
+        weeks.join(seats, "symbol")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-        .select(
-            F.least(block, partner).alias("left_block"),
-            F.greatest(block, partner).alias("right_block"),
-            F.floor(F.col("minute") / _MINUTES_PER_WEEK).alias("week"),
-            seats.agg(F.max("slot") + 1).scalar().alias("size"),
-            "block",
-            "slot",
-            "minute",
-            "log_return",
-        )
+        .withColumns(dict(zip(_TILE, tile)))
         .groupBy("left_block", "right_block", "week")
         .applyInPandas(_week_sums, "left_block int, right_block int, size int, sums binary")
         .groupBy("left_block", "right_block")
-        .applyInPandas(link, "left_block int, right_block int, left_slot int, right_slot int")
+        .applyInPandas(link, "block int, slot int, root_block int, root_slot int, links bigint")
+        .join(seats, ["block", "slot"])
+        .join(seats.toDF("tile_root", "root_block", "root_slot"), ["root_block", "root_slot"])
+        .select("symbol", "links", "tile_root")
     )
-    for side in ("left", "right"):
-        seat = [f"{side}_block", f"{side}_slot"]
-        pairs = pairs.join(seats.toDF(side, *seat), seat)
-    return pairs.select("left", "right")
 
 
-def co_moving_clusters(bars: DataFrame, min_correlation: float = 0.6, min_minutes: int = 30) -> DataFrame:
-    """Each symbol's cluster, named by its smallest symbol, and its own number of links."""
-    bars = materialize(bars.select("symbol", "window_start", "total_volume", "vwap"))
-    returns = materialize(minute_returns(bars))
-    pairs = materialize(correlated_pairs(returns, min_correlation, min_minutes))
-    ends = pairs.select(F.explode(F.array("left", "right")).alias("symbol"), F.lit(1).alias("links"))
-    labelled = (
-        ends.union(bars.select("symbol", F.lit(0)))
-        .groupBy("symbol")
-        .agg(F.sum("links").alias("links"))
-        .join(connected_components(pairs).withColumnRenamed("node", "symbol"), "symbol", "left")
-        .withColumn("cluster_symbol", F.coalesce("root", "symbol"))
-    )
-    sizes = labelled.groupBy("cluster_symbol").agg(F.count("*").alias("cluster_size"))
-    return labelled.join(sizes, "cluster_symbol").select("symbol", "cluster_symbol", "cluster_size", "links")
-
-
-def _week_sums(returns: pd.DataFrame) -> pd.DataFrame:
+def _week_sums(series: pd.DataFrame) -> pd.DataFrame:
     """Count, sums, squares and cross products over the common minutes of all pairs of two blocks."""
-    tile = returns[["left_block", "right_block", "size"]].iloc[0].to_dict()
-    columns, minutes = pd.factorize(returns["minute"], sort=True)
+    tile = series[_TILE].iloc[0].to_dict()
+    lengths = series["minute"].map(len)
+    blocks, slots = (series[name].to_numpy().repeat(lengths) for name in ("block", "slot"))
+    minutes, columns = np.unique(np.concatenate(series["minute"].to_list()), return_inverse=True)
+    returns = np.concatenate(series["log_return"].to_list())
 
     def matrices(block: int) -> tuple[np.ndarray, np.ndarray]:
-        own = (returns["block"] == block).to_numpy()
-        cells = returns["slot"].to_numpy()[own], columns[own]
+        own = blocks == block
         values, present = np.zeros((2, tile["size"], len(minutes)))
-        values[cells], present[cells] = returns["log_return"].to_numpy()[own], 1.0
+        values[slots[own], columns[own]], present[slots[own], columns[own]] = returns[own], 1.0
         return values, present
 
     (x, has_x), (y, has_y) = matrices(tile["left_block"]), matrices(tile["right_block"])
@@ -119,6 +115,17 @@ def _week_sums(returns: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([{**tile, "sums": sums.tobytes()}])
 
 
+def _forest(linked: np.ndarray, left_block: int, right_block: int) -> pd.DataFrame:
+    """Degrees and roots in one tile, whose nodes are the left block's slots followed by the right block's."""
+    size, blocks = len(linked), np.array([left_block, right_block])
+    left, right = np.nonzero(np.triu(linked, 1) if left_block == right_block else linked)
+    right = right if left_block == right_block else right + size
+    nodes, links = np.unique(np.concatenate([left, right]), return_counts=True)
+    roots = union_find(2 * size, left, right)[nodes]
+    seats = {"block": blocks[nodes // size], "slot": nodes % size}
+    return pd.DataFrame({**seats, "root_block": blocks[roots // size], "root_slot": roots % size, "links": links})
+
+
 def _are_linked(sums: np.ndarray, min_correlation: float, min_minutes: int) -> np.ndarray:
     count = sums[0]
     x, y, xx, yy, xy = sums[1:] / np.maximum(count, 1)

@@ -44,10 +44,10 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = pa.Table.from_batches(batches).columns
         nodes = pc.unique(pa.chunked_array([chunk for end in ends for chunk in end.chunks])).sort()
         one, other = (pc.index_in(end, nodes).to_numpy() for end in ends)
-        yield pa.record_batch({"node": nodes, "local_root": nodes.take(_union_find(len(nodes), one, other))})
+        yield pa.record_batch({"node": nodes, "local_root": nodes.take(union_find(len(nodes), one, other))})
 
 
-def _union_find(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def union_find(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Each node's smallest connected node. All links are united at once, then all paths compressed."""
     parents = np.arange(size)
     while (apart := one != other).any():
