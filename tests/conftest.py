@@ -2,21 +2,21 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
+from tickloom.session import session_builder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with an odd offset and daylight saving, which no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.driver.memory", "6g")
         # Thousands of tiny queries generate more code than the JVM keeps compiled by default.
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m")
         .config("spark.sql.codegen.cache.maxEntries", "3000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")

@@ -6,11 +6,27 @@ from dataclasses import replace
 import pytest
 
 from tests import brute_force
-from tests.support import add_file, assert_same_rows, at, query, quote, trade, tuples
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    dicts,
+    query,
+    quote,
+    record,
+    trade,
+    trade_event,
+    tuples,
+)
 from tickloom.functions.times import from_micros
-from tickloom.plans import alerting, anomalies
+from tickloom.plans import alerting, anomalies, metrics
+from tickloom.plans.alerting_sql import OPEN_BAR_STATES
 from tickloom.plans.shared_sql import RISK_BARS
 from tickloom.settings import DEFAULTS, Alerting
+from tickloom.sources.schemas import EVALUATION_FAILURES
+from tickloom.sources.store import Store
+from tickloom.streaming.open_bars import RuleEvaluator
 from tickloom.streaming.runtime import Pace
 
 
@@ -116,3 +132,94 @@ def test_signals_bring_their_own_thresholds(spark, tmp_path):
     add_file(tmp_path, "signals", signals)
     alerts = anomalies.signal_threshold_alerts_stream(spark, market(tmp_path, volatile(0)))
     assert tuples(alerts, "signal_id", "alert_limit") == [("default", 2.0), ("low", 4.9)]
+
+
+@pytest.mark.parametrize("other_signals", [0, 100_001])
+def test_unwatched_symbols_close_no_window_and_a_restart_repeats_no_alert(spark, tmp_path, other_signals):
+    symbols = ["AAA", *(f"IDLE{number}" for number in range(other_signals))]
+    add_file(tmp_path, "signals", [{"signal_id": symbol, "symbol": symbol, "enabled": True} for symbol in symbols])
+
+    def run(trades: list[dict], quotes: list[dict], pace: Pace) -> list[tuple]:
+        data_dir = market(tmp_path, trades, quotes)
+        found = anomalies.signal_threshold_alerts_stream(spark, data_dir, tmp_path / "out", pace=pace)
+        return tuples(found, "window_start", "measure")
+
+    first = [*volatile(0), trade(121, 10), trade(600, 1, symbol="UNWATCHED")]
+    assert run(first, [quote(121, 1, 2), quote(600, 1, 2, "UNWATCHED")], Pace.CATCH_UP) == [(at(0), 5)]
+    assert run([trade(122, 30)], [], Pace.FINAL) == [(at(0), 5), (at(120), 10)]
+
+
+@pytest.mark.parametrize("job", [alerting.alert_state_history, alerting.alert_states_stream])
+def test_a_hold_of_an_hour(spark, tmp_path, job):
+    settings = replace(DEFAULTS, alerting=Alerting(hold_seconds=3_600))
+    states = job(spark, market(tmp_path, volatile(*range(62))), settings=settings)
+    assert tuples(states, "tick", "state") == [(at(0), "Pending"), (at(3_600), "Firing"), (at(3_720), "Normal")]
+
+
+def test_a_rerun_on_more_data_withdraws_a_premature_resolution(spark, tmp_path):
+    for minutes, resolved_at in ((range(5), 390), (range(5, 20), 1_290)):
+        data_dir = market(tmp_path, volatile(*minutes))
+        outbox = alerting.alert_mail_outbox(spark, data_dir, tmp_path / "out")
+        assert tuples(outbox, "sent_at", "kind") == [(at(90), "firing"), (at(resolved_at), "resolved")]
+    assert tuples(outbox) == tuples(alerting.alert_mail_outbox(spark, data_dir))
+
+
+def test_a_failed_evaluation_is_an_error_and_restarts_the_hold(spark, tmp_path):
+    failures = [("Volatility Alert", at(90), "made-up failure")] * 2 + [("Spread Warning", at(30), "elsewhere")]
+    spark.createDataFrame(failures, EVALUATION_FAILURES).write.parquet(f"{tmp_path}/failures")
+    data_dir = market(tmp_path, volatile(*range(4)))
+    states = alerting.alert_states_with_failures(spark, data_dir, failures_path=f"{tmp_path}/failures")
+    changes = {0: "Pending", 60: "Firing", 90: "Error", 120: "Pending", 180: "Firing", 240: "Normal"}
+    assert tuples(states, "tick", "state") == [(at(second), state) for second, state in changes.items()]
+    assert tuples(states.dropna(), "previous_state", "error_text") == [("Firing", "made-up failure")]
+
+
+def test_subscribers_get_each_notice_once_it_is_due(spark, tmp_path):
+    # Made-up members.
+    add_file(tmp_path, "members", [{"member_id": key, "name": "<Kim>", "email": "k@example.com"} for key in "abc"])
+    signal = {"signal_id": "s", "symbol": "AAA", "name": "A & A", "enabled": True, "threshold_vol": 4.0}
+    add_file(tmp_path, "signals", [signal, {**signal, "signal_id": "calm", "threshold_vol": 5.0}])
+    lists = [(["s", "s"], ["a", "a", None, "gone"]), (["s"], ["a", "b"]), (["calm"], ["c"])]
+    groups = [{"group_id": str(key), "signal_ids": ids[0], "member_ids": ids[1]} for key, ids in enumerate(lists)]
+    add_file(tmp_path, "member_groups", groups)
+
+    def mails_after(trades: list[dict]) -> list[tuple]:
+        outbox = alerting.subscriber_alert_outbox(spark, market(tmp_path, trades), tmp_path / "out")
+        return tuples(outbox, "sent_at", "member_id", "kind")
+
+    firing = [(at(90), member, "firing") for member in "ab"]
+    assert mails_after([*volatile(0, 1), trade(449, 1)]) == firing
+    assert mails_after([trade(450, 1)]) == firing + [(at(390), member, "resolved") for member in "ab"]
+    for mail in dicts(Store.at(spark, tmp_path / "out").table("subscriber_outbox").read()):
+        assert all(text in mail["body"] for text in ("&lt;Kim&gt;", "A &amp; A", "Volatility Alert", mail["kind"]))
+
+
+def test_rules_on_open_bars_see_what_was_logged_before_each_tick(spark, data_dir):
+    evaluations = alerting.open_bar_alerting_stream(spark, data_dir)
+    assert assert_matches_sql(evaluations.drop("notice"), OPEN_BAR_STATES, data_dir) > 0
+
+
+def test_rules_on_open_bars_keep_hold_and_throttle_across_restarts(spark, tmp_path):
+    def run(*minutes: int, until: int) -> list[tuple]:
+        log = [record(60 * minute + 1, trade_event(60 * minute, price)) for minute in minutes for price in ("10", "20")]
+        data_dir = add_file(tmp_path, "topic_log", [*log, record(until, None)])
+        evaluations = alerting.open_bar_alerting_stream(spark, data_dir, tmp_path / "out", pace=Pace.CATCH_UP)
+        volatility = evaluations.where("alert_name = 'Volatility Alert'")
+        return [row[1:] for row in tuples(volatility, "tick", "state", "notice")]
+
+    ticks = [("Pending", None)] * 2 + [("Firing", None), ("Firing", "firing")] + [("Normal", None)] * 9
+    assert run(0, until=50) == ticks[:2]
+    assert run(1, until=409) == ticks
+    assert run(until=410) == [*ticks, ("Normal", "resolved")]
+    outbox = Store.at(spark, tmp_path / "out").table("live_alert_outbox").read()
+    assert tuples(outbox, "sent_at", "kind") == [(at(110), "firing"), (at(410), "resolved")]
+
+
+def test_the_live_rule_reads_the_stored_open_bar_whose_flag_may_vanish(spark, tmp_path):
+    store = Store.at(spark, tmp_path / "out")
+    for prices, now in ((["10", "16"], 21), (["13"] * 20, 50)):
+        data_dir = add_file(tmp_path, "topic_log", [record(1, trade_event(1, price)) for price in prices])
+        metrics.trade_metrics_stream(spark, data_dir, store.root)
+        RuleEvaluator(store, DEFAULTS).evaluate_stored(at(now))
+    evaluations = store.table("rule_evaluations").read().where("alert_name = 'Volatility Alert'")
+    assert tuples(evaluations, "tick", "flagged_bars", "state") == [(at(20), 1, "Pending"), (at(50), 0, "Normal")]

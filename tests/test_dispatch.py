@@ -33,7 +33,17 @@ def test_picks_are_numbered_across_pages_and_unsendable_requests_get_a_reason(sp
     assert tuples(outbox, "pick_no", "member_id") == list(enumerate(known, 1))
     assert set(tuples(outbox, "greeting", "signal_name")) == {("Hi 100% &lt;b&gt;,", "Custom Alert")}
     reasons = tuples(spark.read.parquet(f"{tmp_path}/out/unsendable_requests"), "request_id", "reason")
-    assert reasons == list(enumerate(["blank_subject", "blank_message", *["no_known_recipient"] * 2], 1))
+    assert reasons == list(enumerate(["blank_subject", "blank_message", *["no_recipients"] * 2], 1))
+
+
+def test_missing_recipients_are_named_before_blank_texts(spark, tmp_path):
+    add_file(tmp_path, "members", [{"member_id": "m"}])
+    requests = [(None, None, ["M", None]), ("\u2003", None, ["m"]), ("s", "", ["m"]), ("s", "m", ["x", "m"])]
+    columns = ("request_id", "subject", "message", "member_ids")
+    rows = [dict(zip(columns, (key, *request))) for key, request in enumerate(requests)]
+    unsendable = dispatch.unsendable_dispatch_requests(spark, add_file(tmp_path, "dispatch_requests", rows))
+    reasons = ["no_recipients", "blank_subject", "blank_message"]
+    assert tuples(unsendable, "request_id", "reason") == list(enumerate(reasons))
 
 
 def test_a_rerun_adds_no_second_history_entry(spark, data_dir, tmp_path):
@@ -41,11 +51,15 @@ def test_a_rerun_adds_no_second_history_entry(spark, data_dir, tmp_path):
     assert_matches_sql(dispatch.dispatch_history_log(spark, data_dir, tmp_path), DISPATCH_HISTORY_LOG, data_dir)
 
 
-def test_a_dispatch_that_goes_on_after_it_was_logged_keeps_one_entry(spark, tmp_path):
-    texts = {"dispatch_id": 1, "signal_name": "n", "subject": "s", "message": "m", "email": "a@example.com"}
-    for attempt_no, second in enumerate((86_399, 86_401)):
-        data_dir = add_file(tmp_path, "deliveries", [{**texts, "attempt_no": attempt_no, "attempted_at": at(second)}])
-        assert dispatch.dispatch_history_log(spark, data_dir, tmp_path / "out").count() == 1
+def test_a_dispatch_that_goes_on_after_it_was_logged_is_revised(spark, tmp_path):
+    texts = {"dispatch_id": 1, "signal_name": "n", "subject": "s", "message": "m"}
+    attempts = [(86_399, "a@example.com"), (86_399.5, "b@example.com"), (86_401, "c@example.com"), (86_402, None)]
+    for number, (second, email) in enumerate(attempts, 1):
+        attempt = {**texts, "attempt_no": number, "attempted_at": at(second), "email": email}
+        data_dir = add_file(tmp_path, "deliveries", [attempt])
+        history = dispatch.dispatch_history_log(spark, data_dir, tmp_path / "out")
+        assert_matches_sql(history, DISPATCH_HISTORY_LOG, data_dir)
+        assert tuples(history, "logged_at", "sent_count") == ([(at(int(second)), number)] if email else [])
 
 
 def test_reach_estimates_are_within_five_percent(spark, data_dir):

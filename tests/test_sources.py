@@ -8,15 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, dicts, plan_of, record, table, trade, tuples
+from tests.support import add_file, at, dicts, millis, plan_of, record, table, trade, trade_event, tuples
 from tickloom.operators import bars
-from tickloom.plans import dashboards, feed
-from tickloom.settings import DEFAULTS, Database
+from tickloom.plans import dashboards, feed, shared, storage
+from tickloom.settings import DEFAULTS, Database, Kafka
 from tickloom.sources import json_collections, schemas, topics
+from tickloom.sources.inputs import stream_table
 from tickloom.sources.relational import RelationalTable, open_database
+from tickloom.sources.revisions import RevisedTable
 from tickloom.sources.store import Store
 
 DAY = 86_400
+WITH_BROKER = replace(DEFAULTS, kafka=Kafka("broker.example.com:9092"))
 
 
 def files_of(folder) -> set:
@@ -49,7 +52,7 @@ def test_a_scan_opens_only_its_days_and_pushes_its_filters_down(spark, tmp_path)
     stored.replace_days(table(spark, "trades", rows))
     scan = stored.scan(at(DAY), at(2 * DAY), ["AAA"])
     assert tuples(scan, "price") == [(1,), (2,)]
-    assert {file.split("/")[-2] for file in scan.inputFiles()} == {"day=2024-01-02", "day=2024-01-03"}
+    assert {file.split("/")[-3] for file in scan.inputFiles()} == {"day=2024-01-02", "day=2024-01-03"}
     assert "GreaterThanOrEqual(event_time" in plan_of(scan)
     assert all(pq.read_metadata(file).row_group(0).column(0).statistics.has_min_max for file in files_of(tmp_path))
 
@@ -61,7 +64,7 @@ def test_a_store_serves_as_input_and_panels_open_only_its_last_day(spark, tmp_pa
     stored.compact(["2024-01-02"])
     chart = dashboards.vwap_series(spark, str(tmp_path))
     assert tuples(chart) == [("AAA", at(2 * DAY - 60), 1, 7)]
-    assert [file.split("/")[-2] for file in chart.inputFiles()] == ["day=2024-01-02"]
+    assert [file.split("/")[-3] for file in chart.inputFiles()] == ["day=2024-01-02"]
 
 
 def test_an_upsert_replaces_whole_rows_and_an_empty_one_writes_nothing(spark, tmp_path):
@@ -80,6 +83,71 @@ def test_an_upsert_replaces_whole_rows_and_an_empty_one_writes_nothing(spark, tm
     assert files_of(tmp_path) == before
 
 
+def bars_of(spark, prices: dict):
+    return bars.trade_metrics(table(spark, "trades", [trade(second, price) for second, price in prices.items()]))
+
+
+def test_an_upsert_writes_only_its_own_rows_and_rewrites_no_file(spark, tmp_path):
+    stored = Store.at(spark, tmp_path).table("trade_metrics")
+    stored.upsert(bars_of(spark, dict.fromkeys(range(0, DAY // 2, 60), 1)))
+    before = files_of(tmp_path)
+    stored.upsert(bars_of(spark, {DAY // 2 - 60: 2}))
+    assert before < files_of(tmp_path)
+    assert [pq.read_metadata(file).num_rows for file in files_of(tmp_path) - before] == [1]
+    assert tuples(stored.read().groupBy("vwap").count()) == [(1, 719), (2, 1)]
+
+
+@pytest.mark.parametrize("write", ["upsert", "replace_days"])
+def test_a_crash_during_a_write_loses_no_stored_bar(spark, tmp_path, monkeypatch, write):
+    stored, write_rows = Store.at(spark, tmp_path).table("trade_metrics"), RevisedTable._write
+    stored.upsert(bars_of(spark, {0: 1, 60: 1, 7_200: 1}))
+
+    def write_some_then_fail(self, rows, *arguments):
+        write_rows(self, rows.where("vwap = 2"), *arguments)
+        raise RuntimeError("made-up failure")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up"):
+        patched.setattr(RevisedTable, "_write", write_some_then_fail)
+        getattr(stored, write)(bars_of(spark, {0: 2, 60: 3}))
+    assert tuples(stored.read(), "window_start", "vwap") == [(at(0), 2), (at(60), 1), (at(7_200), 1)]
+    getattr(stored, write)(bars_of(spark, {0: 2, 60: 3}))
+    assert tuples(stored.read(), "vwap") == [(1,), (2,), (3,)][write == "replace_days" :]
+
+
+def test_the_revisions_of_an_hour_are_merged_when_the_next_begins(spark, tmp_path):
+    stored = Store.at(spark, tmp_path).table("trade_metrics")
+    for prices in ({0: 1, 60: 1}, {60: 2}, {120: 3}, {3_600: 4}):
+        stored.upsert(bars_of(spark, prices))
+    assert tuples(stored.read(), "vwap") == [(1,), (2,), (3,), (4,)]
+    assert len(stored.read().inputFiles()) == 2 and "Exchange" not in plan_of(stored.read())
+
+
+def test_an_append_opens_none_of_the_earlier_files_of_its_day(spark, tmp_path):
+    stored, known = Store.at(spark, tmp_path).table("trades"), trade(601, 2)
+    stored.append_new(table(spark, "trades", [trade(0, 1), known]))
+    # Made-up files that would fail any read.
+    for number in range(3_000):
+        (tmp_path / f"trades/day=2024-01-01/slot=0/part-{number}.parquet").write_text("not Parquet")
+    stored.append_new(table(spark, "trades", [known, trade(602, 3)]))
+    assert tuples(stored.scan(at(600), at(DAY)), "price") == [(2,), (3,)]
+
+
+def test_the_newest_rows_come_from_as_few_days_as_hold_them(spark, tmp_path):
+    rows = [trade(day * DAY + 60 * minute, day) for day in range(6) for minute in range(4)]
+    Store.at(spark, tmp_path).table("trades").append(table(spark, "trades", rows))
+    for job in (dashboards.latest_trades, dashboards.latest_bars):
+        newest = job(spark, str(tmp_path))
+        assert tuples(newest) == tuples(job(spark, add_file(tmp_path / job.__name__, "trades", rows)))
+        assert {file.split("/")[-3] for file in newest.inputFiles()} == {"day=2024-01-05", "day=2024-01-06"}
+
+
+def test_a_range_scan_sees_input_that_came_after_its_first_run(spark, tmp_path):
+    for count in (1, 2):
+        data_dir = add_file(tmp_path, "trades", [trade(count, count)])
+        scanned = storage.trades_range_scan(spark, data_dir, tmp_path / "out", symbols=["AAA"])
+        assert tuples(scanned, "price") == [(1,), (2,)][:count]
+
+
 def test_a_folder_with_other_files_is_never_written_over(spark, tmp_path):
     (tmp_path / "members").mkdir()
     (tmp_path / "members" / "notes.txt").write_text("keep")
@@ -126,6 +194,24 @@ def test_the_database_replaces_revised_bars(spark, database):
     assert tuples(stored.read().groupBy("vwap").count()) == [(1.0, 1_000), (2.0, 3_000)]
 
 
+def test_the_database_takes_long_texts_and_refuses_what_it_would_alter(spark, database):
+    trades, metrics = (RelationalTable(spark, database, name) for name in ("trades", "trade_metrics"))
+    trades.create_if_missing()
+    trades.append_new(table(spark, "trades", [trade(0, 1, symbol="S" * 2_000, event_type="é" * 30_000)]))
+    with pytest.raises(ValueError, match="trades.event_type"):
+        trades.append_new(table(spark, "trades", [trade(1, 1), trade(2, 1, event_type="x" * 40_000)]))
+    assert tuples(trades.read(), "symbol", "event_type") == [("S" * 2_000, "é" * 30_000)]
+    with pytest.raises(ValueError, match="total_volume"):
+        metrics.upsert(bars_of(spark, {0: 1}).withColumn("total_volume", F.lit(Decimal(10**25))))
+
+
+def test_a_stored_row_wins_in_the_database_too(spark, database, tmp_path):
+    add_file(tmp_path, "trades", [trade(1, 50, trade_id=1)])
+    data_dir = add_file(tmp_path, "topic_log", [record(1, trade_event(1, "60", t=1)), record(2, trade_event(2, "70"))])
+    storage.land_trades(spark, data_dir, settings=replace(DEFAULTS, database=database))
+    assert tuples(RelationalTable(spark, database, "trades").read(), "price") == [(50,), (70,)]
+
+
 def test_streams_also_fill_a_configured_database(spark, database, data_root, tmp_path):
     feed.feed_to_metrics_end_to_end(spark, str(data_root / "sf0.001"), tmp_path, replace(DEFAULTS, database=database))
     for name in ("trades", "book_ticker", "trade_metrics", "spread_metrics"):
@@ -146,6 +232,15 @@ def test_plain_arrays_get_their_ids_and_list_order(spark, tmp_path):
     assert tuples(groups, "seq", "group_id") == [(1, "b"), (2, "a")]
 
 
+def test_each_file_of_a_collection_has_its_own_format(spark, tmp_path):
+    members = [{"member_id": f"m{number}", "seq": number} for number in range(8)]
+    (tmp_path / "an array [1].json").write_text(json.dumps(members[:5], indent=1))
+    (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, members[5:])))
+    (tmp_path / "nothing.json").write_text("[]")
+    loaded = json_collections.load_collection(spark, str(tmp_path), schemas.MEMBERS)
+    assert dicts(loaded.select("member_id", "seq").orderBy("seq")) == members
+
+
 def test_only_a_missing_signal_collection_gets_the_starters(spark, tmp_path):
     path, starters = f"{tmp_path}/signals", DEFAULTS.subscribers.starter_signals
     assert json_collections.load_collection(spark, path, schemas.SIGNALS).isEmpty()
@@ -159,9 +254,28 @@ def test_records_survive_the_trip_through_the_kafka_columns(spark):
     records = table(spark, "topic_log", [record(1, b"\xff{}", msg_key="AAA", log_offset=42)])
     sent = topics.to_kafka(records)
     assert dicts(sent)[0]["headers"] == [{"key": "frame_seq", "value": b"42"}]
-    added_by_broker = {"partition": F.lit(0), "offset": F.lit(42), "timestamp": F.lit(at(1))}
+    added_by_broker = {"partition": F.lit(0), "offset": F.lit(7), "timestamp": F.lit(at(1))}
     received = sent.withColumns({"key": F.col("key").cast("binary"), **added_by_broker})
-    assert dicts(topics.from_kafka(received)) == dicts(records)
+    assert dicts(topics.from_kafka(received, in_frame_order=True)) == dicts(records)
+    assert tuples(topics.from_kafka(received), "log_offset") == [(7,)]
+    from_elsewhere = received.withColumn("headers", F.slice("headers", 1, 0))
+    assert tuples(topics.from_kafka(from_elsewhere, in_frame_order=True), "log_offset") == [(7,)]
+
+
+def test_consumers_of_the_collector_start_before_its_first_record(spark, tmp_path):
+    broker = shared.destination(Store.at(spark, tmp_path), WITH_BROKER)
+    options = broker.subscribe_options(["a"])
+    assert (options["startingOffsets"], options["includeHeaders"], broker.in_frame_order) == ("earliest", "true", True)
+
+
+def test_the_tail_follows_the_configured_broker(spark, tmp_path, monkeypatch):
+    def subscribe(broker, *_):
+        assert broker.subscribe_options([])["startingTimestamp"] == str(millis(5))
+        return stream_table(spark, add_file(tmp_path, "topic_log", [record(9, b"from the broker")]), "topic_log")
+
+    monkeypatch.setattr(topics.KafkaTopics, "subscribe", subscribe)
+    tailed = feed.topic_tail_stream(spark, f"{tmp_path}/no files", settings=WITH_BROKER, started_at=at(5))
+    assert tuples(tailed, "payload_text") == [("from the broker",)]
 
 
 def test_kafka_options_can_be_overridden():

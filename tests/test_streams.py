@@ -4,6 +4,7 @@ import json
 import time
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,7 +23,7 @@ from tests.support import (
     trade_event,
     tuples,
 )
-from tickloom.plans import anomalies, feed, live, metrics, storage
+from tickloom.plans import anomalies, dashboards, feed, live, metrics, storage
 from tickloom.settings import DEFAULTS, Streams, Thresholds
 from tickloom.sources.inputs import stream_table
 from tickloom.sources.store import Store
@@ -69,6 +70,75 @@ def test_collector_resumes_and_copes_with_odd_frames(spark, tmp_path):
         assert_published_like_brute_force(spark, add_file(tmp_path, "feed_frames", frames), tmp_path / "out")
 
 
+def test_the_collector_keeps_every_digit(spark, tmp_path):
+    numbers = '"p":123456789012.12345678,"huge":1e400,"tiny":-1.0E-400'
+    events = [f"{{{numbers}}}", f'{{"k":[{{"}}":"\\"}},"}}],"ingestion\\u005ftimestamp":1,{numbers}}}']
+    texts = [f'{{"stream":"a@trade","data":{events[0]}}}']
+    texts += [f'{{"data":{{}},"x":{{"data":1}}, "d\\u0061ta" : {events[1]} }}']
+    frames = [{"frame_seq": seq, "received_at": at(0), "frame": text} for seq, text in enumerate(texts + events)]
+    data_dir = add_file(tmp_path, "feed_frames", frames)
+    published = tuples(feed.feed_ingest_stream(spark, data_dir), "frame_seq", "payload")
+    for (_, payload), event in zip(published, events * 2, strict=True):
+        stamp = {"ingestion_timestamp": at(0).isoformat(timespec="microseconds")}
+        assert json.loads(payload, parse_float=Decimal) == json.loads(event, parse_float=Decimal) | stamp
+
+
+def test_unusable_frames_get_the_first_reason_that_applies(spark, tmp_path):
+    # Deliberately malformed frames, made up for the test.
+    reasons = {
+        "null_frame": [None],
+        "broken_json": ["", " ", "{", "{} x", "1, 2", "[1]]", '1], "a": [2', "{}{}", "NaN", "'a'"],
+        "not_object": ["null", " 7 ", '"text"', '[{"a": 1, "a": 2}]', "true"],
+        "bad_payload": ['{"data": null}', '{"data": "{}", "stream": 1}', '{"data": [{}]}'],
+        "bad_stream_name": ['{"stream": null}', '{"stream": 1, "data": {}}'],
+        None: ["{}", '{"Data": 1, "stream": "?"}'],
+    }
+    cases = [(text, reason) for reason, texts in reasons.items() for text in texts]
+    frames = [{"frame_seq": seq, "received_at": at(0), "frame": text} for seq, (text, _) in enumerate(cases)]
+    quarantined = feed.unusable_frames(spark, add_file(tmp_path, "feed_frames", frames))
+    assert [row[2:] for row in tuples(quarantined)] == [case for case in cases if case[1]]
+
+
+def test_the_whole_chain_resumes_to_the_result_of_a_fresh_run(spark, tmp_path):
+    def frame(seq: int, kind: str, event: dict) -> dict:
+        return {"frame_seq": seq, "received_at": at(seq), "frame": json.dumps({"stream": f"aaa@{kind}", "data": event})}
+
+    halves = (
+        [frame(1, "trade", trade_event(1, "10", t=1)), frame(2, "bookTicker", quote_event(2))],
+        [frame(3, "trade", trade_event(1, "20", t=1)), frame(4, "trade", trade_event(4, "30", t=2))],
+    )
+    for half, pace in zip(halves, (Pace.CATCH_UP, Pace.FINAL)):
+        data_dir = add_file(tmp_path, "feed_frames", half)
+        summary = feed.feed_to_metrics_end_to_end(spark, data_dir, tmp_path / "out", pace=pace)
+    assert tuples(summary) == [("AAA", at(0), 2, 1, 3, 20.0, True, 1, 0)]
+    assert tuples(Store.at(spark, tmp_path / "out").table("trades").read(), "price") == [(10,), (30,)]
+
+
+def test_a_refresh_from_the_metric_tables_shows_open_bars_and_needs_no_raw_input(spark, tmp_path):
+    for price in ("10", "20"):
+        metrics.metrics_service(spark, add_trades(tmp_path, 1, price=price), tmp_path / "bars", pace=Pace.CATCH_UP)
+    shown = dashboards.dashboards_from_metric_tables(spark, f"{tmp_path}/no files", metrics_dir=f"{tmp_path}/bars")
+    assert dict(tuples(shown, "panel", "value")) == {
+        **dict.fromkeys(["vwap", "current_vwap"], 15),
+        **dict.fromkeys(["volatility", "anomalies"], 5),
+        **dict.fromkeys(["volume_spike", "spread_warning"], 0),
+        "volatility_alert": 1,
+        "trade_count": 2,
+    }
+
+
+def test_late_rows_are_kept_and_input_after_the_final_run_is_an_error(spark, tmp_path):
+    out_dir = tmp_path / "out"
+    live.message_rate_stream(spark, add_trades(tmp_path, 0.1, 9), out_dir, pace=Pace.CATCH_UP)
+    data_dir = add_trades(tmp_path, 6.9, 7)
+    for _ in range(2):
+        rates = live.message_rate_stream(spark, data_dir, out_dir)
+        assert tuples(rates, "second_start") == [(at(0),), (at(7),), (at(9),)]
+    assert tuples(spark.read.parquet(f"{out_dir}/late_rows/message_rates"), "logged_at") == [(at(6.9),)]
+    with pytest.raises(StreamingQueryException, match="closed all windows"):
+        live.message_rate_stream(spark, add_trades(tmp_path, 60), out_dir)
+
+
 def test_landing_replays_an_unrecorded_batch_without_duplicates(spark, tmp_path):
     add_file(tmp_path, "trades", [trade(1, 50, trade_id=1)])
     add_file(tmp_path, "book_ticker", [])
@@ -114,7 +184,7 @@ def test_a_bar_is_set_aside_exactly_while_it_has_no_vwap(spark, tmp_path):
 
     def tables_after(quantity: str) -> list:
         bars = metrics.trade_metrics_stream(spark, add_trades(tmp_path, 1, quantity=quantity), store.root)
-        return [tuples(rows, "trade_count") for rows in (bars, store.table("bars_without_vwap").read())]
+        return [tuples(rows, "trade_count") for rows in (bars, store.table("trade_metrics").read_withdrawn())]
 
     assert tables_after("0") == [[], [(1,)]]
     assert tables_after("2") == [[(2,)], []]
@@ -211,7 +281,7 @@ def test_a_live_feed_that_falls_silent_is_reported_stale(spark, tmp_path):
     a_moment_ago = datetime.now(UTC) - timedelta(seconds=3)
     data_dir = add_file(tmp_path, "topic_log", [record(0, trade_event(0), logged_at=a_moment_ago)])
     settings = replace(DEFAULTS, streams=Streams(live_lateness_seconds=0))
-    query = start_live_snapshots(stream_table(spark, data_dir, "topic_log"), store, settings, Pace.LIVE)
+    late_log, query = start_live_snapshots(stream_table(spark, data_dir, "topic_log"), store, settings, Pace.LIVE)
     try:
         deadline = time.monotonic() + 120
         while not (stale := dicts(store.table("live_snapshots").read().where("NOT feed_live"))):
@@ -219,4 +289,5 @@ def test_a_live_feed_that_falls_silent_is_reported_stale(spark, tmp_path):
             time.sleep(0.5)
     finally:
         query.stop()
+        late_log.stop()
     assert stale[0]["total_per_sec"] == 0 and dict(stale[0]["prices"]) == {"AAA": 100}

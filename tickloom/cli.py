@@ -24,7 +24,6 @@ from tickloom.plans import (
 )
 from tickloom.session import session_builder
 from tickloom.settings import DEFAULTS, Settings, load_settings
-from tickloom.sources.parquet import writer
 from tickloom.streaming.runtime import Pace
 
 _MARKET_JOBS = (feed, storage, metrics, dashboards, live, anomalies, alerting, audits, models)
@@ -46,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     keywords = {name: given[name] for name in inspect.signature(job).parameters if name in given}
     result = job(SparkSession.getActiveSession() or session_builder(options.job).getOrCreate(), **keywords)
     if options.result:
-        writer(result).save(options.result)
+        result.write.parquet(options.result)
     else:
         result.show(options.show, truncate=60)
 
@@ -68,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
             option("--pace", type=Pace, default=Pace.CATCH_UP, help="live, catch-up (default) or final")
         if "csv_path" in parameters:
             option("--csv", dest="csv_path", help="CSV file or folder to import instead of the table of uploads")
+        if "metrics_dir" in parameters:
+            option("--metrics", dest="metrics_dir", help="output folder of a metrics service, to read as it stands")
+        if "failures_path" in parameters:
+            option("--failures", dest="failures_path", help="Parquet log of alert_name, tick and error_text")
         if "texts" in parameters:
             option("--text", dest="texts", action="append", required=True, help="a text to search for")
         if "settings" in parameters and (job.__module__ == dashboards.__name__ or "end" in parameters):

@@ -5,26 +5,22 @@ look-back, Pending at first, and Firing once the breach has lasted for the hold
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import clearly_exceeds
-from tickloom.functions.times import MICROS, add_seconds, micros_between
+from tickloom.functions.times import MICROS, add_seconds, micros_between, utc_day
 from tickloom.operators.bars import SPREAD, SPREAD_BAR_SECONDS, TRADE_BAR_SECONDS, VOLATILITY, WINDOW_TIME
-from tickloom.operators.baselines import TIE_TOLERANCE
-from tickloom.operators.ordered import time_grid
+from tickloom.operators.baselines import TIE_TOLERANCE, with_trailing
+from tickloom.operators.ordered import sum_before, time_grid
 from tickloom.session import materialize
 from tickloom.settings import Alerting, Thresholds
 
 NORMAL = "Normal"
 PENDING = "Pending"
 FIRING = "Firing"
-
-# The ticks behind a state are held as the bits of one long.
-_MAX_TICKS = 63
+ERROR = "Error"
 
 
 def watched(bars: DataFrame, alerting: Alerting) -> DataFrame:
@@ -58,33 +54,30 @@ def tick_states(bars: DataFrame, alerting: Alerting = Alerting(), by: Sequence[s
     """The ``state`` and ``previous_state`` of each rule at the ticks that these bars can affect.
 
     A state depends only on the last few ticks, so no scan through history is needed: a sliding
-    window gathers one bit per tick, set if a flagged bar starts there. That works alike in batch
+    window gathers the ages, in ticks, at which flagged bars start. That works alike in batch
     and on a stream, where ``decided_at`` is the event time at which a tick's bars are complete.
     """
     step = alerting.tick_seconds
     lookback, hold = alerting.lookback_seconds // step, alerting.hold_seconds // step
-    if (ticks := lookback + hold + 1) > _MAX_TICKS:
-        raise ValueError(f"Look-back and hold together must be under {_MAX_TICKS} ticks")
+    ticks = lookback + hold + 1
     last_instant = F.col(WINDOW_TIME) if bars.isStreaming else add_seconds("window_end", -1)
     span = F.window(last_instant, f"{ticks * step} seconds", f"{step} seconds")
     group = ["alert_name", *by, "window_seconds"]
 
     tick = add_seconds("window.end", -F.col("window_seconds"))
     age = (micros_between("window_start", tick) / (step * MICROS)).cast("int")
-    bit = F.call_function("shiftleft", F.col("flagged").cast("long"), age)
     spans = (
         watched(bars, alerting)
         .select(span, *group, "window_start", "flagged")
         .groupBy("window", *group)
-        .agg(F.bit_or(bit).alias("flags"))
+        .agg(F.collect_set(F.when(F.col("flagged"), age)).alias("ages"))
+        .withColumn("breaches", F.flatten(F.transform("ages", lambda start: F.sequence(start - lookback + 1, start))))
     )
 
-    def breached(ticks_ago: int) -> Column:
-        return F.shiftright("flags", ticks_ago).bitwiseAND(2**lookback - 1) != 0
-
     def state(ticks_ago: int) -> Column:
-        held = reduce(and_, (breached(ticks_ago + earlier) for earlier in range(hold + 1)))
-        return F.when(held, FIRING).when(breached(ticks_ago), PENDING).otherwise(NORMAL)
+        unbreached = F.array_except(F.sequence(F.lit(ticks_ago), F.lit(ticks_ago + hold)), "breaches")
+        breached = F.array_contains("breaches", ticks_ago)
+        return F.when(F.size(unbreached) == 0, FIRING).when(breached, PENDING).otherwise(NORMAL)
 
     return spans.select(
         "alert_name",
@@ -102,8 +95,36 @@ def state_changes(bars: DataFrame, alerting: Alerting = Alerting(), by: Sequence
     return states.where(F.col("state") != F.col("previous_state")).drop("decided_at")
 
 
+def evaluation_states(
+    evaluations: DataFrame, alerting: Alerting = Alerting(), failures: DataFrame | None = None
+) -> DataFrame:
+    """Add ``state`` and ``previous_state`` to evaluations that have one row per rule and tick.
+
+    ``failures`` lists the ``alert_name``, ``tick`` and ``error_text`` of evaluations that did not succeed. Such a
+    tick is in Error whatever its count, and the hold starts over after it.
+    """
+    failed = F.lit(False)
+    if failures is not None:
+        errors = failures.groupBy("alert_name", "tick").agg(F.struct(F.min("error_text").alias("text")).alias("error"))
+        evaluations = evaluations.join(errors, ["alert_name", "tick"], "left")
+        evaluations, failed = evaluations.withColumn("error_text", F.col("error.text")), F.isnotnull("error")
+    breached, along_ticks = (F.col("flagged_bars") > 0) & ~failed, {"key": "alert_name", "time": "tick"}
+    held = F.col("held_ticks") == alerting.hold_seconds // alerting.tick_seconds
+    state = F.when(failed, ERROR).when(~breached, NORMAL).when(held, FIRING).otherwise(PENDING)
+    states = with_trailing(evaluations, alerting.hold_seconds, **along_ticks, held_ticks=F.count_if(breached))
+    states = states.withColumn("state", state).drop("held_ticks", "error")
+    states = with_trailing(states, alerting.tick_seconds, **along_ticks, previous_state=F.max("state"))
+    return states.fillna({"previous_state": NORMAL})
+
+
+def changes_with_failures(evaluations: DataFrame, failures: DataFrame, alerting: Alerting = Alerting()) -> DataFrame:
+    """Each tick at which a rule changes between Normal, Pending, Firing and Error, with the text of an error."""
+    changes = evaluation_states(evaluations, alerting, failures).where(F.col("state") != F.col("previous_state"))
+    return changes.select("alert_name", "tick", "previous_state", "state", "error_text")
+
+
 def signal_alerts(bars: DataFrame, signals: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """The risk bars that pass an enabled signal's own threshold, or else the global one."""
+    """The risk bars that pass an enabled signal's own threshold, or else the global one, flagged for it."""
     volatility = F.coalesce("threshold_vol", F.lit(thresholds.volatility))
     spread = F.coalesce("threshold_spread", F.lit(thresholds.spread_multiplier))
     threshold = F.when(F.col("kind") == VOLATILITY, volatility).otherwise(spread)
@@ -111,7 +132,8 @@ def signal_alerts(bars: DataFrame, signals: DataFrame, thresholds: Thresholds =
         bars.join(signals.where("enabled"), "symbol")
         .withColumn("alert_limit", threshold * F.col("threshold_unit"))
         .where(clearly_exceeds(F.col("measure"), F.col("alert_limit"), TIE_TOLERANCE))
-        .select("signal_id", "symbol", "kind", "window_start", "measure", "alert_limit")
+        .select("signal_id", *bars.columns, "alert_limit")
+        .withColumn("flagged", F.lit(True))
     )
 
 
@@ -138,10 +160,10 @@ def stress_minutes(bars: DataFrame) -> DataFrame:
 def episodes(bars: DataFrame) -> DataFrame:
     """Unbroken runs of flagged bars per kind and symbol, with their length and peak."""
     # Within a run, the start minus one bar length per earlier flagged bar stays the same.
-    rank = F.row_number().over(Window.partitionBy("kind", "symbol").orderBy("window_start"))
+    in_order = {"keys": ["kind", "symbol"], "order": ["window_start"], "slices": utc_day("window_start")}
     return (
-        bars.where("flagged")
-        .withColumn("run", add_seconds("window_start", -rank.cast("long") * F.col("window_seconds")))
+        sum_before(materialize(bars.where("flagged")), "earlier", F.lit(1), **in_order)
+        .withColumn("run", add_seconds("window_start", -F.col("earlier") * F.col("window_seconds")))
         .groupBy("kind", "symbol", "run")
         .agg(
             F.min("window_start").alias("episode_start"),

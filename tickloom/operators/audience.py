@@ -5,7 +5,6 @@ so the lists may hold null, repeated and unknown ids, and a member may stand in
 """
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.text import initials
 from tickloom.operators.bars import SPREAD, VOLATILITY
 from tickloom.operators.skew import lookup_join
-
-SIGNALS_PER_PAGE = 1_000
+from tickloom.session import materialize, parallelism
 
 
 def memberships(groups: DataFrame, *columns: Column | str) -> DataFrame:
@@ -70,27 +68,13 @@ def group_roster(groups: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def subscription_grid(
-    groups: DataFrame, signals: DataFrame, signals_per_page: int = SIGNALS_PER_PAGE
-) -> DataFrame:
-    """Every group against every signal, marked where subscribed.
-
-    The signals are counted and packed into pages, and each group is unfolded along each page. A
-    single page is small enough to hand to every task; more pages are joined by page number.
-    """
-    page_count = ceil(signals.count() / signals_per_page)
-    paused = ~F.col("enabled").eqNullSafe(True)
-    page = F.collect_list(F.struct("signal_id", "symbol", paused.alias("paused"))).alias("page")
-    groups = groups.select("group_id", "signal_ids")
-    if page_count <= 1:
-        paged = groups.withColumn("page", signals.agg(page).scalar())
-    else:
-        pages = signals.groupBy(F.pmod(F.hash("signal_id"), F.lit(page_count)).alias("page_no")).agg(page)
-        wanted = groups.withColumn("page_no", F.explode(F.sequence(F.lit(0), F.lit(page_count - 1))))
-        paged = lookup_join(wanted, pages, ["page_no"], spread_by=["group_id"])
+def subscription_grid(groups: DataFrame, signals: DataFrame) -> DataFrame:
+    """Every group against every signal, marked where subscribed. The result is a product by definition."""
     subscribed = F.array_contains("signal_ids", F.col("signal_id")).eqNullSafe(True)
-    return paged.select("group_id", "signal_ids", F.inline("page")).select(
-        "group_id", "signal_id", "symbol", subscribed.alias("subscribed"), "paused"
+    paused = ~F.col("enabled").eqNullSafe(True)
+    spread_out = groups.select("group_id", "signal_ids").repartition(parallelism(groups.sparkSession), "group_id")
+    return spread_out.crossJoin(signals).select(
+        "group_id", "signal_id", "symbol", subscribed.alias("subscribed"), paused.alias("paused")
     )
 
 
@@ -129,22 +113,18 @@ def route_alerts(bars: DataFrame, signals: DataFrame, groups: DataFrame, members
         F.count_if(F.col("kind") == SPREAD).alias("spread_warnings"),
         F.max("window_start").alias("last_alert"),
     )
-    digest = F.struct(*digests.columns).alias("digest")
-    by_signal = digests.join(signals.where("enabled"), "symbol").select("signal_id", digest)
-    subscribed = groups.select("group_id", F.explode("signal_ids").alias("signal_id"))
-    by_group = (
-        lookup_join(subscribed, by_signal, ["signal_id"], spread_by=["group_id"])
-        .groupBy("group_id")
-        .agg(F.collect_set("digest").alias("digests"))
-    )
-    reached = (
-        lookup_join(memberships(groups), by_group, ["group_id"], spread_by=["member_id"])
-        .select("member_id", F.inline("digests"))
-        .distinct()
-    )
-    return reached.join(members, "member_id").select(
-        "member_id", "symbol", "email", "volatility_alerts", "spread_warnings", "last_alert"
-    )
+    by_signal = materialize(digests.join(signals.where("enabled").select("signal_id", "symbol"), "symbol"))
+    reached = lookup_join(readers_of(by_signal, groups, members), by_signal, ["signal_id"], spread_by=["member_id"])
+    return reached.select("member_id", "symbol", "email", *digests.columns[1:]).distinct()
+
+
+def readers_of(signals: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
+    """``signal_id``, ``member_id``, ``name`` and ``email`` of everyone whom some group subscribes to these signals."""
+    subscribed = groups.select("group_id", F.explode(F.array_distinct("signal_ids")).alias("signal_id"))
+    subscribed = lookup_join(subscribed, signals.select("signal_id").distinct(), ["signal_id"], spread_by=["group_id"])
+    reached = lookup_join(memberships(groups), subscribed, ["group_id"], spread_by=["member_id"])
+    known = members.select("member_id", "name", "email")
+    return materialize(reached.select("signal_id", "member_id").distinct().join(known, "member_id"))
 
 
 def _list_problems(groups: DataFrame, entity: str, known: DataFrame, exclusive: bool) -> DataFrame:

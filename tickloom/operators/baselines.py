@@ -15,20 +15,18 @@ from tickloom.settings import Thresholds
 TIE_TOLERANCE = 1e-6
 
 
-def with_trailing(bars: DataFrame, seconds: int, **aggregates: Column) -> DataFrame:
-    """Add aggregates over the symbol's existing bars that start up to ``seconds`` earlier.
+def with_trailing(
+    bars: DataFrame, seconds: int, key: str = "symbol", time: str = "window_start", **aggregates: Column
+) -> DataFrame:
+    """Add aggregates over the existing rows of the same ``key`` that are up to ``seconds`` earlier.
 
-    Each symbol and day is handled on its own, with a copy of the bars just before it, so a task
+    Each key and day is handled on its own, with a copy of the rows just before it, so a task
     holds about a day of bars however long the history is.
     """
     period = max(seconds, DAY_SECONDS)
-    own = floor_time("window_start", period)
-    reached = floor_time(add_seconds("window_start", seconds), period)
-    trailing = (
-        Window.partitionBy("symbol", "_period")
-        .orderBy(F.unix_seconds("window_start"))
-        .rangeBetween(-seconds, -1)
-    )
+    own = floor_time(time, period)
+    reached = floor_time(add_seconds(time, seconds), period)
+    trailing = Window.partitionBy(key, "_period").orderBy(F.unix_millis(time)).rangeBetween(-1_000 * seconds - 1, -1)
     return (
         bars.withColumn("_period", F.explode(F.array_distinct(F.array(own, reached))))
         .withColumns({name: aggregate.over(trailing) for name, aggregate in aggregates.items()})

@@ -24,17 +24,27 @@ _MAIL_LAYOUT = (
 
 
 def pick_recipients(requests: DataFrame, members: DataFrame) -> DataFrame:
-    """The distinct known members of each request that has both texts, with their list position."""
+    """The distinct known members of each request, with their list position."""
     picked = F.posexplode(F.array_distinct("member_ids")).alias("position", "member_id")
-    picks = requests.where(F.isnull(_text_fault())).select("request_id", picked)
+    picks = requests.select("request_id", picked)
     known = members.select("member_id", "name", "email")
     return lookup_join(picks, known, ["member_id"], spread_by=["request_id"])
 
 
 def unsendable_requests(requests: DataFrame, recipients: DataFrame) -> DataFrame:
-    """The requests that give no mail, with the ``reason``."""
-    unsent = requests.join(recipients.select("request_id").distinct(), "request_id", "left_anti")
-    return unsent.withColumn("reason", F.coalesce(_text_fault(), F.lit("no_known_recipient")))
+    """The requests that give no mail, with the first ``reason``: no recipients, a blank subject or message."""
+    addressed = recipients.select("request_id", F.lit(True).alias("addressed")).distinct()
+    reason = F.when(F.isnull("addressed"), "no_recipients").otherwise(_text_fault()).alias("reason")
+    return requests.join(addressed, "request_id", "left").select(*requests.columns, reason).dropna(subset="reason")
+
+
+def greeting_for(name: Column | str) -> Column:
+    return F.concat(F.lit("Hi "), escape_html(name), F.lit(","))
+
+
+def mail_body(heading: Column | str, greeting: Column, message: Column | str) -> Column:
+    """An HTML mail from three texts that are already escaped."""
+    return F.format_string(_MAIL_LAYOUT, heading, greeting, message)
 
 
 def render_mails(requests: DataFrame, recipients: DataFrame, signals: DataFrame, sender: str) -> DataFrame:
@@ -43,6 +53,7 @@ def render_mails(requests: DataFrame, recipients: DataFrame, signals: DataFrame,
     pages = F.sequence(F.lit(0), F.shiftright(F.size("member_ids"), _PAGE_BITS))
     texts = (
         lookup_join(requests, names, ["signal_id"], spread_by=["request_id"], how="left")
+        .where(F.isnull(_text_fault()))
         .fillna({"signal_name": DEFAULT_SIGNAL_NAME})
         .withColumns({"heading": escape_html("signal_name"), "message": escape_html("message")})
         .withColumn("page", F.explode(pages))
@@ -51,7 +62,7 @@ def render_mails(requests: DataFrame, recipients: DataFrame, signals: DataFrame,
     numbered = sum_before(
         recipients, "earlier_picks", F.lit(1), keys=["request_id"], order=["position"], slices=page
     ).withColumn("page", page)
-    greeting = F.concat(F.lit("Hi "), escape_html("name"), F.lit(","))
+    greeting = greeting_for("name")
     return numbered.join(texts, ["request_id", "page"]).select(
         "request_id",
         "member_id",
@@ -60,7 +71,7 @@ def render_mails(requests: DataFrame, recipients: DataFrame, signals: DataFrame,
         "subject",
         "signal_name",
         greeting.alias("greeting"),
-        F.format_string(_MAIL_LAYOUT, "heading", greeting, "message").alias("body"),
+        mail_body("heading", greeting, "message").alias("body"),
         F.lit(sender).alias("sender"),
         "requested_at",
     )

@@ -1,5 +1,7 @@
 """The live page: message rates, last prices and whether the feed is alive, second by second."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,17 @@ from tickloom.functions import text, times
 from tickloom.functions.numbers import NUMERAL
 from tickloom.operators.bars import windowed
 from tickloom.operators.ordered import max_before, min_after, time_grid
+from tickloom.operators.sets import stack
 from tickloom.settings import Streams, Topics
 from tickloom.sources.store import RECORD_KEY
 
 UNKNOWN_SYMBOL = "UNKNOWN"
 
+# One row holds all prices for this many seconds while they are folded.
+_BLOCK_SECONDS = 60
+_OPENING_STEP = -1
+_SECOND = "struct<per_symbol: map<string, bigint>, prices: map<string, double>, last_seen: timestamp>"
+
 
 def live_ticks(records: DataFrame, topics: Topics = Topics()) -> DataFrame:
     """The messages of both topics in one shape: a symbol and, if it is positive, a price.
@@ -110,7 +118,6 @@ def throughput(activity: DataFrame) -> DataFrame:
         .agg(
             F.coalesce(F.sum("messages"), F.lit(0)).alias("total_per_sec"),
             F.map_from_entries(F.sort_array(F.collect_list(active))).alias("per_symbol"),
-            F.max("last_seen").alias("last_seen"),
         )
     )
 
@@ -126,33 +133,67 @@ def intraday_rate(activity: DataFrame) -> DataFrame:
     )
 
 
-def snapshots(activity: DataFrame, stale_after: int = Streams.stale_after_seconds) -> DataFrame:
-    """What the live page shows each second: counts, all known prices and the feed's state.
+def snapshots(
+    activity: DataFrame, first: datetime, last: datetime, stale_after: int = Streams.stale_after_seconds
+) -> DataFrame:
+    """What the live page shows in each second from ``first`` to ``last``: counts, prices and the feed's state.
 
-    The feed is live if, at the end of the second, its newest message is under ``stale_after``
-    seconds old.
+    The feed is live if, at the end of the second, its newest message is under ``stale_after`` seconds old.
+    The seconds are folded in short blocks, side by side, so a micro-batch takes a single shuffle.
     """
-    second = F.col("second_start")
-    seconds = max_before(
-        throughput(activity),
-        "seen_earlier",
-        F.col("last_seen"),
-        order=[second],
-        slices=times.floor_time(second, times.HOUR_SECONDS),
-    ).withColumn("last_seen", F.coalesce("last_seen", "seen_earlier"))
-    entries = F.collect_list(F.struct("symbol", "price")).alias("entries")
-    prices = carried_prices(activity).groupBy("second_start").agg(entries)
-    is_live = times.add_seconds("last_seen", stale_after) > times.add_seconds(second, 1)
-    return seconds.join(prices, "second_start", "left").select(
-        "second_start",
-        "total_per_sec",
-        "per_symbol",
-        F.map_from_entries(F.coalesce("entries", F.array())).alias("prices"),
-        "last_seen",
+    seconds = (last - first) // timedelta(seconds=1) + 1
+    number = F.unix_seconds("second_start") - F.unix_seconds(F.lit(first))
+    rows = activity.withColumns({"block": F.floor(number / _BLOCK_SECONDS), "step": number % _BLOCK_SECONDS})
+    if seconds > _BLOCK_SECONDS:
+        rows = stack(rows, _block_openings(rows, last_block=(seconds - 1) // _BLOCK_SECONDS))
+
+    def by_symbol(value: str) -> Column:
+        entries = F.collect_list(F.when(F.col(value) > 0, F.struct("symbol", value)))
+        return F.map_from_entries(F.sort_array(entries))
+
+    news = F.struct(by_symbol("messages"), by_symbol("price"), F.max("last_seen")).cast(_SECOND).alias("news")
+    blocks = rows.repartition("block").groupBy("block", "step").agg(news).groupBy("block")
+    blocks = blocks.agg(F.map_from_entries(F.collect_list(F.struct("step", "news"))).alias("news"))
+    silence = F.expr(f"cast(struct(map(), map(), null) as {_SECOND})")
+
+    def advance(earlier: Column, step: Column) -> Column:
+        before, now = F.element_at(earlier, -1), F.coalesce(F.col("news")[step], silence)
+        prices = F.map_zip_with(before["prices"], now["prices"], lambda _, old, new: F.coalesce(new, old))
+        last_seen = F.coalesce(now["last_seen"], before["last_seen"])
+        return F.array_append(earlier, now.withField("prices", prices).withField("last_seen", last_seen))
+
+    block_start = F.col("block") * _BLOCK_SECONDS
+    steps = F.sequence(F.lit(0), F.least(F.lit(_BLOCK_SECONDS), seconds - block_start) - 1)
+    states = F.aggregate(steps, F.array(F.coalesce(F.col("news")[_OPENING_STEP], silence)), advance)
+    second = times.add_seconds(F.lit(first), block_start + F.col("pos"))
+    is_live = times.add_seconds("col.last_seen", stale_after) > times.add_seconds(second, 1)
+    return blocks.select("block", F.posexplode(F.slice(states, 2, _BLOCK_SECONDS))).select(
+        second.alias("second_start"),
+        F.expr("aggregate(map_values(col.per_symbol), 0L, (total, messages) -> total + messages) as total_per_sec"),
+        "col.*",
         F.coalesce(is_live, F.lit(False)).alias("feed_live"),
     )
 
 
+def _block_openings(rows: DataFrame, last_block: int) -> DataFrame:
+    """What each block starts from: every symbol's last price and, under the empty symbol, the newest message."""
+    block = F.col("block")
+    prices = rows.dropna(subset="price").groupBy("symbol", block).agg(F.max_by("price", "step").alias("price"))
+    heard = rows.where(F.isnotnull("last_seen") | (block == 0)).groupBy(F.lit("").alias("symbol"), block)
+    closings = stack(prices, heard.agg(F.max("last_seen").alias("last_seen")))
+    closings = min_after(closings, "next", block, keys=["symbol"], order=[block], slices=F.shiftright(block, 10))
+    followers = F.sequence(block + 1, F.coalesce("next", F.lit(last_block)))
+    openings = closings.where(block < last_block).withColumn("block", F.explode(followers))
+    return openings.drop("next").withColumn("step", F.lit(_OPENING_STEP))
+
+
+def snapshot_lists(snapshot_rows: DataFrame) -> DataFrame:
+    """The two maps of each snapshot as lists in the order of their symbols."""
+    counts = F.sort_array(F.map_entries("per_symbol")).cast("array<struct<symbol: string, messages: bigint>>")
+    prices = F.sort_array(F.map_entries("prices")).cast("array<struct<symbol: string, price: double>>")
+    return snapshot_rows.select("second_start", counts.alias("per_symbol"), prices.alias("prices"))
+
+
 def headline_figures(snapshot_rows: DataFrame) -> DataFrame:
     """Snapshots with the sizes of their two maps in place of the maps."""
     return snapshot_rows.select(
@@ -164,14 +205,14 @@ def headline_figures(snapshot_rows: DataFrame) -> DataFrame:
     )
 
 
-def carry_over(activity: DataFrame) -> DataFrame:
+def carry_over(activity: DataFrame, last: datetime) -> DataFrame:
     """The least activity from which later snapshots can go on: one row per symbol at the end."""
     latest = activity.groupBy("symbol").agg(
         F.lit(0).cast("long").alias("messages"),
         F.max("last_seen").alias("last_seen"),
         F.max_by("price", F.when(F.isnotnull("price"), F.col("second_start"))).alias("price"),
     )
-    return latest.select(_last_second(activity).alias("second_start"), "*")
+    return latest.select(F.lit(last).alias("second_start"), "*")
 
 
 def outages(ticks: DataFrame, stale_after: int = Streams.stale_after_seconds) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.text import escape_html
 from tickloom.operators.alerts import FIRING
+from tickloom.operators.dispatch import greeting_for, mail_body
 from tickloom.operators.folds import fold_in_order
+from tickloom.operators.skew import lookup_join
 from tickloom.settings import Alerting
 
 Notice = tuple[int, str]
@@ -59,18 +63,22 @@ def starts_or_stops_firing() -> Column:
     return (F.col("state") == FIRING) != (F.col("previous_state") == FIRING)
 
 
-def throttle(changes: DataFrame, alerting: Alerting = Alerting(), by: Sequence[str] = ()) -> DataFrame:
-    """The notices for a complete history of state changes: ``sent_at`` and ``kind`` per alert.
+def throttle(
+    changes: DataFrame, alerting: Alerting = Alerting(), by: Sequence[str] = (), until: datetime | None = None
+) -> DataFrame:
+    """The notices for a history of state changes: ``sent_at`` and ``kind`` per alert.
 
-    Only the moments at which an alert starts or stops firing reach the sequential part.
+    The checks run up to ``until`` or, for a complete history, until the alert is idle. Only the moments at
+    which an alert starts or stops firing reach the sequential part.
     """
+    last_check = until and int(until.timestamp())
 
     def notify(flips: Iterator[tuple]) -> Iterator[Notice]:
         notifier = Notifier(alerting)
         for tick, firing in flips:
             yield from notifier.observe(tick, firing)
         if notifier.next_check is not None:
-            yield from notifier.run_checks(until=notifier.next_check)
+            yield from notifier.run_checks(until=last_check or notifier.next_check)
 
     flips = changes.where(starts_or_stops_firing()).withColumns(
         {"second": F.unix_seconds("tick"), "firing": F.col("state") == FIRING}
@@ -100,3 +108,18 @@ def render_notices(notices: DataFrame, alerting: Alerting = Alerting()) -> DataF
     return notices.withColumns(
         {"recipient": F.lit(alerting.recipient), "subject": per_rule(alerting.subject), "body": body}
     )
+
+
+def render_personal_notices(notices: DataFrame, signals: DataFrame, readers: DataFrame, sender: str) -> DataFrame:
+    """One HTML mail for each notice of a signal and each of its ``readers``, with all user text escaped."""
+    headline = F.concat_ws(" - ", "name", "alert_name", "kind")
+    texts = lookup_join(notices, signals.select("signal_id", "symbol", "name"), ["signal_id"], spread_by=["sent_at"])
+    texts = texts.withColumn("subject", headline).drop("name")
+    message = escape_html(F.format_string("%s on %s: %s.", "alert_name", "symbol", "kind"))
+    return lookup_join(readers, texts, ["signal_id"], spread_by=["member_id"]).withColumns(
+        {
+            "recipient": F.col("email"),
+            "sender": F.lit(sender),
+            "body": mail_body(escape_html("subject"), greeting_for("name"), message),
+        }
+    )

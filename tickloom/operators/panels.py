@@ -11,11 +11,18 @@ from tickloom.functions.text import QUOTE_CURRENCY
 from tickloom.functions.times import floor_time
 from tickloom.operators.bars import TRADE_BAR_SECONDS
 from tickloom.operators.ordered import top
+from tickloom.operators.sets import stack
 
 VWAP_PLACES = 2
 STDDEV_PLACES = 4
 SPREAD_PLACES = 5
 
+_COUNTED_FLAGS = {
+    "Volatility Alerts": "volatility_alert",
+    "Volume Spikes": "volume_spike",
+    "Spread Warnings": "spread_warning",
+}
+
 
 def in_range(bars: DataFrame, as_of: datetime, seconds: int) -> DataFrame:
     """The bars of a chart: those starting from ``seconds`` before ``as_of`` up to it."""
@@ -30,9 +37,14 @@ def fresh(bars: DataFrame, as_of: datetime, seconds: int) -> DataFrame:
 
 def current_vwap(trade_bars: DataFrame, as_of: datetime, seconds: int) -> DataFrame:
     """Each symbol's newest VWAP; a symbol without a fresh one has no row."""
+    return current_vwap_bars(trade_bars, as_of, seconds).drop("window_start")
+
+
+def current_vwap_bars(trade_bars: DataFrame, as_of: datetime, seconds: int) -> DataFrame:
+    """The same with the start of the bar that it comes from."""
     priced = fresh(trade_bars, as_of, seconds).where(F.isnotnull("vwap"))
     newest = displayed(F.max_by("vwap", "window_start"), VWAP_PLACES)
-    return priced.groupBy("symbol").agg(newest.alias("current_vwap"))
+    return priced.groupBy("symbol").agg(newest.alias("current_vwap"), F.max("window_start").alias("window_start"))
 
 
 def vwap_series(trade_bars: DataFrame) -> DataFrame:
@@ -78,15 +90,10 @@ def overview(tiles: DataFrame, trade_counts: DataFrame, spreads: DataFrame) -> D
 
 def flag_counts(trade_bars: DataFrame, spread_bars: DataFrame, as_of: datetime, seconds: int) -> DataFrame:
     """The three traffic lights: how many fresh bars carry each flag."""
-    flags = {
-        "Volatility Alerts": "volatility_alert",
-        "Volume Spikes": "volume_spike",
-        "Spread Warnings": "spread_warning",
-    }
     bars = fresh(trade_bars.unionByName(spread_bars, allowMissingColumns=True), as_of, seconds)
-    counts = bars.agg(*(F.count_if(flag).alias(panel) for panel, flag in flags.items()))
+    counts = bars.agg(*(F.count_if(flag).alias(panel) for panel, flag in _COUNTED_FLAGS.items()))
     status = F.when(F.col("flagged_bars") == 0, "green").otherwise("red")
-    return counts.unpivot([], list(flags), "panel", "flagged_bars").withColumn("status", status)
+    return counts.unpivot([], list(_COUNTED_FLAGS), "panel", "flagged_bars").withColumn("status", status)
 
 
 def volatility_timeline(trade_bars: DataFrame) -> DataFrame:
@@ -130,5 +137,20 @@ def latest_trades(trades: DataFrame, count: int = 5) -> DataFrame:
     return top(shown, count, F.desc("event_time"), "symbol", "trade_id")
 
 
+def as_points(**shown: tuple[DataFrame, str]) -> DataFrame:
+    """Panels, each given with its value column, as rows of ``panel``, ``symbol``, ``window_start``, ``value``."""
+    points = (
+        rows.select(F.lit(panel).alias("panel"), "symbol", "window_start", F.col(value).cast("double").alias("value"))
+        for panel, (rows, value) in shown.items()
+    )
+    return stack(*points)
+
+
+def counts_as_points(counts: DataFrame) -> DataFrame:
+    """Published flag counts in the same shape, named by their flag and filed under the symbol ``ALL``."""
+    named = counts.replace(_COUNTED_FLAGS, subset="panel")
+    return named.selectExpr("panel", "'ALL' as symbol", "as_of as window_start", "double(flagged_bars) as value")
+
+
 def _newest(bars: DataFrame, count: int, *columns: Column | str) -> DataFrame:
     return top(bars.select("window_start", "symbol", *columns), count, F.desc("window_start"), "symbol")

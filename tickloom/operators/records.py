@@ -125,7 +125,7 @@ def quote_ticks(
         "best_bid_price": js.amount("b"),
         "best_ask_price": js.amount("a"),
     }
-    ticks = _read_topic(records, topics.quotes, **fields).select(*fields)
+    ticks = _read_topic(records, topics.quotes, **fields).select(*fields, "logged_at")
     return (ticks if clock is None else ticks.withColumn("ingestion_timestamp", clock)).dropna()
 
 

@@ -46,7 +46,7 @@ def lookup_join(
     return salted_rows.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Spark keeps one row per key and task before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")

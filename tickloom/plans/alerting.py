@@ -1,14 +1,23 @@
 """Jobs that turn flagged bars into alert states, notices and mails."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.times import EPOCH
 from tickloom.operators import alerts, audience, notices
+from tickloom.operators.bars import TRADE_BAR_SECONDS
 from tickloom.plans import shared
 from tickloom.session import materialize, run_together
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.inputs import read_tables
+from tickloom.sources.inputs import newest_row_time, read_tables
+from tickloom.sources.parquet import empty
+from tickloom.sources.schemas import EVALUATION_FAILURES
 from tickloom.sources.store import Store
 from tickloom.streaming.alerts import start_rule_states, start_symbol_notices, start_symbol_states
+from tickloom.streaming.metrics import start_metrics_service
+from tickloom.streaming.open_bars import RuleEvaluator
 from tickloom.streaming.runtime import Pace, run_stages, supervise
 
 
@@ -22,6 +31,15 @@ def alert_state_history(spark: SparkSession, data_dir: str, settings: Settings =
     return alerts.state_changes(shared.risk_bars(spark, data_dir, settings), settings.alerting)
 
 
+def alert_states_with_failures(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, failures_path: str | None = None
+) -> DataFrame:
+    """The same history, given a log of failed evaluations: a failure shows as Error and restarts the hold."""
+    reader = spark.read.schema(EVALUATION_FAILURES)
+    failures = reader.parquet(failures_path) if failures_path else empty(spark, EVALUATION_FAILURES)
+    return alerts.changes_with_failures(alert_rule_evaluations(spark, data_dir, settings), failures, settings.alerting)
+
+
 def symbol_alert_notices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The notices that each symbol would have caused, to try out timings on stored history."""
     changes = alerts.state_changes(shared.risk_bars(spark, data_dir, settings), settings.alerting, ["symbol"])
@@ -31,15 +49,60 @@ def symbol_alert_notices(spark: SparkSession, data_dir: str, settings: Settings
 def alert_mail_outbox(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """From stored trades and quotes through rules, hold and throttling to an outbox of mails."""
+    """From stored trades and quotes through rules, hold and throttling to an outbox of mails.
+
+    Notices past the end of the data assume that the feed stays silent. A rerun on more data withdraws those
+    that turn out wrong, so the outbox always equals that of a fresh run.
+    """
     store, alerting = Store.at(spark, out_dir), settings.alerting
     changes = materialize(alerts.state_changes(shared.risk_bars(spark, data_dir, settings), alerting))
     mails = notices.render_notices(notices.throttle(changes, alerting), alerting)
     history, outbox = store.table("alert_states"), store.table("alert_outbox")
-    run_together(spark, lambda: history.replace_days(changes), lambda: outbox.append_new(mails))
+    run_together(spark, lambda: history.revise(history.read(), changes), lambda: outbox.revise(outbox.read(), mails))
     return outbox.read().drop("recipient")
 
 
+def subscriber_alert_outbox(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """From each signal's own thresholds through hold, throttling and groups to one mail per member and notice.
+
+    A notice waits until the bars behind it are complete, so later data never takes a mail back.
+    """
+    signals, groups, members = read_tables(spark, data_dir, "signals", "member_groups", "members")
+    flagged = alerts.signal_alerts(shared.risk_bars(spark, data_dir, settings), signals, settings.thresholds)
+    changes = alerts.state_changes(flagged, settings.alerting, ["signal_id"])
+    newest = max(newest_row_time(spark, data_dir, name) or EPOCH for name in ("trades", "book_ticker"))
+    is_due = F.col("sent_at") <= newest - timedelta(seconds=TRADE_BAR_SECONDS)
+    due = materialize(notices.throttle(changes, settings.alerting, ["signal_id"]).where(is_due))
+    readers = audience.readers_of(due, groups, members)
+    outbox = Store.at(spark, out_dir).table("subscriber_outbox")
+    outbox.append_new(notices.render_personal_notices(due, signals, readers, settings.subscribers.sender))
+    return outbox.read().drop("sender", "subject", "body")
+
+
+def open_bar_alerting_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    pace: Pace = Pace.FINAL,
+) -> DataFrame:
+    """Run the metric streams, and evaluate the rules on their bars while those are still open.
+
+    On a live feed the rules read the stored metric tables. A backlog is replayed tick by tick instead.
+    """
+    store = Store.at(spark, out_dir)
+    evaluator = RuleEvaluator(store, settings)
+    service = start_metrics_service(shared.topic_stream(spark, data_dir, settings), store, settings, pace)
+    if pace is Pace.LIVE:
+        supervise(*service, evaluator.start_live())
+    else:
+        supervise(*service)
+        evaluator.catch_up(shared.topic_records(spark, data_dir, settings))
+    return store.table("rule_evaluations").read()
+
+
 def alert_states_stream(
     spark: SparkSession,
     data_dir: str,
@@ -49,7 +112,7 @@ def alert_states_stream(
 ) -> DataFrame:
     """Track each rule through Normal, Pending and Firing, resolving even when the feed is silent."""
     store = Store.at(spark, out_dir)
-    supervise(start_rule_states(*shared.market_streams(spark, data_dir), store, settings, pace))
+    supervise(*start_rule_states(*shared.market_streams(spark, data_dir), store, settings, pace))
     return store.streamed("rule_states")
 
 
@@ -64,7 +127,7 @@ def symbol_alert_notices_stream(
     store = Store.at(spark, out_dir)
     run_stages(
         pace,
-        lambda: [start_symbol_states(*shared.market_streams(spark, data_dir), store, settings, pace)],
+        lambda: start_symbol_states(*shared.market_streams(spark, data_dir), store, settings, pace),
         lambda: [start_symbol_notices(store, settings, pace)],
     )
     return store.streamed("symbol_notices")

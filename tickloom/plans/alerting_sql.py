@@ -1,6 +1,6 @@
 """What the alerting jobs return, as DuckDB SQL."""
 
-from tickloom.plans.shared_sql import RISK_BARS
+from tickloom.plans.shared_sql import RISK_BARS, floor_time, spread_bars, trade_bars, typed_records
 
 _EVALUATIONS = f"""{RISK_BARS},
     ticks AS (
@@ -39,3 +39,29 @@ ALERT_ROUTING = f"""
     JOIN (SELECT group_id, unnest(member_ids) AS member_id FROM member_groups) USING (group_id)
     JOIN members USING (member_id)
     WHERE enabled"""
+
+# The live rules without their notices, which a replay states better than SQL.
+OPEN_BAR_STATES = f"""
+    WITH {typed_records()},
+    ticks AS (
+        SELECT tick FROM (
+            SELECT min(logged_at) AS first, unnest(generate_series(
+                {floor_time("min(logged_at)", 30)} + INTERVAL 20 SECOND, max(logged_at), INTERVAL 30 SECOND)) AS tick
+            FROM topic_log)
+        WHERE tick >= first),
+    seen_trades AS (
+        SELECT * REPLACE (struct_pack(symbol, tick) AS symbol) FROM trade_ticks JOIN ticks ON logged_at < tick),
+    seen_quotes AS (
+        SELECT * REPLACE (struct_pack(symbol, tick) AS symbol) FROM quote_ticks JOIN ticks ON logged_at < tick),
+    {trade_bars("seen_trades")}, {spread_bars("seen_quotes")},
+    flags(alert_name, tick, window_start) AS (
+        SELECT 'Volatility Alert', symbol.tick, window_start FROM trade_bars WHERE volatility_alert AND vwap IS NOT NULL
+        UNION ALL SELECT 'Spread Warning', symbol.tick, window_start FROM spread_bars WHERE spread_warning
+        UNION ALL SELECT unnest(['Volatility Alert', 'Spread Warning']), tick, NULL FROM ticks),
+    counts AS (
+        SELECT alert_name, tick, count(*) FILTER (window_start > tick - INTERVAL 60 SECOND) AS flagged_bars
+        FROM flags GROUP BY ALL)
+    SELECT *, CASE WHEN flagged_bars = 0 THEN 'Normal'
+        WHEN count_if(flagged_bars > 0) OVER (PARTITION BY alert_name ORDER BY tick ROWS 2 PRECEDING) = 3
+        THEN 'Firing' ELSE 'Pending' END AS state
+    FROM counts"""

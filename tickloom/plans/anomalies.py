@@ -68,7 +68,7 @@ def volume_spikes_stream(
 ) -> DataFrame:
     """Detect volume spikes on the trade topic, each as its minute closes."""
     store = Store.at(spark, out_dir)
-    supervise(start_volume_spikes(shared.topic_stream(spark, data_dir, settings), store, settings, pace))
+    supervise(*start_volume_spikes(shared.topic_stream(spark, data_dir, settings), store, settings, pace))
     return store.streamed("volume_spikes")
 
 
@@ -82,7 +82,7 @@ def signal_threshold_alerts_stream(
     """Flag streamed trade and spread bars with each enabled signal's own thresholds."""
     store = Store.at(spark, out_dir)
     signals = read_table(spark, data_dir, "signals")
-    supervise(start_signal_alerts(*shared.market_streams(spark, data_dir), signals, store, settings, pace))
+    supervise(*start_signal_alerts(*shared.market_streams(spark, data_dir), signals, store, settings, pace))
     return store.streamed("signal_alerts")
 
 
@@ -95,5 +95,5 @@ def stress_minutes_stream(
 ) -> DataFrame:
     """Combine the trade and quote streams to find minutes that are both volatile and illiquid."""
     store = Store.at(spark, out_dir)
-    supervise(start_stress_minutes(*shared.market_streams(spark, data_dir), store, settings, pace))
+    supervise(*start_stress_minutes(*shared.market_streams(spark, data_dir), store, settings, pace))
     return store.streamed("stress_minutes")

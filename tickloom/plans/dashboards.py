@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import EPOCH
 from tickloom.operators import bars, baselines, panels
+from tickloom.plans.shared import topic_stream
 from tickloom.session import materialize, run_together
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.inputs import newest_row_time, read_range, read_table
+from tickloom.sources.inputs import newest_row_time, read_newest, read_range
 from tickloom.sources.store import Store
+from tickloom.streaming.metrics import start_metrics_service
+from tickloom.streaming.runtime import Pace, supervise
 
 
 def market_overview_refresh(
@@ -57,6 +60,57 @@ def risk_monitor_refresh(
     return counts.select("panel", "as_of", "flagged_bars", "status")
 
 
+def dashboards_from_metric_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    metrics_dir: str | None = None,
+) -> DataFrame:
+    """Refresh both dashboards from the stored metric tables, open bars included, and list all that they show.
+
+    With ``metrics_dir``, the output folder of a metrics service, only its two tables are read. Otherwise the
+    metric streams first catch up with the topics.
+    """
+    store, dashboard = Store.at(spark, out_dir), settings.dashboard
+    source = Store.at(spark, metrics_dir or store.root)
+    if not metrics_dir:
+        supervise(*start_metrics_service(topic_stream(spark, data_dir, settings), store, settings, Pace.CATCH_UP))
+    tables = source.table("trade_metrics"), source.table("spread_metrics")
+    as_of = dashboard.as_of or max(filter(None, (table.newest_time() for table in tables)), default=None)
+    view = _View(spark, data_dir, settings, as_of, dashboard.range_seconds)
+    since = view.end - timedelta(seconds=max(view.seconds, dashboard.tile_seconds, dashboard.flag_count_seconds))
+    trade_bars, spread_bars = view.computed_once(*(table.scan(since, view.end) for table in tables))
+    charted_trades, charted_spreads = view.in_range(trade_bars), view.in_range(spread_bars)
+
+    tiles, vwaps, trade_counts, spreads = view.publish(
+        store,
+        "market_overview",
+        current_vwap=panels.current_vwap_bars(trade_bars, view.end, dashboard.tile_seconds),
+        vwap=panels.vwap_series(charted_trades),
+        trades_per_minute=panels.trade_count_series(charted_trades),
+        spread=panels.spread_series(charted_spreads),
+    )
+    counts, timeline, anomalies, warnings = view.publish(
+        store,
+        "risk_monitor",
+        flag_counts=panels.flag_counts(trade_bars, spread_bars, view.end, dashboard.flag_count_seconds),
+        volatility_timeline=panels.volatility_timeline(charted_trades),
+        recent_anomalies=panels.recent_anomalies(charted_trades),
+        recent_spread_warnings=panels.recent_spread_warnings(charted_spreads),
+    )
+    points = panels.as_points(
+        current_vwap=(tiles, "current_vwap"),
+        vwap=(vwaps, "vwap"),
+        trade_count=(trade_counts, "trade_count"),
+        spread=(spreads, "avg_spread"),
+        volatility=(timeline, "alert_stddev"),
+        anomalies=(anomalies, "price_stddev"),
+        warnings=(warnings, "avg_spread"),
+    )
+    return points.union(panels.counts_as_points(counts))
+
+
 def current_vwap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The price tiles: each symbol's newest VWAP, unless it is two minutes old."""
     view = replace(_View.over(spark, data_dir, settings, "trades"), seconds=settings.dashboard.tile_seconds)
@@ -99,12 +153,14 @@ def recent_spread_warnings(spark: SparkSession, data_dir: str, settings: Setting
 
 def latest_trades(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The five newest stored trades, to check that raw data is landing."""
-    return panels.latest_trades(read_table(spark, data_dir, "trades"), count)
+    newest = read_newest(spark, data_dir, "trades", lambda trades: trades.limit(count).count() == count)
+    return panels.latest_trades(newest, count)
 
 
 def latest_bars(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
     """The six newest minute bars, to check that metrics can be computed."""
-    trades = panels.trades_of_latest_bars(read_table(spark, data_dir, "trades"), count)
+    newest = read_newest(spark, data_dir, "trades", lambda trades: bars.trade_bars(trades).count() >= count)
+    trades = panels.trades_of_latest_bars(newest, count)
     return panels.latest_bars(bars.trade_bars(trades, for_display=True), count)
 
 

@@ -1,6 +1,6 @@
 """What the dashboard jobs return, as DuckDB SQL."""
 
-from tickloom.plans.shared_sql import SPIKE_BARS, displayed, spread_bars, trade_bars
+from tickloom.plans.shared_sql import SPIKE_BARS, displayed, spread_bars, trade_bars, typed_records
 
 _LAST_TRADE = "(SELECT max(event_time) FROM trades)"
 _LAST_QUOTE = "(SELECT max(ingestion_timestamp) FROM book_ticker)"
@@ -47,6 +47,30 @@ RISK_MONITOR_REFRESH = f"""
     SELECT panel, {_AS_OF} AS as_of, flagged_bars, if(flagged_bars = 0, 'green', 'red') AS status
     FROM counts"""
 
+DASHBOARDS_FROM_METRIC_TABLES = f"""
+    WITH {typed_records()}, {trade_bars("trade_ticks")}, {spread_bars("quote_ticks")},
+    clock AS (
+        SELECT greatest(max(window_start), (SELECT max(window_start) FROM spread_bars)) AS as_of
+        FROM trade_bars WHERE vwap IS NOT NULL),
+    traded AS (FROM trade_bars, clock WHERE vwap IS NOT NULL AND {_in_range("as_of")}),
+    quoted AS (FROM spread_bars, clock WHERE {_in_range("as_of")}),
+    flags(panel, window_start) AS (
+        SELECT 'volatility_alert', window_start FROM traded WHERE volatility_alert
+        UNION ALL SELECT 'spread_warning', window_start FROM quoted WHERE spread_warning
+        UNION ALL SELECT unnest(['volatility_alert', 'volume_spike', 'spread_warning']), NULL)
+    SELECT 'vwap' AS panel, symbol, window_start, {displayed("vwap", 2)}::DOUBLE AS value FROM traded
+    UNION ALL SELECT 'trade_count', symbol, window_start, trade_count FROM traded
+    UNION ALL SELECT 'volatility', symbol, window_start, if(volatility_alert, price_stddev, NULL) FROM traded
+    UNION ALL SELECT 'spread', symbol, window_start, {displayed("avg_spread", 5)} FROM quoted
+    UNION ALL (SELECT DISTINCT ON (symbol) 'current_vwap', symbol, window_start, {displayed("vwap", 2)} FROM traded
+        WHERE window_start > as_of - INTERVAL 2 MINUTE ORDER BY window_start DESC)
+    UNION ALL (SELECT 'anomalies', symbol, window_start, {displayed("price_stddev", 4)} FROM traded
+        WHERE volatility_alert ORDER BY window_start DESC, symbol LIMIT 100)
+    UNION ALL (SELECT 'warnings', symbol, window_start, {displayed("avg_spread", 5)} FROM quoted
+        WHERE spread_warning ORDER BY window_start DESC, symbol LIMIT 50)
+    UNION ALL SELECT panel, 'ALL', as_of, count(*) FILTER (window_start > as_of - INTERVAL 5 MINUTE)
+        FROM flags, clock GROUP BY ALL"""
+
 CURRENT_VWAP = f"""
     WITH {trade_bars()}
     SELECT DISTINCT ON (symbol) symbol, {displayed("vwap", 2)} AS current_vwap FROM trade_bars

@@ -26,10 +26,22 @@ def dispatch_outbox(
     return outbox.read().drop("sender", "requested_at")
 
 
+def unsendable_dispatch_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set aside every request that cannot be sent, with the reason."""
+    requests, members = read_tables(spark, data_dir, "dispatch_requests", "members")
+    unsendable = dispatch.unsendable_requests(requests, dispatch.pick_recipients(requests, members))
+    quarantine = Store.at(spark, out_dir).save("unsendable_requests", unsendable)
+    return quarantine.select("request_id", "requested_at", "reason")
+
+
 def dispatch_history_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fold delivery attempts into the dispatch history: who was reached, who failed and why."""
-    history = Store.at(spark, out_dir).table("dispatch_history")
-    history.append_new(dispatch.dispatch_history(read_table(spark, data_dir, "deliveries")))
+    """Fold delivery attempts into the dispatch history: who was reached, who failed and why.
+
+    A rerun revises the entry of a dispatch that has gone on since, and withdraws it if the connection was lost.
+    """
+    history, deliveries = Store.at(spark, out_dir).table("dispatch_history"), read_table(spark, data_dir, "deliveries")
+    outdated = history.read().join(deliveries.select("dispatch_id").distinct(), "dispatch_id", "left_semi")
+    history.revise(outdated, dispatch.dispatch_history(deliveries))
     return history.read()
 
 

@@ -9,7 +9,7 @@ from tickloom.functions.times import EPOCH, floor_time, midpoint
 from tickloom.operators import frames, records
 from tickloom.operators.bars import TRADE_BAR_SECONDS
 from tickloom.operators.sets import stack
-from tickloom.plans.shared import destination, topic_stream
+from tickloom.plans.shared import destination, kafka, topic_stream
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.inputs import read_table, stream_table
 from tickloom.sources.parquet import time_extent
@@ -58,17 +58,33 @@ def topic_tail_stream(
     pace: Pace = Pace.FINAL,
     started_at: datetime | None = None,
 ) -> DataFrame:
-    """Follow both topics from their head at ``started_at``, by default the middle of the log."""
+    """Follow both topics from their head at ``started_at``: by default now on a broker, or mid-way in a log."""
     store = Store.at(spark, out_dir)
-    log = read_table(spark, data_dir, "topic_log", *RECORD_KEY, "logged_at")
-    if started_at is None:
-        extent = time_extent(log, "logged_at")
-        started_at = midpoint(extent.first, extent.last) if extent else EPOCH
-    heads = ingest.partition_heads(log, started_at)
-    supervise(ingest.start_tail(stream_table(spark, data_dir, "topic_log"), heads, store, settings, pace))
+    if settings.kafka.servers:
+        since = started_at and {
+            "startingTimestamp": str(round(started_at.timestamp() * 1_000)),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+        followed = kafka(settings, **since or {}).subscribe(spark, settings.topics.market)
+    else:
+        log = read_table(spark, data_dir, "topic_log", *RECORD_KEY, "logged_at")
+        if started_at is None:
+            extent = time_extent(log, "logged_at")
+            started_at = midpoint(extent.first, extent.last) if extent else EPOCH
+        # The heads of the first start are saved, so a restart does not skip what came in between.
+        heads = store.save_once("tail_heads", ingest.partition_heads(log, started_at))
+        followed = ingest.above_heads(stream_table(spark, data_dir, "topic_log"), heads)
+    supervise(ingest.start_tail(followed, store, settings, pace))
     return store.table("tailed_records").read()
 
 
+def unusable_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine every captured frame that the collector cannot publish, with the reason."""
+    quarantine = Store.at(spark, out_dir).table("unusable_frames")
+    quarantine.append_new(frames.unusable_frames(read_table(spark, data_dir, "feed_frames")))
+    return quarantine.read()
+
+
 def rejected_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -109,7 +125,7 @@ def feed_to_metrics_end_to_end(
 
     def consume() -> list:
         published = broker.subscribe(spark, settings.topics.market)
-        # A symbol stays in one partition here, so offsets alone say which record came first.
+        # Offsets are frame numbers here, so they alone say which record came first.
         landing = ingest.Landing(store, settings, arrival=["log_offset"])
         worker = ingest.start_landing(published, store, settings, pace, landing)
         return [worker, *start_metrics_service(published, store, settings, pace)]

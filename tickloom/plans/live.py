@@ -7,6 +7,7 @@ from tickloom.plans.shared import topic_stream
 from tickloom.session import materialize
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.inputs import read_table
+from tickloom.sources.parquet import time_extent
 from tickloom.sources.store import Store
 from tickloom.streaming.live import start_live_snapshots, start_message_rate
 from tickloom.streaming.runtime import Pace, supervise
@@ -21,17 +22,31 @@ def live_metrics_stream(
 ) -> DataFrame:
     """Stream both topics into one snapshot per second, and return each snapshot's headline figures."""
     store = Store.at(spark, out_dir)
-    supervise(start_live_snapshots(topic_stream(spark, data_dir, settings), store, settings, pace))
+    supervise(*start_live_snapshots(topic_stream(spark, data_dir, settings), store, settings, pace))
     return live.headline_figures(store.table("live_snapshots").read())
 
 
+def live_snapshot_maps(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    pace: Pace = Pace.FINAL,
+) -> DataFrame:
+    """Stream the same snapshots, and return each second's message counts and last prices by symbol."""
+    store = Store.at(spark, out_dir)
+    supervise(*start_live_snapshots(topic_stream(spark, data_dir, settings), store, settings, pace))
+    return live.snapshot_lists(store.table("live_snapshots").read())
+
+
 def live_snapshots_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the per-second snapshots from the whole log, replacing those days' earlier ones."""
     table = Store.at(spark, out_dir).table("live_snapshots")
     activity = _activity(spark, data_dir, settings)
-    table.replace_days(live.snapshots(activity, settings.streams.stale_after_seconds))
+    if extent := time_extent(activity, "second_start"):
+        table.replace_days(live.snapshots(activity, extent.first, extent.last, settings.streams.stale_after_seconds))
     return live.headline_figures(table.read())
 
 
@@ -44,7 +59,7 @@ def message_rate_stream(
 ) -> DataFrame:
     """Count messages per symbol and second over both topics as they arrive."""
     store = Store.at(spark, out_dir)
-    supervise(start_message_rate(topic_stream(spark, data_dir, settings), store, settings, pace))
+    supervise(*start_message_rate(topic_stream(spark, data_dir, settings), store, settings, pace))
     return store.streamed("message_rates")
 
 

@@ -60,6 +60,17 @@ PRICE_SNAPSHOTS = f"""
     SELECT second_start, grid.symbol, price, since < second_start AS carried
     FROM grid ASOF JOIN changes ON grid.symbol = changes.symbol AND second_start >= since"""
 
+LIVE_SNAPSHOT_MAPS = f"""
+    WITH {_TICKS},
+    counts AS (
+        SELECT second_start, list(struct_pack(symbol, messages) ORDER BY symbol) AS per_symbol
+        FROM ({MESSAGE_RATE_STREAM}) GROUP BY ALL),
+    known AS (
+        SELECT second_start, list(struct_pack(symbol, price) ORDER BY symbol) AS prices
+        FROM ({PRICE_SNAPSHOTS}) GROUP BY ALL)
+    SELECT second_start, coalesce(per_symbol, []) AS per_symbol, coalesce(prices, []) AS prices
+    FROM seconds LEFT JOIN counts USING (second_start) LEFT JOIN known USING (second_start)"""
+
 INTRADAY_RATE = f"""
     WITH {_TICKS}
     SELECT {utc_day("second_start")} AS day, (epoch(second_start) % 86400)::INT AS second_of_day,

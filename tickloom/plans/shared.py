@@ -1,5 +1,7 @@
 """Inputs that several jobs start from."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import bars
@@ -29,14 +31,26 @@ def market_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def topic_stream(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Topic records from the configured broker, or else from the log in the data folder."""
     if settings.kafka.servers:
-        return _kafka(settings).subscribe(spark, settings.topics.market)
+        return kafka(settings).subscribe(spark, settings.topics.market)
     return stream_table(spark, data_dir, "topic_log")
 
 
+def topic_records(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """All that ``topic_stream``'s source holds by now."""
+    if settings.kafka.servers:
+        return kafka(settings).read(spark, settings.topics.market)
+    return read_table(spark, data_dir, "topic_log")
+
+
 def destination(store: Store, settings: Settings) -> Broker:
-    """Where the collector publishes: the configured broker, or else a folder in the store."""
-    return _kafka(settings) if settings.kafka.servers else FolderTopics(store.path("topics"))
+    """Where the collector publishes: the configured broker, or else a folder in the store.
+
+    Either way its consumers get every published record, whenever they start, and in frame order.
+    """
+    if settings.kafka.servers:
+        return replace(kafka(settings, startingOffsets="earliest"), in_frame_order=True)
+    return FolderTopics(store.path("topics"))
 
 
-def _kafka(settings: Settings) -> KafkaTopics:
-    return KafkaTopics(settings.kafka.servers, settings.kafka.options)
+def kafka(settings: Settings, **defaults: str) -> KafkaTopics:
+    return KafkaTopics(settings.kafka.servers, {**defaults, **settings.kafka.options})

@@ -19,6 +19,8 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Spark's default INT96 timestamps have no statistics to skip row groups by.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # Recording a Python call site for every column slows down each micro-batch that builds a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -94,6 +94,8 @@ class Alerting:
         ),
     )
     tick_seconds: int = 30
+    # Rules on open bars tick this long after the whole multiples of tick_seconds.
+    tick_offset_seconds: int = 20
     lookback_seconds: int = 60
     hold_seconds: int = 60
     wait_seconds: int = 30

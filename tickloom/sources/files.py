@@ -1,4 +1,6 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Listings and marker files, on any file system that Spark can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -8,11 +10,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_local(spark: SparkSession, path: str) -> bool:
-    file_system, _ = _resolve(spark, path)
-    return file_system.getUri().getScheme() == "file"
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, so that code outside the JVM finds the same place."""
     file_system, location = _resolve(spark, path)
@@ -25,10 +22,24 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
-def child_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
-    """The names directly inside a folder that match a glob pattern; none if the folder is missing."""
-    file_system, matching = _resolve(spark, f"{path}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(matching)]
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, relative to it; none if the folder is missing."""
+    file_system, location = _resolve(spark, folder)
+    statuses = file_system.globStatus(_resolve(spark, f"{folder}/{pattern}")[1])
+    prefix = f"{file_system.makeQualified(location)}/"
+    return [status.getPath().toString().removeprefix(prefix) for status in statuses or ()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

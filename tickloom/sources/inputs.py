@@ -4,26 +4,23 @@ A store that the landing jobs fill is a data folder too. Its trades and quotes l
 per day, and time ranges then open only the days that they need.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources import files
-from tickloom.sources.parquet import DAY, DayTable, newest_time
+from tickloom.sources.parquet import DAY, SLOT, DayTable, newest_time
 from tickloom.sources.schemas import INPUT_TABLES
 from tickloom.sources.store import LAYOUTS
 
-# Tables of JSON or CSV text, which costs far more to parse than to read, and a column to deal them by.
-_TEXT_TABLES = {"feed_frames": "frame_seq", "topic_log": "log_offset", "member_uploads": "upload_id"}
-_SMALL_FILE_BYTES = range(256 * 2**10, 32 * 2**20)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The table with its declared schema, or only the given columns of it."""
     path = table_path(spark, data_dir, name)
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path).drop(DAY)
-    return rows.select(*columns) if columns else _share_out(rows, path, name)
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path).drop(DAY, SLOT)
+    return rows.select(*columns) if columns else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -38,6 +35,17 @@ def read_range(spark: SparkSession, data_dir: str, name: str, start: datetime, e
     return read_table(spark, data_dir, name).where(F.col(table.layout.time).between(start, end))
 
 
+def read_newest(spark: SparkSession, data_dir: str, name: str, suffice: Callable[[DataFrame], bool]) -> DataFrame:
+    """The trades or quotes of the last 1, 2, 4 or more days, as soon as they ``suffice``; or else all of them."""
+    table = _as_day_table(spark, data_dir, name)
+    days, count = table.days(), 1
+    while count < len(days):
+        if suffice(rows := table.read(days[-count:])):
+            return rows
+        count *= 2
+    return read_table(spark, data_dir, name)
+
+
 def newest_row_time(spark: SparkSession, data_dir: str, name: str) -> datetime | None:
     """The time of the newest trade or quote."""
     table = _as_day_table(spark, data_dir, name)
@@ -46,8 +54,7 @@ def newest_row_time(spark: SparkSession, data_dir: str, name: str) -> datetime |
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream: its present files first, then each file that is added."""
-    path = table_path(spark, data_dir, name)
-    return _share_out(stream_parquet(spark, path, INPUT_TABLES[name]).drop(DAY), path, name)
+    return stream_parquet(spark, table_path(spark, data_dir, name), INPUT_TABLES[name]).drop(DAY, SLOT)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -65,11 +72,3 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def _as_day_table(spark: SparkSession, data_dir: str, name: str) -> DayTable:
     return DayTable(spark, table_path(spark, data_dir, name), LAYOUTS[name])
-
-
-def _share_out(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Spread the text of one small file, which would be a single task, over all cores."""
-    spark = rows.sparkSession
-    if name in _TEXT_TABLES and (files.file_size(spark, path) or 0) in _SMALL_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, _TEXT_TABLES[name])
-    return rows

@@ -1,13 +1,17 @@
 """Members, signals and groups as JSON collections, the exchange format of subscriber tools."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import asdict
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from tickloom.functions.text import strip
+from tickloom.operators.skew import lookup_join
+from tickloom.session import materialize
 from tickloom.settings import StarterSignal, Thresholds
 from tickloom.sources import files, schemas
 from tickloom.sources.parquet import empty
@@ -20,29 +24,41 @@ def save_collection(rows: DataFrame, path: str) -> None:
 
 
 def load_collection(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Load array files or files with one record per line; a missing collection is empty.
+    """Load any mix of array files and files with one record per line; a missing collection is empty.
 
     In an array file, a record's id may simply be called ``id``, and its position stands in for a
     missing ``seq``. A malformed record fails the load instead of turning into a row of nulls.
     """
+    records = empty(spark, schema)
     if not files.exists(spark, path):
-        return empty(spark, schema)
-    openings = spark.read.text(path).select(strip("value").substr(1, 1).alias("opening"))
-    first = openings.where(F.col("opening") != "").first()
-    if first is None or first.opening != "[":
-        return spark.read.json(path, schema, mode="FAILFAST")
+        return records
+    # Records are objects, so only an array file has a line that starts with a bracket.
+    lines = spark.read.text(path).groupBy("_metadata.file_path")
+    formats = lines.agg(F.bool_or(strip("value").startswith("["))).collect()
+    if line_files := [_as_pattern(file) for file, is_array in formats if not is_array]:
+        records = records.union(spark.read.json(line_files, schema, mode="FAILFAST"))
+    if array_files := [_as_pattern(file) for file, is_array in formats if is_array]:
+        records = records.union(_read_arrays(spark, array_files, schema))
+    return records
 
+
+def _read_arrays(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     id_column, *others = StructType.fromDDL(schema).fieldNames()
-    records = F.from_json("value", ArrayType(StructType.fromDDL(f"{schema}, id string")), {"mode": "FAILFAST"})
+    records = spark.read.json(paths, f"{schema}, id string", mode="FAILFAST", multiLine=True)
+    records = materialize(records.select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("row")))
+    firsts = records.groupBy("file_path").agg(F.min("row").alias("first_row"))
+    position = F.col("row") - F.col("first_row") + 1
     return (
-        spark.read.text(path, wholetext=True)
-        .select(F.posexplode(records).alias("position", "record"))
-        .select("position", "record.*")
-        .withColumns({id_column: F.coalesce(id_column, "id"), "seq": F.coalesce("seq", F.col("position") + 1)})
+        lookup_join(records, firsts, ["file_path"], spread_by=["row"])
+        .withColumns({id_column: F.coalesce(id_column, "id"), "seq": F.coalesce("seq", position)})
         .select(id_column, *others)
     )
 
 
+def _as_pattern(file_uri: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file_uri))
+
+
 def load_signals(
     spark: SparkSession, path: str, starters: Sequence[StarterSignal], thresholds: Thresholds
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Parquet sinks: time series in one folder per UTC day, per-batch logs and whole snapshots.
 
-Every write can be repeated without changing the outcome. Spark publishes files only when a job
-commits, so lost executors leave nothing half-written. A table has one writer at a time.
+Spark publishes files only when a job commits, so lost executors leave nothing half-written. Appends can be
+repeated after any crash. Replacing a day or a snapshot swaps its folder; if the application dies during the
+swap, the write has to be run again from its source. A table has one writer at a time.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -9,36 +10,41 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from enum import Enum, auto
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import from_micros, utc_day
-from tickloom.session import materialize
+from tickloom.functions.times import from_micros, second_of_day, utc_day
 from tickloom.sources import files
 
 DAY = "day"
+SLOT = "slot"
+
+# A write of known size gets one task for this many rows, so a micro-batch makes one file per slot.
+_ROWS_PER_TASK = 1_000_000
 
 
 class Clustering(Enum):
-    """How rows are brought together before they are written."""
+    """How the rows of a bulk write are brought together."""
 
     # Written from wherever they are.
     NONE = auto()
-    # One file per day, unless adaptive execution finds it too large.
-    BY_DAY = auto()
+    # One file per slot, unless adaptive execution finds it too large.
+    BY_SLOT = auto()
     # Equal ranges of the sort order, so a busy symbol is split by time over many files.
     BY_RANGE = auto()
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a time series is stored.
+    """How a time series is stored. A key always comes with the same time.
 
-    Each file is ordered by ``sort_by`` and then by time, so row-group statistics work like an index.
-    If a key always comes with the same time, only that stretch is searched for known keys.
+    A day is divided into slots, named by their first minute, so that a micro-batch meets only the files of
+    the last few minutes. Each file is ordered by ``sort_by`` and then by time, so row-group statistics work
+    like an index.
     """
 
     schema: str
@@ -46,27 +52,35 @@ class Layout:
     key: tuple[str, ...]
     clustering: Clustering = Clustering.NONE
     sort_by: tuple[str, ...] = ()
-    key_fixes_time: bool = True
+    slot_minutes: int = 24 * 60
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
+    @property
+    def slot(self) -> Column:
+        return F.floor(second_of_day(self.time) / (60 * self.slot_minutes)) * self.slot_minutes
+
 
 class Extent(NamedTuple):
     first: datetime
     last: datetime
-    days: list[str]
+    rows: int
+    slots: list[str]
 
 
-def time_extent(rows: DataFrame, time: str) -> Extent | None:
-    """The first and last time of ``rows`` and the UTC days they touch; None without rows."""
-    first, last, days = rows.agg(
-        F.unix_micros(F.min(time)),
-        F.unix_micros(F.max(time)),
-        F.collect_set(utc_day(time)).cast("array<string>"),
+def time_extent(rows: DataFrame, time: str, slot: Column | None = None) -> Extent | None:
+    """The first and last time of ``rows``, their number and the distinct values of ``slot``; None without rows."""
+    first, last, count, slots = rows.agg(
+        F.unix_micros(F.min(time)), F.unix_micros(F.max(time)), F.count(time), F.collect_set(F.lit(slot))
     ).first()
-    return Extent(from_micros(first), from_micros(last), days) if days else None
+    return Extent(from_micros(first), from_micros(last), count, slots) if count else None
+
+
+def day_of(folder: str) -> str:
+    """The ISO date in a folder name such as ``day=2024-03-06/slot=1410``."""
+    return folder.split("/")[0].removeprefix(f"{DAY}=")
 
 
 def newest_time(rows: DataFrame, time: str) -> datetime | None:
@@ -86,20 +100,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def use_prunable_timestamps(spark: SparkSession) -> None:
-    """Replace Spark's default INT96 timestamps, which have no statistics to skip row groups by."""
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-
-
-def writer(rows: DataFrame) -> DataFrameWriter:
-    use_prunable_timestamps(rows.sparkSession)
-    return rows.write.format("parquet")
-
-
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of a dataset, and return it as read back."""
     files.require_replaceable(rows.sparkSession, path)
-    writer(rows).mode("overwrite").save(path)
+    rows.write.parquet(path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -110,8 +114,8 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class DayTable:
-    """A keyed time series with one folder per UTC day."""
+class Series:
+    """A keyed time series in folders ``day=D/slot=S``."""
 
     spark: SparkSession
     path: str
@@ -119,88 +123,97 @@ class DayTable:
 
     def days(self) -> list[str]:
         """The stored days, as ISO dates."""
-        return sorted(name.partition("=")[2] for name in files.child_names(self.spark, self.path, f"{DAY}=*"))
+        return sorted(map(day_of, files.matching(self.spark, self.path, f"{DAY}=*")))
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The rows of these stored days, by default of all."""
-        folders = [self._folder(day) for day in (self.days() if days is None else days)]
-        if not folders:
-            return empty(self.spark, self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*folders)
+        return self._read_slots(self._slots(["*"] if days is None else days))
 
     def newest_time(self) -> datetime | None:
-        """The time of the newest row, found in the last day that has any."""
-        times = (newest_time(self.read([day]), self.layout.time) for day in reversed(self.days()))
-        return next(filter(None, times), None)
-
-    def scan(
-        self, start: datetime, end: datetime, symbols: Sequence[str] | None = None
-    ) -> DataFrame:
-        """Rows from ``start`` to ``end``, both included. Other days are not even listed."""
-        first, last = (moment.astimezone(UTC).date().isoformat() for moment in (start, end))
-        rows = self.read(day for day in self.days() if first <= day <= last)
+        """The time of the newest row, found in the last slot that has any."""
+        slots = (slot for day in reversed(self.days()) for slot in reversed(self._slots([day])))
+        return next(filter(None, (newest_time(self._read_slots([slot]), self.layout.time) for slot in slots)), None)
+
+    def scan(self, start: datetime, end: datetime, symbols: Sequence[str] | None = None) -> DataFrame:
+        """Rows from ``start`` to ``end``, both included. Other days are not listed, other slots not opened."""
+        first, last = (self._place_of(moment.astimezone(UTC)) for moment in (start, end))
+        slots = self._slots(day for day in self.days() if first[0] <= day <= last[0])
+        rows = self._read_slots(slot for slot in slots if first <= _place(slot) <= last)
         rows = rows.where(F.col(self.layout.time).between(start, end))
         return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the days they fall on; other days stay as they are."""
-        day_writer = self._day_writer(rows).option("partitionOverwriteMode", "dynamic")
-        day_writer.mode("overwrite").save(self.path)
+    def _slots(self, days: Iterable[str]) -> list[str]:
+        return sorted(files.matching(self.spark, self.path, f"{DAY}={{{','.join(days)}}}/{SLOT}=*"), key=_place)
 
-    def compact(self, days: Iterable[str]) -> None:
-        """Rewrite finished days, to merge the many small files that a stream has appended."""
-        self.replace_days(self.read(days))
+    def _read_slots(self, slots: Iterable[str]) -> DataFrame:
+        return self._open(slots)
+
+    def _open(self, folders: Iterable[str], extra_columns: str = "") -> DataFrame:
+        schema = self.layout.schema + extra_columns
+        if paths := [f"{self.path}/{folder}" for folder in folders]:
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).drop(DAY, SLOT)
+        return empty(self.spark, schema)
+
+    def _place_of(self, moment: datetime) -> tuple[str, int]:
+        minute = 60 * moment.hour + moment.minute
+        return moment.date().isoformat(), minute - minute % self.layout.slot_minutes
+
+    def _extent(self, rows: DataFrame) -> Extent | None:
+        day = utc_day(self.layout.time).cast("string")
+        return time_extent(rows, self.layout.time, F.format_string(f"{DAY}=%s/{SLOT}=%d", day, self.layout.slot))
+
+    def _arranged(self, rows: DataFrame, count: int | None) -> DataFrame:
+        """``rows`` with their day and slot, partitioned and sorted for writing."""
+        layout = self.layout
+        rows = rows.withColumns({DAY: utc_day(layout.time), SLOT: layout.slot})
+        order = (DAY, SLOT, *layout.sort_by, layout.time)
+        if count is not None:
+            rows = rows.repartitionByRange(ceil(count / _ROWS_PER_TASK), *order)
+        elif layout.clustering is Clustering.BY_SLOT:
+            rows = rows.hint("rebalance", DAY, SLOT)
+        elif layout.clustering is Clustering.BY_RANGE:
+            rows = rows.repartitionByRange(*order)
+        return rows.sortWithinPartitions(*order)
+
+
+def _place(folder: str) -> tuple[str, int]:
+    return day_of(folder), int(folder.rpartition("=")[2])
+
+
+@dataclass(frozen=True)
+class DayTable(Series):
+    """A series of plain Parquet files in which a row, once written, stays as it is."""
+
+    def append(self, rows: DataFrame, count: int | None = None) -> None:
+        """Add rows that are known to be new; ``count``, if given, is at least their number."""
+        self._arranged(rows.select(*self.layout.columns), count).write.parquet(self.path, "append", [DAY, SLOT])
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add those of ``rows``, one per key, whose key is not stored: the first write wins."""
+        """Add those of ``rows``, one per key, whose key is not stored: the first write wins.
+
+        Only the slots that the rows fall in are searched, so the cost does not grow with the table.
+        """
         if not self.days():
-            self._day_writer(rows).mode("append").save(self.path)
+            self.append(rows)
             return
         with cached(rows):
-            if extent := time_extent(rows, self.layout.time):
-                stored = self._within(extent) if self.layout.key_fixes_time else self.read()
-                new = rows.join(stored, list(self.layout.key), "left_anti")
-                self._day_writer(new).mode("append").save(self.path)
+            if extent := self._extent(rows):
+                stored = self._read_slots(set(self._slots(set(map(day_of, extent.slots)))).intersection(extent.slots))
+                stored = stored.where(F.col(self.layout.time).between(extent.first, extent.last))
+                self.append(rows.join(stored, list(self.layout.key), "left_anti"), extent.rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows``, one per key, in place of any stored row with the same key.
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the days they fall on; other days stay as they are."""
+        extent = self.days() and self._extent(rows)
+        writer = self._arranged(rows.select(*self.layout.columns), None).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", [DAY, SLOT])
+        if extent:
+            for slot in set(self._slots(set(map(day_of, extent.slots)))).difference(extent.slots):
+                write_snapshot(empty(self.spark, self.layout.schema), f"{self.path}/{slot}")
 
-        The whole row is replaced, so a new null or false wins. Only touched days are rewritten.
-        """
-        if not (stored_days := set(self.days())):
-            self.replace_days(rows)
-            return
-        with cached(rows):
-            if extent := time_extent(rows, self.layout.time):
-                stored = self.read(stored_days.intersection(extent.days))
-                kept = stored.join(rows, list(self.layout.key), "left_anti")
-                self.replace_days(kept.unionByName(rows.select(*stored.columns)))
-
-    def retract(self, rows: DataFrame) -> None:
-        """Rewrite the days that hold any key of ``rows`` without those keys."""
-        key, time = list(self.layout.key), self.layout.time
-        extent = self.days() and time_extent(rows, time)
-        if found := extent and time_extent(self._within(extent).join(rows, key, "left_semi"), time):
-            for day in found.days:
-                kept = materialize(self.read([day]).join(rows, key, "left_anti"))
-                write_snapshot(kept, self._folder(day))
-
-    def _folder(self, day: str) -> str:
-        return f"{self.path}/{DAY}={day}"
-
-    def _within(self, extent: Extent) -> DataFrame:
-        stored = self.read(set(self.days()).intersection(extent.days))
-        return stored.where(F.col(self.layout.time).between(extent.first, extent.last))
-
-    def _day_writer(self, rows: DataFrame) -> DataFrameWriter:
-        layout = self.layout
-        rows = rows.select(*layout.columns, utc_day(layout.time).alias(DAY))
-        order = (DAY, *layout.sort_by, layout.time)
-        if layout.clustering is Clustering.BY_DAY:
-            rows = rows.hint("rebalance", DAY)
-        elif layout.clustering is Clustering.BY_RANGE:
-            rows = rows.repartitionByRange(*order)
-        return writer(rows.sortWithinPartitions(*order)).partitionBy(DAY)
+    def compact(self, days: Iterable[str]) -> None:
+        """Rewrite finished days, to merge the many small files that a stream has appended."""
+        self.replace_days(self.read(days))
 
 
 @dataclass(frozen=True)

@@ -45,6 +45,8 @@ DELIVERIES = """
     dispatch_id bigint, attempt_no bigint, attempted_at timestamp, signal_name string,
     subject string, message string, email string, error_text string"""
 
+EVALUATION_FAILURES = "alert_name string, tick timestamp, error_text string"
+
 INPUT_TABLES = {
     "feed_frames": FEED_FRAMES,
     "topic_log": TOPIC_LOG,
@@ -79,6 +81,8 @@ TAILED_RECORDS = """
     topic string, partition_no bigint, log_offset bigint, logged_at timestamp, msg_key string,
     payload_text string"""
 
+UNUSABLE_FRAMES = f"{FEED_FRAMES}, reason string"
+
 LANDING_OFFERS = "table_name string, day date, symbol string, offered bigint"
 
 CONSUMER_LAG = """
@@ -92,10 +96,16 @@ LIVE_SNAPSHOTS = """
 
 ALERT_STATES = "alert_name string, tick timestamp, previous_state string, state string"
 
+RULE_EVALUATIONS = "alert_name string, tick timestamp, flagged_bars bigint, state string, notice string"
+
 ALERT_OUTBOX = """
     alert_name string, sent_at timestamp, kind string, recipient string, subject string,
     body string"""
 
+SUBSCRIBER_OUTBOX = """
+    signal_id string, alert_name string, sent_at timestamp, member_id string, symbol string,
+    kind string, recipient string, sender string, subject string, body string"""
+
 DISPATCH_OUTBOX = """
     request_id bigint, member_id string, pick_no int, recipient string, subject string,
     signal_name string, greeting string, body string, sender string, requested_at timestamp"""

@@ -7,16 +7,21 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.session import new_run_folder
 from tickloom.sources import files, schemas
-from tickloom.sources.parquet import DAY, BatchLog, Clustering, DayTable, Layout, write_snapshot, writer
+from tickloom.sources.parquet import DAY, BatchLog, Clustering, DayTable, Layout, write_snapshot
+from tickloom.sources.revisions import RevisedTable
 
 RECORD_KEY = ("topic", "partition_no", "log_offset")
 
+# Tables that grow every second or two get a new folder after some hundreds of files.
+_LANDING_SLOT_MINUTES = 10
+
 TRADES = Layout(
     schemas.TRADES,
     time="event_time",
     key=("event_time", "symbol", "trade_id"),
     clustering=Clustering.BY_RANGE,
     sort_by=("symbol",),
+    slot_minutes=_LANDING_SLOT_MINUTES,
 )
 BOOK_TICKER = Layout(
     schemas.BOOK_TICKER,
@@ -24,39 +29,51 @@ BOOK_TICKER = Layout(
     key=("ingestion_timestamp", "symbol", "update_id"),
     clustering=Clustering.BY_RANGE,
     sort_by=("symbol",),
+    slot_minutes=_LANDING_SLOT_MINUTES,
 )
 TRADE_METRICS = Layout(
     schemas.TRADE_METRICS,
     time="window_start",
     key=("window_start", "symbol", "window_seconds"),
-    clustering=Clustering.BY_DAY,
+    clustering=Clustering.BY_SLOT,
     sort_by=("symbol",),
+    slot_minutes=60,
 )
 SPREAD_METRICS = Layout(
     schemas.SPREAD_METRICS,
     time="window_start",
     key=("window_start", "symbol"),
-    clustering=Clustering.BY_DAY,
+    clustering=Clustering.BY_SLOT,
     sort_by=("symbol",),
+    slot_minutes=60,
 )
 
+_LANDED = {"clustering": Clustering.BY_SLOT, "slot_minutes": _LANDING_SLOT_MINUTES}
+
 LAYOUTS = {
     "trades": TRADES,
     "book_ticker": BOOK_TICKER,
     "trade_metrics": TRADE_METRICS,
     "spread_metrics": SPREAD_METRICS,
-    "bars_without_vwap": TRADE_METRICS,
-    "rejected_records": Layout(schemas.REJECTED_RECORDS, "logged_at", RECORD_KEY),
-    "tailed_records": Layout(schemas.TAILED_RECORDS, "logged_at", RECORD_KEY),
-    "live_snapshots": Layout(schemas.LIVE_SNAPSHOTS, "second_start", ("second_start",)),
+    "rejected_records": Layout(schemas.REJECTED_RECORDS, "logged_at", RECORD_KEY, **_LANDED),
+    "tailed_records": Layout(schemas.TAILED_RECORDS, "logged_at", RECORD_KEY, **_LANDED),
+    "unusable_frames": Layout(schemas.UNUSABLE_FRAMES, "received_at", ("frame_seq",), Clustering.BY_SLOT),
+    "live_snapshots": Layout(schemas.LIVE_SNAPSHOTS, "second_start", ("second_start",), slot_minutes=60),
+    "rule_evaluations": Layout(schemas.RULE_EVALUATIONS, "tick", ("alert_name", "tick"), slot_minutes=60),
+    "firing_changes": Layout(schemas.ALERT_STATES, "tick", ("alert_name", "tick")),
+    "live_alert_outbox": Layout(schemas.ALERT_OUTBOX, "sent_at", ("alert_name", "sent_at")),
     "alert_states": Layout(schemas.ALERT_STATES, "tick", ("alert_name", "tick")),
     "alert_outbox": Layout(schemas.ALERT_OUTBOX, "sent_at", ("alert_name", "sent_at")),
-    "dispatch_outbox": Layout(schemas.DISPATCH_OUTBOX, "requested_at", ("request_id", "member_id")),
-    "dispatch_history": Layout(
-        schemas.DISPATCH_HISTORY, "logged_at", ("dispatch_id",), Clustering.BY_DAY, key_fixes_time=False
+    "subscriber_outbox": Layout(
+        schemas.SUBSCRIBER_OUTBOX, "sent_at", ("signal_id", "alert_name", "sent_at", "member_id")
     ),
+    "dispatch_outbox": Layout(schemas.DISPATCH_OUTBOX, "requested_at", ("request_id", "member_id")),
+    "dispatch_history": Layout(schemas.DISPATCH_HISTORY, "logged_at", ("dispatch_id", "logged_at"), Clustering.BY_SLOT),
 }
 
+# The tables whose rows can change after they were written.
+_REVISED = ("trade_metrics", "spread_metrics", "alert_states", "alert_outbox", "dispatch_history")
+
 BATCH_LOGS = {"landing_offers": schemas.LANDING_OFFERS, "consumer_lag": schemas.CONSUMER_LAG}
 
 
@@ -78,8 +95,8 @@ class Store:
     def progress_path(self, job: str) -> str:
         return self.path(f"progress/{job}")
 
-    def table(self, name: str) -> DayTable:
-        return DayTable(self.spark, self.path(name), LAYOUTS[name])
+    def table(self, name: str) -> DayTable | RevisedTable:
+        return (RevisedTable if name in _REVISED else DayTable)(self.spark, self.path(name), LAYOUTS[name])
 
     def batch_log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, self.path(name), BATCH_LOGS[name])
@@ -90,7 +107,7 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a dataset, and return all of it as read back."""
-        writer(rows).mode("append").save(self.path(name))
+        rows.write.parquet(self.path(name), "append")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def has(self, name: str) -> bool:

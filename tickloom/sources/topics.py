@@ -11,6 +11,8 @@ from tickloom.session import parallelism
 from tickloom.sources.inputs import stream_parquet
 from tickloom.sources.schemas import TOPIC_LOG
 
+_ORDER_HEADER = "frame_seq"
+
 
 @dataclass(frozen=True)
 class FolderTopics:
@@ -33,11 +35,13 @@ class KafkaTopics:
     """A Kafka cluster; needs Spark's Kafka connector. Records are published at least once.
 
     A new subscriber starts at the head of each partition and carries on over lost offsets.
-    ``options`` are passed to the connector and take precedence.
+    ``options`` are passed to the connector and take precedence. With ``in_frame_order``, a record
+    that the collector published gets its frame's sequence number as its offset, as in a folder.
     """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    in_frame_order: bool = False
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
         return to_kafka(records).writeStream.format("kafka").options(**self.publish_options())
@@ -45,11 +49,11 @@ class KafkaTopics:
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         # A busy symbol fills one partition, so its offsets are split over several tasks.
         reader = spark.readStream.format("kafka").option("minPartitions", parallelism(spark))
-        return from_kafka(reader.options(**self.subscribe_options(topics)).load())
+        return from_kafka(reader.options(**self.subscribe_options(topics)).load(), self.in_frame_order)
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         options = {**self.subscribe_options(topics), "startingOffsets": "earliest"}
-        return from_kafka(spark.read.format("kafka").options(**options).load())
+        return from_kafka(spark.read.format("kafka").options(**options).load(), self.in_frame_order)
 
     def publish_options(self) -> dict[str, str]:
         return {
@@ -66,6 +70,7 @@ class KafkaTopics:
             "subscribe": ",".join(topics),
             "startingOffsets": "latest",
             "failOnDataLoss": "false",
+            "includeHeaders": "true",
             **self.options,
         }
 
@@ -73,10 +78,14 @@ class KafkaTopics:
 Broker = FolderTopics | KafkaTopics
 
 
-def from_kafka(messages: DataFrame) -> DataFrame:
+def from_kafka(messages: DataFrame, in_frame_order: bool = False) -> DataFrame:
+    offset = F.col("offset")
+    if in_frame_order:
+        header = F.get(F.filter("headers", lambda entry: entry["key"] == _ORDER_HEADER), 0)
+        offset = F.coalesce(header["value"].cast("string").try_cast("long"), offset)
     return messages.select(
         F.col("partition").cast("long").alias("partition_no"),
-        F.col("offset").alias("log_offset"),
+        offset.alias("log_offset"),
         F.col("timestamp").alias("logged_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").alias("payload"),
@@ -87,7 +96,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 def to_kafka(records: DataFrame) -> DataFrame:
     """Tasks publish in parallel, so a header carries the order in which the frames arrived."""
     order = F.struct(
-        F.lit("frame_seq").alias("key"),
+        F.lit(_ORDER_HEADER).alias("key"),
         F.col("log_offset").cast("string").cast("binary").alias("value"),
     )
     return records.select(

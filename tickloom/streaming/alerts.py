@@ -1,4 +1,7 @@
-"""Alerting on closed bars. Every result is appended to its table exactly once."""
+"""Alerting on closed bars. Every result is appended to its table exactly once.
+
+Each job on market data starts two queries: the log of its late rows, and its own.
+"""
 
 from collections.abc import Iterator
 from functools import partial
@@ -12,13 +15,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickloom.operators import alerts, bars, baselines
 from tickloom.operators.notices import Notifier, starts_or_stops_firing
 from tickloom.operators.records import trade_ticks
+from tickloom.operators.sets import stack
 from tickloom.settings import Alerting, Settings
 from tickloom.sources.store import Store
+from tickloom.streaming.late_rows import start_late_row_log, with_window_end
 from tickloom.streaming.runtime import Pace, append_by_day, end_of_input, start, with_clock
 
-# Up to this many watched symbols, other rows are dropped before they become bars, not after.
-_BROADCAST_SYMBOLS = 100_000
-
 _NOTICE_SCHEMA = "alert_name string, symbol string, sent_at bigint, kind string"
 _NOTIFIER_STATE = "delay bigint, firing boolean, next_check bigint, last_sent bigint"
 
@@ -32,45 +34,45 @@ def closed_bars(trades: DataFrame, quotes: DataFrame, settings: Settings, pace:
     )
 
 
-def start_volume_spikes(records: DataFrame, store: Store, settings: Settings, pace: Pace) -> StreamingQuery:
+def start_volume_spikes(records: DataFrame, store: Store, settings: Settings, pace: Pace) -> list[StreamingQuery]:
     """Append to ``volume_spikes`` each minute of the trade topic that outgrows its baseline."""
     ticks = trade_ticks(records, settings.topics).dropna(subset="quantity")
-    ticks = with_clock(ticks, "event_time", pace, settings.streams.lateness_seconds)
-    flagged = baselines.flag_streamed_volume_spikes(bars.trade_bars(ticks), settings.thresholds)
+    clocked = with_clock(ticks, "event_time", pace, settings.streams.lateness_seconds)
+    flagged = baselines.flag_streamed_volume_spikes(bars.trade_bars(clocked), settings.thresholds)
     spikes = flagged.where("volume_spike").select("symbol", "window_start", "total_volume", "baseline_volume")
-    return _append(spikes, "window_start", "volume_spikes", store, settings, pace)
+    return _append_with_late_log(spikes, "window_start", "volume_spikes", store, settings, pace, ticks)
 
 
 def start_signal_alerts(
     trades: DataFrame, quotes: DataFrame, signals: DataFrame, store: Store, settings: Settings, pace: Pace
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append to ``signal_alerts`` the bars that pass their signal's own thresholds."""
     watched = signals.where("enabled").select("symbol")
-    if watched.count() <= _BROADCAST_SYMBOLS:
-        trades, quotes = (rows.join(F.broadcast(watched), "symbol", "left_semi") for rows in (trades, quotes))
+    trades, quotes = (rows.join(watched, "symbol", "left_semi") for rows in (trades, quotes))
     found = alerts.signal_alerts(closed_bars(trades, quotes, settings, pace), signals, settings.thresholds)
-    return _append(found, "window_start", "signal_alerts", store, settings, pace)
+    found = found.select("signal_id", "symbol", "kind", "window_start", "measure", "alert_limit")
+    return _append_with_late_log(found, "window_start", "signal_alerts", store, settings, pace, trades, quotes)
 
 
 def start_stress_minutes(
     trades: DataFrame, quotes: DataFrame, store: Store, settings: Settings, pace: Pace
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append to ``stress_minutes`` the minutes in which a symbol is volatile and illiquid."""
     stressed = alerts.stress_minutes(closed_bars(trades, quotes, settings, pace))
-    return _append(stressed, "window_start", "stress_minutes", store, settings, pace)
+    return _append_with_late_log(stressed, "window_start", "stress_minutes", store, settings, pace, trades, quotes)
 
 
 def start_rule_states(
     trades: DataFrame, quotes: DataFrame, store: Store, settings: Settings, pace: Pace
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append to ``rule_states`` every state change of the rules, over all symbols."""
     changes = alerts.state_changes(closed_bars(trades, quotes, settings, pace), settings.alerting)
-    return _append(changes, "tick", "rule_states", store, settings, pace)
+    return _append_with_late_log(changes, "tick", "rule_states", store, settings, pace, trades, quotes)
 
 
 def start_symbol_states(
     trades: DataFrame, quotes: DataFrame, store: Store, settings: Settings, pace: Pace
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append to ``symbol_states`` each tick at which a symbol's alert starts or stops firing.
 
     Every closed bar also passes through as a row without a symbol. Those rows tell the notifier how
@@ -85,7 +87,7 @@ def start_symbol_states(
     )
     states = alerts.tick_states(relevant, settings.alerting, by=["symbol"])
     flips = states.where(starts_or_stops_firing() | is_progress)
-    return _append(flips, "tick", "symbol_states", store, settings, pace)
+    return _append_with_late_log(flips, "tick", "symbol_states", store, settings, pace, trades, quotes)
 
 
 def start_symbol_notices(store: Store, settings: Settings, pace: Pace) -> StreamingQuery:
@@ -146,3 +148,20 @@ def _append(
 ) -> StreamingQuery:
     writer = append_by_day(rows, time, store.path(table))
     return start(writer, store, table, pace, settings.streams.metrics_trigger_seconds)
+
+
+def _append_with_late_log(
+    rows: DataFrame,
+    time: str,
+    table: str,
+    store: Store,
+    settings: Settings,
+    pace: Pace,
+    trades: DataFrame,
+    quotes: DataFrame | None = None,
+) -> list[StreamingQuery]:
+    inputs = with_window_end(trades, "event_time", bars.TRADE_BAR_SECONDS)
+    if quotes is not None:
+        inputs = stack(inputs, with_window_end(quotes, "ingestion_timestamp", bars.SPREAD_BAR_SECONDS))
+    late_log = start_late_row_log(inputs, store, table, pace, settings.streams.metrics_trigger_seconds)
+    return [late_log, _append(rows, time, table, store, settings, pace)]

@@ -76,21 +76,17 @@ def partition_heads(records: DataFrame, moment: datetime) -> DataFrame:
     return earlier.groupBy("topic", "partition_no").agg(F.max("log_offset").alias("head"))
 
 
-def start_tail(
-    records: DataFrame, heads: DataFrame, store: Store, settings: Settings, pace: Pace
-) -> StreamingQuery:
-    """Deliver each record above its partition's head once, with the payload as text.
+def above_heads(records: DataFrame, heads: DataFrame) -> DataFrame:
+    """The records above their partition's head, and all of a partition that has none."""
+    joined = records.join(heads, ["topic", "partition_no"], "left")
+    return joined.where(F.isnull("head") | (F.col("log_offset") > F.col("head"))).drop("head")
 
-    The heads of the first start are saved, so a restart does not skip what came in between.
-    """
-    heads = store.save_once("tail_heads", heads)
+
+def start_tail(records: DataFrame, store: Store, settings: Settings, pace: Pace) -> StreamingQuery:
+    """Deliver each record of the market topics once, with the payload as text."""
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    delivered = (
-        records.where(F.col("topic").isin(*settings.topics.market))
-        .join(heads, ["topic", "partition_no"], "left")
-        .where(F.isnull("head") | (F.col("log_offset") > F.col("head")))
-        .select(*RECORD_KEY, "logged_at", "msg_key", text.alias("payload_text"))
-    )
+    market = records.where(F.col("topic").isin(*settings.topics.market))
+    delivered = market.select(*RECORD_KEY, "logged_at", "msg_key", text.alias("payload_text"))
     table = store.table("tailed_records")
     writer = delivered.writeStream.foreachBatch(lambda batch, _: table.append_new(batch.distinct()))
     return start(writer, store, "tail", pace, settings.streams.landing_trigger_seconds)

@@ -1,41 +1,48 @@
-"""The streams behind the live page."""
+"""The streams behind the live page. Each comes with the log of its late rows."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.operators import live
 from tickloom.session import run_together
 from tickloom.settings import Settings
-from tickloom.sources.parquet import cached, empty, write_snapshot
+from tickloom.sources.parquet import cached, empty, newest_time, time_extent, write_snapshot
 from tickloom.sources.store import Store
+from tickloom.streaming.late_rows import start_late_row_log, with_window_end
 from tickloom.streaming.runtime import Pace, append_by_day, start, with_clock
 
 
-def start_message_rate(records: DataFrame, store: Store, settings: Settings, pace: Pace) -> StreamingQuery:
+def start_message_rate(records: DataFrame, store: Store, settings: Settings, pace: Pace) -> list[StreamingQuery]:
     """Append each symbol's message count to ``message_rates`` when its second closes."""
-    rates = live.message_rate(_clocked_ticks(records, settings, pace))
+    ticks = live.live_ticks(records, settings.topics)
+    rates = live.message_rate(with_clock(ticks, "logged_at", pace, settings.streams.live_lateness_seconds))
     writer = append_by_day(rates, "second_start", store.path("message_rates"))
-    return start(writer, store, "message_rates", pace, settings.streams.live_trigger_seconds)
+    return _start(writer, ticks, store, "message_rates", settings, pace)
 
 
-def start_live_snapshots(records: DataFrame, store: Store, settings: Settings, pace: Pace) -> StreamingQuery:
+def start_live_snapshots(records: DataFrame, store: Store, settings: Settings, pace: Pace) -> list[StreamingQuery]:
     """Append one row per second to ``live_snapshots``, also while the feed is silent."""
-    activity = live.activity_per_second(_clocked_ticks(records, settings, pace))
+    ticks = live.live_ticks(records, settings.topics)
+    activity = live.activity_per_second(with_clock(ticks, "logged_at", pace, settings.streams.live_lateness_seconds))
     writer = activity.writeStream.foreachBatch(_SnapshotSink(store, settings.streams.stale_after_seconds))
-    return start(writer, store, "live_snapshots", pace, settings.streams.live_trigger_seconds)
+    return _start(writer, ticks, store, "live_snapshots", settings, pace)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _SnapshotSink:
     """Turns closed seconds into snapshots, handing last prices from each batch to the next.
 
-    The hand-over alternates between two folders, so a replayed batch still finds its predecessor's.
+    The hand-over alternates between two folders, so a replayed batch still finds its predecessor's. Only the
+    first batch of a run can be a replay; the later ones append without looking at what is stored.
     """
 
     store: Store
     stale_after: int
+    written_until: datetime | None = None
 
     def __call__(self, closed: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
@@ -44,21 +51,32 @@ class _SnapshotSink:
         else:
             carried = spark.read.schema(closed.schema).parquet(self._hand_over(batch_id - 1))
         with cached(closed):
-            if not closed.count():
+            if not (extent := time_extent(closed, "second_start")):
                 write_snapshot(carried, self._hand_over(batch_id))
                 return
+            first = self.written_until or newest_time(carried, "second_start") or extent.first
             activity = carried.unionByName(closed)
-            snapshots = live.snapshots(activity, self.stale_after)
             run_together(
                 spark,
-                lambda: self.store.table("live_snapshots").append_new(snapshots),
-                lambda: write_snapshot(live.carry_over(activity), self._hand_over(batch_id)),
+                lambda: self._append(live.snapshots(activity, first, extent.last, self.stale_after)),
+                lambda: write_snapshot(live.carry_over(activity, extent.last), self._hand_over(batch_id)),
             )
+            self.written_until = extent.last
+
+    def _append(self, snapshots: DataFrame) -> None:
+        table = self.store.table("live_snapshots")
+        if self.written_until:
+            table.append(snapshots.where(F.col("second_start") > self.written_until))
+        else:
+            table.append_new(snapshots)
 
     def _hand_over(self, batch_id: int) -> str:
         return self.store.progress_path(f"live_prices_{batch_id % 2}")
 
 
-def _clocked_ticks(records: DataFrame, settings: Settings, pace: Pace) -> DataFrame:
-    ticks = live.live_ticks(records, settings.topics)
-    return with_clock(ticks, "logged_at", pace, settings.streams.live_lateness_seconds)
+def _start(
+    writer: DataStreamWriter, ticks: DataFrame, store: Store, job: str, settings: Settings, pace: Pace
+) -> list[StreamingQuery]:
+    trigger = settings.streams.live_trigger_seconds
+    late_log = start_late_row_log(with_window_end(ticks, "logged_at", 1), store, job, pace, trigger)
+    return [late_log, start(writer, store, job, pace, trigger)]

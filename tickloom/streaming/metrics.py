@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators import bars
 from tickloom.operators.records import quote_ticks, trade_ticks
-from tickloom.session import run_together
 from tickloom.settings import Settings
 from tickloom.sources.relational import sinks
 from tickloom.sources.store import Store
@@ -18,24 +17,16 @@ from tickloom.streaming.runtime import Pace, each_batch, start
 
 
 def start_trade_metrics(records: DataFrame, store: Store, settings: Settings, pace: Pace) -> StreamingQuery:
-    """Keep ``trade_metrics`` up to date; bars that have no VWAP go to ``bars_without_vwap``."""
+    """Keep ``trade_metrics`` up to date; a bar is withdrawn from it for as long as it has no VWAP."""
     streams = settings.streams
     ticks = trade_ticks(records, settings.topics)
     ticks = ticks.withWatermark("event_time", f"{streams.lateness_seconds} seconds")
 
     def upsert(changed: DataFrame, _: int) -> None:
-        priced, unpriced = changed.where(F.isnotnull("vwap")), changed.where(F.isnull("vwap"))
-        quarantine = store.table("bars_without_vwap")
-
-        def keep() -> None:
-            store.table("trade_metrics").retract(unpriced)
-            _upsert(store, settings, "trade_metrics", priced)
-
-        def set_aside() -> None:
-            quarantine.retract(priced)
-            quarantine.upsert(unpriced)
-
-        run_together(store.spark, keep, set_aside)
+        stored, *mirrors = sinks(store, settings.database, "trade_metrics")
+        stored.upsert(changed, withdrawn=F.isnull("vwap"))
+        for mirror in mirrors:
+            mirror.upsert(changed.dropna(subset="vwap"))
 
     writer = each_batch(bars.trade_metrics(ticks, settings.thresholds), upsert)
     return start(writer.outputMode("update"), store, "trade_metrics", pace, streams.metrics_trigger_seconds)
@@ -54,7 +45,8 @@ def start_spread_metrics(
     ticks = ticks.withWatermark("ingestion_timestamp", f"{streams.lateness_seconds} seconds")
 
     def upsert(changed: DataFrame, _: int) -> None:
-        _upsert(store, settings, "spread_metrics", changed)
+        for table in sinks(store, settings.database, "spread_metrics"):
+            table.upsert(changed)
 
     writer = each_batch(bars.spread_metrics(ticks, settings.thresholds), upsert)
     return start(writer.outputMode("update"), store, "spread_metrics", pace, streams.metrics_trigger_seconds)
@@ -65,8 +57,3 @@ def start_metrics_service(
 ) -> list[StreamingQuery]:
     """Both metric streams side by side, each with its own saved progress and open bars."""
     return [begin(records, store, settings, pace) for begin in (start_trade_metrics, start_spread_metrics)]
-
-
-def _upsert(store: Store, settings: Settings, name: str, changed: DataFrame) -> None:
-    for table in sinks(store, settings.database, name):
-        table.upsert(changed)

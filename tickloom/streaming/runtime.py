@@ -3,15 +3,14 @@
 from collections.abc import Callable
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import DAY_SECONDS, MAX_EPOCH_MILLIS, utc_day
 from tickloom.operators.sets import stack
 from tickloom.session import configured, runs_in_one_process
-from tickloom.sources import files
-from tickloom.sources.parquet import DAY, cached, use_prunable_timestamps
+from tickloom.sources.parquet import DAY, cached
 from tickloom.sources.store import Store
 
 # A year past any valid event, so that every window and timer ends before it.
@@ -25,7 +24,8 @@ class Pace(Enum):
 
     LIVE runs until stopped, one micro-batch per trigger interval. CATCH_UP processes what has
     arrived and stops, leaving open windows in the saved state for the next run. FINAL declares the
-    input complete: it processes it, closes every window and stops.
+    input complete: it processes it, closes every window and stops; input that comes
+    after that is an error.
     """
 
     LIVE = "live"
@@ -39,7 +39,9 @@ def start(writer: DataStreamWriter, store: Store, job: str, pace: Pace, trigger_
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with configured(store.spark, _single_machine_defaults(store)):
+    # One process gets a state store per core rather than Spark's 200, unless the session asks otherwise.
+    per_core = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
+    with configured(store.spark, per_core if runs_in_one_process(store.spark) else {}):
         return writer.option("checkpointLocation", store.progress_path(job)).start()
 
 
@@ -72,6 +74,11 @@ def end_of_input() -> Column:
     return F.timestamp_millis(F.lit(_END_OF_INPUT_MILLIS))
 
 
+def heartbeats(spark: SparkSession) -> DataFrame:
+    """A stream with one row in every micro-batch."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+
 def with_clock(rows: DataFrame, time: str, pace: Pace, lateness_seconds: int) -> DataFrame:
     """Watermark a stream so that its time moves on even when no rows arrive.
 
@@ -79,9 +86,8 @@ def with_clock(rows: DataFrame, time: str, pace: Pace, lateness_seconds: int) ->
     or a time past all events when the input is complete. A heartbeat vouches that everything
     before it has been read, so the source must not limit the size of its batches.
     """
-    beats = rows.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     moment = F.current_timestamp() if pace is Pace.LIVE else end_of_input()
-    beats = beats.where(F.lit(pace is not Pace.CATCH_UP)).select(moment.alias(time))
+    beats = heartbeats(rows.sparkSession).where(F.lit(pace is not Pace.CATCH_UP)).select(moment.alias(time))
     clocked = stack(rows, beats).withWatermark(time, f"{lateness_seconds} seconds")
     # The optimizer moves any filter that ignores the time, even one implied by a join, ahead of the
     # watermark, where it would swallow the heartbeats. So every column is tied to the time.
@@ -103,18 +109,5 @@ def each_batch(rows: DataFrame, write: Callable[[DataFrame, int], None]) -> Data
 
 def append_by_day(rows: DataFrame, time: str, path: str) -> DataStreamWriter:
     """A sink that writes each row exactly once, in one folder per UTC day."""
-    use_prunable_timestamps(rows.sparkSession)
     writer = rows.withColumn(DAY, utc_day(time)).writeStream.format("parquet")
     return writer.partitionBy(DAY).option("path", path)
-
-
-def _single_machine_defaults(store: Store) -> dict[str, str]:
-    """On one machine: a state store per core, and renames that do not each start a shell command."""
-    if not (runs_in_one_process(store.spark) and files.is_local(store.spark, store.root)):
-        return {}
-    return {
-        "spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
-    }
