@@ -67,7 +67,7 @@ def test_groups_are_the_maximal_repeats_with_all_their_occurrences(spark):
     assert max(count for _, count, _ in expected) > 2
 
 
-@pytest.mark.parametrize("search", [RepeatSearch(30, 64, reach=2, shard_places=12), RepeatSearch(20, 500, 1, 1)])
+@pytest.mark.parametrize("search", [RepeatSearch(30, 64, 2, 200, shard_places=12), RepeatSearch(20, shard_places=1)])
 def test_bounds_on_a_task_do_not_change_what_is_removed(spark, search):
     documents = patchwork(2, 120)
     removed = remove_repeats(frame(spark, documents), search).collect()

@@ -1,9 +1,9 @@
 """Maximal repeats in a corpus, and their removal, from an enhanced suffix array that is built in shards.
 
 Suffixes that share a long prefix share an anchor (``suffix_array.anchored_stretches``), so the suffix array
-falls apart into one independent shard per anchor. Counting the anchors, which shuffles only hashes, shows
-which shards are worth building: none whose anchor occurs once, and none whose stretches all look alike,
-because a repeat can only pass through those. The other shards are sorted and scanned in parallel.
+falls apart into independent parts, one per anchor. Counting the anchors, which shuffles only hashes, rules
+out those that occur once. The others are gathered in shards by the first text that holds them, so a passage
+that two documents share travels once and in one piece. The shards are sorted and scanned in parallel.
 
 An anchor with too many suffixes for one task is replaced by longer anchors. The longest is as long as a
 repeat must be, and its fragments, being equal, are counted before they are shuffled.
@@ -24,13 +24,12 @@ from xxhash import xxh3_128_digest
 
 from tickloom.llm.batches import batch_udf, lists_of, map_partitions
 from tickloom.llm.expressions import text_or_empty
-from tickloom.llm.rows import Sieve, attach, bring_back, row_key, set_aside, sieved_join
-from tickloom.llm.suffix_array import DIVERSE, UNLIKE_ANY, Fragment, anchored_stretches, maximal_repeats_in
+from tickloom.llm.rows import Sieve, attach, bring_back, row_key, set_aside, sieved_join, stored
+from tickloom.llm.suffix_array import DIVERSE, Fragment, anchored_stretches, maximal_repeats_in
 from tickloom.operators.skew import lookup_join
-from tickloom.session import materialize_as_table
 
-_STRETCH_FIELDS = ("anchor", "start", "stop", "places", "context")
-_FRAGMENT_FIELDS = "role int, start int, anchor long, digest binary, text binary, n_suffixes int, before int"
+_STRETCH_FIELDS = ("anchor", "start", "stop", "places", "checksum")
+_FRAGMENT_FIELDS = "role int, start int, shard long, digest binary, text binary, n_suffixes int, before int"
 _OCCURRENCES = "array<struct<offset: int, length: int, n_occurrences: long, group_id: binary>>"
 _SCAN_SUFFIXES = 2**15
 
@@ -46,8 +45,10 @@ class RepeatSearch:
     min_length: int = 200
     # Texts are searched in pieces of this many suffixes.
     piece_suffixes: int = 2**15
-    # A suffix is compared across at most this many stretches in which other repeats begin or end.
-    reach: int = 8
+    # A suffix is compared across at most this many fragments that belong to different shards.
+    reach: int = 4
+    # About how many suffixes a shard holds at most.
+    shard_suffixes: int = 2**19
     # An anchor with more places than this is crowded; comparisons stop before and after its stretches.
     shard_places: int = 4_096
 
@@ -59,13 +60,11 @@ class RepeatSearch:
 class _Role(IntEnum):
     """What becomes of a stretch whose anchor is repeated."""
 
-    # All stretches of the anchor look alike, so it only lengthens the fragment before it.
-    CONTINUES = 0
-    BRANCHES = 1
-    # Too many for a shard, but nearly all the same.
-    CROWDED = 2
-    # Too many and too varied: searched again with longer anchors.
-    DEFERRED = 3
+    SHARDED = 0
+    # Too many for a shard, but all the same, so they are counted.
+    CROWDED = 1
+    # Too many and too varied, so they are searched again with longer anchors.
+    DEFERRED = 2
 
 
 def maximal_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch(), nested: bool = True) -> DataFrame:
@@ -87,7 +86,7 @@ def maximal_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch(),
 
     levels = []
     for anchor_length in search.anchor_lengths:
-        fragments = materialize_as_table(_fragments(pieces, search, anchor_length))
+        fragments = stored(_fragments(pieces, search, anchor_length))
         deferred = F.col("role") == int(_Role.DEFERRED)
         levels.append(fragments.where(~deferred))
         pieces = fragments.where(deferred).select("row_key", "base", "text")
@@ -95,12 +94,13 @@ def maximal_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch(),
             break
     fragments = reduce(DataFrame.union, levels)
 
-    shard_columns = ("anchor", "digest", "text", "n_suffixes", "before")
+    shard_columns = ("shard", "digest", "text", "n_suffixes", "before")
     crowded = F.col("role") == int(_Role.CROWDED)
     shards = fragments.where(crowded).groupBy(*shard_columns).count()
     shards = shards.union(fragments.where(~crowded).select(*shard_columns, F.lit(1)))
-    shards = shards.repartition("anchor").sortWithinPartitions("anchor")
-    found = map_partitions(shards, partial(_scan_shards, search.min_length, nested), f"digest binary, found {_OCCURRENCES}")
+    shards = shards.repartition("shard").sortWithinPartitions("shard")
+    scan = partial(_scan_shards, search.min_length, nested)
+    found = map_partitions(shards, scan, f"digest binary, found {_OCCURRENCES}")
     places = lookup_join(fragments.select("digest", "row_key", "base"), found, ["digest"], ["row_key", "base"])
     offset = (F.col("base") + F.col("offset")).alias("offset")
     places = places.select("row_key", "base", F.inline("found"))
@@ -117,17 +117,16 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     span = F.struct(F.col("offset").alias("start"), (F.col("offset") + F.col("length")).alias("end"))
     spans = maximal_repeats(documents, search, nested=False).groupBy("row_key").agg(F.collect_set(span).alias("spans"))
     rows = set_aside(documents, row_key=row_key(), text=text_or_empty().cast("binary"))
-    rows = attach(rows, materialize_as_table(spans))
+    rows = attach(rows, stored(spans))
     cut = batch_udf(_cut_spans, "removed array<struct<start: int, end: int>>, kept binary")
     rows = rows.withColumn("cut", cut(F.struct(F.when(F.isnotnull("spans"), F.col("text")).alias("text"), "spans")))
     kept = F.coalesce("cut.kept", "text")
-    return bring_back(
-        rows, documents, removed_spans=F.col("cut.removed"), kept_bytes=kept, kept_text=F.make_valid_utf8(kept.cast("string"))
-    )
+    kept_text = F.make_valid_utf8(kept.cast("string"))
+    return bring_back(rows, documents, removed_spans=F.col("cut.removed"), kept_bytes=kept, kept_text=kept_text)
 
 
 def _fragments(pieces: DataFrame, search: RepeatSearch, anchor_length: int) -> DataFrame:
-    """The stretches of ``pieces`` in which a repeat may begin, each with the text that its suffixes run through."""
+    """The runs of suffixes in ``pieces`` whose anchors are repeated, each with its shard and its text."""
 
     def sample(texts: pa.Array) -> pa.ListArray:
         found = [anchored_stretches(text, search.min_length, anchor_length) for text in texts.to_pylist()]
@@ -137,18 +136,12 @@ def _fragments(pieces: DataFrame, search: RepeatSearch, anchor_length: int) -> D
     sampled = batch_udf(sample, f"array<struct<{', '.join(f'{name} long' for name in _STRETCH_FIELDS)}>>")
     pieces = pieces.withColumn("piece", F.struct("row_key", "base"))
     stretches = pieces.select("piece", sampled(F.col("text")).alias("stretches"))
-    stretches = materialize_as_table(stretches.select("piece", F.inline("stretches")))
+    stretches = stored(stretches.select("piece", F.inline("stretches")))
 
-    alike = (F.min("context") == F.max("context")) & (F.min("context") != UNLIKE_ANY)
-    role = (
-        F.when(F.sum("places") <= search.shard_places, F.when(alike, int(_Role.CONTINUES)).otherwise(int(_Role.BRANCHES)))
-        .when(alike | F.lit(anchor_length == search.min_length), int(_Role.CROWDED))
-        .otherwise(int(_Role.DEFERRED))
-    )
-    anchors = stretches.groupBy("anchor").agg(F.when(F.sum("places") > 1, role).alias("role")).dropna()
-    repeated = sieved_join(stretches, materialize_as_table(anchors), "anchor", ["piece", "start"])
-    listed = F.flatten(F.array_sort(F.collect_set(F.array("start", "stop", "role", "anchor"))))
-    repeated = materialize_as_table(repeated.groupBy("piece").agg(listed.alias("stretches")))
+    anchors = stored(_repeated_anchors(stretches, search, may_defer=anchor_length < search.min_length))
+    repeated = sieved_join(stretches, anchors, "anchor", ["piece", "start"])
+    listed = F.flatten(F.sort_array(F.collect_set(F.array("start", "stop", "role", "shard"))))
+    repeated = stored(repeated.groupBy("piece").agg(listed.alias("stretches")))
 
     cut = batch_udf(partial(_cut_fragments, search, anchor_length), f"array<struct<{_FRAGMENT_FIELDS}>>")
     pieces = Sieve(repeated, "piece").suspects(pieces).join(repeated, "piece")
@@ -157,35 +150,56 @@ def _fragments(pieces: DataFrame, search: RepeatSearch, anchor_length: int) -> D
     return fragments.withColumn("base", F.col("base") + F.col("start")).drop("start")
 
 
+def _repeated_anchors(stretches: DataFrame, search: RepeatSearch, may_defer: bool) -> DataFrame:
+    """The ``role`` and ``shard`` of each anchor that has two places or more."""
+    places, first_start = F.col("places"), F.col("first").bitwiseAND(2**32 - 1)
+    anchors = stretches.groupBy("anchor").agg(
+        F.sum(places).alias("places"),
+        (F.min("checksum") < F.max("checksum")).alias("varied"),
+        F.min(F.shiftleft(F.xxhash64("piece"), 32) + F.col("start")).alias("first"),
+    )
+    fits = places <= search.shard_places
+    role = F.when(fits, int(_Role.SHARDED)).when(F.col("varied") & F.lit(may_defer), int(_Role.DEFERRED))
+    # The more places its anchors have, the shorter the part of the first piece that names a shard.
+    shard = F.col("first") - first_start + F.floor(first_start * places / search.shard_suffixes)
+    return anchors.where(places > 1).select(
+        "anchor",
+        role.otherwise(int(_Role.CROWDED)).alias("role"),
+        F.when(fits, shard).otherwise(F.col("anchor")).alias("shard"),
+    )
+
+
 def _cut_fragments(search: RepeatSearch, anchor_length: int, pieces: pa.StructArray) -> pa.ListArray:
     texts, stretch_lists = pieces.flatten()
     fragment_lists = []
     for text, stretches in zip(texts.to_pylist(), stretch_lists):
         fragments = []
-        for heads, end in _sections(stretches.values.to_numpy().reshape(-1, 4).tolist(), search.reach):
-            for start, stop, role, anchor in heads:
+        for heads in _sections(stretches.values.to_numpy().reshape(-1, 4).tolist(), search.reach):
+            for start, stop, role, shard in heads:
                 before = text[start - 1] if start > heads[0][0] else DIVERSE
-                tail = text[start : end + search.min_length - 1]
+                tail = text[start : heads[-1][1] + search.min_length - 1]
                 digest = xxh3_128_digest(b"%d %d %d " % (anchor_length, stop - start, before) + tail)
-                fragments.append((role, start, anchor, digest, tail, stop - start, before))
+                fragments.append((role, start, shard, digest, tail, stop - start, before))
         fragment_lists.append(fragments)
     types = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int32())
     names = (field.split()[0] for field in _FRAGMENT_FIELDS.split(","))
     return pa.array(fragment_lists, pa.list_(pa.struct(zip(names, types))))
 
 
-def _sections(stretches: list[list[int]], reach: int) -> Iterator[tuple[list[list[int]], int]]:
-    """Runs of adjacent stretches whose suffixes are compared up to one common end: their heads, and that end."""
-    heads, end = [], None
-    for stretch in stretches:
-        start, stop, role, _ = stretch
-        if role != _Role.CONTINUES:
-            if heads and (start != end or len(heads) == reach or max(role, heads[-1][2]) > _Role.BRANCHES):
-                yield heads, end
-                heads = []
-            heads.append(stretch)
-        end = stop
-    yield heads, end
+def _sections(stretches: list[list[int]], reach: int) -> Iterator[list[list[int]]]:
+    """Join neighbouring stretches of one shard, and group those whose suffixes are compared up to a common end."""
+    heads = stretches[:1]
+    for start, stop, role, shard in stretches[1:]:
+        _, last_stop, last_role, last_shard = heads[-1]
+        continues = start == last_stop and role == last_role == _Role.SHARDED
+        if continues and shard == last_shard:
+            heads[-1][1] = stop
+        elif continues and len(heads) < reach:
+            heads.append([start, stop, role, shard])
+        else:
+            yield heads
+            heads = [[start, stop, role, shard]]
+    yield heads
 
 
 def _scan_shards(min_length: int, nested: bool, rows: Iterator[tuple]) -> Iterator[tuple[bytes, list]]:

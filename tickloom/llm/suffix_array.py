@@ -10,9 +10,8 @@ from tickloom.llm.batches import offsets_of
 
 # Stands for the byte before a suffix where there is none, or where a group's suffixes have different ones.
 DIVERSE = -1
-# The context of a stretch in which a repeat may begin whatever the other stretches of its anchor look like.
-UNLIKE_ANY = 0
 
+_MAX_STRETCH = 2_048
 _HASH_BASE = 0x9E3779B97F4A7C15
 _POWER_TABLES: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -57,8 +56,7 @@ def anchored_stretches(text: bytes, min_length: int, anchor_length: int) -> np.n
 
     A suffix's anchor is the least hash of any ``anchor_length`` bytes within its first ``min_length``. Suffixes
     that agree that far have the same anchor wherever they stand. The five rows of the result hold each
-    stretch's anchor, start, stop, the number of places that its anchor has in it, and a hash of its context:
-    its bytes and the one before.
+    stretch's anchor, start, stop, the number of places that its anchor has in it, and a checksum of its bytes.
     """
     hashes = _Hashes(np.frombuffer(text, np.uint8))
     grams = hashes.of(slice(0, len(text) - anchor_length + 1), slice(anchor_length, None))
@@ -68,14 +66,12 @@ def anchored_stretches(text: bytes, min_length: int, anchor_length: int) -> np.n
 
     is_edge = np.ones(len(anchors) + 1, bool)
     is_edge[1:-1] = anchors[1:] != anchors[:-1]
-    is_edge[::min_length] = True
+    is_edge[::_MAX_STRETCH] = True
     edges = np.flatnonzero(is_edge)
     starts, stops = edges[:-1], edges[1:]
     recurrences = np.flatnonzero((grams[: len(anchors)] == anchors) & ~is_edge[1:])
     places = 1 + np.diff(recurrences.searchsorted(edges))
-    contexts = hashes.of(starts - 1, stops + min_length - 1) + stops - starts
-    contexts[(starts == 0) | (places > 1)] = UNLIKE_ANY
-    return np.array([anchors[starts], starts, stops, places, contexts])
+    return np.array([anchors[starts], starts, stops, places, hashes.of(starts, stops + min_length - 1) >> 48])
 
 
 def maximal_repeats_in(fragments: Sequence[Fragment], min_length: int, nested: bool) -> list[list[Occurrence]]:
