@@ -16,12 +16,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from tickloom.llm.batches import batch_udf, lists_of, offsets_of
 from tickloom.llm.expressions import text_or_empty
+from tickloom.llm.rows import bring_back, set_aside
 
 _OTHER, _LETTER, _NUMBER, _WHITE_SPACE = range(4)
 # What may follow an apostrophe to form a word of its own.
@@ -29,6 +30,8 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # The bytes that a tokenizer file writes as themselves; the others are numbered from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+_ROUND_TRIP = {"token_ids": "array<int>", "packed_ids": "binary", "decoded_text": "string"}
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -169,14 +172,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded_text", batch_udf(vocabulary.decode, "string")(F.col("token_ids")))
 
 
-def packed_ids(token_ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which training jobs map them."""
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker, which also adds ``packed_ids``.
+
+    Those are the ids as little-endian unsigned 32-bit integers, the form in which training jobs map them.
+    """
 
-    def pack(id_lists: pa.ListArray) -> pa.Array:
-        ids = id_lists.flatten().to_numpy().astype("<u4")
-        return _byte_strings(ids, ids.itemsize * offsets_of(id_lists.value_lengths().fill_null(0).to_numpy()))
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        id_lists = vocabulary.encode(texts)
+        ids = id_lists.values.to_numpy().astype("<u4")
+        packed = _byte_strings(ids, ids.itemsize * id_lists.offsets.to_numpy())
+        return pa.StructArray.from_arrays([id_lists, packed, vocabulary.decode(id_lists)], list(_ROUND_TRIP))
 
-    return batch_udf(pack, "binary")(token_ids)
+    trip = batch_udf(both_ways, ", ".join(map(" ".join, _ROUND_TRIP.items())))(F.make_valid_utf8(text_or_empty()))
+    return bring_back(set_aside(documents, trip=trip), documents, **{name: F.col("trip")[name] for name in _ROUND_TRIP})
 
 
 def _byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:

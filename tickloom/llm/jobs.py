@@ -59,10 +59,10 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | N
 def tokenize(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode ``documents``, by default with ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
     vocabulary = bpe.load_vocabulary(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).withColumns(
+    return bpe.encode_and_decode(documents, vocabulary).withColumns(
         {
             "n_tokens": _count("token_ids"),
-            "ids_sha256": F.sha2(bpe.packed_ids(F.col("token_ids")), 256),
+            "ids_sha256": F.sha2("packed_ids", 256),
             "decoded_sha256": F.sha2("decoded_text", 256),
         }
     )
