@@ -214,8 +214,8 @@ def _too_singular(members: DataFrame, texts: DataFrame, similarity: Similarity)
     holders = holders.groupBy(F.xxhash64("area", "shingle"))
     holders = holders.agg(F.count("*").alias("n"), F.min("member").alias("member"))
     own = holders.where("n = 1").groupBy("member").agg(F.count("*").alias("own"))
-    size = F.col("n_shingles")
-    is_reachable = similarity.is_reached(size - F.col("own"), size, F.col("least_shingles"))
+    shared = F.col("n_shingles") - F.col("own")
+    is_reachable = similarity.is_reached(shared, F.col("n_shingles"), F.greatest(shared, "least_shingles"))
     return members.join(own, "member").where(~is_reachable).select("area", "node")
 
 
