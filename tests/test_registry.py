@@ -187,3 +187,13 @@ def test_files_on_disk_are_imported_oldest_first(spark, tmp_path):
         os.utime(file, (1_000 - age, 1_000 - age))
     members = jobs.member_csv_import(spark, add_file(tmp_path, "members", []), csv_path=f"{tmp_path}/csv")
     assert tuples(members, "name", "upload_id") == [("Older", 0)]
+
+
+def test_files_on_disk_give_the_same_members_as_uploads(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.01")
+    for upload in read_dicts(data_dir, "member_uploads"):
+        file = tmp_path / f"{upload['upload_id']:09}.csv"
+        file.write_bytes(upload["csv_text"].encode())
+        os.utime(file, (0, 0))
+    from_disk = jobs.member_csv_import(spark, data_dir, csv_path=str(tmp_path))
+    assert tuples(from_disk, "name", "email") == tuples(jobs.member_csv_import(spark, data_dir), "name", "email")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import group_lists, registry
-from tickloom.operators.member_import import import_members
+from tickloom.operators.member_import import import_members, record_rows, upload_rows
 from tickloom.operators.registry import ENTITIES, GROUP, MEMBER, OUTCOME_COLUMNS, SIGNAL, Entity
 from tickloom.operators.sets import stack
 from tickloom.session import run_together
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources import schemas
-from tickloom.sources.csv_files import read_uploads
+from tickloom.sources.csv_files import read_csv_records
 from tickloom.sources.inputs import read_table
 from tickloom.sources.json_collections import load_collection, load_signals, save_collection
 from tickloom.sources.store import Store
@@ -26,9 +26,14 @@ def member_csv_import(
     With ``csv_path``, the files under that path are imported instead of the table of uploads.
     """
     store = Store.at(spark, out_dir)
-    uploads = read_uploads(spark, csv_path) if csv_path else read_table(spark, data_dir, "member_uploads")
+    if csv_path:
+        records = read_csv_records(spark, csv_path)
+        uploads, rows = records.where("row_no = 0"), record_rows(records)
+    else:
+        uploads = read_table(spark, data_dir, "member_uploads")
+        rows = upload_rows(uploads)
     given = read_table(spark, data_dir, "members").withColumn("upload_id", F.lit(None).cast("long"))
-    result = import_members(store.save_once("members", given), uploads)
+    result = import_members(store.save_once("members", given), uploads, rows)
     members, _ = run_together(
         spark,
         lambda: store.append("members", result.new_members),
@@ -40,7 +45,7 @@ def member_csv_import(
 def member_import_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the import: rows imported and skipped per upload, and the total afterwards."""
     members, uploads = read_table(spark, data_dir, "members"), read_table(spark, data_dir, "member_uploads")
-    return import_members(members, uploads).report
+    return import_members(members, uploads, upload_rows(uploads)).report
 
 
 def member_registry_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,17 +1,34 @@
-"""CSV files of members on a file system, as a table of uploads."""
+"""CSV files of members on a file system, read by Spark's CSV reader so that no file is held whole."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.text import strip
 from tickloom.operators.ordered import sum_before
+from tickloom.operators.skew import lookup_join
+from tickloom.session import materialize_as_table
 
 
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """One upload per file under ``path``, numbered from the oldest file; equal ages go by name."""
-    uploads = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("csv_text"),
-    )
-    by_age = {"order": ["uploaded_at", "file_name"], "slices": F.unix_seconds("uploaded_at")}
-    return sum_before(uploads, "upload_id", F.lit(1), **by_age).select("upload_id", *uploads.columns)
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``upload_id``, ``row_no`` and ``cells`` of every record in the files under ``path``.
+
+    Files are numbered from the oldest, equal ages by name. Each has a header of its own, which is its row 0.
+    """
+    width = 2 + (spark.read.text(path).agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0)
+    records = _read_cells(spark, path, width)
+    # A record that runs over several lines may have more cells than any one line.
+    while not records.where(F.element_at("cells", -1).isNotNull()).isEmpty():
+        records = _read_cells(spark, path, width := 2 * width)
+
+    files = records.groupBy("file_path", "file_modification_time").agg(F.min("row").alias("first_row"))
+    by_age = {"order": ["file_modification_time", "file_path"], "slices": F.unix_seconds("file_modification_time")}
+    numbered = lookup_join(records, sum_before(files, "upload_id", F.lit(1), **by_age), ["file_path"], ["row"])
+    return numbered.select("upload_id", (F.col("row") - F.col("first_row")).alias("row_no"), "cells")
+
+
+def _read_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
+    schema = ", ".join(f"cell_{position} string" for position in range(width))
+    rows = spark.read.csv(path, schema, multiLine=True, escape='"')
+    cells = F.transform(F.array(*rows.columns), lambda cell: strip(cell)).alias("cells")
+    origin = "_metadata.file_path", "_metadata.file_modification_time", F.monotonically_increasing_id().alias("row")
+    return materialize_as_table(rows.select(*origin, cells))
