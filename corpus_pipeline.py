@@ -13,8 +13,7 @@ from tickloom.llm.jobs import read_corpus_table, tokenize
 from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.personal_data import sanitise
 from tickloom.llm.quality_rules import apply_quality_rules
-from tickloom.llm.rows import bring_back, set_aside
-from tickloom.session import materialize_as_table
+from tickloom.llm.rows import bring_back, set_aside, stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of the folder ``sf_dir``."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+        docs = stored(stage(spark, docs, sf_dir))
     return docs
 
 
