@@ -1,25 +1,21 @@
-"""Tiers of symbols with similar quote activity, spread and depth, by k-means.
+"""Tiers of symbols with similar quote activity, spread and depth, by the best of several k-means runs."""
 
-The starting centres are the best of many restarts on a grid summary of bounded size. Spark then
-refines them on the symbols themselves until no symbol changes its tier.
-"""
+from functools import partial
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.bars import spread
-from tickloom.session import materialize
+from tickloom.session import materialize, run_together
 
 MEASURES = ("quote_count", "mean_spread_bps", "mean_depth")
 
 _AXES = tuple(f"{measure}_axis" for measure in MEASURES)
 
-# The grid has at most (2 * 16 + 1)**3 cells, each a quarter of a standard deviation wide.
-_CELLS_PER_STDDEV = 4
-_CELLS_PER_SIDE = 16
-_RESTARTS = 64
-_SEED_STEPS = 50
+_RESTARTS = 12
+_SYMBOLS_PER_TASK = 100_000
 
 # Logarithms are rounded so that equal measures stay equal whatever the order of summation.
 _LOG_PLACES = 10
@@ -40,24 +36,20 @@ def liquidity_profiles(quotes: DataFrame) -> DataFrame:
 
 def assign_tiers(profiles: DataFrame, tiers: int = 4) -> DataFrame:
     """Add each symbol's ``tier``; tier 1 is quoted most. Equal profiles share a tier."""
-    points = _standardised(materialize(profiles))
-    centres = _starting_centres(points, tiers)
-    if not centres:
+    profiles = materialize(profiles)
+    if not (count := profiles.count()):
         return profiles.withColumn("tier", F.lit(None).cast("int"))
-
-    while True:
-        assigned = points.withColumn("nearest", _nearest(centres)).select("*", "nearest.*")
-        clusters = _summarise(assigned)
-        moved = [[cluster[axis] for axis in _AXES] for cluster in clusters]
-        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=_NOISE):
-            outlier = max(cluster.outlier for cluster in clusters)
-            if len(centres) == tiers or outlier.distance < _NOISE**2:
-                break
-            moved.append([outlier[axis] for axis in _AXES])
-        centres = moved
-
-    ranking = sorted(clusters, key=lambda cluster: (-round(cluster[_AXES[0]], _LOG_PLACES), cluster.symbol))
-    tier = F.array_position(F.lit([cluster.centre for cluster in ranking]), F.col("centre"))
+    # A fixed layout makes the seeded runs repeatable.
+    points = _standardised(profiles).repartition(1 + count // _SYMBOLS_PER_TASK, "symbol")
+    points = materialize(points.sortWithinPartitions("symbol").withColumn("features", array_to_vector(F.array(*_AXES))))
+
+    runs = (KMeans(k=tiers, initSteps=tiers, tol=0, maxIter=1_000, seed=seed) for seed in range(_RESTARTS))
+    models = run_together(profiles.sparkSession, *(partial(run.fit, points) for run in runs))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / count, 15))
+    assigned = best.transform(points)
+    order = F.round(-F.avg(_AXES[0]), _LOG_PLACES), F.min("symbol")
+    ranking = sorted(assigned.groupBy("prediction").agg(*order).collect(), key=lambda cluster: cluster[1:])
+    tier = F.array_position(F.lit([cluster.prediction for cluster in ranking]), F.col("prediction"))
     return assigned.select(*profiles.columns, tier.cast("int").alias("tier"))
 
 
@@ -70,58 +62,3 @@ def _standardised(profiles: DataFrame) -> DataFrame:
             for axis, log, (mean, stddev) in zip(_AXES, logs, moments)
         }
     )
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    """The number of the nearest ``centre`` and the squared ``distance`` to it."""
-    candidates = [
-        F.struct(
-            sum((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre)).alias("distance"),
-            F.lit(number).alias("centre"),
-        )
-        for number, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*candidates))
-
-
-def _summarise(assigned: DataFrame) -> list[Row]:
-    """One row per non-empty cluster: its mean, its smallest symbol and its farthest point."""
-    clusters = assigned.groupBy("centre").agg(
-        *(F.avg(axis).alias(axis) for axis in _AXES),
-        F.min("symbol").alias("symbol"),
-        F.max(F.struct("distance", *_AXES)).alias("outlier"),
-    )
-    return sorted(clusters.collect())
-
-
-def _starting_centres(points: DataFrame, tiers: int) -> list[list[float]]:
-    side = F.lit(_CELLS_PER_SIDE)
-    cell = (F.greatest(-side, F.least(side, F.round(F.col(axis) * _CELLS_PER_STDDEV))) for axis in _AXES)
-    summary = points.groupBy(F.array(*cell)).agg(F.count("*"), *map(F.avg, _AXES))
-    cells = np.array([row[1:] for row in sorted(summary.collect())])
-    if not len(cells):
-        return []
-    generator = np.random.default_rng(0)
-    weights, places = cells[:, 0], cells[:, 1:].round(_LOG_PLACES)
-    return min(_fit(places, weights, tiers, generator) for _ in range(_RESTARTS))[1]
-
-
-def _fit(
-    places: np.ndarray, weights: np.ndarray, count: int, generator: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """The cost and centres of one weighted k-means++ run."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((places[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    centres, odds = places[:0], weights
-    while len(centres) < count and odds.any():
-        centres = np.vstack([centres, generator.choice(places, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    for _ in range(_SEED_STEPS):
-        nearest = distances(centres).argmin(axis=1)
-        shares = (nearest == np.unique(nearest)[:, None]) * weights
-        previous, centres = centres, shares @ places / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return float(weights @ distances(centres).min(axis=1)), centres.tolist()
