@@ -1,5 +1,6 @@
 """Alert states and notices, in batch and on streams that are stopped and resumed."""
 
+import time
 from collections import defaultdict
 from dataclasses import replace
 
@@ -223,3 +224,16 @@ def test_the_live_rule_reads_the_stored_open_bar_whose_flag_may_vanish(spark, tm
         RuleEvaluator(store, DEFAULTS).evaluate_stored(at(now))
     evaluations = store.table("rule_evaluations").read().where("alert_name = 'Volatility Alert'")
     assert tuples(evaluations, "tick", "flagged_bars", "state") == [(at(20), 1, "Pending"), (at(50), 0, "Normal")]
+
+
+def test_the_live_rule_keeps_ticking_while_the_feed_is_silent(spark, tmp_path):
+    store = Store.at(spark, tmp_path)
+    query = RuleEvaluator(store, replace(DEFAULTS, alerting=Alerting(tick_seconds=2))).start_live()
+    try:
+        deadline = time.monotonic() + 120
+        while len(states := tuples(store.table("rule_evaluations").read(), "state")) < 4:
+            assert query.isActive and time.monotonic() < deadline
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert set(states) == {("Normal",)}
