@@ -26,8 +26,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, relative to it; none if the folder is missing."""
     file_system, location = _resolve(spark, folder)
     statuses = file_system.globStatus(_resolve(spark, f"{folder}/{pattern}")[1])
-    prefix = f"{file_system.makeQualified(location)}/"
-    return [status.getPath().toString().removeprefix(prefix) for status in statuses or ()]
+    if not statuses:
+        return []
+    # Rendered in the JVM as "{first,second}", since fetching hundreds of names one by one is slow.
+    apache, prefix = spark._jvm.org.apache, f"{file_system.makeQualified(location)}/"
+    listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    return listing[1 + len(prefix) : -1].split(f",{prefix}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

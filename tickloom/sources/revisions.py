@@ -1,8 +1,10 @@
 """Time series whose rows change: every write adds a revision, and the newest of each key counts."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,16 @@ from tickloom.sources.parquet import DAY, SLOT, Series, cached, day_of
 
 _REVISION = "revision"
 _WITHDRAWN = "withdrawn"
-# An empty file of this name says that a revision holds all rows of its slot.
+# An empty file ``_complete.N`` says that revision N holds all rows of its slot.
 _COMPLETE = "_complete"
 
 
+class _Entry(NamedTuple):
+    slot: str
+    kind: str
+    number: int
+
+
 @dataclass(frozen=True)
 class RevisedTable(Series):
     """A keyed series in folders ``day=D/slot=S/revision=N``. No stored file is ever rewritten.
@@ -40,9 +48,9 @@ class RevisedTable(Series):
             return
         with cached(rows):
             if extent := self._extent(rows):
-                live = self._live_revisions(extent.slots)
-                self._write(rows, _following(live), extent.rows)
-                if len(live) < len(extent.slots):
+                entries = self._entries(extent.slots)
+                self._write(rows, _following(entries), extent.rows)
+                if len({entry.slot for entry in entries}) < len(extent.slots):
                     self._merge(set(self._slots(days[-2:])).difference(extent.slots))
 
     def revise(self, outdated: DataFrame, rows: DataFrame) -> None:
@@ -61,17 +69,17 @@ class RevisedTable(Series):
             return
         with cached(rows):
             if extent := self._extent(rows):
-                self._supersede(self._live_revisions(self._slots(set(map(day_of, extent.slots)))), rows)
+                self._supersede(self._slots(set(map(day_of, extent.slots))), rows.withColumn(_WITHDRAWN, F.lit(False)))
 
     def _merge(self, slots: Iterable[str]) -> None:
-        if revised := {slot: numbers for slot, numbers in self._live_revisions(slots).items() if len(numbers) > 1}:
+        if revised := [slot for slot, folders in self._live_revisions(slots).items() if len(folders) > 1]:
             self._supersede(revised, self._newest(revised))
 
-    def _supersede(self, live: dict[str, list[int]], rows: DataFrame) -> None:
-        revision = _following(live)
-        self._write(rows if _WITHDRAWN in rows.columns else rows.withColumn(_WITHDRAWN, F.lit(False)), revision)
-        for slot in live:
-            files.touch(self.spark, f"{self.path}/{slot}/{_REVISION}={revision}/{_COMPLETE}")
+    def _supersede(self, slots: list[str], rows: DataFrame) -> None:
+        revision = _following(self._entries(slots))
+        self._write(rows, revision)
+        for slot in slots:
+            files.touch(self.spark, f"{self.path}/{slot}/{_COMPLETE}.{revision}")
 
     def _write(self, rows: DataFrame, revision: int, count: int | None = None) -> None:
         rows = self._arranged(rows.select(*self.layout.columns, _WITHDRAWN), count)
@@ -83,26 +91,26 @@ class RevisedTable(Series):
     def _newest(self, slots: Iterable[str]) -> DataFrame:
         """The newest row of each key. Only slots with several live revisions are shuffled to find it."""
         settled, revised = [], []
-        for slot, numbers in self._live_revisions(slots).items():
-            (revised if len(numbers) > 1 else settled).extend(f"{slot}/{_REVISION}={number}" for number in numbers)
+        for folders in self._live_revisions(slots).values():
+            (revised if len(folders) > 1 else settled).extend(folders)
         columns, extra = [*self.layout.columns, _WITHDRAWN], f", {_WITHDRAWN} boolean, {_REVISION} bigint"
         newest = first_per_key(self._open(revised, extra), self.layout.key, [F.desc(_REVISION)])
         return self._open(settled, extra).select(*columns).union(newest.select(*columns))
 
-    def _live_revisions(self, slots: Iterable[str]) -> dict[str, list[int]]:
-        """For each of these slots that is stored, the revisions from its last complete one on."""
-        pattern = f"{{{','.join(slots)}}}/{_REVISION}=*"
-
-        def listed(suffix: str) -> list[tuple[str, int]]:
-            folders = (path.removesuffix(suffix) for path in files.matching(self.spark, self.path, pattern + suffix))
-            return sorted((slot, int(number)) for slot, number in (name.split(f"/{_REVISION}=") for name in folders))
-
-        last_complete, live = dict(listed(f"/{_COMPLETE}")), defaultdict(list)
-        for slot, number in listed(""):
-            if number >= last_complete.get(slot, 0):
-                live[slot].append(number)
+    def _live_revisions(self, slots: Iterable[str]) -> dict[str, list[str]]:
+        """For each slot, the folders of its revisions from the last complete one on."""
+        entries, live = self._entries(slots), defaultdict(list)
+        last_complete = {entry.slot: entry.number for entry in entries if entry.kind == _COMPLETE}
+        for slot, kind, number in entries:
+            if kind == _REVISION and number >= last_complete.get(slot, 0):
+                live[slot].append(f"{slot}/{_REVISION}={number}")
         return live
 
+    def _entries(self, slots: Iterable[str]) -> list[_Entry]:
+        paths = files.matching(self.spark, self.path, f"{{{','.join(slots)}}}/{{{_REVISION}=,{_COMPLETE}.}}*")
+        parts = (re.fullmatch(r"(.+)/(\w+)[=.](\d+)", path).groups() for path in paths)
+        return sorted(_Entry(slot, kind, int(number)) for slot, kind, number in parts)
+
 
-def _following(live: dict[str, list[int]]) -> int:
-    return 1 + max(map(max, live.values()), default=-1)
+def _following(entries: list[_Entry]) -> int:
+    return 1 + max((entry.number for entry in entries), default=-1)
