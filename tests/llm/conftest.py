@@ -1,6 +1,11 @@
 import os
+import re
+from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -11,3 +16,21 @@ def corpus_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@pytest.fixture
+def assert_scalable(monkeypatch) -> Callable[..., None]:
+    """Checks the plans of a result and of every table that was stored on the way to it."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def check(result: DataFrame, jvm_only: bool = False) -> None:
+        all_plans = "".join([*plans, plan_of(result)])
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", all_plans)
+        assert not (jvm_only and re.search("Python|Pandas|Arrow|ExistingRDD", all_plans))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return check

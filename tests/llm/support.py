@@ -2,7 +2,6 @@
 
 import hashlib
 import random
-import re
 from collections import Counter
 from collections.abc import Iterable
 
@@ -57,7 +56,3 @@ def sha256(data: str | bytes) -> str:
 
 def lower_ascii(text: str | None) -> str:
     return (text or "").encode().lower().decode()
-
-
-def runs_python(rows: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))

@@ -8,7 +8,6 @@ from tests.llm.support import (
     frame,
     lower_ascii,
     prose,
-    runs_python,
     sha256,
     stored_rows,
     with_clashing_columns,
@@ -41,13 +40,14 @@ def scan_every_position(documents, items):
         yield doc_id, len(document), len(hit), tuple(sorted(found)), bool(hit) and 20 * len(hit) >= len(document)
 
 
-def test_report_equals_a_scan_of_every_position(spark, corpus_dir):
+def test_report_equals_a_scan_of_every_position(spark, corpus_dir, assert_scalable):
     documents = stored_rows(corpus_dir, "documents", "doc_id", "text")
     scanned = scan_every_position(documents, stored_rows(corpus_dir, "benchmark", "item_id", "text"))
     expected = [(*row[:3], len(row[3]), sha256(",".join(sorted(map(str, row[3])))), row[4]) for row in scanned]
     report = jobs.benchmark_contamination(spark, corpus_dir)
     assert bag(report) == bag(expected)
-    assert any(row[-1] for row in expected) and not runs_python(report)
+    assert any(row[-1] for row in expected)
+    assert_scalable(report, jvm_only=True)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [rows.BROADCAST_BYTES, 0])

@@ -32,9 +32,11 @@ def edited(text, seed, n_edits):
     return " ".join(words)
 
 
-def test_report_equals_comparing_all_pairs(spark, corpus_dir):
+def test_report_equals_comparing_all_pairs(spark, corpus_dir, assert_scalable):
     expected = compare_all_pairs(stored_rows(corpus_dir, "documents", "doc_id", "text"), 3, 85)
-    assert bag(jobs.near_duplicate_components(spark, corpus_dir)) == bag(expected)
+    report = jobs.near_duplicate_components(spark, corpus_dir)
+    assert bag(report) == bag(expected)
+    assert_scalable(report)
 
 
 @pytest.mark.parametrize("tile_shingles", [10**6, 3_000])

@@ -2,16 +2,7 @@
 
 import re
 
-from tests.llm.support import (
-    assert_extras_survive,
-    bag,
-    frame,
-    prose,
-    runs_python,
-    sha256,
-    stored_rows,
-    with_clashing_columns,
-)
+from tests.llm.support import assert_extras_survive, bag, frame, prose, sha256, stored_rows, with_clashing_columns
 from tickloom.llm import jobs
 from tickloom.llm.personal_data import sanitise
 
@@ -46,7 +37,7 @@ def spans_of(row):
     return sorted((span.kind, span.start, span.end) for span in row.spans)
 
 
-def test_report_equals_plain_pattern_matching(spark, corpus_dir):
+def test_report_equals_plain_pattern_matching(spark, corpus_dir, assert_scalable):
     report = jobs.personal_data_spans(spark, corpus_dir)
     rows = {row.doc_id: row for row in report.collect()}
     documents = stored_rows(corpus_dir, "documents", "doc_id", "text")
@@ -55,7 +46,8 @@ def test_report_equals_plain_pattern_matching(spark, corpus_dir):
         listed = ",".join("%s:%d:%d" % span for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
         assert rows[doc_id][:-1] == (doc_id, *counts, sha256(listed)) and rows[doc_id].spans.startswith(listed)
-    assert len(rows) == len(documents) and not runs_python(report)
+    assert len(rows) == len(documents)
+    assert_scalable(report, jvm_only=True)
 
 
 def test_odd_rows(spark):

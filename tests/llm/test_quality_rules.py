@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from tests.llm.support import assert_extras_survive, bag, frame, prose, runs_python, stored_rows, with_clashing_columns
+from tests.llm.support import assert_extras_survive, bag, frame, prose, stored_rows, with_clashing_columns
 from tickloom.llm import jobs
 from tickloom.llm.quality_rules import STATISTICS, QualityRules, apply_quality_rules
 
@@ -20,13 +20,14 @@ def base_figures(doc_id, text):
     return doc_id, len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
-def test_report_equals_plain_counting(spark, corpus_dir):
+def test_report_equals_plain_counting(spark, corpus_dir, assert_scalable):
     report = jobs.quality_verdicts(spark, corpus_dir)
     rows = report.collect()
     documents = stored_rows(corpus_dir, "documents", "doc_id", "text")
     assert bag(rows, *BASE_COLUMNS) == bag(base_figures(*document) for document in documents)
     assert all(row.kept == (not row.base_failed and not row.depleted) for row in rows)
-    assert any(row.n_removed_lines for row in rows) and not runs_python(report)
+    assert any(row.n_removed_lines for row in rows)
+    assert_scalable(report, jvm_only=True)
 
 
 def test_odd_rows(spark):

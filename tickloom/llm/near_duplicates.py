@@ -11,7 +11,7 @@ Every link is confirmed on the full sets of shingles. Only texts with a candidat
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import groupby
@@ -146,7 +146,7 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
     return pairs.where("similar").select("leader", "node")
 
 
-def _exact_test(similarity: Similarity):
+def _exact_test(similarity: Similarity) -> Callable[[bytes, bytes], bool]:
     shingles_of = lru_cache(maxsize=4)(partial(shingles, size=similarity.shingle_words))
 
     def are_similar(text: bytes, other_text: bytes) -> bool:
