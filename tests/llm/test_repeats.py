@@ -37,13 +37,15 @@ def patchwork(seed, n_documents):
     return [(number, "".join(part() for _ in range(chance.randrange(4)))) for number in range(n_documents)]
 
 
-def test_report_equals_counting_every_window(spark, corpus_dir):
+def test_report_equals_counting_every_window(spark, corpus_dir, assert_scalable):
     documents = stored_rows(corpus_dir, "documents", "doc_id", "text")
     expected = []
     for doc_id, spans, kept in remove_by_counting_windows(documents, 200):
         removed = sum(end - start for start, end in spans)
         expected.append((doc_id, len(kept) + removed, removed, len(spans), sha256(kept)))
-    assert bag(jobs.repeated_passages(spark, corpus_dir)) == bag(expected)
+    report = jobs.repeated_passages(spark, corpus_dir)
+    assert bag(report) == bag(expected)
+    assert_scalable(report)
 
 
 def test_groups_are_the_maximal_repeats_with_all_their_occurrences(spark):
@@ -62,7 +64,7 @@ def test_groups_are_the_maximal_repeats_with_all_their_occurrences(spark):
 
     groups = defaultdict(set)
     for row in maximal_repeats(frame(spark, documents), RepeatSearch(min_length=20, reach=1_000)).collect():
-        groups[bytes(row.group_id), row.length, row.n_occurrences].add((row.doc_id, row.offset))
+        groups[row.group_id, row.length, row.n_occurrences].add((row.doc_id, row.offset))
     assert bag((*key[1:], frozenset(found)) for key, found in groups.items()) == bag(expected)
     assert max(count for _, count, _ in expected) > 2
 
@@ -74,6 +76,14 @@ def test_bounds_on_a_task_do_not_change_what_is_removed(spark, search):
     assert removals(removed) == bag(remove_by_counting_windows(documents, search.min_length))
 
 
+def test_crowds_of_near_copies_and_of_periodic_runs(spark):
+    original = prose(0, 60)
+    documents = [(n, f"{original[:n]}#{original[n:]}" if n % 3 else original) for n in range(300)]
+    documents += [(300 + n, f"{n}{'-' * (190 + n)} {'so on ' * n}") for n in range(150)]
+    removed = remove_repeats(frame(spark, documents), RepeatSearch(shard_places=50)).collect()
+    assert removals(removed) == bag(remove_by_counting_windows(documents, 200))
+
+
 def test_odd_rows(spark):
     passage, almost, twice = prose(1, 40)[:200], prose(2, 40)[:199], prose(3, 40)
     documents = [

@@ -5,20 +5,21 @@ falls apart into independent parts, one per anchor. Counting the anchors, which
 out those that occur once. The others are gathered in shards by the first text that holds them, so a passage
 that two documents share travels once and in one piece. The shards are sorted and scanned in parallel.
 
-An anchor with too many suffixes for one task is replaced by longer anchors. The longest is as long as a
-repeat must be, and its fragments, being equal, are counted before they are shuffled.
+The fragments of an anchor with too many suffixes for one task are first reduced to the distinct ones, with
+their counts. If they differ, they are searched again with longer anchors. The longest anchor is as long as
+a repeat must be, so that all its fragments are equal.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -30,7 +31,7 @@ from tickloom.operators.skew import lookup_join
 
 _STRETCH_FIELDS = ("anchor", "start", "stop", "places", "checksum")
 _FRAGMENT_FIELDS = "role int, start int, shard long, digest binary, text binary, n_suffixes int, before int"
-_OCCURRENCES = "array<struct<offset: int, length: int, n_occurrences: long, group_id: binary>>"
+_OCCURRENCES = "array<struct<offset: int, length: int, n_occurrences: long, group_id: string>>"
 _SCAN_SUFFIXES = 2**15
 
 
@@ -61,7 +62,7 @@ class _Role(IntEnum):
     """What becomes of a stretch whose anchor is repeated."""
 
     SHARDED = 0
-    # Too many for a shard, but all the same, so they are counted.
+    # Too many for a shard, but all the same, so that one stands for all.
     CROWDED = 1
     # Too many and too varied, so they are searched again with longer anchors.
     DEFERRED = 2
@@ -78,32 +79,10 @@ def maximal_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch(),
     another are left out; the rest covers the same bytes and grows in proportion to the corpus.
     A null text is empty. A repeated row repeats its text. Other columns are ignored.
     """
-    texts = documents.select(row_key().alias("row_key"), text_or_empty().cast("binary").alias("text"))
-    last_start = F.length("text") - search.min_length
-    bases = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(search.piece_suffixes)))
-    piece = F.substring("text", F.col("base") + 1, search.piece_suffixes + search.min_length - 1)
-    pieces = texts.withColumn("base", F.explode(bases)).select("row_key", "base", piece.alias("text"))
-
-    levels = []
-    for anchor_length in search.anchor_lengths:
-        fragments = stored(_fragments(pieces, search, anchor_length))
-        deferred = F.col("role") == int(_Role.DEFERRED)
-        levels.append(fragments.where(~deferred))
-        pieces = fragments.where(deferred).select("row_key", "base", "text")
-        if pieces.isEmpty():
-            break
-    fragments = reduce(DataFrame.union, levels)
-
-    shard_columns = ("shard", "digest", "text", "n_suffixes", "before")
-    crowded = F.col("role") == int(_Role.CROWDED)
-    shards = fragments.where(crowded).groupBy(*shard_columns).count()
-    shards = shards.union(fragments.where(~crowded).select(*shard_columns, F.lit(1)))
-    shards = shards.repartition("shard").sortWithinPartitions("shard")
-    scan = partial(_scan_shards, search.min_length, nested)
-    found = map_partitions(shards, scan, f"digest binary, found {_OCCURRENCES}")
-    places = lookup_join(fragments.select("digest", "row_key", "base"), found, ["digest"], ["row_key", "base"])
+    pieces = _pieces(documents, search)
+    found = _occurrences(pieces, search, search.anchor_lengths, nested)
+    places = pieces.select("piece").join(found, "piece").select("piece.*", F.inline("found"))
     offset = (F.col("base") + F.col("offset")).alias("offset")
-    places = places.select("row_key", "base", F.inline("found"))
     return places.select("group_id", "length", "n_occurrences", "row_key", "row_key.doc_id", offset)
 
 
@@ -114,8 +93,14 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     ``kept_text``, in which a character that was cut in two becomes U+FFFD. A null or short text loses nothing.
     Rows that are repeated lose their whole text, if it has ``min_length`` bytes.
     """
-    span = F.struct(F.col("offset").alias("start"), (F.col("offset") + F.col("length")).alias("end"))
-    spans = maximal_repeats(documents, search, nested=False).groupBy("row_key").agg(F.collect_set(span).alias("spans"))
+
+    def span(occurrence: Column) -> Column:
+        start = F.col("piece.base") + occurrence["offset"]
+        return F.struct(start.alias("start"), (start + occurrence["length"]).alias("end"))
+
+    found = _occurrences(_pieces(documents, search), search, search.anchor_lengths, nested=False)
+    spans = found.select("piece.row_key", F.transform("found", span).alias("spans"))
+    spans = spans.groupBy("row_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     rows = set_aside(documents, row_key=row_key(), text=text_or_empty().cast("binary"))
     rows = attach(rows, stored(spans))
     cut = batch_udf(_cut_spans, "removed array<struct<start: int, end: int>>, kept binary")
@@ -125,6 +110,37 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     return bring_back(rows, documents, removed_spans=F.col("cut.removed"), kept_bytes=kept, kept_text=kept_text)
 
 
+def _pieces(documents: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The texts in overlapping pieces, such that each long enough suffix starts in exactly one."""
+    texts = documents.select(row_key().alias("row_key"), text_or_empty().cast("binary").alias("text"))
+    last_start = F.length("text") - search.min_length
+    bases = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(search.piece_suffixes)))
+    text = F.substring("text", F.col("base") + 1, search.piece_suffixes + search.min_length - 1)
+    pieces = texts.withColumn("base", F.explode(bases))
+    return pieces.select(F.struct("row_key", "base").alias("piece"), text.alias("text"), F.expr("1L as copies"))
+
+
+def _occurrences(pieces: DataFrame, search: RepeatSearch, anchor_lengths: list[int], nested: bool) -> DataFrame:
+    """The occurrences ``found`` in each ``piece`` that has any."""
+    fragments = stored(_fragments(pieces, search, anchor_lengths[0]))
+    content = ("shard", "digest", "text", "n_suffixes", "before")
+
+    def counted(role: _Role) -> DataFrame:
+        return fragments.where(F.col("role") == int(role)).groupBy(*content).agg(F.sum("copies").alias("copies"))
+
+    shards = fragments.where(F.col("role") == int(_Role.SHARDED)).select(*content, "copies")
+    shards = shards.union(counted(_Role.CROWDED)).repartition("shard").sortWithinPartitions("shard")
+    scan = partial(_scan_shards, search.min_length, nested)
+    found = map_partitions(shards, scan, f"digest binary, found {_OCCURRENCES}")
+    if not fragments.where(F.col("role") == int(_Role.DEFERRED)).isEmpty():
+        deferred = stored(counted(_Role.DEFERRED).selectExpr("digest as piece", "text", "copies"))
+        found = found.union(_occurrences(deferred, search, anchor_lengths[1:], nested))
+
+    placed = lookup_join(fragments.select("digest", "piece", "start"), found, ["digest"], ["piece", "start"])
+    shifted = F.transform("found", lambda each: each.withField("offset", each["offset"] + F.col("start")))
+    return placed.groupBy("piece").agg(F.flatten(F.collect_set(shifted)).alias("found"))
+
+
 def _fragments(pieces: DataFrame, search: RepeatSearch, anchor_length: int) -> DataFrame:
     """The runs of suffixes in ``pieces`` whose anchors are repeated, each with its shard and its text."""
 
@@ -134,9 +150,8 @@ def _fragments(pieces: DataFrame, search: RepeatSearch, anchor_length: int) -> D
         return lists_of(stretches, [some.shape[1] for some in found])
 
     sampled = batch_udf(sample, f"array<struct<{', '.join(f'{name} long' for name in _STRETCH_FIELDS)}>>")
-    pieces = pieces.withColumn("piece", F.struct("row_key", "base"))
-    stretches = pieces.select("piece", sampled(F.col("text")).alias("stretches"))
-    stretches = stored(stretches.select("piece", F.inline("stretches")))
+    stretches = pieces.select("piece", "copies", sampled(F.col("text")).alias("stretches"))
+    stretches = stored(stretches.select("piece", "copies", F.inline("stretches")))
 
     anchors = stored(_repeated_anchors(stretches, search, may_defer=anchor_length < search.min_length))
     repeated = sieved_join(stretches, anchors, "anchor", ["piece", "start"])
@@ -145,28 +160,25 @@ def _fragments(pieces: DataFrame, search: RepeatSearch, anchor_length: int) -> D
 
     cut = batch_udf(partial(_cut_fragments, search, anchor_length), f"array<struct<{_FRAGMENT_FIELDS}>>")
     pieces = Sieve(repeated, "piece").suspects(pieces).join(repeated, "piece")
-    fragments = pieces.select("row_key", "base", cut(F.struct("text", "stretches")).alias("fragments"))
-    fragments = fragments.select("row_key", "base", F.inline("fragments"))
-    return fragments.withColumn("base", F.col("base") + F.col("start")).drop("start")
+    fragments = pieces.select("piece", "copies", cut(F.struct("text", "stretches")).alias("fragments"))
+    return fragments.select("piece", "copies", F.inline("fragments"))
 
 
 def _repeated_anchors(stretches: DataFrame, search: RepeatSearch, may_defer: bool) -> DataFrame:
-    """The ``role`` and ``shard`` of each anchor that has two places or more."""
+    """The ``role`` and ``shard`` of each anchor that occurs twice or more."""
     places, first_start = F.col("places"), F.col("first").bitwiseAND(2**32 - 1)
     anchors = stretches.groupBy("anchor").agg(
         F.sum(places).alias("places"),
+        F.sum(places * F.col("copies")).alias("occurrences"),
         (F.min("checksum") < F.max("checksum")).alias("varied"),
         F.min(F.shiftleft(F.xxhash64("piece"), 32) + F.col("start")).alias("first"),
     )
     fits = places <= search.shard_places
     role = F.when(fits, int(_Role.SHARDED)).when(F.col("varied") & F.lit(may_defer), int(_Role.DEFERRED))
     # The more places its anchors have, the shorter the part of the first piece that names a shard.
-    shard = F.col("first") - first_start + F.floor(first_start * places / search.shard_suffixes)
-    return anchors.where(places > 1).select(
-        "anchor",
-        role.otherwise(int(_Role.CROWDED)).alias("role"),
-        F.when(fits, shard).otherwise(F.col("anchor")).alias("shard"),
-    )
+    part = F.floor(first_start * F.when(fits, places).otherwise(0) / search.shard_suffixes)
+    shard = (F.col("first") - first_start + part).alias("shard")
+    return anchors.where("occurrences > 1").select("anchor", role.otherwise(int(_Role.CROWDED)).alias("role"), shard)
 
 
 def _cut_fragments(search: RepeatSearch, anchor_length: int, pieces: pa.StructArray) -> pa.ListArray:
@@ -191,10 +203,10 @@ def _sections(stretches: list[list[int]], reach: int) -> Iterator[list[list[int]
     heads = stretches[:1]
     for start, stop, role, shard in stretches[1:]:
         _, last_stop, last_role, last_shard = heads[-1]
-        continues = start == last_stop and role == last_role == _Role.SHARDED
+        continues = start == last_stop and role == last_role != _Role.DEFERRED
         if continues and shard == last_shard:
             heads[-1][1] = stop
-        elif continues and len(heads) < reach:
+        elif continues and role == _Role.SHARDED and len(heads) < reach:
             heads.append([start, stop, role, shard])
         else:
             yield heads

@@ -4,14 +4,14 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_hexdigest
 
 from tickloom.llm.batches import offsets_of
 
 # Stands for the byte before a suffix where there is none, or where a group's suffixes have different ones.
 DIVERSE = -1
 
-_MAX_STRETCH = 2_048
+_PERIODIC_STRETCH = 128
 _HASH_BASE = 0x9E3779B97F4A7C15
 _POWER_TABLES: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -29,7 +29,7 @@ class Occurrence(NamedTuple):
     offset: int
     length: int
     n_occurrences: int
-    group_id: bytes
+    group_id: str
 
 
 class _Hashes:
@@ -66,7 +66,9 @@ def anchored_stretches(text: bytes, min_length: int, anchor_length: int) -> np.n
 
     is_edge = np.ones(len(anchors) + 1, bool)
     is_edge[1:-1] = anchors[1:] != anchors[:-1]
-    is_edge[::_MAX_STRETCH] = True
+    # Only periodic text keeps one anchor for long. Cut short, its stretches come in few variants.
+    grid = np.arange(full_width, len(anchors), _PERIODIC_STRETCH)
+    is_edge[grid[anchors[grid] == anchors[grid - full_width]]] = True
     edges = np.flatnonzero(is_edge)
     starts, stops = edges[:-1], edges[1:]
     recurrences = np.flatnonzero((grams[: len(anchors)] == anchors) & ~is_edge[1:])
@@ -150,5 +152,5 @@ def _described(text: bytes, found: list[tuple[int, int, int]], nested: bool) ->
     for offset, length, count in found:
         if nested or offset + length > reached:
             reached = offset + length
-            occurrences.append(Occurrence(offset, length, count, xxh3_128_digest(text[offset:reached])))
+            occurrences.append(Occurrence(offset, length, count, xxh3_128_hexdigest(text[offset:reached])))
     return occurrences
