@@ -15,7 +15,7 @@ def benchmark_dir(spark, tmp_path):
 
 
 def documents(spark, texts):
-    rows = [(doc_id, text, None, None, text and len(text), "own", "own") for doc_id, text in texts]
+    rows = [(doc_id, text, None, None, len(text or ""), "own", "own") for doc_id, text in texts]
     return with_clashing_columns(frame(spark, rows, DOCUMENTS))
 
 
