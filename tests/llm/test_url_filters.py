@@ -84,5 +84,17 @@ def test_a_combination_blocks_where_its_tokens_alone_do_not(spark):
     assert rows[0].mined_tokens == ["path:chips", "path:free"]
 
 
+def test_a_blocked_site_does_not_condemn_its_top_level_domain(spark):
+    sites = {"bad.com/casino": 40, "good.org/news": 40, "other.com/shop": 200, "mirror.info/casino": 5}
+    urls = [f"http://{site}/{number}" for site, n_pages in sites.items() for number in range(n_pages)]
+    listed = frame(spark, [("bad.com", "/", "block"), ("good.org", "/", "allow")], LISTED)
+    assert bag(judge_urls(frame(spark, enumerate(urls), PAGES), listed), "host", "verdict") == {
+        ("bad.com", "block"): 40,
+        ("good.org", "allow"): 40,
+        ("other.com", "allow"): 200,
+        ("mirror.info", "block"): 5,
+    }
+
+
 def test_empty_tables(spark):
     assert judge_urls(frame(spark, [], PAGES), frame(spark, [], LISTED)).collect() == []

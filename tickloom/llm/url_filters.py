@@ -33,6 +33,8 @@ class Mining:
     max_training_urls: int = 100_000
     # The combinations of a basket double with every token, so it keeps only its most telling ones.
     max_basket_tokens: int = 12
+    # A rule learnt from the curated list may block only if the list decides this share of the URLs with its tokens.
+    min_listed_share: float = 0.5
 
 
 def url_host(url: Column) -> Column:
@@ -108,16 +110,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``url``, ``tokens``, ``verdict`` and ``confidence`` of the best mined rule, for each distinct URL with one.
 
-    The most confident rule wins, then the best supported, then a blocking one. Each rule is indexed under the one
-    of its tokens that the fewest rules share, so a URL meets few rules that it does not satisfy.
+    The most confident rule wins, then the best supported, then a blocking one.
     """
-    entries = rules.select("*", F.explode("tokens").alias("token"))
-    entries = lookup(entries, entries.groupBy("token").count(), "token", ["tokens"])
-    index = entries.groupBy(*rules.columns).agg(F.min(F.struct("count", "token"))["token"].alias("token"))
-
-    held = urls.select("url").distinct().withColumn("held", url_tokens(F.col("url")))
-    met = lookup(held.withColumn("token", F.explode("held")), stored(index), "token", ["url"])
-    satisfied = met.where(F.size(F.array_except("tokens", "held")) == 0)
+    satisfied = _with_satisfied_rules(urls.select("url").distinct(), rules)
     best = satisfied.groupBy("url").agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("best"))
     return best.select("url", "best.tokens", "best.verdict", "best.confidence")
 
@@ -130,13 +125,15 @@ def judge_urls(
     A fitting rule of ``listed`` decides, and is named in ``rule``. Otherwise the best rule mined from
     ``labelled`` does, and shows in ``mined_tokens`` and ``mined_confidence``. Otherwise the URL is allowed.
     Without a labelled table, the list's own verdicts on these pages are the labels, which extends the list to
-    URLs like those that it names. A null URL, or one without ``://``, has an empty host and path and is allowed.
+    URLs like those that it names, as far as ``Mining.min_listed_share`` lets it. A null URL, or one without
+    ``://``, has an empty host and path and is allowed. Repeated rows share their verdict, and no rows give none.
     """
     rows = set_aside(pages, url=text_or_empty("url"))
-    decided = stored(match_list(rows, listed))
-    rules = mine_rules(decided if labelled is None else labelled, mining)
-    undecided = rows.select("url").distinct().join(decided, "url", "left_anti")
-    verdicts = decided.unionByName(match_rules(undecided, rules), allowMissingColumns=True)
+    urls = rows.select("url").unionByName(match_list(rows, listed), allowMissingColumns=True)
+    urls = stored(urls.groupBy("url").agg(F.max("rule").alias("rule"), F.max("verdict").alias("verdict")))
+    rules = _rules_beyond_the_list(urls, mining) if labelled is None else mine_rules(labelled, mining)
+    mined = match_rules(urls.where(F.isnull("rule")), rules)
+    verdicts = urls.dropna(subset="rule").unionByName(mined, allowMissingColumns=True)
     salted = rows.withColumn("spread", F.xxhash64(F.struct("*").cast("string")))
     return bring_back(
         lookup_join(salted, verdicts, ["url"], ["spread"], "left"),
@@ -150,6 +147,34 @@ def judge_urls(
     )
 
 
+def _with_satisfied_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of ``urls`` with every rule whose tokens its ``url`` holds.
+
+    A rule is indexed under the one of its tokens that the fewest rules share, so a URL meets few other rules.
+    """
+    entries = rules.select("*", F.explode("tokens").alias("token"))
+    entries = lookup(entries, entries.groupBy("token").count(), "token", ["tokens"])
+    index = entries.groupBy(*rules.columns).agg(F.min(F.struct("count", "token"))["token"].alias("token"))
+
+    held = urls.withColumn("held", url_tokens(F.col("url")))
+    met = lookup(held.withColumn("token", F.explode("held")), stored(index), "token", ["url"])
+    return met.where(F.size(F.array_except("tokens", "held")) == 0)
+
+
+def _rules_beyond_the_list(urls: DataFrame, mining: Mining) -> DataFrame:
+    """Rules mined from the list's verdicts on ``urls``, without the blocking ones that it cannot vouch for.
+
+    A list is no fair sample: if the only .com site that it names is blocked, ``host:com`` blocks with full
+    confidence. So each blocking rule is also matched against all URLs, to see how many of them the list decides.
+    """
+    rules = mine_rules(urls, mining)
+    marked = urls.select("url", F.isnotnull("rule").cast("int").alias("is_listed"))
+    reached = _with_satisfied_rules(marked, rules.where(F.col("verdict") == BLOCK))
+    shares = reached.groupBy(*rules.columns).agg(F.avg("is_listed").alias("listed_share"))
+    vouched = shares.where(F.col("listed_share") >= mining.min_listed_share).drop("listed_share")
+    return stored(rules.where(F.col("verdict") == ALLOW).unionByName(vouched))
+
+
 def _is_block() -> Column:
     return (F.col("verdict") == BLOCK).cast("int")
 
