@@ -135,6 +135,17 @@ class Subscribers:
     )
 
 
+@dataclass(frozen=True)
+class Storage:
+    """How many calendar days of raw trades and quotes are kept, the live one included; by default all."""
+
+    retention_days: int | None = None
+
+    def __post_init__(self):
+        if self.retention_days is not None and self.retention_days < 1:
+            raise ValueError("retention_days must be at least 1")
+
+
 @dataclass(frozen=True)
 class Kafka:
     """A broker for the streaming jobs. Without ``servers``, topics are read from and kept in files."""
@@ -160,6 +171,7 @@ class Settings:
     dashboard: Dashboard = Dashboard()
     alerting: Alerting = Alerting()
     subscribers: Subscribers = Subscribers()
+    storage: Storage = Storage()
     kafka: Kafka = Kafka()
     database: Database = Database()
 

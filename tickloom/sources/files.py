@@ -40,6 +40,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; it is an error if it exists."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
     file_system, location = _resolve(spark, path)

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources import files
-from tickloom.sources.parquet import DAY, SLOT, DayTable, newest_time
+from tickloom.sources.parquet import DAY, SLOT, newest_time
+from tickloom.sources.raw import RawTable
 from tickloom.sources.schemas import INPUT_TABLES
-from tickloom.sources.store import LAYOUTS
+from tickloom.sources.store import LAYOUTS, RAW_TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The table with its declared schema, or only the given columns of it."""
-    path = table_path(spark, data_dir, name)
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path).drop(DAY, SLOT)
+    if name in RAW_TABLES and (table := _as_day_table(spark, data_dir, name)).is_maintained():
+        rows = table.read()
+    else:
+        rows = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(spark, data_dir, name)).drop(DAY, SLOT)
     return rows.select(*columns) if columns else rows
 
 
@@ -53,7 +56,7 @@ def newest_row_time(spark: SparkSession, data_dir: str, name: str) -> datetime |
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream: its present files first, then each file that is added."""
+    """The table as a stream: its present files first, then each file that is added. Compaction adds none."""
     return stream_parquet(spark, table_path(spark, data_dir, name), INPUT_TABLES[name]).drop(DAY, SLOT)
 
 
@@ -70,5 +73,5 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return stem if is_landed else f"{stem}.parquet"
 
 
-def _as_day_table(spark: SparkSession, data_dir: str, name: str) -> DayTable:
-    return DayTable(spark, table_path(spark, data_dir, name), LAYOUTS[name])
+def _as_day_table(spark: SparkSession, data_dir: str, name: str) -> RawTable:
+    return RawTable(spark, table_path(spark, data_dir, name), LAYOUTS[name])

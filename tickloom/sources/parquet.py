@@ -127,7 +127,7 @@ class Series:
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The rows of these stored days, by default of all."""
-        return self._read_slots(self._slots(["*"] if days is None else days))
+        return self._read_slots(self._slots(self.days() if days is None else days))
 
     def newest_time(self) -> datetime | None:
         """The time of the newest row, found in the last slot that has any."""
@@ -143,7 +143,11 @@ class Series:
         return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
     def _slots(self, days: Iterable[str]) -> list[str]:
-        return sorted(files.matching(self.spark, self.path, f"{DAY}={{{','.join(days)}}}/{SLOT}=*"), key=_place)
+        return self._in_time_order(files.matching(self.spark, self.path, f"{DAY}={{{','.join(days)}}}/{SLOT}=*"))
+
+    @staticmethod
+    def _in_time_order(slots: Iterable[str]) -> list[str]:
+        return sorted(slots, key=_place)
 
     def _read_slots(self, slots: Iterable[str]) -> DataFrame:
         return self._open(slots)
@@ -211,10 +215,6 @@ class DayTable(Series):
             for slot in set(self._slots(set(map(day_of, extent.slots)))).difference(extent.slots):
                 write_snapshot(empty(self.spark, self.layout.schema), f"{self.path}/{slot}")
 
-    def compact(self, days: Iterable[str]) -> None:
-        """Rewrite finished days, to merge the many small files that a stream has appended."""
-        self.replace_days(self.read(days))
-
 
 @dataclass(frozen=True)
 class BatchLog:

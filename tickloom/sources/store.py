@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tickloom.session import new_run_folder
 from tickloom.sources import files, schemas
 from tickloom.sources.parquet import DAY, BatchLog, Clustering, DayTable, Layout, write_snapshot
+from tickloom.sources.raw import RawTable
 from tickloom.sources.revisions import RevisedTable
 
 RECORD_KEY = ("topic", "partition_no", "log_offset")
@@ -55,6 +56,8 @@ LAYOUTS = {
     "book_ticker": BOOK_TICKER,
     "trade_metrics": TRADE_METRICS,
     "spread_metrics": SPREAD_METRICS,
+    "trade_bars": TRADE_METRICS,
+    "spread_bars": SPREAD_METRICS,
     "rejected_records": Layout(schemas.REJECTED_RECORDS, "logged_at", RECORD_KEY, **_LANDED),
     "tailed_records": Layout(schemas.TAILED_RECORDS, "logged_at", RECORD_KEY, **_LANDED),
     "unusable_frames": Layout(schemas.UNUSABLE_FRAMES, "received_at", ("frame_seq",), Clustering.BY_SLOT),
@@ -72,7 +75,17 @@ LAYOUTS = {
 }
 
 # The tables whose rows can change after they were written.
-_REVISED = ("trade_metrics", "spread_metrics", "alert_states", "alert_outbox", "dispatch_history")
+_REVISED = (
+    "trade_metrics",
+    "spread_metrics",
+    "trade_bars",
+    "spread_bars",
+    "alert_states",
+    "alert_outbox",
+    "dispatch_history",
+)
+RAW_TABLES = ("trades", "book_ticker")
+_KINDS = dict.fromkeys(_REVISED, RevisedTable) | dict.fromkeys(RAW_TABLES, RawTable)
 
 BATCH_LOGS = {"landing_offers": schemas.LANDING_OFFERS, "consumer_lag": schemas.CONSUMER_LAG}
 
@@ -95,8 +108,8 @@ class Store:
     def progress_path(self, job: str) -> str:
         return self.path(f"progress/{job}")
 
-    def table(self, name: str) -> DayTable | RevisedTable:
-        return (RevisedTable if name in _REVISED else DayTable)(self.spark, self.path(name), LAYOUTS[name])
+    def table(self, name: str) -> DayTable | RawTable | RevisedTable:
+        return _KINDS.get(name, DayTable)(self.spark, self.path(name), LAYOUTS[name])
 
     def batch_log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, self.path(name), BATCH_LOGS[name])
