@@ -55,6 +55,7 @@ def test_odd_rows(spark):
         None: "",
         "": "",
         "😀é a.b@c-d.example, 1.2.3.255.": "😀é [EMAIL], [IP].",
+        "\ufeffa@b.example\ufeff\ufffe\0c@d.example\ufeff": "\ufeff[EMAIL]\ufeff\ufffe\0[EMAIL]\ufeff",
         "a@b.c_d@e.f x@y": "[EMAIL][EMAIL] x@y",
         "1.2.3.256 999.1.2.3.4 0000000000001.2.3.4 99999999999999999999.1.1.1": None,
         "4111-1111 1111 1111; 4111111111111112; 1 4111111111111111": "[CARD]; 4111111111111112; 1 4111111111111111",

@@ -11,6 +11,7 @@ The share is 1 if t never occurs without e, and 0 if the two are independent. A
 threshold is replaced by a more general form, or removed if that form still discloses too much.
 """
 
+import codecs
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from tickloom.llm.rows import Sieve, attach, bring_back, lookup, row_key, set_as
 
 _TERM = r"[\p{L}\p{N}\p{M}]+"
 _STEM_CHARS = 3
+# Four bytes to a code point. Its decoder swallows a leading byte-order mark, so every slice is given one.
+_WIDE = "UTF-32"
 _NO_SPANS = "cast(array() as array<struct<start: int, end: int, kind: string, replacement: string>>)"
 
 
@@ -88,10 +91,10 @@ def sanitise(documents: DataFrame, limits: DisclosureLimits = DisclosureLimits()
     its first three characters and a star, or ``[REMOVED]``, in every document that holds it, with the
     entity or without. Spans of different kinds may overlap; one that earlier spans cover adds no text.
 
-    A null text is an empty one, without spans. Repeated rows get the same result; they weigh in the
-    probabilities, but count as one text towards ``min_texts``.
+    A null text is an empty one, without spans, and bytes that are no valid UTF-8 become U+FFFD. Repeated rows
+    get the same result; they weigh in the probabilities, but count as one text towards ``min_texts``.
     """
-    rows = set_aside(documents, row_key=row_key(), text=text_or_empty())
+    rows = set_aside(documents, row_key=row_key(), text=F.make_valid_utf8(text_or_empty()))
     texts = rows.select("row_key", "text")
     mentions = stored(_mentions(texts, limits.context_words))
     terms = stored(_revealing_terms(texts, mentions, limits))
@@ -199,20 +202,20 @@ def _term_spans(text: Column, uses: Column) -> Column:
 
 
 def _replace_spans(text: Column, spans: Column) -> Column:
-    """Slices come from an array of characters, because a substring costs time in proportion to its start."""
+    """Slices come from the text in UTF-32, because a substring of UTF-8 costs time in proportion to its start."""
 
-    def rewrite(characters: Column, ordered: Column, reached: Column) -> Column:
+    def rewrite(wide: Column, ordered: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start))), _WIDE)
 
         def up_to(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reached, i - 1), F.lit(0))
             return F.when(span["end"] > done, F.concat(between(done, span["start"]), span["replacement"]))
 
-        rest = between(F.array_max(reached), F.size(characters))
+        rest = F.substr(text, F.array_max(reached) + 1)
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
     longest_first = F.array_sort(keyed)["span"]
-    rewritten = let_all(F.split(text, ""), longest_first, running(longest_first["end"], F.greatest), body=rewrite)
+    rewritten = let_all(F.encode(text, _WIDE), longest_first, running(longest_first["end"], F.greatest), body=rewrite)
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
