@@ -47,6 +47,11 @@ def test_filters_on_payload_fields_do_not_parse_the_payload_again(spark, small_t
     assert "EqualTo(topic,market.trades)" in plan
 
 
+def test_live_and_landed_bars_come_from_one_parse(spark, small_tables):
+    plan = plan_of(JOBS["live_vs_landed_bars"](spark, small_tables), "formatted")
+    assert plan.count("from_json(StructField(body") == 1
+
+
 def test_copies_of_a_record_are_dropped_before_the_shuffle(spark, small_tables):
     plan = plan_of(first_per_key(read_table(spark, small_tables, "trades"), ["trade_id"], ["event_time"]))
     assert re.search(r"Exchange hashpartitioning\(trade_id.*\n.*WindowGroupLimit .* Partial", plan)

@@ -24,8 +24,8 @@ AGGREGATE = "aggTrade"
 ARRIVAL = ("logged_at", "partition_no", "log_offset")
 
 
-def check_trades(records: DataFrame, topics: Topics = Topics()) -> DataFrame:
-    """The trade topic's records with the columns of a stored trade, and why any is unfit."""
+def check_trades(records: DataFrame, topics: Topics = Topics(), **further: js.Field) -> DataFrame:
+    """The trade topic's records with the columns of a stored trade, any ``further`` ones, and why any is unfit."""
     typed = _read_topic(
         records,
         topics.trades,
@@ -40,6 +40,7 @@ def check_trades(records: DataFrame, topics: Topics = Topics()) -> DataFrame:
         is_buyer_maker=js.boolean("m"),
         first_trade_id=js.integer("f"),
         last_trade_id=js.integer("l"),
+        **further,
     ).fillna({"event_type": FILL})
     is_fill = F.col("event_type") == FILL
     trade_id = F.when(is_fill, F.col("fill_id")).otherwise(F.col("aggregate_id"))

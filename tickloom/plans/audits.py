@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions import json_fields as js
 from tickloom.operators import audits, records
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.inputs import read_table
-from tickloom.sources.store import RECORD_KEY, TRADES
+from tickloom.sources.store import RECORD_KEY
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def late_trade_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
 def live_vs_landed_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile live bars (event time, replays count) with landed trades (trade time, once each)."""
     log = read_table(spark, data_dir, "topic_log")
-    landed = records.first_arrivals(records.check_trades(log, settings.topics), TRADES)
-    return audits.compare_live_with_landed(records.trade_ticks(log, settings.topics), landed)
+    checked = records.check_trades(log, settings.topics, exchange_time=js.epoch_millis("E"))
+    return audits.compare_live_with_landed(checked)
 
 
 def alerts_on_open_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
