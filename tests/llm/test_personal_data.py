@@ -1,10 +1,13 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import math
+import random
 import re
+from collections import defaultdict
 
 from tests.llm.support import assert_extras_survive, bag, frame, prose, sha256, stored_rows, with_clashing_columns
 from tickloom.llm import jobs
-from tickloom.llm.personal_data import sanitise
+from tickloom.llm.personal_data import TERM_KINDS, DisclosureLimits, sanitise
 
 
 def digits(value):
@@ -89,12 +92,53 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     documents += [(n, "copied Duplicon on +1 555 010 0199") for n in range(400, 405)]
     rows = {row.doc_id: row for row in sanitise(frame(spark, documents)).collect()}
     sanitised_mention = "ask mar* [REMOVED] [REMOVED] [REMOVED] [EMAIL]"
-    assert rows[200].sanitised_text == f"{prose(200, 5)} {sanitised_mention} {prose(200, 9)} faraway"
+    assert rows[200].sanitised_text == f"{prose(200, 5)} {sanitised_mention} {prose(200, 9)} [REMOVED]"
     assert (rows[300].sanitised_text, spans_of(rows[300])) == ("İ saw mar* in the market", [("generalised", 6, 15)])
     assert rows[301].sanitised_text == "once Hapaxon wrote from [IP]"
     assert rows[400].sanitised_text == "copied Duplicon on [PHONE]"
     assert all(rows[n].sanitised_text == rows[n].text and not rows[n].spans for n in range(200))
 
 
+def test_near_copies_lose_a_distant_name_and_keep_their_ordinary_words(spark):
+    clean = [f"the market {prose(n, 60, vocabulary=100)}" for n in range(100)]
+    body = prose(100, 300, vocabulary=100)
+    endings = ["", " the", " market"]
+    cases = {f"Marzipano {body} +15550100199{ending}": f"mar* {body} [PHONE]{ending}" for ending in endings}
+    cases |= {text: text for text in clean}
+    assert {row.text: row.sanitised_text for row in sanitise(frame(spark, enumerate(cases))).collect()} == cases
+
+
+def test_term_spans_equal_counting_every_pair_in_whole_documents(spark):
+    chance, limits = random.Random(0), DisclosureLimits(threshold=0.7)
+    texts = [f"{prose(n, 25, vocabulary=900)} 10.0.0.{chance.randrange(25)}" for n in range(150)]
+    texts += [f"{prose(n, 25, vocabulary=900)} kim@a.example lou@b.example" for n in range(150, 170)]
+    texts += [f"Quxa Quxb Quxc Quxd {prose(n, 25, vocabulary=900)} +15550100199" for n in range(170, 173)]
+    documents = [*enumerate(texts), *enumerate(texts[:20]), (None, "quxe quxf quxg quxh")]
+    entity_rows, form_rows = defaultdict(set), defaultdict(set)
+    for at, (_, text) in enumerate(documents):
+        for _, start, end in pattern_spans(text):
+            entity_rows[text[start:end]].add(at)
+        for word in re.findall(r"\w+", text.lower()):
+            form_rows[word].add(at)
+            form_rows[f"{word[:3]}*" if len(word) > 3 else word].add(at)
+
+    def reveals(form, entity):
+        if len({documents[at][1] for at in form & entity}) < limits.min_texts:
+            return False
+        mutual_information = math.log(len(form & entity) * len(documents) / len(form) / len(entity))
+        return mutual_information >= limits.threshold * math.log(len(documents) / len(entity))
+
+    revealing = {form for form, rows in form_rows.items() if any(reveals(rows, held) for held in entity_rows.values())}
+    expected = [
+        (doc_id, "removed" if len(word[0]) <= 3 or f"{word[0][:3]}*" in revealing else "generalised", *word.span())
+        for doc_id, text in documents
+        for word in re.finditer(r"\w+", text.lower())
+        if word[0] in revealing
+    ]
+    rows = sanitise(frame(spark, documents), limits).collect()
+    assert bag((row.doc_id, *span) for row in rows for span in spans_of(row) if span[0] in TERM_KINDS) == bag(expected)
+    assert {span[1] for span in expected} == set(TERM_KINDS)
+
+
 def test_empty_table(spark):
     assert sanitise(frame(spark, [])).collect() == []

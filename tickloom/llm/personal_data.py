@@ -9,6 +9,7 @@ discloses this share of the information in an entity e::
 
 The share is 1 if t never occurs without e, and 0 if the two are independent. A term at or above the
 threshold is replaced by a more general form, or removed if that form still discloses too much.
+Each probability is a share of whole documents: t occurs with e wherever one text holds both, however far apart.
 """
 
 import codecs
@@ -34,9 +35,7 @@ class DisclosureLimits:
 
     # The share of an entity's information that a term must stay below.
     threshold: float = 0.95
-    # A term occurs with an entity if it is among this many blank-separated words before or after it.
-    context_words: int = 8
-    # Fewer distinct texts than this are no evidence: any rare word stands next to something once.
+    # Fewer distinct texts than this are no evidence: any rare word shares a text with something once.
     min_texts: int = 3
 
 
@@ -96,7 +95,7 @@ def sanitise(documents: DataFrame, limits: DisclosureLimits = DisclosureLimits()
     """
     rows = set_aside(documents, row_key=row_key(), text=F.make_valid_utf8(text_or_empty()))
     texts = rows.select("row_key", "text")
-    mentions = stored(_mentions(texts, limits.context_words))
+    mentions = stored(_mentions(texts))
     terms = stored(_revealing_terms(texts, mentions, limits))
 
     found = mentions.select("row_key", "span").unionByName(_term_uses(texts, terms), allowMissingColumns=True)
@@ -107,55 +106,66 @@ def sanitise(documents: DataFrame, limits: DisclosureLimits = DisclosureLimits()
     return bring_back(marked, documents, "spans", sanitised_text=_replace_spans(F.col("text"), F.col("spans")))
 
 
-def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
-    """Every entity in every row: its ``span``, a hash of its canonical form, and the terms around it."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Every entity in every row: its ``span`` and a hash of its canonical form."""
     text = F.col("text")
 
     def mentions_of(pattern: _Pattern) -> Column:
-        def describe(gaps: Column, match: Column, i: Column) -> Column:
-            before = F.substring_index(F.rtrim(gaps[i]), " ", -context_words)
-            after = F.substring_index(F.ltrim(gaps[i + 1]), " ", context_words)
+        def describe(match: Column) -> Column:
             mention = F.struct(
                 _span(match, F.lit(pattern.kind), F.lit(f"[{pattern.kind.upper()}]")).alias("span"),
                 F.xxhash64(F.lit(pattern.kind), pattern.canonical(match["value"])).alias("entity"),
-                F.array_distinct(_terms(F.concat_ws(" ", before, after))).alias("context"),
             )
             return F.when(pattern.is_valid(match["value"]), mention)
 
-        def describe_all(found: Column, gaps: Column) -> Column:
-            return F.transform(locate_all(found, gaps), lambda match, i: describe(gaps, match, i))
-
-        return F.array_compact(let_all(find_all(text, pattern.regex), F.split(text, pattern.regex), body=describe_all))
+        matches = let_all(find_all(text, pattern.regex), F.split(text, pattern.regex), body=locate_all)
+        return F.array_compact(F.transform(matches, describe))
 
     return texts.where(text.rlike("[0-9@]")).select("row_key", F.inline(F.concat(*map(mentions_of, _PATTERNS))))
 
 
-def _revealing_terms(texts: DataFrame, mentions: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    """The hashes of the terms and general forms that disclose too much of some entity.
+def _recurring_entities(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """Each ``entity`` of at least ``min_texts`` texts, with its number of ``entity_rows``, once per ``row_key``.
 
-    Probabilities are shares of all rows, and a general form counts as the sum of the terms under it. Every count
-    is partly summed before its shuffle, and a mention pairs up only with its own context, so neither a common
-    word nor a common entity overloads a task.
+    Entities in exactly the same rows are revealed by the same terms, so one stands for all of them. Versions of a
+    long address list thus cost no more than versions of a text with one address.
     """
     # A mention is there once for each time that its row is repeated.
-    weighted = mentions.groupBy("row_key", "span", "entity", "context").agg(F.count("*").alias("rows"))
-    held = weighted.groupBy("row_key", "entity").agg(
-        F.max("rows").alias("rows"), F.array_distinct(F.flatten(F.collect_list("context"))).alias("words")
+    weighted = mentions.groupBy("row_key", "span", "entity").agg(F.count("*").alias("rows"))
+    held = stored(weighted.groupBy("row_key", "entity").agg(F.max("rows").alias("rows")))
+    entities = held.groupBy("entity").agg(
+        F.sum("rows").alias("entity_rows"), _count_texts(), F.bit_xor(F.xxhash64("row_key")).alias("rows_hash")
+    )
+    alike = entities.where(F.col("texts") >= min_texts).groupBy("entity_rows", "rows_hash")
+    return lookup(held, stored(alike.agg(F.min("entity").alias("entity"))), "entity", ["row_key"]).select(
+        "row_key", "entity", "entity_rows"
     )
-    held = stored(held)
-    pairs = _with_forms(held, F.col("words")).groupBy("entity", "term")
-    pairs = pairs.agg(F.sum("rows").alias("rows"), F.count_distinct("row_key.content_hash").alias("texts"))
-    pairs = stored(pairs.where(F.col("texts") >= limits.min_texts).drop("texts"))
-    entities = Sieve(pairs, "entity").suspects(held).groupBy("entity").agg(F.sum("rows").alias("entity_rows"))
-    forms = _with_forms(texts, F.array_distinct(_terms(F.col("text"))))
-    terms = Sieve(pairs, "term").suspects(forms).groupBy("term").agg(F.count("*").alias("term_rows"))
-
-    counted = lookup(pairs, stored(entities), "entity", ["term"])
-    counted = lookup(counted, stored(terms), "term", ["entity"])
+
+
+def _revealing_terms(texts: DataFrame, mentions: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """The hashes of the terms and general forms that disclose too much of some entity.
+
+    Probabilities are shares of all rows, and a row holds a general form if it holds any term under it. An entity
+    pairs up with every term of its rows but those that cannot reveal it: terms in too few texts, and terms so
+    common that they would stay below the threshold even if all of the entity's rows held them. Every count is
+    partly summed before its shuffle, so neither a common word nor a common entity overloads a task.
+    """
     information = F.log(texts.count() / F.col("entity_rows"))
-    mutual_information = information + F.log(F.col("rows") / F.col("term_rows"))
-    revealing = (information > 0) & (mutual_information >= limits.threshold * information)
-    return counted.where(revealing).select("term").distinct()
+    enough_texts = F.col("texts") >= limits.min_texts
+
+    def reveals(joint_rows: Column) -> Column:
+        mutual_information = information + F.log(joint_rows / F.col("term_rows"))
+        return (information > 0) & (mutual_information >= limits.threshold * information)
+
+    entities = stored(_recurring_entities(mentions, limits.min_texts))
+    companions = stored(_forms(Sieve(entities, "row_key").suspects(texts)))
+    recurring = stored(companions.groupBy("term").agg(_count_texts()).where(enough_texts))
+    terms = Sieve(recurring, "term").suspects(_forms(texts)).groupBy("term").agg(F.count("*").alias("term_rows"))
+
+    pairs = lookup(companions, stored(terms), "term", ["row_key"])
+    pairs = lookup(pairs, entities, "row_key", ["term"]).where(reveals(F.col("entity_rows")))
+    joint = pairs.groupBy("entity", "entity_rows", "term", "term_rows").agg(F.count("*").alias("rows"), _count_texts())
+    return joint.where(enough_texts & reveals(F.col("rows"))).select("term").distinct()
 
 
 def _term_uses(texts: DataFrame, revealing: DataFrame) -> DataFrame:
@@ -177,11 +187,16 @@ def _stem(term: Column) -> Column:
     return F.when(F.length(term) > _STEM_CHARS, F.concat(F.substring(term, 1, _STEM_CHARS), F.lit("*")))
 
 
-def _with_forms(rows: DataFrame, words: Column) -> DataFrame:
-    """A row for each of ``words`` and for its general form, whose hash is the ``term``."""
-    both = F.array("word", _stem(F.col("word")))
-    forms = rows.withColumn("word", F.explode(words)).withColumn("form", F.explode(both))
-    return forms.dropna(subset="form").withColumn("term", F.xxhash64("form"))
+def _forms(texts: DataFrame) -> DataFrame:
+    """A row for each distinct word and general form of each row, whose hash is the ``term``."""
+    words = F.array_distinct(_terms(F.col("text")))
+    both = let(words, lambda bound: F.array_union(bound, F.transform(bound, _stem)))
+    forms = texts.select("row_key", F.explode(both).alias("form")).dropna(subset="form")
+    return forms.select("row_key", F.xxhash64("form").alias("term"))
+
+
+def _count_texts() -> Column:
+    return F.count_distinct("row_key.content_hash").alias("texts")
 
 
 def _span(place: Column, kind: Column, replacement: Column) -> Column:
