@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import combinations
 
@@ -84,6 +85,34 @@ def test_a_combination_blocks_where_its_tokens_alone_do_not(spark):
     assert rows[0].mined_tokens == ["path:chips", "path:free"]
 
 
+def test_long_urls_keep_the_tokens_that_tell_only_together(spark):
+    # Made-up URLs. No path token tells anything alone, and each of the 14 query tokens tells a little.
+    topics = [("free/chips", "block"), ("old/maps", "block"), ("free/maps", "allow"), ("old/chips", "allow")]
+    tracking = "?" + prose(0, 14).replace(" ", "&")
+    labelled = [
+        (f"http://{n}.test/{topic}{tracking if verdict == 'block' or n < 25 else ''}", verdict)
+        for topic, verdict in topics
+        for n in range(50)
+    ]
+    mined = mine_rules(frame(spark, labelled, LABELLED)).collect()
+    assert bag((*row.tokens, row.verdict, row.support, row.confidence) for row in mined) == bag(
+        (*sorted(f"path:{word}" for word in topic.split("/")), verdict, 0.25, 1.0) for topic, verdict in topics
+    )
+
+
+def test_counting_by_level_gives_the_rules_of_fp_growth(spark):
+    chance, urls = random.Random(0), []
+    for n in range(300):
+        words = {word for word in "abcdefgh" if chance.random() < 0.5}
+        is_bad = words >= set("abc") or words >= set("de") or chance.random() < 0.1
+        urls.append((f"http://{n}.test/{'/'.join(sorted(words))}{'?a' * ('a' in words)}", ("allow", "block")[is_bad]))
+    by_level, by_fp_growth = (
+        sorted(mine_rules(frame(spark, urls, LABELLED), Mining(min_confidence=0.6, max_basket_tokens=most)).collect())
+        for most in (2, 12)
+    )
+    assert by_level == by_fp_growth and {len(row.tokens) for row in by_level} >= {2, 3}
+
+
 def test_a_blocked_site_does_not_condemn_its_top_level_domain(spark):
     sites = {"bad.com/casino": 40, "good.org/news": 40, "other.com/shop": 200, "mirror.info/casino": 5}
     urls = [f"http://{site}/{number}" for site, n_pages in sites.items() for number in range(n_pages)]

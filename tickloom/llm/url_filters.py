@@ -1,10 +1,12 @@
 """URL filtering by a curated list of rules and, where the list is silent, by mined association rules.
 
-FP-growth finds the combinations of URL tokens that go with a label. Those with enough support and
-confidence become rules, which are matched through an inverted index from token to rule.
+FP-growth, or a level-wise count where URLs are long, finds the combinations of URL tokens that go with a label.
+Those with enough support and confidence become rules, which are matched through an inverted index from token to rule.
 """
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.expressions import find_all, indexes, lower_ascii, text_or_empty
 from tickloom.llm.rows import bring_back, lookup, set_aside, stored
 from tickloom.operators.skew import lookup_join
+from tickloom.session import parallelism
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -31,7 +34,8 @@ class Mining:
     max_rule_tokens: int = 3
     # Rules are fitted on at most this many distinct labelled URLs, chosen by hash.
     max_training_urls: int = 100_000
-    # The combinations of a basket double with every token, so it keeps only its most telling ones.
+    # FP-growth lists combinations of any size, which double with every token. If a URL has more frequent tokens
+    # than this, combinations are counted level by level instead. The rules are the same either way.
     max_basket_tokens: int = 12
     # A rule learnt from the curated list may block only if the list decides this share of the URLs with its tokens.
     min_listed_share: float = 0.5
@@ -90,20 +94,17 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     min_support = max(mining.min_support, mining.min_urls / max(n_urls, 1))
 
     items = sample.select("*", F.explode(url_tokens(F.col("url"))).alias("token"))
-    telling = F.abs(F.avg(_is_block()) - block_share).alias("telling")
-    tokens = items.groupBy("token").agg(F.count("*").alias("urls"), telling)
-    tokens = stored(tokens.where(F.col("urls") >= min_support * n_urls))
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)
-    baskets = lookup(items, tokens, "token", ["url"]).groupBy("url", "verdict")
-    baskets = baskets.agg(F.slice(ranked["token"], 1, mining.max_basket_tokens).alias("tokens"))
+    tokens = stored(items.groupBy("token").agg(F.count("*").alias("urls")).where(F.col("urls") >= min_support * n_urls))
+    rarest_first = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
+    baskets = lookup(items, tokens, "token", ["url"]).groupBy("url", "verdict").agg(rarest_first.alias("tokens"))
     baskets = sample.join(baskets, ["url", "verdict"], "left")
-    baskets = baskets.select(F.array_append(F.coalesce("tokens", F.array()), F.col("verdict")).alias("items"))
+    baskets = stored(baskets.select(F.coalesce("tokens", F.array()).alias("tokens"), "verdict"))
 
-    model = FPGrowth(minSupport=min(min_support, 1.0), minConfidence=mining.min_confidence)
-    rules = model.fit(stored(baskets)).associationRules.select(
-        F.array_sort("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "support", "confidence"
-    )
-    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("tokens") <= mining.max_rule_tokens))
+    longest = baskets.agg(F.max(F.size("tokens"))).first()[0] or 0
+    if longest <= mining.max_basket_tokens:
+        rules = _rules_by_fp_growth(baskets, min_support, mining)
+    else:
+        rules = _rules_by_level(baskets, n_urls, min_support, mining)
     return stored(_without_redundant(stored(rules)))
 
 
@@ -147,6 +148,49 @@ def judge_urls(
     )
 
 
+def _rules_by_fp_growth(baskets: DataFrame, min_support: float, mining: Mining) -> DataFrame:
+    model = FPGrowth(minSupport=min(min_support, 1.0), minConfidence=mining.min_confidence)
+    items = baskets.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+    rules = model.fit(items).associationRules.select(
+        F.array_sort("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "support", "confidence"
+    )
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("tokens") <= mining.max_rule_tokens))
+
+
+def _rules_by_level(baskets: DataFrame, n_urls: int, min_support: float, mining: Mining) -> DataFrame:
+    """Rules from counting combinations one token longer at a time: a ``start`` and a token of the basket's ``rest``.
+
+    A combination stops growing once every longer one would be too rare or redundant: if it lacks support, if all
+    its URLs have one verdict, or if its last token rules out no URL. Equal baskets are counted together.
+    """
+    urls, blocked = F.col("urls"), F.col("blocked")
+    min_hits = max(math.ceil(min_support * n_urls), 1)
+    longer = F.array_append("start", F.col("token"))
+    growing = baskets.repartition(parallelism(baskets.sparkSession), "tokens").groupBy(F.col("tokens").alias("rest"))
+    growing = stored(growing.agg(F.count("*").alias("urls"), F.sum(_is_block()).alias("blocked")))
+    growing = growing.withColumn("start", F.slice("rest", 1, 0))
+    levels = []
+    for _ in range(mining.max_rule_tokens):
+        grown = growing.select("*", F.posexplode("rest").alias("at", "token"))
+        counts = grown.groupBy("start", "token").agg(F.sum(urls).alias("urls"), F.sum(blocked).alias("blocked"))
+        counts = counts.where(F.greatest(blocked, urls - blocked) >= min_hits)
+        if levels:
+            counts = counts.join(levels[-1].select(longer.alias("start"), "urls"), ["start", "urls"], "left_anti")
+        levels.append(stored(counts))
+        mixed = levels[-1].where(blocked.between(1, urls - 1))
+        useful = stored(mixed.groupBy("start").agg(F.collect_list("token").alias("useful")))
+        growing = lookup(growing, useful, "start", ["rest"]).withColumn("rest", F.array_intersect("rest", "useful"))
+        growing = growing.select("*", F.posexplode("rest").alias("at", "token")).select(
+            longer.alias("start"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), urls, blocked
+        )
+
+    outcomes = F.explode(F.create_map(F.lit(ALLOW), urls - blocked, F.lit(BLOCK), blocked)).alias("verdict", "hits")
+    rules = reduce(DataFrame.unionByName, levels).select(F.array_sort(longer).alias("tokens"), urls, outcomes)
+    hits = F.col("hits")
+    rules = rules.where((hits >= min_hits) & (hits / urls >= mining.min_confidence))
+    return rules.select("tokens", "verdict", (hits / n_urls).alias("support"), (hits / urls).alias("confidence"))
+
+
 def _with_satisfied_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row of ``urls`` with every rule whose tokens its ``url`` holds.
 
