@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -152,6 +153,14 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def last_executed_plan(spark: SparkSession, pattern: str) -> str:
+    """The newest plan that the session ran and that matches ``pattern``; ``explain`` does not show writes."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(place).physicalPlanDescription() for place in reversed(range(runs.size())))
+    return next(plan for plan in plans if re.search(pattern, plan, re.DOTALL))
+
+
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()

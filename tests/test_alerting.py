@@ -1,8 +1,10 @@
 """Alert states and notices, in batch and on streams that are stopped and resumed."""
 
+import re
 import time
 from collections import defaultdict
 from dataclasses import replace
+from hashlib import sha256
 
 import pytest
 
@@ -13,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     at,
     dicts,
+    last_executed_plan,
     query,
     quote,
     record,
@@ -195,6 +198,47 @@ def test_subscribers_get_each_notice_once_it_is_due(spark, tmp_path):
         assert all(text in mail["body"] for text in ("&lt;Kim&gt;", "A &amp; A", "Volatility Alert", mail["kind"]))
 
 
+def subscribe(folder, member_ids: list[str]) -> None:
+    """Add made-up members, and a group that subscribes them to the signal ``s``."""
+    add_file(folder, "members", [{"member_id": key, "name": key, "email": f"{key}@example.com"} for key in member_ids])
+    add_file(folder, "member_groups", [{"group_id": member_ids[0], "signal_ids": ["s"], "member_ids": member_ids}])
+
+
+def swings(starts: range) -> list[dict]:
+    """Trades that fire 90 seconds after each of these minutes and resolve five minutes later."""
+    return [*volatile(*(start + minute for start in starts for minute in (0, 1))), trade(60 * starts[-1] + 450, 1)]
+
+
+def test_subscriber_mails_are_stored_compactly_without_being_sorted(spark, tmp_path):
+    add_file(tmp_path, "signals", [{"signal_id": "s", "symbol": "AAA", "name": "A", "enabled": True}])
+    subscribe(tmp_path, [sha256(b"%d" % number).hexdigest()[:32] for number in range(4_000)])
+    outbox = alerting.subscriber_alert_outbox(spark, market(tmp_path, swings(range(1290, 1590, 10))), tmp_path / "out")
+    assert outbox.count() == outbox.distinct().count() == 4_000 * 60
+    assert sum(file.stat().st_size for file in (tmp_path / "out").rglob("*.parquet")) < 10 * 4_000 * 60
+
+    write = last_executed_plan(spark, f"InsertIntoHadoopFsRelationCommand.*{tmp_path.name}/out/subscriber_outbox")
+    assert re.search(r"\b(Sort|Exchange|SortMergeJoin)\b", write)[1] == "SortMergeJoin"
+
+
+def test_a_rerun_adds_exactly_the_subscriber_mails_that_are_missing(spark, tmp_path):
+    add_file(tmp_path, "signals", [{"signal_id": "s", "symbol": "AAA", "name": "A", "enabled": True}])
+
+    def mails_after(trades: list[dict]) -> list[tuple]:
+        outbox = alerting.subscriber_alert_outbox(spark, market(tmp_path, trades), tmp_path / "out")
+        return tuples(outbox, "sent_at", "member_id", "kind")
+
+    def expected(starts: range, members: str) -> list[tuple]:
+        notices = [(60 * start + wait, kind) for start in starts for wait, kind in ((90, "firing"), (390, "resolved"))]
+        return [(at(second), member, kind) for second, kind in notices for member in members]
+
+    # The first day has more than 64 notices. Then come earlier ones, those of the next day, and a new member.
+    subscribe(tmp_path, ["a"])
+    assert mails_after(swings(range(1000, 1400, 10))) == expected(range(1000, 1400, 10), "a")
+    subscribe(tmp_path, ["b"])
+    more = swings(range(950, 1000, 10)) + swings(range(1400, 1500, 10))
+    assert mails_after(more) == mails_after([]) == expected(range(950, 1500, 10), "ab")
+
+
 def test_rules_on_open_bars_see_what_was_logged_before_each_tick(spark, data_dir):
     evaluations = alerting.open_bar_alerting_stream(spark, data_dir)
     assert assert_matches_sql(evaluations.drop("notice"), OPEN_BAR_STATES, data_dir) > 0

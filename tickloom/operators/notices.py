@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import escape_html
@@ -12,10 +12,19 @@ from tickloom.operators.alerts import FIRING
 from tickloom.operators.dispatch import greeting_for, mail_body
 from tickloom.operators.folds import fold_in_order
 from tickloom.operators.skew import lookup_join
+from tickloom.session import materialize, materialize_as_table
 from tickloom.settings import Alerting
 
 Notice = tuple[int, str]
 
+_NOTICE_KEY = ("signal_id", "alert_name", "sent_at")
+
+# A signal's notices are handled in pages of 2**6, so one bigint tells which of a page a reader is owed.
+_PAGE_BITS = 6
+
+# Every reader of a page may get 64 mails, so a page is shared between tasks sooner than other keys.
+_HOT_PAGE_READERS = 10_000
+
 
 @dataclass
 class Notifier:
@@ -110,16 +119,51 @@ def render_notices(notices: DataFrame, alerting: Alerting = Alerting()) -> DataF
     )
 
 
-def render_personal_notices(notices: DataFrame, signals: DataFrame, readers: DataFrame, sender: str) -> DataFrame:
-    """One HTML mail for each notice of a signal and each of its ``readers``, with all user text escaped."""
+def render_personal_notices(
+    notices: DataFrame,
+    signals: DataFrame,
+    readers: DataFrame,
+    sender: str,
+    written: DataFrame | None = None,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """One HTML mail for each notice of a signal and each of its ``readers``, with all user text escaped.
+
+    Mails far outnumber notices and readers, so they arise only in the last join, and those already ``written``
+    are left out before it. That join merges: each task yields its mails by the ``order`` columns of the
+    notices, a reader's similar mails side by side, and they can be stored without a shuffle or a sort.
+    """
+    page = [*order, "signal_id", "page"]
+    notices = materialize_as_table(_paged(notices, [*order, "signal_id"]))
+    pages = notices.groupBy(*page).agg(F.bit_or("bit").alias("owed"))
+    owed = lookup_join(readers, pages, ["signal_id"], spread_by=["member_id"])
+    if written is not None:
+        owed = _still_owed(owed, written, notices, page)
+
     headline = F.concat_ws(" - ", "name", "alert_name", "kind")
-    texts = lookup_join(notices, signals.select("signal_id", "symbol", "name"), ["signal_id"], spread_by=["sent_at"])
-    texts = texts.withColumn("subject", headline).drop("name")
     message = escape_html(F.format_string("%s on %s: %s.", "alert_name", "symbol", "kind"))
-    return lookup_join(readers, texts, ["signal_id"], spread_by=["member_id"]).withColumns(
-        {
-            "recipient": F.col("email"),
-            "sender": F.lit(sender),
-            "body": mail_body(escape_html("subject"), greeting_for("name"), message),
-        }
+    texts = lookup_join(notices, signals.select("signal_id", "symbol", "name"), ["signal_id"], spread_by=["sent_at"])
+    texts = texts.withColumns({"subject": headline, "heading": escape_html(headline), "message": message}).drop("name")
+    greeted = owed.withColumn("greeting", greeting_for("name")).hint("merge")
+    body = mail_body("heading", F.col("greeting"), "message")
+    return (
+        lookup_join(greeted, texts, page, spread_by=["member_id"], hot_key_rows=_HOT_PAGE_READERS)
+        .where(F.col("owed").bitwiseAND(F.col("bit")) != 0)
+        .withColumns({"recipient": F.col("email"), "sender": F.lit(sender), "body": body})
+        .drop("page", "bit", "owed", "heading", "greeting", "message")
     )
+
+
+def _paged(notices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each notice a ``page`` within its group, and a ``bit`` of its own on that page."""
+    place = F.row_number().over(Window.partitionBy(*by).orderBy("sent_at", "alert_name")) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 2**_PAGE_BITS)
+    return notices.withColumns({"page": F.shiftright(place, _PAGE_BITS), "bit": bit})
+
+
+def _still_owed(owed: DataFrame, written: DataFrame, notices: DataFrame, page: Sequence[str]) -> DataFrame:
+    """Clear the bits of the ``written`` mails, and drop the readers who then have their whole page."""
+    mails = lookup_join(written.select(*_NOTICE_KEY, "member_id"), notices, _NOTICE_KEY, spread_by=["member_id"])
+    served = materialize(mails.groupBy(*page, "member_id").agg(F.bit_or("bit").alias("served")))
+    rest = F.col("owed").bitwiseXOR(F.coalesce("served", F.lit(0)))
+    return owed.join(served, [*page, "member_id"], "left").withColumn("owed", rest).where("owed != 0").drop("served")

@@ -12,7 +12,7 @@ from tickloom.plans import shared
 from tickloom.session import materialize, run_together
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.inputs import newest_row_time, read_tables
-from tickloom.sources.parquet import empty
+from tickloom.sources.parquet import DAY, SLOT, empty
 from tickloom.sources.schemas import EVALUATION_FAILURES
 from tickloom.sources.store import Store
 from tickloom.streaming.alerts import start_rule_states, start_symbol_notices, start_symbol_states
@@ -77,7 +77,10 @@ def subscriber_alert_outbox(
     due = materialize(notices.throttle(changes, settings.alerting, ["signal_id"]).where(is_due))
     readers = audience.readers_of(due, groups, members)
     outbox = Store.at(spark, out_dir).table("subscriber_outbox")
-    outbox.append_new(notices.render_personal_notices(due, signals, readers, settings.subscribers.sender))
+    mails = notices.render_personal_notices(
+        outbox.placed(due), signals, readers, settings.subscribers.sender, written=outbox.read(), order=[DAY, SLOT]
+    )
+    outbox.append_new(mails)
     return outbox.read().drop("sender", "subject", "body")
 
 
