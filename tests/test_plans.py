@@ -6,11 +6,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import add_file, plan_of
 from tickloom.cli import JOBS
-from tickloom.operators import bars, records
+from tickloom.operators import audience, bars, records
 from tickloom.operators.skew import first_per_key
-from tickloom.sources.inputs import read_table
+from tickloom.sources.inputs import read_table, read_tables
 
 READ_ONLY_JOBS = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
 
@@ -55,3 +55,17 @@ def test_live_and_landed_bars_come_from_one_parse(spark, small_tables):
 def test_copies_of_a_record_are_dropped_before_the_shuffle(spark, small_tables):
     plan = plan_of(first_per_key(read_table(spark, small_tables, "trades"), ["trade_id"], ["event_time"]))
     assert re.search(r"Exchange hashpartitioning\(trade_id.*\n.*WindowGroupLimit .* Partial", plan)
+
+
+def test_the_subscriptions_of_one_large_group_are_spread_over_tasks(spark, tmp_path):
+    # Made-up members.
+    member_ids, signal_ids = [f"m{number}" for number in range(2_500)], [f"s{number}" for number in range(1_000)]
+    add_file(tmp_path, "members", [{"member_id": key, "name": key, "email": f"{key}@x"} for key in member_ids])
+    add_file(tmp_path, "signals", [{"signal_id": key} for key in signal_ids])
+    lists = {"all": member_ids, "again": [*member_ids[:5], None, "gone"]}
+    groups = [{"group_id": key, "member_ids": ids, "signal_ids": signal_ids} for key, ids in lists.items()]
+    data_dir = add_file(tmp_path, "member_groups", groups)
+    readers = audience.readers_of(*read_tables(spark, data_dir, "signals", "member_groups", "members"))
+    per_task = [row["count"] for row in readers.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_500 * 1_000
+    assert max(per_task) < 300_000

@@ -5,6 +5,7 @@ so the lists may hold null, repeated and unknown ids, and a member may stand in
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.text import initials
 from tickloom.operators.bars import SPREAD, VOLATILITY
 from tickloom.operators.skew import lookup_join
-from tickloom.session import materialize, parallelism
+from tickloom.session import materialize, materialize_as_table, parallelism
+
+# One task removes the repeats among about this many pairs of signal and member.
+_PAIRS_PER_TASK = 250_000
 
 
 def memberships(groups: DataFrame, *columns: Column | str) -> DataFrame:
@@ -113,18 +117,24 @@ def route_alerts(bars: DataFrame, signals: DataFrame, groups: DataFrame, members
         F.count_if(F.col("kind") == SPREAD).alias("spread_warnings"),
         F.max("window_start").alias("last_alert"),
     )
-    by_signal = materialize(digests.join(signals.where("enabled").select("signal_id", "symbol"), "symbol"))
+    by_signal = materialize_as_table(digests.join(signals.where("enabled").select("signal_id", "symbol"), "symbol"))
     reached = lookup_join(readers_of(by_signal, groups, members), by_signal, ["signal_id"], spread_by=["member_id"])
     return reached.select("member_id", "symbol", "email", *digests.columns[1:]).distinct()
 
 
 def readers_of(signals: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
-    """``signal_id``, ``member_id``, ``name`` and ``email`` of everyone whom some group subscribes to these signals."""
-    subscribed = groups.select("group_id", F.explode(F.array_distinct("signal_ids")).alias("signal_id"))
+    """``signal_id``, ``member_id``, ``name`` and ``email`` of everyone whom some group subscribes to these signals.
+
+    Spark takes an exploded list to be as small as its file. Left to itself, it broadcasts the lists and builds all
+    pairs in the one task that holds the few signals. So the joins merge, and the pairs set the number of tasks.
+    """
+    subscribed = groups.select("group_id", F.explode(F.array_distinct("signal_ids")).alias("signal_id")).hint("merge")
     subscribed = lookup_join(subscribed, signals.select("signal_id").distinct(), ["signal_id"], spread_by=["group_id"])
-    reached = lookup_join(memberships(groups), subscribed, ["group_id"], spread_by=["member_id"])
-    known = members.select("member_id", "name", "email")
-    return materialize(reached.select("signal_id", "member_id").distinct().join(known, "member_id"))
+    reached = lookup_join(memberships(groups).hint("merge"), subscribed, ["group_id"], spread_by=["member_id"])
+    (most_pairs,) = groups.agg(F.sum(F.array_size("member_ids").cast("long") * F.array_size("signal_ids"))).first()
+    tasks = max(parallelism(groups.sparkSession), ceil((most_pairs or 0) / _PAIRS_PER_TASK))
+    pairs = reached.select("signal_id", "member_id").repartition(tasks, "member_id").distinct()
+    return materialize(pairs.join(members.select("member_id", "name", "email").hint("merge"), "member_id"))
 
 
 def _list_problems(groups: DataFrame, entity: str, known: DataFrame, exclusive: bool) -> DataFrame:
